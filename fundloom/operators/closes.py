@@ -19,6 +19,9 @@ MAX_PRICE_AGE_DAYS = 7
 # Closes further apart than this span a gap in the data, not one trading day.
 MAX_RETURN_GAP_DAYS = 5
 
+# The models take a step between closes larger than this, as a logarithm, for a misprint.
+MAX_CREDIBLE_MOVE = 0.4
+
 MOVING_AVERAGE_SPANS = (50, 200)
 
 

@@ -5,8 +5,8 @@ ledger. Here a large group is cut into consecutive blocks. Windows run per block
 one row per block carries in what came before it. The results equal those of a plain window.
 
 The cuts are rows picked by a hash of their sort key, about one in `rows_per_block`. They follow
-the data wherever it is dense, even within one instant, and a retried task picks the same ones.
-They affect only how the work is shared out, never the result.
+the data wherever it is dense, even within one instant. They affect only how the work is shared
+out, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 20_000
 
-# The cuts are broadcast, so their number is limited; beyond the limit the blocks grow instead.
-SEARCH_STEPS = 16
-MAX_CUTS = 2**SEARCH_STEPS - 1
+# A group that draws fewer cuts than this is small enough to stay whole.
+MIN_CUTS = 3
+
+# The cuts are collected and broadcast, so their number is limited; beyond it the blocks grow instead.
+MAX_CUTS = 2**16 - 1
 
 
 @dataclass(frozen=True)
@@ -63,23 +65,21 @@ class OrderedGroups:
         return [*self.keys, "block"]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add `block`, which rises along each group's order, and `is_cut`, true in groups that have cuts."""
-        placed = rows.withColumn("sort_key", F.struct(*self.order))
-        lottery = F.xxhash64(*self.keys, *self.order)
-        cuts = (
-            rows.where(F.pmod(lottery, F.lit(self.rows_per_block)) == 0)
-            .select(lottery.alias("lottery"), *self.keys, F.struct(*self.order).alias("sort_key"))
-            .orderBy("lottery", *self.keys, "sort_key")
-            .limit(MAX_CUTS)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("sort_key")).alias("cuts"))
+        """Add `block`, which rises along each group's order, and `is_cut`, true in groups that have cuts.
+
+        Picking the cuts takes one scan of the sort columns, which runs at once.
+        """
+        cuts, most_cuts = self._pick_cuts(rows)
+        blocks = rows.join(F.broadcast(cuts), list(self.keys), "left").withColumns(
+            {"sort_key": F.struct(*self.order), "block": F.lit(0)}
         )
-        blocks = placed.join(F.broadcast(cuts), list(self.keys), "left").withColumn("block", F.lit(0))
         # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
-        for step in (2**power for power in reversed(range(SEARCH_STEPS))):
+        for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
             advanced = f"block + IF(get(cuts, block + {step - 1}) <= sort_key, {step}, 0)"
             blocks = blocks.withColumn("block", F.expr(advanced))
-        return blocks.withColumn("is_cut", F.col("cuts").isNotNull()).drop("cuts", "sort_key")
+        # The generator keeps the optimizer from inlining the search, which doubles in size with each step.
+        block = F.explode(F.array("block")).alias("block")
+        return blocks.select(*rows.columns, block, F.col("cuts").isNotNull().alias("is_cut"))
 
     def accumulate(self, blocks: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Add each measure, taken over the group's rows up to and including the current one."""
@@ -112,6 +112,21 @@ class OrderedGroups:
         """The window over a group in a table that has one row per block."""
         return Window.partitionBy(*self.keys).orderBy("block")
 
+    def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Each large group's sorted `cuts`, and the greatest number of them in one group."""
+        lottery = F.xxhash64(*self.keys, *self.order)
+        cuts = (
+            rows.where(F.pmod(lottery, F.lit(self.rows_per_block)) == 0)
+            .select(lottery.alias("lottery"), *self.keys, F.struct(*self.order).alias("sort_key"))
+            .orderBy("lottery")
+            .limit(MAX_CUTS)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list("sort_key")).alias("cuts"))
+            .where(F.size("cuts") >= MIN_CUTS)
+        )
+        picked = cuts.toArrow()
+        return rows.sparkSession.createDataFrame(picked, cuts.schema), max(map(len, picked["cuts"]), default=0)
+
     def _with_neighbour(
         self,
         blocks: DataFrame,

@@ -13,6 +13,7 @@ from fundloom.queries import (
     exports,
     growth,
     loads,
+    models,
     performance,
     portfolio,
     prices,
@@ -34,6 +35,7 @@ MODULES = (
     exports,
     streams,
     estimates,
+    models,
 )
 
 
