@@ -9,6 +9,7 @@ from fundloom.functions.control_totals import table_name
 from fundloom.operators.joins import look_up, union_all
 from fundloom.schemas import (
     ALLOWED_VALUES,
+    DELIVERIES,
     FUNDS,
     INCOMING_FUNDS,
     INCOMING_TICKS,
@@ -89,10 +90,9 @@ def orphan_rows(rows: DataFrame, funds: DataFrame) -> DataFrame:
 
 def delivery_violations(new_funds: DataFrame, new_txns: DataFrame, new_ticks: DataFrame) -> DataFrame:
     """Every broken column rule in the three tables of waiting records, once per record."""
-    deliveries = ((INCOMING_FUNDS, new_funds, FUNDS), (INCOMING_TXNS, new_txns, LEDGER), (INCOMING_TICKS, new_ticks, TICKS))
     return union_all(
-        validate_rows(rows, target).select(table_name(source), "record_id", F.inline("errors"))
-        for source, rows, target in deliveries
+        validate_rows(rows, table).select(table_name(DELIVERIES[table]), "record_id", F.inline("errors"))
+        for table, rows in ((FUNDS, new_funds), (LEDGER, new_txns), (TICKS, new_ticks))
     ).distinct()
 
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import audits, quality
 from fundloom.queries.shared_sql import ASSET_TYPES, CLOSES, POSITIONS, TRANSACTION_TYPES, VALID_INCOMING_TXNS
-from fundloom.schemas import FUNDS, INCOMING_FUNDS, INCOMING_TICKS, INCOMING_TXNS, LEDGER, TICKS
+from fundloom.schemas import DELIVERIES, FUNDS, INCOMING_TXNS, LEDGER, TICKS
 from fundloom.sources.warehouse import read_table, read_tables
 
-DELIVERIES = (INCOMING_FUNDS, INCOMING_TXNS, INCOMING_TICKS)
-
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column rule that a waiting record breaks."""
-    return quality.delivery_violations(*read_tables(spark, data_dir, *DELIVERIES))
+    return quality.delivery_violations(*read_tables(spark, data_dir, *DELIVERIES.values()))
 
 
 VALIDATE_ROWS_SQL = f"""
@@ -46,7 +44,7 @@ FROM tests WHERE test[3] IS NOT false
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once among the waiting records."""
-    return quality.delivery_conflicts(*read_tables(spark, data_dir, *DELIVERIES))
+    return quality.delivery_conflicts(*read_tables(spark, data_dir, *DELIVERIES.values()))
 
 
 DUPLICATE_KEYS_SQL = """
@@ -64,7 +62,7 @@ FROM keys WHERE key_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting transactions and prices whose fund is not stored."""
-    return quality.delivery_orphans(*read_tables(spark, data_dir, *DELIVERIES, FUNDS))
+    return quality.delivery_orphans(*read_tables(spark, data_dir, *DELIVERIES.values(), FUNDS))
 
 
 ORPHAN_ROWS_SQL = """

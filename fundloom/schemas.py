@@ -164,3 +164,6 @@ INCOMING_TICKS = Table(
     "incoming_ticks",
     {**DELIVERY_COLUMNS, "schema_code": "string", "tick_date": TIME, "tick_value": UNROUNDED},
 )
+
+# The form in which flat records for each stored table are delivered.
+DELIVERIES = {FUNDS: INCOMING_FUNDS, LEDGER: INCOMING_TXNS, TICKS: INCOMING_TICKS}

@@ -75,7 +75,7 @@ class Warehouse:
         written = self._write(table, rows)
         folders = [*self._folders(table), written]
         if len(folders) - 1 > MAX_CHANGE_FOLDERS:
-            folders = [folders[0], self._write(table, self._latest_rows(table, folders[1:]))]
+            folders = [folders[0], self._write(table, self._latest_rows(table, folders[1:]).hint("rebalance"))]
         self._tables[table.name] = folders
         return self._scan(table, [written])
 
