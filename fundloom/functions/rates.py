@@ -3,22 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundloom.functions.steps import PRICE_PLACES, to_steps
+
 # Growth rates are quoted from a price ratio that is rounded to this many significant digits.
 RATIO_DIGITS = 4
 MAX_RATIO_DIGITS = 8
 
-# Prices have four decimal places.
-STEPS_PER_UNIT = 10_000
-
-
-def price_steps(price: Column) -> Column:
-    """A price as a whole number of ten-thousandths."""
-    return F.rint(price.cast("double") * STEPS_PER_UNIT).cast("long")
-
 
 def price_ratio(end_price: Column, start_price: Column) -> Column:
     """End over start price. Dividing whole numbers gives equal ratios the very same double."""
-    return F.try_divide(price_steps(end_price), price_steps(start_price))
+    return F.try_divide(to_steps(end_price, PRICE_PLACES), to_steps(start_price, PRICE_PLACES))
 
 
 def rounded_ratio(end_price: Column, start_price: Column, digits: int = RATIO_DIGITS) -> Column:
@@ -33,8 +27,8 @@ def rounded_ratio(end_price: Column, start_price: Column, digits: int = RATIO_DI
     shift = digits - 1 - F.floor(F.log10(price_ratio(end_price, start_price)))
     scale_up = F.pow(10, F.greatest(shift, F.lit(0))).cast("long")
     scale_down = F.pow(10, F.greatest(-shift, F.lit(0))).cast("long")
-    numerator = price_steps(end_price) * scale_up
-    denominator = price_steps(start_price) * scale_down
+    numerator = to_steps(end_price, PRICE_PLACES) * scale_up
+    denominator = to_steps(start_price, PRICE_PLACES) * scale_down
     kept = F.call_function("div", 2 * numerator + denominator, F.nullif(2 * denominator, F.lit(0)))
     return kept * scale_down / scale_up
 

@@ -61,10 +61,11 @@ def _forecasts(closes: DataFrame, horizon_days: int) -> DataFrame:
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     move = F.col("level") - F.lag("level").over(history)
     terms = {"steps": F.lit(1), "days": F.col("time") - F.lag("time").over(history), "moves": move, "squares": move**2}
+    is_credible = F.abs(move) <= MAX_CREDIBLE_MOVE
     outcome = F.last("level").over(history.rangeBetween(max(horizon_days - MAX_PRICE_AGE_DAYS, 1), horizon_days))
     sums = (
         closes.withColumn("time", F.unix_date("day"))
-        .withColumns({name: F.when(F.abs(move) <= MAX_CREDIBLE_MOVE, term).otherwise(0) for name, term in terms.items()})
+        .withColumns({name: F.when(is_credible, term).otherwise(0) for name, term in terms.items()})
         .withColumns({name: F.sum(name).over(so_far) for name in terms})
         .withColumns(
             {name: F.col(name) - F.lag(name, RECENT_STEPS, 0).over(history) for name in terms}
@@ -75,9 +76,11 @@ def _forecasts(closes: DataFrame, horizon_days: int) -> DataFrame:
     scatter = F.greatest(F.col("squares") - F.try_divide(F.col("moves") ** 2, F.col("steps")), F.lit(0.0))
     # A trend is trusted by half when it stands three standard errors clear of the scatter around it.
     trust = F.coalesce(F.try_divide(F.col("moves") ** 2, F.col("moves") ** 2 + 9 * scatter), F.lit(0.0))
-    forecasts = sums.withColumns({"drift": trust * F.col("moves") * per_horizon, "spread": F.sqrt(scatter * per_horizon)})
-    error = F.try_divide(F.col("change") - F.col("drift"), F.col("spread"))
-    return forecasts.select("schema_code", "day", "nav", "is_last", "drift", "spread", error.alias("error"))
+    return (
+        sums.withColumns({"drift": trust * F.col("moves") * per_horizon, "spread": F.sqrt(scatter * per_horizon)})
+        .withColumn("error", F.try_divide(F.col("change") - F.col("drift"), F.col("spread")))
+        .select("schema_code", "day", "nav", "is_last", "drift", "spread", "error")
+    )
 
 
 def _error_quantiles(forecasts: DataFrame, levels: list[float]) -> list[float]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import look_up
-from fundloom.operators.ordered import OrderedGroups, running_sum
+from fundloom.operators.ordered import OrderedGroups, sum_of
 from fundloom.sources.scratch import materialize
 
 SUGGESTIONS = 5
@@ -65,7 +65,7 @@ def _cohort_favourites(members: DataFrame, holdings: DataFrame, funds: DataFrame
     holders = members.join(holdings.join(funds, "schema_code", "semi"), "account")
     tallies = materialize(holders.groupBy("cohort", "schema_code").agg((-F.count("*")).alias("minus_holders")))
     most_held_first = OrderedGroups(["cohort"], ["minus_holders", "schema_code"])
-    ranked = most_held_first.accumulate(most_held_first.split(tallies), {"standing": running_sum(F.lit(1))})
+    ranked = most_held_first.running(most_held_first.split(tallies), standing=sum_of(F.lit(1)))
     score = -F.col("minus_holders") / (F.col("count") + SMOOTHING)
     sized = look_up(ranked, members.groupBy("cohort").count(), "cohort")
     return sized.select("cohort", "standing", "schema_code", score.alias("score"))

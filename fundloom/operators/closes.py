@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import day_of, each_day, month_of
-from fundloom.functions.rates import STEPS_PER_UNIT, price_ratio, price_steps
+from fundloom.functions.rates import price_ratio
+from fundloom.functions.steps import PRICE_PLACES, to_steps
 from fundloom.operators.joins import look_up
 
 # A close stands in for a missing price for at most this many days.
@@ -81,16 +82,14 @@ def daily_returns(ticks: DataFrame) -> DataFrame:
     An average is the difference of two exact running totals, so its cost does not grow with its span.
     """
     history = fund_by_day()
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     closes = daily_closes(ticks).withColumns(
-        {
-            "place": F.row_number().over(history),
-            "total": F.sum(price_steps(F.col("nav"))).over(history.rowsBetween(Window.unboundedPreceding, 0)),
-        }
+        {"place": F.row_number().over(history), "total": F.sum(to_steps(F.col("nav"), PRICE_PLACES)).over(so_far)}
     )
 
     def moving_average(span: int) -> Column:
         recent = F.col("total") - F.lag("total", span, 0).over(history)
-        return F.when(F.col("place") >= span, recent / (span * STEPS_PER_UNIT)).alias(f"average_{span}")
+        return F.when(F.col("place") >= span, recent / (span * 10**PRICE_PLACES)).alias(f"average_{span}")
 
     return closes.select(
         "schema_code",

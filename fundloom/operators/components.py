@@ -6,35 +6,36 @@ constant factor whatever its shape, and a chain of n links needs about log n pas
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.joins import look_up
 from fundloom.sources.scratch import Scratch
 
+# Once the passes have left no more links than this, one task settles them instead of many nearly empty passes.
+MAX_REMNANT_LINKS = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each linked `node` with its `component`, the least node that it is connected to.
+
+def connected_components(links: DataFrame, max_remnant_links: int = MAX_REMNANT_LINKS) -> DataFrame:
+    """Label each linked `node` with a `leader`: one of the nodes that it is connected to, the same for all of them.
 
     `links` has two columns of nodes. A link from a node to itself or to null is ignored.
     """
     scratch = Scratch(links.sparkSession)
-    remaining = _distinct_links(links.toDF("left", "right"))
-    merges = []
+    remaining, merges = _distinct_links(links.toDF("left", "right")), []
     for seed in count():
-        leaders = scratch.stage(_leaders(remaining, seed))
-        merges.append(leaders)
-        remaining = scratch.stage(_distinct_links(_between_leaders(remaining, leaders)))
-        if remaining.isEmpty():
+        merges.append(scratch.stage(_leaders(remaining, seed)))
+        remaining = scratch.stage(_distinct_links(_between_leaders(remaining, merges[-1])))
+        if remaining.count() <= max_remnant_links:
             break
-    roots = merges.pop()
+    roots = _settle_remnant(remaining)
     for leaders in reversed(merges):
-        onward = roots.toDF("leader", "root")
-        roots = leaders.join(onward, "leader", "left").select("node", F.coalesce("root", "leader").alias("leader"))
-    names = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return look_up(roots, names, "leader").select("node", "component")
+        joined = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        roots = scratch.stage(joined.select("node", F.coalesce("root", "leader").alias("leader")))
+    return roots
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -53,3 +54,24 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("left", "right"):
         links = links.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
     return links
+
+
+def _settle_remnant(links: DataFrame) -> DataFrame:
+    """Union-find over links that have been counted and found few."""
+
+    def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root_of(node: object) -> object:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for left, right in batch.itertuples(index=False):
+                parents[root_of(left)] = root_of(right)
+        if parents:
+            yield pd.DataFrame({"node": list(parents), "leader": [root_of(node) for node in parents]})
+
+    return links.repartition(1).mapInPandas(unite, links.toDF("node", "leader").schema)

@@ -150,14 +150,16 @@ def linked_accounts(payloads: DataFrame) -> DataFrame:
     listed = account_dashboards(payloads).select("account", F.explode_outer("holdings.folio_number").alias("folio"))
     listings = materialize(listed.withColumn("folio", F.nullif("folio", F.lit(""))).distinct())
     owners = listings.dropna().groupBy("folio").agg(F.min("account").alias("owner"))
-    links = materialize(look_up(listings, owners, "folio").groupBy("account", "owner").count())
-    components = connected_components(links.select("account", "owner")).toDF("account", "household")
-    accounts = (
+    links = materialize(look_up(listings, owners, "folio").select("account", "owner"))
+    accounts = materialize(
         links.groupBy("account")
-        .agg(F.sum(F.when(F.col("owner") == F.col("account"), F.col("count")).otherwise(0)).alias("owned"))
-        .join(components, "account", "left")
-        .withColumn("household", F.coalesce("household", "account"))
+        .agg(F.count_if(F.col("owner") == F.col("account")).alias("folios_owned"))
+        .join(connected_components(links).toDF("account", "leader"), "account", "left")
+        .withColumn("leader", F.coalesce("leader", "account"))
     )
-    accounts = materialize(accounts)
-    sizes = accounts.groupBy("household").agg(F.count("*").alias("account_count"), F.sum("owned").alias("folio_count"))
-    return look_up(accounts, sizes, "household").select("account", "household", "account_count", "folio_count")
+    households = accounts.groupBy("leader").agg(
+        F.min("account").alias("household"),
+        F.count("*").alias("account_count"),
+        F.sum("folios_owned").alias("folio_count"),
+    )
+    return look_up(accounts, households, "leader").drop("leader", "folios_owned")

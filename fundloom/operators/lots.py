@@ -2,14 +2,16 @@
 
 Transactions are taken by time, purchases before redemptions, and then by id. Each rule is restated
 as running sums and minima, so that a fund's history can be spread over many tasks instead of
-being replayed row by row in one.
+being replayed row by row in one. Between input and output, units are whole thousandths.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.flows import is_purchase, is_redemption, or_zero, signed, zero
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, running_max, running_min, running_sum
+from fundloom.functions.flows import is_purchase, is_redemption, or_zero, signed
+from fundloom.functions.steps import MONEY_PLACES, UNIT_PLACES, from_steps, to_steps
+from fundloom.operators.joins import only_codes
+from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, max_of, min_of, sum_of
 from fundloom.schemas import NET_MONEY, NET_UNITS, TOTAL_VALUE, UNITS, VALUE
 from fundloom.sources.scratch import materialize
 
@@ -20,17 +22,18 @@ SALE_END, LOT_START, SALE_START = range(3)
 def running_balances(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Units and net amount after every transaction; `oversold` marks sales of more than was held."""
     statement = _statement_order(rows_per_block)
-    balances = statement.accumulate(
-        statement.split(ledger.where(F.col("schema_code").isNotNull())),
-        {"units_after": running_sum(signed("qty")), "invested_after": running_sum(signed("total_amount"))},
+    balances = statement.running(
+        statement.split(only_codes(ledger, None)),
+        units=sum_of(to_steps(signed("qty"), UNIT_PLACES)),
+        money=sum_of(to_steps(signed("total_amount"), MONEY_PLACES)),
     )
     return balances.select(
         "txn_id",
         "schema_code",
         "txn_date",
-        F.col("units_after").cast(NET_UNITS),
-        F.col("invested_after").cast(NET_MONEY),
-        (is_redemption() & (F.col("units_after") < 0)).alias("oversold"),
+        from_steps(F.col("units"), UNIT_PLACES, NET_UNITS).alias("units_after"),
+        from_steps(F.col("money"), MONEY_PLACES, NET_MONEY).alias("invested_after"),
+        (is_redemption() & (F.col("units") < 0)).alias("oversold"),
     )
 
 
@@ -42,18 +45,27 @@ def fifo_realized_gains(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     up to the start, so it takes two lookups however many lots it spans.
     """
     marks = materialize(_marks_on_unit_line(_holdings_over_time(ledger, _statement_order(rows_per_block))))
-    line = OrderedGroups(["schema_code"], ["position", "side", "txn_id"], rows_per_block)
-    located = line.accumulate(line.split(marks), {"in_lot": running_max(F.col("lot"))})
-    ends = located.where(F.col("side") != LOT_START)
-    into_lot = (F.col("position") - F.col("in_lot.start")).cast(NET_UNITS)
-    cost_up_to = (F.col("in_lot.cost_before") + into_lot * F.col("in_lot.price")).cast(VALUE)
-    sales = ends.groupBy("txn_id", "schema_code", "qty", "matched_qty", "txn_price").agg(
-        F.sum(F.when(F.col("side") == SALE_END, cost_up_to).otherwise(-cost_up_to)).alias("cost"),
-        (F.max("in_lot.number") - F.min("in_lot.number") + 1).alias("lot_count"),
+    line = OrderedGroups(["schema_code"], ["position", "side", "sale_id"], rows_per_block)
+    is_lot = F.col("side") == LOT_START
+    located = line.running(
+        line.split(marks),
+        lot_number=sum_of(is_lot.cast("long")),
+        cost_of_lots=sum_of(F.when(is_lot, F.col("qty") * F.col("txn_price"))),
+        lot=max_of(F.when(is_lot, F.struct(F.col("bought").alias("end"), "txn_price"))),
+    )
+    rest_of_lot = _as_units(F.col("lot.end") - F.col("position")) * F.col("lot.txn_price")
+    cost_up_to = F.col("cost_of_lots") - rest_of_lot
+    sales = (
+        located.where(~is_lot)
+        .groupBy("sale_id", "schema_code", "qty", "txn_price", _as_units(F.col("matched")).alias("matched_qty"))
+        .agg(
+            F.sum(F.when(F.col("side") == SALE_END, cost_up_to).otherwise(-cost_up_to)).alias("cost"),
+            (F.max("lot_number") - F.min("lot_number") + 1).alias("lot_count"),
+        )
     )
     cost = or_zero("cost").cast(VALUE)
     return sales.select(
-        "txn_id",
+        F.col("sale_id").alias("txn_id"),
         "schema_code",
         "matched_qty",
         (F.col("qty") - F.col("matched_qty")).cast(UNITS).alias("unmatched_qty"),
@@ -66,20 +78,9 @@ def fifo_realized_gains(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
 def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The purchases with units left after oldest-first redemptions, and their unrealized gain."""
     statement = _statement_order(rows_per_block)
-    steps = _holdings_over_time(ledger, statement)
-    steps = materialize(steps.select(*statement.block_keys, *statement.order, "txn_price", "qty", "bought", "sold"))
-    # The fund's figures are repeated for each block, so that the join is as balanced as the blocks are.
-    closing = (
-        steps.groupBy(statement.block_keys)
-        .agg(F.max(F.max("sold")).over(Window.partitionBy("schema_code")).alias("sold_in_all"))
-        .join(funds.select("schema_code", "nav"), "schema_code", "left")
-    )
-    lots = (
-        steps.where(is_purchase())
-        .join(closing, statement.block_keys)
-        .where(F.col("bought") > F.col("sold_in_all"))
-        .withColumn("open_qty", F.least("qty", F.col("bought") - F.col("sold_in_all")).cast(UNITS))
-    )
+    trades = statement.overall(_holdings_over_time(ledger, statement), sold_in_all=max_of(F.col("sold")))
+    left = F.least("change", F.col("bought") - F.col("sold_in_all"))
+    lots = trades.where(left > 0).withColumn("open_qty", _as_units(left)).join(funds, "schema_code", "left")
     gain = F.col("open_qty") * (F.col("nav") - F.col("txn_price"))
     return lots.select(
         "txn_id", "schema_code", "txn_date", "txn_price", "open_qty", gain.cast(TOTAL_VALUE).alias("unrealized_gain")
@@ -93,8 +94,7 @@ def average_cost(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Dat
     purchase's amount times the product of the shares kept by all later redemptions.
     """
     statement = _statement_order(rows_per_block)
-    held = F.col("held").cast("double")
-    share_kept = F.when(is_redemption(), held / (held + F.col("qty"))).otherwise(1.0)
+    share_kept = F.when(is_redemption(), F.try_divide("held", F.col("held") - F.col("change"))).otherwise(1.0)
     from_block_end = Window.partitionBy(statement.block_keys).orderBy(*map(F.desc, statement.order))
     blocks = (
         _holdings_over_time(ledger, statement)
@@ -112,7 +112,7 @@ def average_cost(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Dat
         blocks.withColumn("kept_later", F.coalesce(F.product("kept").over(later), F.lit(1.0)))
         .groupBy("schema_code")
         .agg(
-            (F.max("bought") - F.max("sold")).cast(NET_UNITS).alias("units"),
+            from_steps(F.max("bought") - F.max("sold"), UNIT_PLACES, NET_UNITS).alias("units"),
             F.sum(F.col("cost") * F.col("kept_later")).alias("cost_basis"),
         )
         .where(F.col("cost_basis").isNotNull())
@@ -125,55 +125,41 @@ def _statement_order(rows_per_block: int) -> OrderedGroups:
     return OrderedGroups(["schema_code"], ["txn_date", "txn_type", "txn_id"], rows_per_block)
 
 
+def _as_units(steps: Column) -> Column:
+    return from_steps(steps, UNIT_PLACES, UNITS)
+
+
 def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """Transactions of positive size with their fund's units `bought`, `sold` and `held` up to each.
+    """Transactions of positive size, with their signed `change` and the fund's units `bought`, `sold` and `held`.
 
-    A redemption sells only `matched_qty`, no more than is held. All that redemptions have failed to
-    find so far is the depth of the lowest point below zero that the plain running balance has reached.
+    A redemption sells only `matched` units, no more than are held. All that redemptions have failed
+    to find so far is the depth of the lowest point below zero that the plain balance has reached.
     """
-    trades = ledger.where(F.col("schema_code").isNotNull() & (F.col("qty") > 0))
-    purchased = F.when(is_purchase(), F.col("qty")).otherwise(zero())
-    totals = statement.accumulate(
-        statement.split(trades),
-        {
-            "balance": running_sum(signed("qty")),
-            "bought": running_sum(purchased),
-            "spent": running_sum(purchased * F.col("txn_price")),
-            "lots": running_sum(is_purchase().cast("long")),
-        },
-    )
-    steps = statement.accumulate(totals, {"lowest_before": running_min(F.col("balance") - signed("qty"))})
-    wanted = F.col("balance") - F.col("lowest_before")
-    held = F.greatest(wanted, zero())
-    return steps.withColumns(
-        {
-            "held": held.cast(NET_UNITS),
-            "sold": (F.col("bought") - held).cast(NET_UNITS),
-            "matched_qty": (F.col("qty") + F.least(wanted, zero())).cast(UNITS),
-        }
+    trades = only_codes(ledger, None).where(F.col("qty") > 0).withColumn("change", to_steps(signed("qty"), UNIT_PLACES))
+    change, none = F.col("change"), F.lit(0)
+    totals = statement.running(statement.split(trades), balance=sum_of(change), bought=sum_of(F.greatest(change, none)))
+    lows = statement.running(totals, lowest_before=min_of(F.col("balance") - change))
+    held_or_lacking = F.col("balance") - F.col("lowest_before")
+    held = F.greatest(held_or_lacking, none)
+    return lows.withColumns(
+        {"held": held, "sold": F.col("bought") - held, "matched": F.least(held_or_lacking, none) - change}
     )
 
 
-def _marks_on_unit_line(steps: DataFrame) -> DataFrame:
+def _marks_on_unit_line(trades: DataFrame) -> DataFrame:
     """One row where each lot starts, and one at either end of each redemption."""
 
     def mark(position: Column, side: int) -> Column:
-        return F.struct(position.cast(NET_UNITS).alias("position"), F.lit(side).alias("side"))
-
-    lot_start = (F.col("bought") - F.col("qty")).cast(NET_UNITS)
-    lot = F.struct(
-        F.col("lots").alias("number"),
-        lot_start.alias("start"),
-        (F.col("spent") - F.col("qty") * F.col("txn_price")).cast(VALUE).alias("cost_before"),
-        F.col("txn_price").alias("price"),
-    )
-    sale_marks = F.array(mark(F.col("sold") - F.col("matched_qty"), SALE_START), mark(F.col("sold"), SALE_END))
-    return steps.select(
+        return F.struct(position.alias("position"), F.lit(side).alias("side"))
+
+    lot_marks = F.array(mark(F.col("bought") - F.col("change"), LOT_START))
+    sale_marks = F.array(mark(F.col("sold") - F.col("matched"), SALE_START), mark(F.col("sold"), SALE_END))
+    return trades.select(
         "schema_code",
-        "txn_id",
+        F.when(is_redemption(), F.col("txn_id")).alias("sale_id"),
         "qty",
-        "matched_qty",
         "txn_price",
-        F.when(is_purchase(), lot).alias("lot"),
-        F.inline(F.when(is_purchase(), F.array(mark(lot_start, LOT_START))).otherwise(sale_marks)),
+        "bought",
+        "matched",
+        F.inline(F.when(is_purchase(), lot_marks).otherwise(sale_marks)),
     )

@@ -46,22 +46,18 @@ def tick_changes(ticks: DataFrame, records: DataFrame, run_time: Moment) -> Data
     A price without a fund code conflicts with no other price. It is only recognized, by its
     arrival, when the very same record is delivered again.
     """
-    only_record = F.when(F.col("schema_code").isNull(), F.col("first_arrival"))
-    identity = F.struct(*TICKS.data_columns, only_record.alias("first_arrival")).alias("identity")
-    sent = records.withColumnRenamed("arrival", "first_arrival").select(identity).distinct()
     # The bound reaches the Parquet scan, so a batch of recent prices skips files of old ones.
-    recent = ticks.where(F.col("tick_date") >= records.agg(F.min("tick_date")).scalar())
-    return (
-        not_yet_in(sent, _tracked(recent).select(identity), ["identity"])
-        .select("identity.*")
-        .withColumns(
-            {
-                "last_arrival": F.col("first_arrival"),
-                "created_at": instant(run_time),
-                "updated_at": instant(run_time),
-                "action": F.lit(INSERT),
-            }
-        )
+    recent = _tracked(ticks).where(F.col("tick_date") >= records.agg(F.min("tick_date")).scalar())
+    has_code, price = F.col("schema_code").isNotNull(), TICKS.data_columns
+    coded = not_yet_in(records.where(has_code).select(price).distinct(), recent, price)
+    uncoded = not_yet_in(
+        records.where(~has_code).select(*price, F.col("arrival").alias("first_arrival")).distinct(),
+        recent.where(~has_code),
+        ["first_arrival"],
+    )
+    now = instant(run_time)
+    return coded.unionByName(uncoded, allowMissingColumns=True).withColumns(
+        {"created_at": now, "updated_at": now, "last_arrival": F.col("first_arrival"), "action": F.lit(INSERT)}
     )
 
 
@@ -139,7 +135,8 @@ def _keyed_changes(
         first, last = (F.col(f"{end}.{part}").eqNullSafe(F.col(f"old_{end}.{part}")) for end in ("first", "last"))
         return ~(first & last)
 
-    action = F.when(F.col("old_last").isNull(), INSERT).when(differs("values"), UPDATE).when(differs("arrival"), CONFIRM)
+    is_new = F.col("old_last").isNull()
+    action = F.when(is_new, INSERT).when(differs("values"), UPDATE).when(differs("arrival"), CONFIRM)
     now = instant(run_time)
     return (
         merged.withColumn("action", action)

@@ -25,7 +25,7 @@ MAX_CUTS = 2**16 - 1
 
 
 @dataclass(frozen=True)
-class Running:
+class Measure:
     """An associative aggregate of `value`, and how two partial results of it combine."""
 
     value: Column
@@ -33,19 +33,19 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def running_sum(value: Column) -> Running:
-    """The sum so far, ignoring nulls."""
-    return Running(value, F.sum, lambda earlier, own: F.coalesce(earlier + own, own, earlier))
+def sum_of(value: Column) -> Measure:
+    """The sum, ignoring nulls."""
+    return Measure(value, F.sum, lambda one, other: F.coalesce(one + other, other, one))
 
 
-def running_min(value: Column) -> Running:
-    """The least value so far, ignoring nulls."""
-    return Running(value, F.min, F.least)
+def min_of(value: Column) -> Measure:
+    """The least value, ignoring nulls."""
+    return Measure(value, F.min, F.least)
 
 
-def running_max(value: Column) -> Running:
-    """The greatest value so far, ignoring nulls."""
-    return Running(value, F.max, F.greatest)
+def max_of(value: Column) -> Measure:
+    """The greatest value, ignoring nulls."""
+    return Measure(value, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
@@ -81,20 +81,26 @@ class OrderedGroups:
         block = F.explode(F.array("block")).alias("block")
         return blocks.select(*rows.columns, block, F.col("cuts").isNotNull().alias("is_cut"))
 
-    def accumulate(self, blocks: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+    def running(self, blocks: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the group's rows up to and including the current one."""
-        earlier = self.across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._per_cut_block(
+        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, 0)
+        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+        return self._carry(
             blocks,
-            {f"{name}_carried": m.aggregate(m.aggregate(m.value)).over(earlier) for name, m in measures.items()},
+            {name: measure.aggregate(measure.value).over(so_far) for name, measure in measures.items()},
+            {name: _of_blocks(measure).over(earlier) for name, measure in measures.items()},
+            lambda name, carried: measures[name].combine(carried, F.col(name)),
+        )
+
+    def overall(self, blocks: DataFrame, **measures: Measure) -> DataFrame:
+        """Add each measure, taken over all of the group's rows."""
+        block, group = Window.partitionBy(self.block_keys), Window.partitionBy(*self.keys)
+        return self._carry(
+            blocks,
+            {name: measure.aggregate(measure.value).over(block) for name, measure in measures.items()},
+            {name: _of_blocks(measure).over(group) for name, measure in measures.items()},
+            lambda name, carried: F.coalesce(carried, name),
         )
-        so_far = self.within_block().rowsBetween(Window.unboundedPreceding, 0)
-        local = blocks.withColumns({name: m.aggregate(m.value).over(so_far) for name, m in measures.items()})
-        combined = {
-            name: m.combine(F.col(f"{name}_carried").cast(local.schema[name].dataType), F.col(name))
-            for name, m in measures.items()
-        }
-        return local.join(carried, self.block_keys, "left").withColumns(combined).select(local.columns)
 
     def with_previous(self, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `previous`: a struct of `columns` from the row before, null on a group's first row."""
@@ -104,12 +110,10 @@ class OrderedGroups:
         """Add `next`: a struct of `columns` from the row after, null on a group's last row."""
         return self._with_neighbour(blocks, "next", F.struct(*columns), F.lead, F.min_by)
 
-    def within_block(self) -> WindowSpec:
-        """The window over the rows of one block."""
-        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
+    def _within_block(self) -> WindowSpec:
+        return Window.partitionBy(self.block_keys).orderBy(*self.order)
 
-    def across_blocks(self) -> WindowSpec:
-        """The window over a group in a table that has one row per block."""
+    def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("block")
 
     def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -127,20 +131,33 @@ class OrderedGroups:
         picked = cuts.toArrow()
         return rows.sparkSession.createDataFrame(picked, cuts.schema), max(map(len, picked["cuts"]), default=0)
 
-    def _with_neighbour(
+    def _with_neighbour(self, blocks: DataFrame, name: str, row: Column, shift: Callable, edge: Callable) -> DataFrame:
+        return self._carry(
+            blocks,
+            {name: shift(row).over(self._within_block())},
+            {name: shift(edge(row, F.struct(*self.order))).over(self._across_blocks())},
+            F.coalesce,
+        )
+
+    def _carry(
         self,
         blocks: DataFrame,
-        name: str,
-        value: Column,
-        shift: Callable[[Column], Column],
-        edge: Callable[[Column, Column], Column],
+        per_row: Mapping[str, Column],
+        per_block: Mapping[str, Column],
+        combine: Callable[[str, Column], Column],
     ) -> DataFrame:
-        at_edge = edge(value, F.struct(*self.order))
-        carried = self._per_cut_block(blocks, {"carried": shift(at_edge).over(self.across_blocks())})
-        local = blocks.withColumn(name, shift(value).over(self.within_block()))
-        joined = local.join(carried, self.block_keys, "left")
-        return joined.withColumn(name, F.coalesce(name, "carried")).select(local.columns)
-
-    def _per_cut_block(self, blocks: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
-        per_block = blocks.where("is_cut").groupBy(self.block_keys)
-        return per_block.agg(*(summary.alias(name) for name, summary in summaries.items()))
+        """Add the `per_row` columns, then `combine` each, by name, with what its block gets from the others."""
+        local = blocks.withColumns(dict(per_row))
+        carried = (
+            blocks.where("is_cut")
+            .groupBy(self.block_keys)
+            .agg(*(value.alias(f"carried_{name}") for name, value in per_block.items()))
+        )
+        types = dict(local.dtypes)
+        combined = {name: combine(name, F.col(f"carried_{name}").cast(types[name])) for name in per_row}
+        return local.join(carried, self.block_keys, "left").withColumns(combined).select(local.columns)
+
+
+def _of_blocks(measure: Measure) -> Column:
+    """The measure of each block, ready to be aggregated again by a window over the blocks."""
+    return measure.aggregate(measure.aggregate(measure.value))

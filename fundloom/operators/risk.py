@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.rates import price_ratio
 from fundloom.operators.closes import daily_closes, fund_by_day, log_returns
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, running_sum
+from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, sum_of
 from fundloom.operators.portfolio import valued_positions
 from fundloom.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def daily_median_return(returns: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
     numbered in blocks instead and the middle ones picked out.
     """
     by_size = OrderedGroups(["day"], ["log_return", "schema_code"], rows_per_block)
-    numbered = by_size.accumulate(by_size.split(returns), {"place": running_sum(F.lit(1))})
+    numbered = by_size.running(by_size.split(returns), place=sum_of(F.lit(1)))
     # One row per calendar day, so safe to broadcast.
     sizes = F.broadcast(returns.groupBy("day").count())
     middle = numbered.join(sizes, "day").where(F.abs(2 * F.col("place") - F.col("count") - 1) <= 1)
@@ -73,8 +73,8 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
         )
         .agg(F.min(F.when(has_recovered, F.col("day"))).alias("recovery_day"))
     )
-    has_fallen = F.col("max_drawdown") > 0
-    return worst.withColumns({day: F.when(has_fallen, F.col(day)) for day in ("peak_day", "trough_day", "recovery_day")})
+    days = ("peak_day", "trough_day", "recovery_day")
+    return worst.withColumns({day: F.when(F.col("max_drawdown") > 0, F.col(day)) for day in days})
 
 
 def top_holding_correlations(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, running_sum
+from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, sum_of
 from fundloom.sources.scratch import materialize
 
 DESCRIPTION = ("name", "type", "expense_ratio")
@@ -23,7 +23,7 @@ def fund_versions(records: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> D
     history = OrderedGroups(["schema_code"], ["fetched_at"], rows_per_block)
     steps = history.with_previous(history.split(states), ["state"])
     starts = materialize(steps.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous"))
-    numbered = history.accumulate(starts, {"version": running_sum(F.lit(1))})
+    numbered = history.running(starts, version=sum_of(F.lit(1)))
     return history.with_next(numbered, ["fetched_at"]).select(
         "schema_code",
         F.col("version").cast("int"),

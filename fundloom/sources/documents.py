@@ -93,15 +93,18 @@ def read_entries(payloads: DataFrame, kind: str, keep_malformed: bool = False) -
     )
 
 
-def entry_field(entry: Column, kind: str, name: str) -> Column:
-    """One field of a record as text; null if it is absent or JSON null."""
-    path = f"$[{RECORD_FIELDS[kind].index(name)}]" if kind == HISTORY else f"$.{name}"
-    return F.try_variant_get(entry, path, "string")
+def with_fields(entries: DataFrame, kind: str) -> DataFrame:
+    """Add one text column for each field of the kind's records; null if it is absent or JSON null."""
+    paths = {name: f"$[{place}]" if kind == HISTORY else f"$.{name}" for place, name in enumerate(RECORD_FIELDS[kind])}
 
+    def text(name: str) -> Column:
+        # Unquoting a value's JSON takes half as long as casting it, which only null and escapes need.
+        needs_cast = (F.col(name) == "null") | F.col(name).contains("\\")
+        unquoted = F.btrim(name, F.lit('"'))
+        return F.when(needs_cast, F.try_variant_get("entry", paths[name], "string")).otherwise(unquoted)
 
-def with_fields(entries: DataFrame, kind: str) -> DataFrame:
-    """Add one text column for each field of the kind's records."""
-    return entries.withColumns({name: entry_field(F.col("entry"), kind, name) for name in RECORD_FIELDS[kind]})
+    as_json = {name: F.to_json(F.try_variant_get("entry", path, "variant")) for name, path in paths.items()}
+    return entries.withColumns(as_json).withColumns({name: text(name) for name in paths})
 
 
 def read_holdings(payloads: DataFrame) -> DataFrame:

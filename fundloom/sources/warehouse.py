@@ -55,10 +55,9 @@ class Warehouse:
         if not table.key or len(folders) == 1:
             return self._scan(table, folders)
         # Joining only the keys of the changes spares the large first folder a shuffle while they are few.
-        base, changes = folders[:1], folders[1:]
-        changed_keys = self._scan(table, changes).select(F.struct(*table.key).alias("changed_key"))
-        kept = self._scan(table, base).join(changed_keys, F.struct(*table.key) == F.col("changed_key"), "anti")
-        return kept.unionByName(self._latest_rows(table, changes))
+        base, changed = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        kept = base.join(changed, [base[name].eqNullSafe(changed[name]) for name in table.key], "anti")
+        return kept.unionByName(self._latest_rows(table, folders[1:]))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows, or none if it does not exist yet."""

@@ -53,7 +53,11 @@ def reload_job(
 
 
 def reload_incremental(
-    spark: SparkSession, landing: str, root: str, run_time: Moment | None = None, options: ReloadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    run_time: Moment | None = None,
+    options: ReloadOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Load the files that have appeared in a landing folder since the last call, then stop."""
     reload_job(stream_payloads(spark, landing), root, run_time, options).run_available()

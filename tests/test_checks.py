@@ -92,7 +92,8 @@ def test_gaps_and_stopped_histories(spark):
 
 def test_a_return_to_earlier_values_starts_a_new_version(spark):
     names = [(1, 1, "old"), (2, 2, "old"), (3, 3, "lost"), (4, 3, "new"), (5, 4, None), (6, 5, "old")]
-    records = make_table(spark, INCOMING_FUNDS, [(n, f"2022-04-0{day}", "A", name, "debt", 1, n) for n, day, name in names])
+    rows = [(number, f"2022-04-0{day}", "A", name, "debt", 1, number) for number, day, name in names]
+    records = make_table(spark, INCOMING_FUNDS, rows)
     first, third, fifth = (at(f"2022-04-0{day}") for day in (1, 3, 5))
     assert_same_rows(
         fund_versions(records, rows_per_block=1).select("version", "name", "valid_from", "valid_to"),

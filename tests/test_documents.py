@@ -101,6 +101,12 @@ def test_holdings_keep_their_text_untrimmed(spark):
     assert_same_rows(holdings.drop("fetched_at"), [(1, 0, None, " a ", None, "7")])
 
 
+def test_text_keeps_its_quotes_escapes_and_accents(spark):
+    names = ['"Quoted"', "back\\slash", "two\nlines", "Sécurité 🌱", "null", "", " "]
+    payloads = landed(spark, *(details("s", "A", name) for name in names))
+    assert_same_rows(documents.read_fund_details(payloads).select("scheme_name"), zip(names))
+
+
 def test_an_override_beats_the_built_in_type_which_beats_the_default(spark):
     funds = sample(spark, FUNDS).where("schema_code IN ('120503', '300001')")
     for overrides, expected in (([], ("stocks-elss", False, True)), ([("120503", "Debt")], ("Debt", True, False))):

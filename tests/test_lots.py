@@ -31,6 +31,10 @@ class Replay:
     def units(self):
         return sum(qty for _, _, qty in self.open_lots)
 
+    @property
+    def average_cost(self):
+        return float(self.cost_basis) / float(self.units) if self.units else None
+
     def book(self, txn_id, txn_type, price, qty, amount):
         self.balance += qty if txn_type == "PURCHASE" else -qty
         self.balances.append((txn_id, self.balance, txn_type == "REDEEM" and self.balance < 0))
@@ -113,7 +117,7 @@ def test_average_cost(ledger, books):
     assert_same_rows(
         lots.average_cost(ledger, SMALL_BLOCKS),
         [
-            (code, fund.units, float(fund.cost_basis), float(fund.cost_basis) / float(fund.units) if fund.units else None)
+            (code, fund.units, float(fund.cost_basis), fund.average_cost)
             for code, fund in books.items()
             if fund.was_purchased
         ],

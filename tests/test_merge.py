@@ -17,7 +17,8 @@ EARLY, LATE = "2022-04-01", "2022-05-01"
 
 
 def merged(spark, table, rows, stored=None, run_time=RUN_TIME):
-    records = merge.with_arrival(accepted(check_records(make_table(spark, DELIVERIES[table], rows), table)), "record_id")
+    checked = check_records(make_table(spark, DELIVERIES[table], rows), table)
+    records = merge.with_arrival(accepted(checked), "record_id")
     state = MERGES[table](sample(spark, table) if stored is None else stored, records, run_time)
     return spark.createDataFrame(state.toArrow(), table.tracked.ddl)
 

@@ -12,7 +12,7 @@ from fundloom.models.nav_forecast import forecast_nav_range
 from fundloom.models.peer_groups import assign_peer_groups
 from fundloom.models.similar_funds import similar_funds
 from fundloom.models.suggestions import suggest_funds
-from fundloom.models.unusual import unusual_transactions
+from fundloom.models.unusual import ASPECTS, unusual_transactions
 from fundloom.operators.closes import filled_daily_nav
 from fundloom.operators.holdings import current_holdings
 from fundloom.operators.neighbours import nearest_neighbours
@@ -121,7 +121,8 @@ def test_inflow_forecast_beats_the_baseline_and_ignores_the_future(spark):
 def test_inflow_forecast_from_a_single_month_repeats_it(spark):
     rows = [("T1", "A", "PURCHASE", "2022-02-05", 1, 1, 500), ("T2", "A", "PURCHASE", "2022-02-28 10:00", 1, 1, 70)]
     ignored = [("T3", "A", "PURCHASE", "2021-01-01", 1, 1, -5), ("T4", "B", "PURCHASE", "2022-03-01", 1, 1, 9)]
-    assert_same_rows(forecast_inflows(make_table(spark, LEDGER, rows + ignored), "2022-03-01"), [("A", 0, 570.0, 570.0)])
+    ledger = make_table(spark, LEDGER, rows + ignored)
+    assert_same_rows(forecast_inflows(ledger, "2022-03-01"), [("A", 0, 570.0, 570.0)])
 
 
 def test_nav_range_holds_about_four_of_five_unseen_outcomes(spark):
@@ -153,7 +154,7 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     ticks = make_table(spark, TICKS, [("A", day, 10) for day in mondays])
     scored = unusual_transactions(make_table(spark, INCOMING_TXNS, [*rows, lone, lone]), ticks)
     ranking = scored.orderBy(F.desc("score")).collect()
-    assert {(row.txn_id, row.main_reason) for row in ranking[:3]} == {(name, name) for name in ("size", "price", "timing")}
+    assert {(row.txn_id, row.main_reason) for row in ranking[:3]} == {(name, name) for name in ASPECTS}
     assert [(row.size_score, row.price_score) for row in ranking if row.txn_id == "lone"] == [(0, None)]
 
 

@@ -41,7 +41,9 @@ def test_netting_scans_the_ledger_once_and_skips_its_ids(report_plan, name):
     assert "txn_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["ticks_on", "endpoint_prices", "trailing_history", "fund_cagr", "trailing_cagr_ranks"])
+@pytest.mark.parametrize(
+    "name", ["ticks_on", "endpoint_prices", "trailing_history", "fund_cagr", "trailing_cagr_ranks"]
+)
 def test_time_filters_reach_the_scan(report_plan, name):
     assert re.search(r"PushedFilters: .*\(tick_date, ?\[?20", report_plan(name))
 

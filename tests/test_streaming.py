@@ -107,7 +107,8 @@ def test_a_row_years_late_corrects_its_week(spark, root, inbox):
     for rows in (first, [("T3", None, "REDEEM", "2017-01-08 23:59", 1, 1, 2)]):
         reports.weekly_flows_job(ledger.deliver(*rows), root).run_available()
     assert_same_rows(
-        read_table(spark, root, reports.WEEKLY_FLOWS), [(None, date(2017, 1, 2), 2, 5, 2), (None, date(2022, 1, 3), 1, 7, 0)]
+        read_table(spark, root, reports.WEEKLY_FLOWS),
+        [(None, date(2017, 1, 2), 2, 5, 2), (None, date(2022, 1, 3), 1, 7, 0)],
     )
 
 
