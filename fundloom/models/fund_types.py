@@ -103,7 +103,9 @@ def _price_behaviour(ticks: DataFrame) -> DataFrame:
 
 
 def _band(measure: str) -> Column:
-    return F.concat_ws(":", F.lit(f"#{measure}"), F.floor(F.log(measure) / BAND_WIDTH).cast("string"))
+    """The measure's trait; all values that are null or as good as zero share one."""
+    band = F.floor(F.log(F.greatest(measure, F.lit(1e-9))) / BAND_WIDTH)
+    return F.concat(F.lit(f"{measure}:"), band.cast("string"))
 
 
 def _has_label(kind: str) -> Column:

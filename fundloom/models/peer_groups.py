@@ -14,6 +14,9 @@ PEER_GROUPS = 5
 MAX_ITERATIONS = 200
 MAX_ATTEMPTS = 10
 
+# K-means has converged when no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-6
+
 
 def cluster_funds(ticks: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Each fund's yearly mean return and volatility, and its `cluster`, numbered by rising volatility."""
@@ -50,9 +53,10 @@ def _k_means(profiles: DataFrame, spreads: list[float], groups: int) -> DataFram
     """Run k-means to convergence, again from other starting points if a group comes out empty."""
     scaled = {f"scaled_{name}": F.col(name) / (spread or 1.0) for name, spread in zip(MEASURES, spreads, strict=True)}
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(profiles.withColumns(scaled))
+    # One far outlier can use up a whole seeding step, so there is a step for every group.
+    k_means = KMeans(k=groups, initSteps=groups, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="group")
     for seed in range(MAX_ATTEMPTS):
-        # One far outlier can use up a whole seeding step, so there is a step for every group.
-        model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=MAX_ITERATIONS, predictionCol="group").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points)
     raise RuntimeError(f"k-means found fewer than {groups} groups in {MAX_ATTEMPTS} attempts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.components import connected_components
 from fundloom.operators.joins import look_up, union_all
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups
+from fundloom.operators.ordered import OrderedGroups
 from fundloom.operators.portfolio import units_held
 from fundloom.sources.documents import (
     DASHBOARD,
@@ -114,7 +114,7 @@ def current_holdings(payloads: DataFrame) -> DataFrame:
     return latest.select("account", F.explode(F.array_distinct("codes")).alias("schema_code")).dropna()
 
 
-def holdings_changes(payloads: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def holdings_changes(payloads: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The holdings that were "added" or "removed" from each of an account's dashboards to the next."""
     with_code = F.filter("holdings", lambda holding: holding["scheme_code"].isNotNull())
     dashboards = materialize(account_dashboards(payloads).withColumn("holdings", with_code))

@@ -26,7 +26,7 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame
     A plain anti join would shuffle all of `stored`. Filtering it by the batch first lets Spark
     broadcast a small batch and merely scan the large table.
     """
-    known = stored.select(key).join(batch.select(key), key, "semi").distinct()
+    known = stored.select(key).join(batch.select(key), key, "semi")
     return batch.join(known, key, "anti")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.flows import is_purchase, is_redemption, or_zero, signed
 from fundloom.functions.steps import MONEY_PLACES, UNIT_PLACES, from_steps, to_steps
 from fundloom.operators.joins import only_codes
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, max_of, min_of, sum_of
+from fundloom.operators.ordered import OrderedGroups, max_of, min_of, sum_of
 from fundloom.schemas import NET_MONEY, NET_UNITS, TOTAL_VALUE, UNITS, VALUE
 from fundloom.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ from fundloom.sources.scratch import materialize
 SALE_END, LOT_START, SALE_START = range(3)
 
 
-def running_balances(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def running_balances(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Units and net amount after every transaction; `oversold` marks sales of more than was held."""
     statement = _statement_order(rows_per_block)
     balances = statement.running(
@@ -37,7 +37,7 @@ def running_balances(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) ->
     )
 
 
-def fifo_realized_gains(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def fifo_realized_gains(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Cost and realized gain of each redemption, selling the oldest units first.
 
     Lay a fund's purchased units end to end. Each lot is a stretch of that line, and so is each
@@ -75,11 +75,15 @@ def fifo_realized_gains(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     )
 
 
-def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The purchases with units left after oldest-first redemptions, and their unrealized gain."""
     statement = _statement_order(rows_per_block)
-    trades = statement.overall(_holdings_over_time(ledger, statement), sold_in_all=max_of(F.col("sold")))
-    left = F.least("change", F.col("bought") - F.col("sold_in_all"))
+    trades = statement.overall(
+        _unit_balances(ledger, statement),
+        redeemed=sum_of(F.greatest(-F.col("change"), F.lit(0))),
+        unmatched=max_of(F.greatest(-F.col("balance"), F.lit(0))),
+    )
+    left = F.least("change", F.col("bought") - (F.col("redeemed") - F.col("unmatched")))
     lots = trades.where(left > 0).withColumn("open_qty", _as_units(left)).join(funds, "schema_code", "left")
     gain = F.col("open_qty") * (F.col("nav") - F.col("txn_price"))
     return lots.select(
@@ -87,7 +91,7 @@ def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int = ROWS_PE
     )
 
 
-def average_cost(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def average_cost(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Each fund's units, cost basis and cost per unit by the moving-average rule.
 
     A redemption keeps the same share of the cost as of the units. The final cost is therefore each
@@ -120,7 +124,7 @@ def average_cost(ledger: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Dat
     return totals.withColumn("average_cost", F.try_divide("cost_basis", "units"))
 
 
-def _statement_order(rows_per_block: int) -> OrderedGroups:
+def _statement_order(rows_per_block: int | None) -> OrderedGroups:
     """Transactions per fund; as text, PURCHASE sorts before REDEEM."""
     return OrderedGroups(["schema_code"], ["txn_date", "txn_type", "txn_id"], rows_per_block)
 
@@ -129,23 +133,27 @@ def _as_units(steps: Column) -> Column:
     return from_steps(steps, UNIT_PLACES, UNITS)
 
 
-def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """Transactions of positive size, with their signed `change` and the fund's units `bought`, `sold` and `held`.
+def _unit_balances(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
+    """Transactions of positive size, with their signed `change`, and the units `bought` and the `balance` so far.
 
-    A redemption sells only `matched` units, no more than are held. All that redemptions have failed
-    to find so far is the depth of the lowest point below zero that the plain balance has reached.
+    A redemption sells no more than is held. All that redemptions have failed to find up to some
+    point equals the depth of the lowest point below zero that this plain balance has reached.
     """
     trades = only_codes(ledger, None).where(F.col("qty") > 0).withColumn("change", to_steps(signed("qty"), UNIT_PLACES))
-    change, none = F.col("change"), F.lit(0)
-    totals = statement.running(statement.split(trades), balance=sum_of(change), bought=sum_of(F.greatest(change, none)))
-    lows = statement.running(totals, lowest_before=min_of(F.col("balance") - change))
-    held_or_lacking = F.col("balance") - F.col("lowest_before")
-    held = F.greatest(held_or_lacking, none)
-    return lows.withColumns(
-        {"held": held, "sold": F.col("bought") - held, "matched": F.least(held_or_lacking, none) - change}
+    return statement.running(
+        statement.split(trades), balance=sum_of(F.col("change")), bought=sum_of(F.greatest("change", F.lit(0)))
     )
 
 
+def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
+    """`_unit_balances` with the units really `held` and `sold` so far, and those `matched` by each redemption."""
+    change, balance = F.col("change"), F.col("balance")
+    lows = statement.running(_unit_balances(ledger, statement), lowest_before=min_of(balance - change))
+    held_or_lacking = balance - F.col("lowest_before")
+    held, lacking = F.greatest(held_or_lacking, F.lit(0)), F.greatest(-held_or_lacking, F.lit(0))
+    return lows.withColumns({"held": held, "sold": F.col("bought") - held, "matched": -change - lacking})
+
+
 def _marks_on_unit_line(trades: DataFrame) -> DataFrame:
     """One row where each lot starts, and one at either end of each redemption."""
 

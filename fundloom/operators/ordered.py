@@ -4,21 +4,23 @@ A plain window sends a whole group to one task, which fails when one fund holds
 ledger. Here a large group is cut into consecutive blocks. Windows run per block, and a table with
 one row per block carries in what came before it. The results equal those of a plain window.
 
-The cuts are rows picked by a hash of their sort key, about one in `rows_per_block`. They follow
-the data wherever it is dense, even within one instant. They affect only how the work is shared
-out, never the result.
+The cuts come from a hash sample of the rows, so they follow the data wherever it is dense, even
+within one instant. They affect only how the work is shared out, never the result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 20_000
+# A shuffle partition's fair share of the rows makes this many blocks; a smaller group stays whole.
+BLOCKS_PER_PARTITION = 4
+MIN_BLOCK_ROWS = 2_000
 
-# A group that draws fewer cuts than this is small enough to stay whole.
-MIN_CUTS = 3
+# Cutting at every few sampled rows, rather than at each, evens out the sizes of the blocks.
+SAMPLES_PER_BLOCK = 8
 
 # The cuts are collected and broadcast, so their number is limited; beyond it the blocks grow instead.
 MAX_CUTS = 2**16 - 1
@@ -52,12 +54,13 @@ def max_of(value: Column) -> Measure:
 class OrderedGroups:
     """Rows grouped by `keys`, which must not be null, and sorted by `order`, which must have no ties.
 
-    Call `split` once; the other methods take its result, or rows derived from it.
+    Call `split` once; the other methods take its result, or rows derived from it. Without
+    `rows_per_block`, blocks are sized from the row count and the session's shuffle partitions.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    rows_per_block: int = ROWS_PER_BLOCK
+    rows_per_block: int | None = None
 
     @property
     def block_keys(self) -> list[str]:
@@ -67,7 +70,7 @@ class OrderedGroups:
     def split(self, rows: DataFrame) -> DataFrame:
         """Add `block`, which rises along each group's order, and `is_cut`, true in groups that have cuts.
 
-        Picking the cuts takes one scan of the sort columns, which runs at once.
+        Picking the cuts takes a count and a scan of the sort columns, both of which run at once.
         """
         cuts, most_cuts = self._pick_cuts(rows)
         blocks = rows.join(F.broadcast(cuts), list(self.keys), "left").withColumns(
@@ -118,15 +121,21 @@ class OrderedGroups:
 
     def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Each large group's sorted `cuts`, and the greatest number of them in one group."""
+        total = rows.count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_rows = self.rows_per_block or max(MIN_BLOCK_ROWS, total // (partitions * BLOCKS_PER_PARTITION))
+        block_rows = max(block_rows, math.ceil(total / MAX_CUTS))
+        stride = min(SAMPLES_PER_BLOCK, block_rows)
         lottery = F.xxhash64(*self.keys, *self.order)
+        sampled = F.sort_array(F.collect_list(F.struct(*self.order)))
         cuts = (
-            rows.where(F.pmod(lottery, F.lit(self.rows_per_block)) == 0)
-            .select(lottery.alias("lottery"), *self.keys, F.struct(*self.order).alias("sort_key"))
-            .orderBy("lottery")
-            .limit(MAX_CUTS)
+            rows.select(*self.keys, *self.order)
+            .where(F.pmod(lottery, F.lit(block_rows // stride)) == 0)
+            .orderBy(lottery)
+            .limit(MAX_CUTS * stride)
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("sort_key")).alias("cuts"))
-            .where(F.size("cuts") >= MIN_CUTS)
+            .agg(F.filter(sampled, lambda _, place: place % stride == stride - 1).alias("cuts"))
+            .where(F.size("cuts") >= BLOCKS_PER_PARTITION)
         )
         picked = cuts.toArrow()
         return rows.sparkSession.createDataFrame(picked, cuts.schema), max(map(len, picked["cuts"]), default=0)

@@ -54,7 +54,9 @@ def time_weighted_return(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
         flows={"gain": market_gain},
     )
     value_before = F.lag("value").over(Window.orderBy("day"))
-    growth = 1 + F.try_divide(F.col("gain").cast("double"), value_before.cast("double"))
+    # With a digit to spare, Spark adds the two without rounding.
+    value_after = value_before.cast("decimal(37,7)") + F.col("gain").cast("decimal(37,7)")
+    growth = F.try_divide(value_after.cast("double"), value_before.cast("double"))
     months = (
         days.withColumn("factor", F.coalesce(growth, F.lit(1.0)))
         .groupBy(month_of("day").alias("month"))

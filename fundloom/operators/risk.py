@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.rates import price_ratio
 from fundloom.operators.closes import daily_closes, fund_by_day, log_returns
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, sum_of
+from fundloom.operators.ordered import OrderedGroups, sum_of
 from fundloom.operators.portfolio import valued_positions
 from fundloom.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def yearly_volatility() -> Column:
     return F.stddev_samp("log_return") * math.sqrt(TRADING_DAYS_PER_YEAR)
 
 
-def daily_median_return(returns: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def daily_median_return(returns: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The exact median `log_return` of each day, as `market_return`.
 
     The built-in median would hold all of a day's returns in one task's memory, so they are

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.ordered import ROWS_PER_BLOCK, OrderedGroups, sum_of
+from fundloom.operators.ordered import OrderedGroups, sum_of
 from fundloom.sources.scratch import materialize
 
 DESCRIPTION = ("name", "type", "expense_ratio")
 
 
-def fund_versions(records: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def fund_versions(records: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The numbered periods in which a fund had one name, type and expense ratio.
 
     A period runs from `valid_from` up to `valid_to`, which is null for the current one. Of records

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""The Spark session, with the settings that suit the library."""
 
 from collections.abc import Mapping
 
@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A reload compiles more classes than the default cache holds, and every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state is never expired, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,3 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

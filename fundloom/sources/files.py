@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

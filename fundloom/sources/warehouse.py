@@ -22,7 +22,7 @@ from fundloom.sources.files import Folder
 
 VERSIONS = "_versions"
 
-# Beyond this many folders of changes, a table's changes are rewritten as one to keep reads cheap.
+# Beyond this many folders after its first, a table's newest folders are merged to keep reads cheap.
 MAX_CHANGE_FOLDERS = 12
 
 
@@ -74,7 +74,7 @@ class Warehouse:
         written = self._write(table, rows)
         folders = [*self._folders(table), written]
         if len(folders) - 1 > MAX_CHANGE_FOLDERS:
-            folders = [folders[0], self._write(table, self._latest_rows(table, folders[1:]).hint("rebalance"))]
+            folders = self._merge_newest(table, folders)
         self._tables[table.name] = folders
         return self._scan(table, [written])
 
@@ -120,6 +120,12 @@ class Warehouse:
             .select(*table.columns)
         )
 
+    def _merge_newest(self, table: Table, folders: list[str]) -> list[str]:
+        """Merge from the first folder that all later ones outweigh, so that large folders are rarely rewritten."""
+        sizes = [self._root.size(folder) for folder in folders]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        return [*folders[:start], self._write(table, self._latest_rows(table, folders[start:]).hint("rebalance"))]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))

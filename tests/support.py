@@ -59,9 +59,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: str, sql: str) -> None:
     """A result has the column names, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    expected = run_sql(folder, sql)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(as_tuples(actual), as_tuples(expected))

@@ -1,12 +1,45 @@
-"""Every report that SQL can state gives what DuckDB gives on the sample tables."""
+"""Every report runs on ordinary, awkward and empty tables, and gives what its SQL gives in DuckDB."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fundloom.queries.catalog import REPORTS
-from tests.support import assert_matches_sql, data_dir
+from tests.awkward_tables import write_awkward_tables
+from tests.support import INPUT_TABLES, assert_matches_sql, data_dir, make_table
+
+# Small jobs mostly wait on planning, so several are run side by side.
+REPORTS_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def folder(request, spark, tmp_path_factory):
+    if request.param == "ordinary":
+        return data_dir("sf0.01")
+    path = tmp_path_factory.mktemp(request.param)
+    if request.param == "awkward":
+        write_awkward_tables(spark, path)
+    else:
+        for table in INPUT_TABLES:
+            make_table(spark, table, []).write.parquet(str(path / f"{table.name}.parquet"))
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """A future for the result of each report that was selected for testing."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    pool = ThreadPoolExecutor(REPORTS_AT_ONCE)
+    yield {
+        name: pool.submit(lambda run: run(spark, folder).toArrow(), report.run)
+        for name, report in REPORTS.items()
+        if name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, report in REPORTS.items() if report.sql])
-def test_report_matches_its_sql(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(REPORTS[name].run(spark, folder), folder, REPORTS[name].sql)
+@pytest.mark.parametrize("name", REPORTS)
+def test_report(folder, results, name):
+    result = results[name].result()
+    if REPORTS[name].sql:
+        assert_matches_sql(result, folder, REPORTS[name].sql)

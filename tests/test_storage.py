@@ -19,6 +19,12 @@ KEYED = Table("keyed", {"key": "string", "value": "int"}, key=("key",))
 GROWING = Table("growing", KEYED.columns)
 
 
+@pytest.fixture
+def url(spark):
+    with jdbc.embedded_database(spark) as address:
+        yield address
+
+
 def add(folder, table, *rows):
     folder.add(table, make_table(folder.spark, table, rows).coalesce(1))
 
@@ -123,8 +129,8 @@ def test_keys_too_long_for_any_path_fail_rather_than_being_cut(spark, tmp_path):
         landing.write_payloads(payloads, str(tmp_path))
 
 
-def test_tables_survive_the_database_and_publishing_twice_doubles_nothing(spark, root):
-    source, url = store_samples(spark, root), jdbc.embedded_database(spark, "storage_test")
+def test_tables_survive_the_database_and_publishing_twice_doubles_nothing(spark, root, url):
+    source = store_samples(spark, root)
     add(source, FUNDS, ("007 ", " Sécurité 🌱 'A'", "debt", 0, "-0.0001", "2021-03-14 02:30:00.000123"))
     for _ in range(2):
         jdbc.publish_tables(source, url)
@@ -135,7 +141,21 @@ def test_tables_survive_the_database_and_publishing_twice_doubles_nothing(spark,
         assert_same_rows(restored, source.read(table))
 
 
-def test_database_columns_come_back_in_lower_case(spark):
-    url = jdbc.embedded_database(spark, "storage_test")
+def test_rows_doubled_by_a_retried_task_are_published_again(spark, root, url, monkeypatch):
+    source = store_samples(spark, root)
+    write, unlucky = jdbc.write_jdbc, {LEDGER.name}
+
+    def write_with_one_retried_task(rows, url, table_name, mode, **options):
+        write(rows, url, table_name, mode, **options)
+        if table_name in unlucky:
+            unlucky.remove(table_name)
+            write(rows.limit(2), url, table_name, "append", **options)
+
+    monkeypatch.setattr(jdbc, "write_jdbc", write_with_one_retried_task)
+    jdbc.publish_tables(source, url)
+    assert_same_rows(jdbc.read_published(spark, url, LEDGER), source.read(LEDGER))
+
+
+def test_database_columns_come_back_in_lower_case(spark, url):
     jdbc.write_jdbc(spark.range(2).toDF("MixedCase"), url, "other")
     assert jdbc.read_jdbc(spark, url, "other").columns == ["mixedcase"]
