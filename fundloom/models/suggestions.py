@@ -35,7 +35,7 @@ def suggest_funds(holdings: DataFrame, funds: DataFrame, count: int = SUGGESTION
     # Reading `count` places further down a cohort's list than the account has funds finds all it can use.
     places = members.withColumn("standing", F.explode(F.sequence(F.lit(1), F.col("fund_count") + count)))
     candidates = (
-        look_up(places, _cohort_favourites(members, holdings, funds), ["cohort", "standing"], "inner")
+        places.join(_cohort_favourites(members, holdings, funds), ["cohort", "standing"])
         .groupBy("account", "schema_code")
         .agg(F.max(F.struct("score", "because_of")).alias("best"))
         .join(holdings, ["account", "schema_code"], "anti")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import day_of
 from fundloom.functions.flows import is_redemption, or_zero
 from fundloom.operators.closes import first_and_last_closes, fund_by_day, with_recent_close
-from fundloom.operators.joins import look_up, only_codes
+from fundloom.operators.joins import only_codes
 from fundloom.operators.portfolio import fund_balances, units_held
 from fundloom.operators.quality import accepted, check_records
 from fundloom.schemas import LEDGER, TIME
+from fundloom.sources.scratch import materialize
 
 # Prices and amounts may be off by this fraction, and amounts also by this much money.
 RELATIVE_TOLERANCE = Decimal("0.01")
@@ -48,8 +49,10 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
         "double_booking": F.col("txn_id") > F.col("original_id"),
     }
     found = F.explode(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
+    # Both findings are usually tiny. Once written, their size is known, and the ledger is not shuffled to meet them.
     return (
-        look_up(look_up(ledger, unpurchased, "schema_code"), twins, order)
+        ledger.join(materialize(unpurchased), "schema_code", "left")
+        .join(materialize(twins), order, "left")
         .select("txn_id", found.alias("issue"), "schema_code", "total_amount")
         .where(F.col("issue").isNotNull())
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import day_of, each_day, month_of
 from fundloom.functions.rates import price_ratio
 from fundloom.functions.steps import PRICE_PLACES, to_steps
-from fundloom.operators.joins import look_up
 
 # A close stands in for a missing price for at most this many days.
 MAX_PRICE_AGE_DAYS = 7
@@ -113,7 +112,7 @@ def with_recent_close(rows: DataFrame, ticks: DataFrame, max_age_days: int = MAX
     an equality join on fund and day, which spreads a dominant fund over all its days.
     """
     prices = _carried_forward(ticks, F.least(_eve_of_next_close(), F.date_add("day", max_age_days)))
-    return look_up(rows, prices, ["schema_code", "day"])
+    return rows.join(prices, ["schema_code", "day"], "left")
 
 
 def monthly_nav_bars(ticks: DataFrame) -> DataFrame:

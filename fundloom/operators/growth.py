@@ -118,7 +118,7 @@ def trailing_cagr_ranks(
         .withColumn("peer_count", F.sum("tied").over(everyone))
     )
     rate = annual_rate(F.col("ratio"), F.col("years"))
-    ranked = look_up(ratios, standings, ["type", "years", "ratio"])
+    ranked = ratios.join(standings, ["type", "years", "ratio"], "left")
     return ranked.select("schema_code", "years", "type", rate.alias("cagr"), "type_rank", "peer_count")
 
 

@@ -54,7 +54,7 @@ def held_payloads(payloads: DataFrame, holdings: DataFrame, kind: str) -> DataFr
     """The documents of one kind that some holding calls for."""
     keys = REQUEST_KEYS[kind]
     wanted = holding_keys(holdings, list(keys.values())).toDF(*keys)
-    return look_up(payloads.where(F.col("kind") == kind), wanted, list(keys), "semi").select(payloads.columns)
+    return look_up(payloads.where(F.col("kind") == kind), wanted, list(keys), "semi")
 
 
 def request_of_document() -> Column:

@@ -11,13 +11,17 @@ Codes = DataFrame | Sequence[str] | None
 
 
 def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join many rows to an aggregate that has one row per key.
+    """Join many rows to a table that has one row per key, in a way that survives a hot key.
 
     Adaptive execution broadcasts `summary` if it turns out small, and otherwise splits the hot keys
-    of `rows` over several tasks. It can only split a join whose sides both come straight from a
-    shuffle, which an aggregate on the join key does not; the hint gives it that shuffle.
+    of `rows` over several tasks. It declines to split when the join shares its partitioning with an
+    aggregation before or after it. The hint rules out the first, and joining on copies of the keys
+    the second.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    copies = {name: f"wanted_{name}" for name in as_list(on)}
+    keyed = rows.withColumns({copy: F.col(name) for name, copy in copies.items()})
+    joined = keyed.join(summary.withColumnsRenamed(copies).hint("rebalance"), list(copies.values()), how)
+    return joined.drop(*copies.values())
 
 
 def not_yet_in(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -36,12 +40,12 @@ def only_codes(rows: DataFrame, codes: Codes) -> DataFrame:
         return rows.where(F.col("schema_code").isNotNull())
     if isinstance(codes, DataFrame):
         return look_up(rows, codes.select("schema_code").distinct(), "schema_code", "semi")
-    return rows.where(F.col("schema_code").isin(code_list(codes)))
+    return rows.where(F.col("schema_code").isin(as_list(codes)))
 
 
-def code_list(codes: Sequence[str]) -> list[str]:
-    """Codes as a list; a single string is one code."""
-    return [codes] if isinstance(codes, str) else list(codes)
+def as_list(texts: Sequence[str]) -> list[str]:
+    """Texts as a list; a single string is one text, not a sequence of letters."""
+    return [texts] if isinstance(texts, str) else list(texts)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -5,13 +5,13 @@ as running sums and minima, so that a fund's history can be spread over many tas
 being replayed row by row in one. Between input and output, units are whole thousandths.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.flows import is_purchase, is_redemption, or_zero, signed
 from fundloom.functions.steps import MONEY_PLACES, UNIT_PLACES, from_steps, to_steps
 from fundloom.operators.joins import only_codes
-from fundloom.operators.ordered import OrderedGroups, max_of, min_of, sum_of
+from fundloom.operators.ordered import OrderedGroups, max_of, sum_of
 from fundloom.schemas import NET_MONEY, NET_UNITS, TOTAL_VALUE, UNITS, VALUE
 from fundloom.sources.scratch import materialize
 
@@ -77,13 +77,8 @@ def fifo_realized_gains(ledger: DataFrame, rows_per_block: int | None = None) ->
 
 def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The purchases with units left after oldest-first redemptions, and their unrealized gain."""
-    statement = _statement_order(rows_per_block)
-    trades = statement.overall(
-        _unit_balances(ledger, statement),
-        redeemed=sum_of(F.greatest(-F.col("change"), F.lit(0))),
-        unmatched=max_of(F.greatest(-F.col("balance"), F.lit(0))),
-    )
-    left = F.least("change", F.col("bought") - (F.col("redeemed") - F.col("unmatched")))
+    trades = _holdings_over_time(ledger, _statement_order(rows_per_block))
+    left = F.least("change", F.col("bought") - F.col("sold_in_all"))
     lots = trades.where(left > 0).withColumn("open_qty", _as_units(left)).join(funds, "schema_code", "left")
     gain = F.col("open_qty") * (F.col("nav") - F.col("txn_price"))
     return lots.select(
@@ -133,34 +128,64 @@ def _as_units(steps: Column) -> Column:
     return from_steps(steps, UNIT_PLACES, UNITS)
 
 
-def _unit_balances(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """Transactions of positive size, with their signed `change`, and the units `bought` and the `balance` so far.
+def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
+    """Transactions of positive size with their signed `change`, and the units `bought`, `sold` and `held` so far.
 
-    A redemption sells no more than is held. All that redemptions have failed to find up to some
-    point equals the depth of the lowest point below zero that this plain balance has reached.
+    A redemption sells only `matched` units, no more than are held. What is held is therefore the
+    plain running balance, lifted by the depth of its lowest point below zero. `sold_in_all` is the
+    fund's last value of `sold`.
     """
     trades = only_codes(ledger, None).where(F.col("qty") > 0).withColumn("change", to_steps(signed("qty"), UNIT_PLACES))
-    return statement.running(
-        statement.split(trades), balance=sum_of(F.col("change")), bought=sum_of(F.greatest("change", F.lit(0)))
+    change, so_far, none = F.col("change"), statement.rows_so_far(), F.lit(0)
+    in_blocks = statement.split(trades).withColumns(
+        {"net": F.sum(change).over(so_far), "added": F.sum(F.greatest(change, none)).over(so_far)}
+    )
+    held_or_lacking = F.col("net") + F.greatest("depth_before", "opening_held")
+    return (
+        in_blocks.withColumn("depth_before", F.max(change - F.col("net")).over(so_far))
+        .join(_block_openings(in_blocks, statement), statement.block_keys, "left")
+        .withColumns(
+            {
+                "bought": F.col("added") + F.coalesce("opening_bought", none),
+                "held": F.greatest(held_or_lacking, none),
+                "matched": F.least(held_or_lacking, none) - change,
+            }
+        )
+        .withColumn("sold", F.col("bought") - F.col("held"))
+        .withColumn("sold_in_block", F.max("sold").over(Window.partitionBy(statement.block_keys)))
+        .withColumn("sold_in_all", F.coalesce("sold_in_all", "sold_in_block"))
     )
 
 
-def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """`_unit_balances` with the units really `held` and `sold` so far, and those `matched` by each redemption."""
-    change, balance = F.col("change"), F.col("balance")
-    lows = statement.running(_unit_balances(ledger, statement), lowest_before=min_of(balance - change))
-    held_or_lacking = balance - F.col("lowest_before")
-    held, lacking = F.greatest(held_or_lacking, F.lit(0)), F.greatest(-held_or_lacking, F.lit(0))
-    return lows.withColumns({"held": held, "sold": F.col("bought") - held, "matched": -change - lacking})
+def _block_openings(in_blocks: DataFrame, statement: OrderedGroups) -> DataFrame:
+    """For each block of a large fund, the units bought and held before it, and the fund's `sold_in_all`."""
+    earlier, fund, none = statement.earlier_blocks(), Window.partitionBy("schema_code"), F.lit(0)
+
+    def held_after(blocks: WindowSpec) -> Column:
+        return F.sum("net").over(blocks) + F.greatest(F.max("depth").over(blocks), none)
+
+    return (
+        in_blocks.where("is_cut")
+        .groupBy(statement.block_keys)
+        .agg(F.sum("change").alias("net"), F.max("added").alias("added"), F.min("net").alias("lowest_net"))
+        .withColumn("depth", -(F.coalesce(F.sum("net").over(earlier), none) + F.col("lowest_net")))
+        .select(
+            *statement.block_keys,
+            F.sum("added").over(earlier).alias("opening_bought"),
+            held_after(earlier).alias("opening_held"),
+            (F.sum("added").over(fund) - held_after(fund)).alias("sold_in_all"),
+        )
+    )
 
 
 def _marks_on_unit_line(trades: DataFrame) -> DataFrame:
-    """One row where each lot starts, and one at either end of each redemption."""
+    """One row at either end of each redemption, and one where each lot starts that is ever sold from."""
 
     def mark(position: Column, side: int) -> Column:
         return F.struct(position.alias("position"), F.lit(side).alias("side"))
 
-    lot_marks = F.array(mark(F.col("bought") - F.col("change"), LOT_START))
+    lot_start = F.col("bought") - F.col("change")
+    lot_marks = F.when(lot_start < F.col("sold_in_all"), F.array(mark(lot_start, LOT_START)))
     sale_marks = F.array(mark(F.col("sold") - F.col("matched"), SALE_START), mark(F.col("sold"), SALE_END))
     return trades.select(
         "schema_code",

@@ -40,11 +40,6 @@ def sum_of(value: Column) -> Measure:
     return Measure(value, F.sum, lambda one, other: F.coalesce(one + other, other, one))
 
 
-def min_of(value: Column) -> Measure:
-    """The least value, ignoring nulls."""
-    return Measure(value, F.min, F.least)
-
-
 def max_of(value: Column) -> Measure:
     """The greatest value, ignoring nulls."""
     return Measure(value, F.max, F.greatest)
@@ -64,8 +59,8 @@ class OrderedGroups:
 
     @property
     def block_keys(self) -> list[str]:
-        """The columns that identify a block."""
-        return [*self.keys, "block"]
+        """The columns that identify a block. With `is_cut` among them, a filter on it can pass below a window."""
+        return [*self.keys, "block", "is_cut"]
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Add `block`, which rises along each group's order, and `is_cut`, true in groups that have cuts.
@@ -86,25 +81,14 @@ class OrderedGroups:
 
     def running(self, blocks: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the group's rows up to and including the current one."""
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, 0)
-        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+        in_block = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
         return self._carry(
             blocks,
-            {name: measure.aggregate(measure.value).over(so_far) for name, measure in measures.items()},
-            {name: _of_blocks(measure).over(earlier) for name, measure in measures.items()},
+            {name: value.over(self.rows_so_far()) for name, value in in_block.items()},
+            {name: measures[name].aggregate(value).over(self.earlier_blocks()) for name, value in in_block.items()},
             lambda name, carried: measures[name].combine(carried, F.col(name)),
         )
 
-    def overall(self, blocks: DataFrame, **measures: Measure) -> DataFrame:
-        """Add each measure, taken over all of the group's rows."""
-        block, group = Window.partitionBy(self.block_keys), Window.partitionBy(*self.keys)
-        return self._carry(
-            blocks,
-            {name: measure.aggregate(measure.value).over(block) for name, measure in measures.items()},
-            {name: _of_blocks(measure).over(group) for name, measure in measures.items()},
-            lambda name, carried: F.coalesce(carried, name),
-        )
-
     def with_previous(self, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `previous`: a struct of `columns` from the row before, null on a group's first row."""
         return self._with_neighbour(blocks, "previous", F.struct(*columns), F.lag, F.max_by)
@@ -113,6 +97,14 @@ class OrderedGroups:
         """Add `next`: a struct of `columns` from the row after, null on a group's last row."""
         return self._with_neighbour(blocks, "next", F.struct(*columns), F.lead, F.min_by)
 
+    def rows_so_far(self) -> WindowSpec:
+        """The window from the start of a row's block to the row."""
+        return self._within_block().rowsBetween(Window.unboundedPreceding, 0)
+
+    def earlier_blocks(self) -> WindowSpec:
+        """In a table with one row per block, the window over the group's blocks before this one."""
+        return self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(self.block_keys).orderBy(*self.order)
 
@@ -165,8 +157,3 @@ class OrderedGroups:
         types = dict(local.dtypes)
         combined = {name: combine(name, F.col(f"carried_{name}").cast(types[name])) for name in per_row}
         return local.join(carried, self.block_keys, "left").withColumns(combined).select(local.columns)
-
-
-def _of_blocks(measure: Measure) -> Column:
-    """The measure of each block, ready to be aggregated again by a window over the blocks."""
-    return measure.aggregate(measure.aggregate(measure.value))

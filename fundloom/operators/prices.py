@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import Moment, day_of, instant, plus_days, plus_months
-from fundloom.operators.joins import Codes, code_list, only_codes
+from fundloom.operators.joins import Codes, as_list, only_codes
 from fundloom.schemas import HISTORY_MONTHS, TICKS
 
 
@@ -45,7 +45,7 @@ def first_tick_date(ticks: DataFrame, codes: Codes = None) -> DataFrame:
     """When each chosen fund's history begins, and the day after; null for a fund without ticks."""
     if codes is not None and not isinstance(codes, DataFrame):
         ticks = only_codes(ticks, codes)
-        codes = ticks.sparkSession.createDataFrame([(code,) for code in code_list(codes)], "schema_code string")
+        codes = ticks.sparkSession.createDataFrame([(code,) for code in as_list(codes)], "schema_code string")
     firsts = only_codes(ticks, None).groupBy("schema_code").agg(F.min("tick_date").alias("first_tick"))
     if codes is not None:
         firsts = codes.select("schema_code").distinct().join(firsts, "schema_code", "left")

@@ -85,7 +85,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], id_column: str | None =
 
 def orphan_rows(rows: DataFrame, funds: DataFrame) -> DataFrame:
     """The rows whose fund code is not null and not among `funds`."""
-    return rows.where(F.col("schema_code").isNotNull()).join(funds, "schema_code", "anti")
+    return look_up(rows.dropna(subset="schema_code"), funds.select("schema_code"), "schema_code", "anti")
 
 
 def delivery_violations(new_funds: DataFrame, new_txns: DataFrame, new_ticks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fundloom.operators import ordered
-from fundloom.operators.ordered import OrderedGroups, max_of, min_of, sum_of
+from fundloom.operators.ordered import Measure, OrderedGroups, max_of, sum_of
 from tests.support import assert_same_rows
 
 
@@ -27,21 +27,13 @@ def rows(spark):
 @pytest.mark.parametrize("rows_per_block", [1, 20, 10**9])
 def test_running_aggregates_equal_a_plain_window(rows, rows_per_block):
     groups, value = OrderedGroups(["key"], ["time", "id"], rows_per_block), F.col("value")
-    measures = {"total": sum_of(value), "low": min_of(value), "high": max_of(value)}
+    measures = {"total": sum_of(value), "low": Measure(value, F.min, F.least), "high": max_of(value)}
     assert_same_rows(
         groups.running(groups.split(rows), **measures).select("id", *measures),
         rows.select("id", *(aggregate(value).over(plain_window()) for aggregate in (F.sum, F.min, F.max))),
     )
 
 
-def test_overall_aggregates_cover_every_block(rows):
-    groups = OrderedGroups(["key"], ["time", "id"], 20)
-    assert_same_rows(
-        groups.overall(groups.split(rows), total=sum_of(F.col("value"))).select("id", "total"),
-        rows.select("id", F.sum("value").over(Window.partitionBy("key"))),
-    )
-
-
 def test_neighbours_are_found_across_block_borders(rows):
     groups, pair = OrderedGroups(["key"], ["time", "id"], 7), ["id", "value"]
     found = groups.with_next(groups.with_previous(groups.split(rows), pair), pair)

@@ -59,11 +59,11 @@ def test_each_document_is_parsed_once_inside_the_jvm(report_plan, name):
     assert "Python" not in plan
 
 
-def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, set_conf):
+def test_a_lookup_between_two_aggregations_still_splits_a_hot_key(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(50_000, numPartitions=8).selectExpr("id", "IF(id % 20 = 0, id, 1) AS key")
-    joined = look_up(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
+    joined = look_up(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key").distinct()
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
