@@ -91,8 +91,9 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite each stored table as one sorted folder."""
-    compact_tables(_session(), args.tables)
+    """Rewrite each stored table as one sorted folder, and list the folders that are no longer used."""
+    for folder in compact_tables(_session(), args.tables):
+        print(folder)
 
 
 def _session() -> SparkSession:

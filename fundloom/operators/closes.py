@@ -41,6 +41,11 @@ def closing_order() -> Column:
     return F.struct("tick_date", "created_at", "tick_value")
 
 
+def first_close() -> Column:
+    """The aggregate that gives the earliest close among usable ticks, as a `closing_order` struct."""
+    return F.max(F.struct((-F.unix_date("day")).alias("age"), closing_order().alias("close")))["close"]
+
+
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """One row per fund and day with a close: `schema_code`, `day`, `nav`."""
     days = usable_ticks(ticks).groupBy("schema_code", "day")
@@ -49,11 +54,10 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 
 def first_and_last_closes(ticks: DataFrame) -> DataFrame:
     """Each fund's earliest and latest close, found in a single aggregation."""
-    earliest_day = F.struct((-F.unix_date("day")).alias("age"), closing_order().alias("close"))
     ends = (
         usable_ticks(ticks)
         .groupBy("schema_code")
-        .agg(F.max(earliest_day)["close"].alias("first"), F.max(closing_order()).alias("last"))
+        .agg(first_close().alias("first"), F.max(closing_order()).alias("last"))
     )
     return ends.select(
         "schema_code",

@@ -1,27 +1,32 @@
 """Fund statements and cost accounting: results that depend on the order of a fund's transactions.
 
-Transactions are taken by time, purchases before redemptions, and then by id. Each rule is restated
-as running sums and minima, so that a fund's history can be spread over many tasks instead of
-being replayed row by row in one. Between input and output, units are whole thousandths.
+Transactions are taken by time, purchases before redemptions, and then by id. `rows_per_block`
+only tunes how a large fund is shared out; see `fundloom.operators.ordered`.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import Moment, day_of, instant
 from fundloom.functions.flows import is_purchase, is_redemption, or_zero, signed
 from fundloom.functions.steps import MONEY_PLACES, UNIT_PLACES, from_steps, to_steps
-from fundloom.operators.joins import only_codes
-from fundloom.operators.ordered import OrderedGroups, max_of, sum_of
-from fundloom.schemas import NET_MONEY, NET_UNITS, TOTAL_VALUE, UNITS, VALUE
+from fundloom.operators.joins import look_up, only_codes
+from fundloom.operators.matching import as_units, costed_sales, holdings_over_time, statement_order
+from fundloom.operators.ordered import sum_of
+from fundloom.schemas import LEDGER, NET_MONEY, NET_UNITS, TOTAL_VALUE, UNITS
 from fundloom.sources.scratch import materialize
 
-# Marks at one position sort in this order, so a sale ends in the lot before and starts in the lot after.
-SALE_END, LOT_START, SALE_START = range(3)
+LONG_TERM_DAYS = 365
+TAX_YEAR_FIRST_MONTH = 4
+
+# Units of tax-saving equity funds cannot be redeemed for some years after their purchase.
+LOCKED_ASSET_TYPE = "stocks-elss"
+LOCK_IN_YEARS = 3
 
 
 def running_balances(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Units and net amount after every transaction; `oversold` marks sales of more than was held."""
-    statement = _statement_order(rows_per_block)
+    statement = statement_order(rows_per_block)
     balances = statement.running(
         statement.split(only_codes(ledger, None)),
         units=sum_of(to_steps(signed("qty"), UNIT_PLACES)),
@@ -38,65 +43,87 @@ def running_balances(ledger: DataFrame, rows_per_block: int | None = None) -> Da
 
 
 def fifo_realized_gains(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
-    """Cost and realized gain of each redemption, selling the oldest units first.
-
-    Lay a fund's purchased units end to end. Each lot is a stretch of that line, and so is each
-    redemption. A redemption's cost is the cost of all units up to the end of its stretch minus that
-    up to the start, so it takes two lookups however many lots it spans.
-    """
-    marks = materialize(_marks_on_unit_line(_holdings_over_time(ledger, _statement_order(rows_per_block))))
-    line = OrderedGroups(["schema_code"], ["position", "side", "sale_id"], rows_per_block)
-    is_lot = F.col("side") == LOT_START
-    located = line.running(
-        line.split(marks),
-        lot_number=sum_of(is_lot.cast("long")),
-        cost_of_lots=sum_of(F.when(is_lot, F.col("qty") * F.col("txn_price"))),
-        lot=max_of(F.when(is_lot, F.struct(F.col("bought").alias("end"), "txn_price"))),
-    )
-    rest_of_lot = _as_units(F.col("lot.end") - F.col("position")) * F.col("lot.txn_price")
-    cost_up_to = F.col("cost_of_lots") - rest_of_lot
-    sales = (
-        located.where(~is_lot)
-        .groupBy("sale_id", "schema_code", "qty", "txn_price", _as_units(F.col("matched")).alias("matched_qty"))
-        .agg(
-            F.sum(F.when(F.col("side") == SALE_END, cost_up_to).otherwise(-cost_up_to)).alias("cost"),
-            (F.max("lot_number") - F.min("lot_number") + 1).alias("lot_count"),
-        )
-    )
-    cost = or_zero("cost").cast(VALUE)
+    """Cost and realized gain of each redemption, selling the oldest units first."""
+    trades = holdings_over_time(ledger, statement_order(rows_per_block))
+    sales = costed_sales(trades, {"whole": (F.col("sold") - F.col("matched"), F.col("sold"))}, rows_per_block)
     return sales.select(
-        F.col("sale_id").alias("txn_id"),
+        "sale.txn_id",
         "schema_code",
-        "matched_qty",
-        (F.col("qty") - F.col("matched_qty")).cast(UNITS).alias("unmatched_qty"),
-        F.when(F.col("matched_qty") > 0, F.col("lot_count")).otherwise(0).alias("lot_count"),
-        cost.cast(TOTAL_VALUE).alias("cost"),
-        (F.col("matched_qty") * F.col("txn_price") - cost).cast(TOTAL_VALUE).alias("gain"),
+        F.col("units").alias("matched_qty"),
+        (F.col("qty") - F.col("units")).cast(UNITS).alias("unmatched_qty"),
+        "lot_count",
+        "cost",
+        "gain",
+    )
+
+
+def capital_gains_by_year(
+    ledger: DataFrame,
+    long_term_days: int = LONG_TERM_DAYS,
+    first_month: int = TAX_YEAR_FIRST_MONTH,
+    rows_per_block: int | None = None,
+) -> DataFrame:
+    """Oldest-first realized gains per fund, tax year and `term`.
+
+    Units held for more than `long_term_days` calendar days are "long" term, the others "short".
+    """
+    before_cutoff = Window.partitionBy("schema_code").orderBy(F.unix_date("day"))
+    before_cutoff = before_cutoff.rangeBetween(Window.unboundedPreceding, -long_term_days - 1)
+    bought_that_day = F.sum(F.when(is_purchase() & (F.col("qty") > 0), to_steps(F.col("qty"), UNIT_PLACES)))
+    dated = ledger.withColumn("day", day_of("txn_date"))
+    aged = dated.groupBy("schema_code", "day").agg(F.sum(bought_that_day).over(before_cutoff).alias("aged"))
+    trades = holdings_over_time(dated, statement_order(rows_per_block)).join(aged, ["schema_code", "day"])
+    start, end = F.col("sold") - F.col("matched"), F.col("sold")
+    border = F.least(F.greatest("aged", start), end)
+    parts = costed_sales(trades, {"long": (start, border), "short": (border, end)}, rows_per_block)
+    tax_year = F.year(F.add_months(day_of("sale.txn_date"), 1 - first_month))
+    year_start = F.make_date(tax_year, F.lit(first_month), F.lit(1))
+    return (
+        parts.where(F.col("units") > 0)
+        .groupBy("schema_code", year_start.alias("year_start"), F.col("part").alias("term"))
+        .agg(*(F.sum(name).alias(name) for name in ("units", "cost", "gain")))
     )
 
 
 def open_lots(ledger: DataFrame, funds: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The purchases with units left after oldest-first redemptions, and their unrealized gain."""
-    trades = _holdings_over_time(ledger, _statement_order(rows_per_block))
+    trades = holdings_over_time(ledger, statement_order(rows_per_block))
     left = F.least("change", F.col("bought") - F.col("sold_in_all"))
-    lots = trades.where(left > 0).withColumn("open_qty", _as_units(left)).join(funds, "schema_code", "left")
+    lots = look_up(trades.where(left > 0).withColumn("open_qty", as_units(left)), funds, "schema_code")
     gain = F.col("open_qty") * (F.col("nav") - F.col("txn_price"))
     return lots.select(
         "txn_id", "schema_code", "txn_date", "txn_price", "open_qty", gain.cast(TOTAL_VALUE).alias("unrealized_gain")
     )
 
 
+def locked_units(ledger: DataFrame, funds: DataFrame, as_of: Moment, years: int = LOCK_IN_YEARS) -> DataFrame:
+    """For each tax-saving fund held on the day `as_of`: the units still locked in, and those free to redeem."""
+    today = day_of(instant(as_of))
+    tax_savers = funds.where(F.col("type") == LOCKED_ASSET_TYPE)
+    trades = materialize(only_codes(ledger.where(day_of("txn_date") <= today), tax_savers).select(LEDGER.data_columns))
+    unlock_day = F.add_months(day_of("txn_date"), 12 * years)
+    return (
+        open_lots(trades, tax_savers)
+        .groupBy("schema_code")
+        .agg(
+            or_zero(F.sum(F.when(unlock_day > today, F.col("open_qty")))).alias("locked_qty"),
+            or_zero(F.sum(F.when(unlock_day <= today, F.col("open_qty")))).alias("free_qty"),
+            F.min(F.when(unlock_day > today, unlock_day)).alias("next_unlock_day"),
+        )
+    )
+
+
 def average_cost(ledger: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Each fund's units, cost basis and cost per unit by the moving-average rule.
 
     A redemption keeps the same share of the cost as of the units. The final cost is therefore each
     purchase's amount times the product of the shares kept by all later redemptions.
     """
-    statement = _statement_order(rows_per_block)
+    statement = statement_order(rows_per_block)
     share_kept = F.when(is_redemption(), F.try_divide("held", F.col("held") - F.col("change"))).otherwise(1.0)
     from_block_end = Window.partitionBy(statement.block_keys).orderBy(*map(F.desc, statement.order))
     blocks = (
-        _holdings_over_time(ledger, statement)
+        holdings_over_time(ledger, statement)
         .withColumn("kept", F.product(share_kept).over(from_block_end.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(statement.block_keys)
         .agg(
@@ -117,82 +144,3 @@ def average_cost(ledger: DataFrame, rows_per_block: int | None = None) -> DataFr
         .where(F.col("cost_basis").isNotNull())
     )
     return totals.withColumn("average_cost", F.try_divide("cost_basis", "units"))
-
-
-def _statement_order(rows_per_block: int | None) -> OrderedGroups:
-    """Transactions per fund; as text, PURCHASE sorts before REDEEM."""
-    return OrderedGroups(["schema_code"], ["txn_date", "txn_type", "txn_id"], rows_per_block)
-
-
-def _as_units(steps: Column) -> Column:
-    return from_steps(steps, UNIT_PLACES, UNITS)
-
-
-def _holdings_over_time(ledger: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """Transactions of positive size with their signed `change`, and the units `bought`, `sold` and `held` so far.
-
-    A redemption sells only `matched` units, no more than are held. What is held is therefore the
-    plain running balance, lifted by the depth of its lowest point below zero. `sold_in_all` is the
-    fund's last value of `sold`.
-    """
-    trades = only_codes(ledger, None).where(F.col("qty") > 0).withColumn("change", to_steps(signed("qty"), UNIT_PLACES))
-    change, so_far, none = F.col("change"), statement.rows_so_far(), F.lit(0)
-    in_blocks = statement.split(trades).withColumns(
-        {"net": F.sum(change).over(so_far), "added": F.sum(F.greatest(change, none)).over(so_far)}
-    )
-    held_or_lacking = F.col("net") + F.greatest("depth_before", "opening_held")
-    return (
-        in_blocks.withColumn("depth_before", F.max(change - F.col("net")).over(so_far))
-        .join(_block_openings(in_blocks, statement), statement.block_keys, "left")
-        .withColumns(
-            {
-                "bought": F.col("added") + F.coalesce("opening_bought", none),
-                "held": F.greatest(held_or_lacking, none),
-                "matched": F.least(held_or_lacking, none) - change,
-            }
-        )
-        .withColumn("sold", F.col("bought") - F.col("held"))
-        .withColumn("sold_in_block", F.max("sold").over(Window.partitionBy(statement.block_keys)))
-        .withColumn("sold_in_all", F.coalesce("sold_in_all", "sold_in_block"))
-    )
-
-
-def _block_openings(in_blocks: DataFrame, statement: OrderedGroups) -> DataFrame:
-    """For each block of a large fund, the units bought and held before it, and the fund's `sold_in_all`."""
-    earlier, fund, none = statement.earlier_blocks(), Window.partitionBy("schema_code"), F.lit(0)
-
-    def held_after(blocks: WindowSpec) -> Column:
-        return F.sum("net").over(blocks) + F.greatest(F.max("depth").over(blocks), none)
-
-    return (
-        in_blocks.where("is_cut")
-        .groupBy(statement.block_keys)
-        .agg(F.sum("change").alias("net"), F.max("added").alias("added"), F.min("net").alias("lowest_net"))
-        .withColumn("depth", -(F.coalesce(F.sum("net").over(earlier), none) + F.col("lowest_net")))
-        .select(
-            *statement.block_keys,
-            F.sum("added").over(earlier).alias("opening_bought"),
-            held_after(earlier).alias("opening_held"),
-            (F.sum("added").over(fund) - held_after(fund)).alias("sold_in_all"),
-        )
-    )
-
-
-def _marks_on_unit_line(trades: DataFrame) -> DataFrame:
-    """One row at either end of each redemption, and one where each lot starts that is ever sold from."""
-
-    def mark(position: Column, side: int) -> Column:
-        return F.struct(position.alias("position"), F.lit(side).alias("side"))
-
-    lot_start = F.col("bought") - F.col("change")
-    lot_marks = F.when(lot_start < F.col("sold_in_all"), F.array(mark(lot_start, LOT_START)))
-    sale_marks = F.array(mark(F.col("sold") - F.col("matched"), SALE_START), mark(F.col("sold"), SALE_END))
-    return trades.select(
-        "schema_code",
-        F.when(is_redemption(), F.col("txn_id")).alias("sale_id"),
-        "qty",
-        "txn_price",
-        "bought",
-        "matched",
-        F.inline(F.when(is_purchase(), lot_marks).otherwise(sale_marks)),
-    )

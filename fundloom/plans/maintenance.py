@@ -13,10 +13,11 @@ FILE_ORDER = {
 }
 
 
-def compact_tables(spark: SparkSession, root: str) -> None:
-    """Rewrite each stored table as one sorted folder, so that readers no longer apply its changes."""
+def compact_tables(spark: SparkSession, root: str) -> list[str]:
+    """Rewrite each stored table as one sorted folder, and return the folders that are no longer used."""
     warehouse = Warehouse(spark, root)
     for table, order in FILE_ORDER.items():
         if warehouse.has(table):
             warehouse.replace(table.tracked, warehouse.read(table.tracked).orderBy(*order))
     warehouse.publish()
+    return warehouse.unused_folders()

@@ -10,7 +10,7 @@ from fundloom.sources.warehouse import read_table, read_tables
 
 # Turns `questions`, with their lists of distinct `starts` and `ends`, into `answers`.
 ANSWERS = f"""
-judged AS (
+rated AS (
     SELECT *, CASE WHEN len(starts) = 1 THEN starts[1] END AS start_price,
            CASE WHEN len(ends) = 1 THEN ends[1] END AS end_price,
            CASE WHEN years IS NULL THEN 'bad_request'
@@ -21,7 +21,7 @@ judged AS (
 ),
 answers AS (
     SELECT *, CASE WHEN status = 'ok' THEN {growth_rate("end_price", "start_price", "years")} END AS cagr
-    FROM judged
+    FROM rated
 )"""
 
 

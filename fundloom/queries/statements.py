@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.functions.dates import Moment
 from fundloom.operators import folios, lots
 from fundloom.queries.shared_sql import SIGNED, TRANSACTION_TYPES
 from fundloom.schemas import FUNDS, INCOMING_TXNS, LEDGER
@@ -25,7 +26,7 @@ sales AS (
     FROM steps WHERE txn_type = 'REDEEM'
 ),
 matches AS (
-    SELECT s.txn_id AS sale_id, p.txn_id AS lot_id, p.txn_price AS lot_price,
+    SELECT s.txn_id AS sale_id, p.txn_id AS lot_id, p.txn_price AS lot_price, p.day AS lot_day,
            (least(s.high, p.high) - greatest(s.low, p.low))::DECIMAL(20, 3) AS units
     FROM sales s JOIN purchases p ON p.schema_code = s.schema_code AND p.low < s.high AND s.low < p.high
     WHERE s.low < s.high
@@ -60,6 +61,25 @@ FROM sales LEFT JOIN matches ON sale_id = txn_id GROUP BY txn_id, schema_code, q
 """
 
 
+def capital_gains_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    long_term_days: int = lots.LONG_TERM_DAYS,
+    first_month: int = lots.TAX_YEAR_FIRST_MONTH,
+) -> DataFrame:
+    """Short-term and long-term realized gains per fund and tax year."""
+    return lots.capital_gains_by_year(read_table(spark, data_dir, LEDGER), long_term_days, first_month)
+
+
+CAPITAL_GAINS_BY_YEAR_SQL = f"""
+WITH {STRETCHES}
+SELECT schema_code, make_date(year(day) - (month(day) < 4)::INT, 4, 1) AS year_start,
+       if(day - lot_day > 365, 'long', 'short') AS term, sum(m.units)::DECIMAL(20, 3) AS units,
+       sum(m.units * lot_price) AS cost, sum(m.units * (txn_price - lot_price)) AS gain
+FROM sales JOIN matches m ON sale_id = txn_id GROUP BY ALL
+"""
+
+
 def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases still held, with their unrealized gain."""
     return lots.open_lots(*read_tables(spark, data_dir, LEDGER, FUNDS))
@@ -74,6 +94,26 @@ FROM purchases LEFT JOIN taken USING (txn_id) LEFT JOIN funds USING (schema_code
 """
 
 
+def locked_units(spark: SparkSession, data_dir: str, as_of: Moment = "2022-03-31") -> DataFrame:
+    """How much of each tax-saving fund is still in its lock-in period, and when more comes free."""
+    return lots.locked_units(*read_tables(spark, data_dir, LEDGER, FUNDS), as_of)
+
+
+LOCKED_UNITS_SQL = f"""
+WITH tax_savers AS (
+    SELECT ledger.* FROM ledger JOIN funds USING (schema_code) WHERE type = 'stocks-elss' AND txn_date < '2022-04-01'
+),
+lots AS (
+    WITH ledger AS (FROM tax_savers)
+    SELECT *, (txn_date + INTERVAL 3 YEAR)::DATE AS unlock_day, unlock_day > '2022-03-31' AS locked
+    FROM ({OPEN_LOTS_SQL})
+)
+SELECT schema_code, sum(if(locked, open_qty, 0))::DECIMAL(20, 3) AS locked_qty,
+       sum(if(locked, 0, open_qty))::DECIMAL(20, 3) AS free_qty, min(unlock_day) FILTER (locked) AS next_unlock_day
+FROM lots GROUP BY schema_code
+"""
+
+
 def average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's cost basis and cost per unit by the moving-average rule."""
     return lots.average_cost(read_table(spark, data_dir, LEDGER))

@@ -96,6 +96,15 @@ class Warehouse:
         other.publish()
         return other
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions or failed jobs left behind.
+
+        They can be removed once no job is running and no reader or branch uses an older version.
+        """
+        in_use = {folder for folders in self._tables.values() for folder in folders}
+        written = (f"{name}/{folder}" for name in self._tables for folder in self._root.names(name))
+        return [self._root.resolve(folder) for folder in written if folder not in in_use]
+
     def _folders(self, table: Table) -> list[str]:
         if table.name in self._tables:
             return self._tables[table.name]

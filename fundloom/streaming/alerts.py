@@ -63,11 +63,11 @@ def _newer_prices(batch: DataFrame, prices: DataFrame) -> DataFrame:
 def _affected_prices(prices: DataFrame, changed: DataFrame) -> DataFrame:
     """Each changed fund's prices from its earliest change on, and the one just before to compare with."""
     starts = changed.groupBy("schema_code").agg(F.min("tick_date").alias("since"))
-    # All earlier prices share a null `review_date` and so collapse into the last of them.
-    review_date = F.when(F.col("tick_date") >= F.col("since"), F.col("tick_date")).alias("review_date")
+    # All earlier prices share a null `recheck_date` and so collapse into the last of them.
+    recheck_date = F.when(F.col("tick_date") >= F.col("since"), F.col("tick_date")).alias("recheck_date")
     return (
         look_up(prices, starts, "schema_code", "inner")
-        .groupBy("schema_code", review_date)
+        .groupBy("schema_code", recheck_date)
         .agg(F.max("tick_date").alias("tick_date"), F.max_by("tick_value", "tick_date").alias("tick_value"))
     )
 
@@ -76,7 +76,7 @@ def _moves(prices: DataFrame, threshold: Decimal) -> DataFrame:
     history = OrderedGroups(["schema_code"], ["tick_date"])
     steps = history.with_previous(history.split(prices), ["tick_date", "tick_value"])
     before = F.col("previous.tick_value")
-    return steps.where(F.col("review_date").isNotNull()).select(
+    return steps.where(F.col("recheck_date").isNotNull()).select(
         *PRICE_COLUMNS,
         F.col("previous.tick_date").alias("previous_date"),
         before.alias("previous_value"),

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict, deque
 from dataclasses import dataclass, field
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
@@ -122,3 +123,28 @@ def test_average_cost(ledger, books):
             if fund.was_purchased
         ],
     )
+
+
+def test_one_sale_can_be_partly_long_term_and_falls_in_its_tax_year(spark):
+    rows = [
+        ("old", "A", "PURCHASE", "2020-03-30 15:00", 10, 2),
+        ("a year to the day", "A", "PURCHASE", "2020-03-31", 20, 5),
+        ("last day", "A", "REDEEM", "2021-03-31", 30, 3),
+        ("first day", "A", "REDEEM", "2021-04-01", 15, 9),
+    ]
+    assert_same_rows(
+        lots.capital_gains_by_year(make_table(spark, LEDGER, rows), rows_per_block=1),
+        [
+            ("A", date(2020, 4, 1), "long", 2, 20, 40),
+            ("A", date(2020, 4, 1), "short", 1, 20, 10),
+            ("A", date(2021, 4, 1), "long", 4, 80, -20),
+        ],
+    )
+
+
+def test_units_come_free_on_the_third_anniversary(spark):
+    purchases = [("2019-03-31 15:00", 5), ("2019-04-01", 7), ("2022-04-01", 100)]
+    rows = [(code + time, code, "PURCHASE", time, 1, qty) for time, qty in purchases for code in ("saver", "other")]
+    ledger = make_table(spark, LEDGER, [*rows, ("sale", "saver", "REDEEM", "2022-03-31", 1, 2)])
+    funds = make_table(spark, FUNDS, [("saver", "", "stocks-elss"), ("other", "", "debt")])
+    assert_same_rows(lots.locked_units(ledger, funds, "2022-03-31"), [("saver", 7, 3, date(2022, 4, 1))])

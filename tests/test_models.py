@@ -128,9 +128,9 @@ def test_inflow_forecast_from_a_single_month_repeats_it(spark):
 def test_nav_range_holds_about_four_of_five_unseen_outcomes(spark):
     ticks = read_table(spark, data_dir("sf0.1"), TICKS)
     outcomes = filled_daily_nav(ticks).withColumnRenamed("day", "forecast_day")
-    judged = forecast_nav_range(ticks.where("tick_date < '2022-01-01'")).join(outcomes, ["schema_code", "forecast_day"])
+    scored = forecast_nav_range(ticks.where("tick_date < '2022-01-01'")).join(outcomes, ["schema_code", "forecast_day"])
     is_inside = F.col("nav").between(F.col("low_nav"), F.col("high_nav"))
-    assert judged.agg(F.avg(is_inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.07)
+    assert scored.agg(F.avg(is_inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.07)
 
 
 def test_nav_forecast_follows_a_steady_trend_past_a_misprint(spark):

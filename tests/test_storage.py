@@ -76,10 +76,11 @@ def test_compaction_keeps_the_rows_in_one_folder(spark, root):
     folder = store_samples(spark, root, FUNDS)
     add(folder, FUNDS, ("120503", "Renamed"))
     folder.publish()
-    compact_tables(spark, root)
+    unused = compact_tables(spark, root)
     compacted = read_table(spark, root, FUNDS)
     assert_same_rows(compacted, folder.read(FUNDS))
     assert len({Path(name).parent for name in compacted.inputFiles()}) == 1
+    assert {Path(name).name for name in unused} == {Path(name).parent.name for name in folder.read(FUNDS).inputFiles()}
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
