@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from fundloom.operators.joins import Codes
 from fundloom.plans.deliveries import load_delivery
 from fundloom.plans.maintenance import compact_tables
-from fundloom.plans.quarantine import RejectedInputError
 from fundloom.plans.reload import ReloadOptions, reload_all
 from fundloom.queries.catalog import REPORTS
 from fundloom.schemas import DELIVERIES, HISTORY_MONTHS, PAYLOADS
@@ -38,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(args)
-    except (RejectedInputError, FileNotFoundError, argparse.ArgumentTypeError) as problem:
+    except (ValueError, FileNotFoundError) as problem:
         print(f"fundloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -109,7 +108,7 @@ def _report_settings(run: Callable, assignments: Sequence[str]) -> dict[str, obj
     settings = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in parameters:
-            raise argparse.ArgumentTypeError(f"no setting {name!r}; this report has: {', '.join(parameters) or 'none'}")
+            raise ValueError(f"no setting {name!r}; this report has: {', '.join(parameters) or 'none'}")
         settings[name] = CONVERTERS.get(parameters[name].annotation, str)(text)
     return settings
 

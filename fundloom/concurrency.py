@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run `action` on a few items at once and map each to its result. Waits for all before raising."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few actions at once and return their results in order. Waits for all before raising."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: outcome.result() for item, outcome in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in running]
+
+
+def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run `action` on a few items at once and map each item to its result."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, together(spark, *actions.values()), strict=True))

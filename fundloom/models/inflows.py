@@ -65,8 +65,10 @@ def _lookbacks(months: DataFrame, targets: Iterable[int], decays: Iterable[float
     faded = ((F.col("total") - F.col("standing")) * F.pow("decay", age - 1)).cast(GROSS_MONEY)
     total_weight = (1 - F.pow("decay", F.max(age))) / (1 - F.col("decay"))
     last_standing = or_zero(F.sum(F.when(age == 1, F.col("standing"))))
+    # Shuffling by fund first means that the copies made for each target and decay are never shuffled.
     return (
-        months.withColumn("target", F.explode(F.lit(list(targets))))
+        months.repartition("schema_code")
+        .withColumn("target", F.explode(F.lit(list(targets))))
         .where(age >= 0)
         .withColumn("decay", F.explode(F.lit(list(decays))))
         .groupBy("schema_code", "target", "decay")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.concurrency import together
+from fundloom.functions.control_totals import table_name
 from fundloom.functions.dates import Moment
 from fundloom.operators.merge import table_changes, with_arrival
 from fundloom.operators.quality import accepted, check_records, rejected
@@ -49,8 +51,11 @@ def write_delivery(
         checked = scratch.stage(verdicts.withColumn("content", content))
         if strict:
             refuse_rejects([checked])
-        merge_records(warehouse, table, with_arrival(accepted(checked), "record_id"), run_time)
-        warehouse.add(RECORD_REJECTS, rejected(checked).withColumn("table_name", F.lit(table.name)).distinct())
+        together(
+            warehouse.spark,
+            lambda: merge_records(warehouse, table, with_arrival(accepted(checked), "record_id"), run_time),
+            lambda: warehouse.add(RECORD_REJECTS, rejected(checked).select(table_name(table), "*").distinct()),
+        )
 
 
 def merge_records(warehouse: Warehouse, table: Table, records: DataFrame, run_time: Moment) -> DataFrame:

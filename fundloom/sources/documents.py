@@ -5,9 +5,10 @@
     transactions  one page of a folio's orders  data.transaction_list[]
     history       one fund's prices             folio.data[], as [epoch milliseconds, NAV]
 
-A document is malformed if its body is not exactly one JSON object or lacks its kind's list.
-Entries are parsed as variants: numbers keep all their digits, and an entry of the wrong shape
-spoils only itself. Fields come out as text; `fundloom.operators.normalize` gives them types.
+A document is malformed if its body is not exactly one JSON object or lacks its kind's list, or if
+a record names one field twice. Entries are parsed as variants: numbers keep all their digits, and
+an entry of the wrong shape spoils only itself. Fields come out as text;
+`fundloom.operators.normalize` gives them types.
 """
 
 from functools import reduce
@@ -96,15 +97,16 @@ def read_entries(payloads: DataFrame, kind: str, keep_malformed: bool = False) -
 def with_fields(entries: DataFrame, kind: str) -> DataFrame:
     """Add one text column for each field of the kind's records; null if it is absent or JSON null."""
     paths = {name: f"$[{place}]" if kind == HISTORY else f"$.{name}" for place, name in enumerate(RECORD_FIELDS[kind])}
-
-    def text(name: str) -> Column:
-        # Unquoting a value's JSON takes half as long as casting it, which only null and escapes need.
-        needs_cast = (F.col(name) == "null") | F.col(name).contains("\\")
-        unquoted = F.btrim(name, F.lit('"'))
-        return F.when(needs_cast, F.try_variant_get("entry", paths[name], "string")).otherwise(unquoted)
-
-    as_json = {name: F.to_json(F.try_variant_get("entry", path, "variant")) for name, path in paths.items()}
-    return entries.withColumns(as_json).withColumns({name: text(name) for name in paths})
+    as_json = {name: F.expr(f"to_json(try_variant_get(entry, '{path}'))") for name, path in paths.items()}
+    # Unquoting a value's JSON takes half as long as casting it, which only null and escapes need.
+    as_text = {
+        name: F.expr(
+            rf"""CASE WHEN {name} = 'null' OR contains({name}, '\\') THEN try_variant_get(entry, '{path}', 'string')
+                 ELSE btrim({name}, '"') END"""
+        )
+        for name, path in paths.items()
+    }
+    return entries.withColumns(as_json).withColumns(as_text)
 
 
 def read_holdings(payloads: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def backfill(source: Warehouse, tables: list[Table], make_job: Callable[..., Str
     """Deliver every row of `tables` to a job in `runs` parts, with a stop and a restart after each.
 
     `make_job` gets one stream per table. Rows are dealt out by a hash of their id, so the parts
-    are equal in size and in no order of time.
+    are equal in size and in no order of time. Afterwards the job can go on from its live inbox.
     """
     spark = source.spark
     with Scratch(spark) as scratch:

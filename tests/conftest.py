@@ -16,6 +16,8 @@ def spark():
             # Many tiny jobs finish sooner without the JVM's optimizing compiler and per-session class loaders.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.artifact.isolation.enabled": "false",
+            # Any join that would pair every row with every other fails the test.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -33,6 +33,11 @@ def test_mistakes_give_a_message_and_status_one(spark, root, capsys):
     assert "no table 'ticks'" in capsys.readouterr().err
 
 
+def test_a_setting_of_the_wrong_type_gives_a_message(root, capsys):
+    assert main(["report", "fund_cagr", "--tables", root, "--set", "years=two"]) == 1
+    assert "'two'" in capsys.readouterr().err
+
+
 def test_a_strict_merge_refuses_what_a_plain_one_quarantines(spark, root, tmp_path):
     rows = [(1, "2022-04-01", "A", "A Fund", "debt", 1, 1), (2, "2022-04-01", "B", "B Fund", "hybrid", 1, 1)]
     make_table(spark, INCOMING_FUNDS, rows).write.parquet(str(tmp_path / "delivery"))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -92,6 +93,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert shared.exists() and not own.exists()
 
 
+def test_a_cluster_never_falls_back_to_a_local_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_exporting_a_label_again_replaces_it_and_no_other(spark, root, tmp_path):
     source, backups = store_samples(spark, root), str(tmp_path / "backups")
     monday, tuesday = date(2022, 6, 27), date(2022, 6, 28)

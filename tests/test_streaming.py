@@ -11,6 +11,7 @@ from fundloom.schemas import FUNDS, INCOMING_TICKS, INCOMING_TXNS, LEDGER, TICKS
 from fundloom.sources.landing import write_payloads
 from fundloom.sources.warehouse import Warehouse, read_table
 from fundloom.streaming import alerts, loads, reports, trade_prices
+from fundloom.streaming.backfill import backfill
 from fundloom.streaming.job import StreamJob, read_inbox
 from tests.samples import RUN_TIME, dashboard, details, history, landed, millis, order, page, store_samples
 from tests.support import assert_same_rows, at, make_table
@@ -101,6 +102,14 @@ def test_a_redemption_counts_once_its_purchase_arrives(spark, root, inbox):
     assert_same_rows(read_table(spark, root, reports.INVESTED_BY_TYPE), [("debt", 70)])
 
 
+def test_a_backfilled_job_goes_on_from_its_live_inbox(spark, root, inbox):
+    make_job = partial(reports.invested_by_type_job, root=root)
+    backfill(store_samples(spark, root, FUNDS, LEDGER), [LEDGER], make_job)
+    make_job(inbox(LEDGER).deliver(("live", "300001", "PURCHASE", LATE, 1, 1, 600))).run_available()
+    split = [("stocks-elss", 3512.5), ("stocks-mf", 940), ("debt", 100), (None, 70)]
+    assert_same_rows(read_table(spark, root, reports.INVESTED_BY_TYPE), split)
+
+
 def test_a_row_years_late_corrects_its_week(spark, root, inbox):
     ledger = inbox(LEDGER)
     first = [("T1", None, "PURCHASE", "2017-01-02", 1, 1, 5), ("T2", None, "PURCHASE", "2022-01-03", 1, 1, 7)]
@@ -112,6 +121,18 @@ def test_a_row_years_late_corrects_its_week(spark, root, inbox):
     )
 
 
+def test_a_job_can_keep_running_between_deliveries(spark, root, inbox):
+    ledger = inbox(LEDGER)
+    query = reports.weekly_flows_job(ledger.deliver(), root).start(processingTime="1 second")
+    try:
+        for txn_id in ("T1", "T2"):
+            ledger.deliver((txn_id, "A", "PURCHASE", "2022-01-03", 1, 1, 5))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(read_table(spark, root, reports.WEEKLY_FLOWS), [("A", date(2022, 1, 3), 2, 10, 0)])
+
+
 def test_a_late_price_for_an_older_instant_does_not_replace_a_newer_one(spark, root, inbox):
     store_samples(spark, root, FUNDS, LEDGER)
     ticks = inbox(INCOMING_TICKS)
