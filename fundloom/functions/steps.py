@@ -16,7 +16,7 @@ MONEY_PLACES = 2
 
 
 def to_steps(value: Column, places: int) -> Column:
-    """A decimal of at most 15 digits, which a double holds exactly enough, as a count of steps."""
+    """A number as the nearest count of steps; exact for decimals of up to 15 digits."""
     return F.rint(value.cast("double") * 10**places).cast("long")
 
 

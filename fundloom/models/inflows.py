@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import Moment, day_of, instant, month_number
 from fundloom.functions.flows import is_purchase, or_zero
+from fundloom.functions.steps import MONEY_PLACES, to_steps
 from fundloom.operators.joins import only_codes
 from fundloom.schemas import GROSS_MONEY, TIME
 from fundloom.sources.scratch import materialize
@@ -61,8 +62,8 @@ def _lookbacks(months: DataFrame, targets: Iterable[int], decays: Iterable[float
     def earlier(value: Column) -> Column:
         return F.sum(F.when(age > 0, value))
 
-    # Weighted amounts are rounded to money before summing, so that the order of rows cannot matter.
-    faded = ((F.col("total") - F.col("standing")) * F.pow("decay", age - 1)).cast(GROSS_MONEY)
+    # Weighted amounts are summed as whole numbers, so that the order of rows cannot matter.
+    faded = earlier(to_steps((F.col("total") - F.col("standing")) * F.pow("decay", age - 1), MONEY_PLACES))
     total_weight = (1 - F.pow("decay", F.max(age))) / (1 - F.col("decay"))
     last_standing = or_zero(F.sum(F.when(age == 1, F.col("standing"))))
     # Shuffling by fund first means that the copies made for each target and decay are never shuffled.
@@ -75,14 +76,14 @@ def _lookbacks(months: DataFrame, targets: Iterable[int], decays: Iterable[float
         .agg(
             or_zero(F.sum(F.when(age == 0, F.col("total")))).cast(GROSS_MONEY).alias("actual"),
             F.try_divide(earlier(F.col("total")).cast("double"), F.max(age)).alias("baseline"),
-            (last_standing + F.try_divide(earlier(faded), total_weight)).alias("level"),
+            (last_standing + F.try_divide(faded / 10**MONEY_PLACES, total_weight)).alias("level"),
         )
         .where(F.col("baseline").isNotNull())
     )
 
 
 def _best_settings(training: DataFrame) -> tuple[float, float]:
-    error = F.abs(F.col("level") * F.col("scale") - F.col("actual")).cast(GROSS_MONEY)
+    error = to_steps(F.abs(F.col("level") * F.col("scale") - F.col("actual")), MONEY_PLACES)
     trials = training.withColumn("scale", F.explode(F.lit(list(SCALES)))).groupBy("decay", "scale")
     best = trials.agg(F.sum(error).alias("error")).orderBy("error", "decay", "scale").first()
     return (best.decay, best.scale) if best else UNTRAINED

@@ -69,7 +69,9 @@ def ledger_corrections(ledger: DataFrame, incoming: DataFrame, funds: DataFrame)
         .groupBy("txn_id")
         .agg(F.max_by(values, F.struct("fetched_at", "record_id")).alias("new"))
     )
-    pairs = ledger.select("txn_id", values.alias("old")).join(sent, "txn_id")
+    # Filtering by the sent ids first lets a small delivery pick its rows without shuffling the ledger.
+    resent = ledger.join(incoming.select("txn_id").distinct(), "txn_id", "semi")
+    pairs = resent.select("txn_id", values.alias("old")).join(sent, "txn_id")
 
     def change(name: str) -> Column:
         return F.col(f"new.{name}") - F.col(f"old.{name}")
