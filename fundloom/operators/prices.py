@@ -1,6 +1,6 @@
 """Lookups in the stored price history. Ticks come back as stored, and times must match exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import Moment, day_of, instant, plus_days, plus_months
@@ -26,9 +26,10 @@ def endpoint_prices(ticks: DataFrame, start: Moment, years: int, codes: Codes =
     return endpoint_ticks(ticks, start, years, codes).orderBy("tick_date", "schema_code", "tick_value")
 
 
-def trailing_history(ticks: DataFrame, as_of: Moment, months: int = HISTORY_MONTHS) -> DataFrame:
+def trailing_history(ticks: DataFrame, as_of: Moment | Column, months: int = HISTORY_MONTHS) -> DataFrame:
     """The rows from `months` calendar months before `as_of` up to it, both ends included."""
-    return ticks.where(F.col("tick_date").between(plus_months(instant(as_of), -months), instant(as_of)))
+    end = as_of if isinstance(as_of, Column) else instant(as_of)
+    return ticks.where(F.col("tick_date").between(plus_months(end, -months), end))
 
 
 def nav_series(ticks: DataFrame, funds: DataFrame, codes: Codes = None) -> DataFrame:

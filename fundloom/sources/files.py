@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files dated over a week before its newest, as a late copy may well be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it, or absolute URIs."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.functions.dates import Moment
 from fundloom.schemas import Table
+from fundloom.sources.files import FILES_OF_ANY_AGE
 from fundloom.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,8 @@ def read_inbox(spark: SparkSession, folder: str, table: Table, **options: str) -
 
     `options` such as `maxFilesPerTrigger` go to the file source.
     """
-    return spark.readStream.schema(table.ddl).options(recursiveFileLookup="true", **options).parquet(str(folder))
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup="true", **FILES_OF_ANY_AGE | options)
+    return reader.parquet(str(folder))
 
 
 def batch_time(run_time: Moment | None) -> Moment:

@@ -1,5 +1,6 @@
 """Streaming jobs under late, repeated and replayed input. All records are made up for the tests."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -121,6 +122,17 @@ def test_a_row_years_late_corrects_its_week(spark, root, inbox):
     )
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, root, inbox):
+    ledger = inbox(LEDGER)
+    reports.weekly_flows_job(ledger.deliver(("T1", "A", "PURCHASE", "2022-01-03", 1, 1, 5)), root).run_available()
+    earlier_files = set(ledger.folder.iterdir())
+    stream = ledger.deliver(("T2", "A", "PURCHASE", "2022-01-03", 1, 1, 5))
+    for path in set(ledger.folder.iterdir()) - earlier_files:
+        os.utime(path, (0, at("2001-01-01").timestamp()))
+    reports.weekly_flows_job(stream, root).run_available()
+    assert read_table(spark, root, reports.WEEKLY_FLOWS).first().txn_count == 2
+
+
 def test_a_job_can_keep_running_between_deliveries(spark, root, inbox):
     ledger = inbox(LEDGER)
     query = reports.weekly_flows_job(ledger.deliver(), root).start(processingTime="1 second")
