@@ -1,77 +1,54 @@
 """Connected components by randomized contraction.
 
-Each pass merges every node into the leader of its neighbourhood and keeps only the links between
+Each pass merges every node into a leader at most two links away and keeps only the links between
 different leaders. Leaders are drawn by a fresh hash on every pass, so the graph shrinks by a
-constant factor whatever its shape, and a chain of n links needs about log n passes.
+constant factor whatever its shape: a star needs one pass, and a chain of n links about log n.
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.joins import look_up
 from fundloom.sources.scratch import Scratch
 
-# Once the passes have left no more links than this, one task settles them instead of many nearly empty passes.
-MAX_REMNANT_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, max_remnant_links: int = MAX_REMNANT_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked `node` with a `leader`: one of the nodes that it is connected to, the same for all of them.
 
     `links` has two columns of nodes. A link from a node to itself or to null is ignored.
     """
     scratch = Scratch(links.sparkSession)
-    remaining, merges = _distinct_links(links.toDF("left", "right")), []
+    remaining, merges = _proper(links.toDF("left", "right")), []
     for seed in count():
         merges.append(scratch.stage(_leaders(remaining, seed)))
-        remaining = scratch.stage(_distinct_links(_between_leaders(remaining, merges[-1])))
-        if remaining.count() <= max_remnant_links:
+        remaining = scratch.stage(_proper(_between_leaders(remaining, merges[-1])).distinct())
+        if remaining.isEmpty():
             break
-    roots = _settle_remnant(remaining)
+    roots = merges.pop()
     for leaders in reversed(merges):
-        joined = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        joined = look_up(leaders, roots.toDF("leader", "root"), "leader")
         roots = scratch.stage(joined.select("node", F.coalesce("root", "leader").alias("leader")))
     return roots
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _proper(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("left") != F.col("right"))
-    return proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+    return proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the least hash."""
-    tickets = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in links.columns]
-    ends = links.select(F.explode(F.array("left", "right")).alias("node"), F.least(*tickets).alias("ticket"))
-    return ends.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
+    """For each node, the one within two links of it that has the least hash."""
+    ends = ("node", "neighbour")
+    both_ways = links.toDF(*ends).union(links.select("right", "left"))
+    tickets = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ends]
+    nearby = both_ways.groupBy("neighbour").agg(F.min(F.least(*tickets)).alias("ticket"))
+    return look_up(both_ways, nearby, "neighbour").groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("left", "right"):
-        links = links.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
+        links = look_up(links, leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
     return links
-
-
-def _settle_remnant(links: DataFrame) -> DataFrame:
-    """Union-find over links that have been counted and found few."""
-
-    def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root_of(node: object) -> object:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for left, right in batch.itertuples(index=False):
-                parents[root_of(left)] = root_of(right)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "leader": [root_of(node) for node in parents]})
-
-    return links.repartition(1).mapInPandas(unite, links.toDF("node", "leader").schema)

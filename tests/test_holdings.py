@@ -3,7 +3,6 @@
 import random
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from fundloom.operators import holdings
@@ -71,12 +70,11 @@ def test_households_form_through_shared_folios_but_not_empty_ones(spark):
     )
 
 
-@pytest.mark.parametrize("max_remnant_links", [0, 120])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, max_remnant_links):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{number:03d}" for number in range(300)]
     random.Random(1).shuffle(chain)
     star = [f"s{number:03d}" for number in range(200)]
     links = [*pairwise(chain), *(("s100", leaf) for leaf in star), ("y", "x"), ("x", "y"), ("z", "z"), ("z", None)]
-    labelled = connected_components(spark.createDataFrame(links, "a string, b string"), max_remnant_links)
+    labelled = connected_components(spark.createDataFrame(links, "a string, b string"))
     members = labelled.groupBy("leader").agg(F.sort_array(F.collect_list("node"))).drop("leader")
     assert_same_rows(members, [(sorted(chain),), (star,), (["x", "y"],)])
