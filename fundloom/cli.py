@@ -17,7 +17,7 @@ from fundloom.schemas import DELIVERIES, HISTORY_MONTHS, PAYLOADS
 from fundloom.session import build_session
 from fundloom.sources import jdbc
 from fundloom.sources.landing import read_payloads
-from fundloom.sources.snapshots import snapshot_tables
+from fundloom.sources.snapshots import restore_snapshot, snapshot_tables
 from fundloom.sources.warehouse import Warehouse, read_table
 from fundloom.streaming.loads import reload_incremental
 
@@ -81,7 +81,12 @@ def _merge(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """Back up the stored tables under a date label."""
-    snapshot_tables(Warehouse(_session(), args.tables), args.folder, args.date)
+    _list_replaced(snapshot_tables(Warehouse(_session(), args.tables), args.folder, args.date))
+
+
+def _restore(args: argparse.Namespace) -> None:
+    """Make a dated backup the current tables again."""
+    _list_replaced(restore_snapshot(_session(), args.folder, args.date, args.tables))
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -90,9 +95,13 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite each stored table as one sorted folder, and list the folders that are no longer used."""
-    for folder in compact_tables(_session(), args.tables):
-        print(folder)
+    """Rewrite each stored table with one folder per period."""
+    _list_replaced(compact_tables(_session(), args.tables))
+
+
+def _list_replaced(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"replaced, and safe to remove once nobody reads it: {folder}")
 
 
 def _session() -> SparkSession:
@@ -146,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command("snapshot", _snapshot, tables)
     snapshot.add_argument("folder", help="where the backups are kept")
     snapshot.add_argument("--date", type=date.fromisoformat, default=now.date(), help="default: today")
+    restore = command("restore", _restore, tables)
+    restore.add_argument("folder", help="where the backups are kept")
+    restore.add_argument("--date", type=date.fromisoformat, required=True)
     publish = command("publish", _publish, tables)
     publish.add_argument("url", help="the database's JDBC address")
     publish.add_argument("--connections", type=int, default=jdbc.CONNECTIONS, help="per table")

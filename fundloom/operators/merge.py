@@ -1,13 +1,14 @@
-"""Merging checked records into the stored tables. Each table has its own rule for conflicts.
+"""Working out what checked records change in the stored tables. Each table has its own rule for conflicts.
 
     funds   the latest record of a code overwrites everything
     ledger  the latest record of an id corrects price, time, units and amount, never fund or type
     ticks   a known (code, time, price) is ignored; another price at a known time is a new row
 
-Records carry an `arrival`, and merged rows remember the first and last arrival that shaped them.
-So the outcome is the same however records are split into batches, reordered or repeated.
+Records carry an `arrival`. A side table of `arrivals` notes the first and last one that shaped each
+row, so the outcome is the same however records are split into batches, reordered or repeated.
 
-The `*_changes` functions return only the rows to write; the others return the table's next state.
+A change is a row of the table with its `action`, `first_arrival` and `last_arrival`;
+`fundloom.plans.deliveries` writes it.
 """
 
 from collections.abc import Sequence
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import Moment, instant
 from fundloom.operators.joins import not_yet_in
-from fundloom.schemas import ARRIVAL, FUNDS, LEDGER, TICKS, TRACKING_COLUMNS, Table
+from fundloom.schemas import ARRIVAL, FUNDS, LEDGER, TICKS, Table
 
-# The `action` of a changed row. A confirmed row keeps its values and only notes a newer arrival.
+# The `action` of a change. A confirmed row stays as it is stored, and only a newer arrival is noted.
 INSERT = "insert"
 UPDATE = "update"
 CONFIRM = "confirm"
@@ -30,72 +31,36 @@ def with_arrival(records: DataFrame, id_column: str, position: Column | int = 0)
     return records.withColumn("arrival", F.struct("fetched_at", id_column, F.lit(position)).cast(ARRIVAL))
 
 
-def fund_changes(funds: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
+def fund_changes(funds: DataFrame, arrivals: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
     """The fund rows that `records` add or alter."""
-    return _keyed_changes(funds, records, FUNDS, (), run_time)
+    return _keyed_changes(funds, arrivals, records, FUNDS, (), run_time)
 
 
-def transaction_changes(ledger: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
+def transaction_changes(ledger: DataFrame, arrivals: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
     """The ledger rows that `records` add or alter."""
-    return _keyed_changes(ledger, records, LEDGER, ("schema_code", "txn_type"), run_time)
+    return _keyed_changes(ledger, arrivals, records, LEDGER, ("schema_code", "txn_type"), run_time)
 
 
-def tick_changes(ticks: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
+def tick_changes(ticks: DataFrame, arrivals: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
     """The prices among `records` that `ticks` lacks, each once.
 
     A price without a fund code conflicts with no other price. It is only recognized, by its
-    arrival, when the very same record is delivered again.
+    arrival, when the very same record is delivered again; other prices need no arrival.
     """
-    # The bound reaches the Parquet scan, so a batch of recent prices skips files of old ones.
-    recent = _tracked(ticks).where(F.col("tick_date") >= records.agg(F.min("tick_date")).scalar())
     has_code, price = F.col("schema_code").isNotNull(), TICKS.data_columns
-    coded = not_yet_in(records.where(has_code).select(price).distinct(), recent, price)
-    uncoded = not_yet_in(
-        records.where(~has_code).select(*price, F.col("arrival").alias("first_arrival")).distinct(),
-        recent.where(~has_code),
-        ["first_arrival"],
-    )
+    coded = not_yet_in(records.where(has_code).select(price).distinct(), ticks, price)
+    uncoded = records.where(~has_code).select(*price, F.col("arrival").alias("first_arrival")).distinct()
     now = instant(run_time)
-    return coded.unionByName(uncoded, allowMissingColumns=True).withColumns(
+    return coded.unionByName(not_yet_in(uncoded, arrivals, ["first_arrival"]), allowMissingColumns=True).withColumns(
         {"created_at": now, "updated_at": now, "last_arrival": F.col("first_arrival"), "action": F.lit(INSERT)}
     )
 
 
-def table_changes(table: Table, stored: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
-    """The changes that `records` make to one of the three stored tables."""
-    rule = {FUNDS: fund_changes, LEDGER: transaction_changes, TICKS: tick_changes}[table]
-    return rule(stored, records, run_time)
-
-
-def upsert_funds(funds: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
-    """The fund table after merging `records`."""
-    return _next_state(funds, fund_changes(funds, records, run_time), FUNDS)
-
-
-def upsert_transactions(ledger: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
-    """The ledger after merging `records`."""
-    return _next_state(ledger, transaction_changes(ledger, records, run_time), LEDGER)
-
-
-def insert_ticks(ticks: DataFrame, records: DataFrame, run_time: Moment) -> DataFrame:
-    """The tick table after adding the new prices among `records`."""
-    return _next_state(ticks, tick_changes(ticks, records, run_time), TICKS)
-
-
-def _next_state(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    kept = _tracked(stored)
-    if table.key:
-        kept = kept.join(changes, list(table.key), "anti")
-    return kept.select(*table.tracked.columns).unionByName(changes.select(*table.tracked.columns))
-
-
-def _tracked(stored: DataFrame) -> DataFrame:
-    missing = {name: F.lit(None).cast(kind) for name, kind in TRACKING_COLUMNS.items() if name not in stored.columns}
-    return stored.withColumns(missing)
+CHANGE_RULES = {FUNDS: fund_changes, LEDGER: transaction_changes, TICKS: tick_changes}
 
 
 def _keyed_changes(
-    stored: DataFrame, records: DataFrame, table: Table, fixed: Sequence[str], run_time: Moment
+    stored: DataFrame, arrivals: DataFrame, records: DataFrame, table: Table, fixed: Sequence[str], run_time: Moment
 ) -> DataFrame:
     """Take the `fixed` columns from each key's first arrival and the others from its last.
 
@@ -108,13 +73,21 @@ def _keyed_changes(
     def version(arrival: str, columns: Sequence[str]) -> Column:
         return F.struct(F.col(arrival).alias("arrival"), F.struct(*columns).alias("values"))
 
+    def of_sent_keys(rows: DataFrame) -> DataFrame:
+        # Filtering first lets a small batch pick its rows without shuffling the stored table.
+        return rows.join(records.select(key).distinct(), key, "semi")
+
     sent = records.groupBy(key).agg(
         F.min(version("arrival", fixed)).alias("sent_first"), F.max(version("arrival", revisable)).alias("sent_last")
     )
-    # Filtering by the sent keys first lets a small batch pick its rows without shuffling the stored table.
+    noted = (
+        of_sent_keys(arrivals)
+        .groupBy(key)
+        .agg(F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))
+    )
     known = (
-        _tracked(stored)
-        .join(records.select(key).distinct(), key, "semi")
+        of_sent_keys(stored)
+        .join(noted, key, "left")
         .select(
             *key,
             version("first_arrival", fixed).alias("old_first"),

@@ -1,16 +1,18 @@
 """Jobs on deliveries of flat records, such as the `incoming_*` tables."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.concurrency import together
 from fundloom.functions.control_totals import table_name
 from fundloom.functions.dates import Moment
-from fundloom.operators.merge import table_changes, with_arrival
+from fundloom.operators.merge import CHANGE_RULES, CONFIRM, UPDATE, with_arrival
 from fundloom.operators.quality import accepted, check_records, rejected
 from fundloom.operators.versions import fund_versions
 from fundloom.plans.quarantine import RECORD_REJECTS, refuse_rejects
-from fundloom.schemas import FUNDS, TIME, UNROUNDED, Table
+from fundloom.schemas import ARRIVALS, FUNDS, TICKS, TIME, UNROUNDED, Table
 from fundloom.sources.scratch import Scratch
 from fundloom.sources.warehouse import Warehouse
 
@@ -54,14 +56,28 @@ def write_delivery(
         together(
             warehouse.spark,
             lambda: merge_records(warehouse, table, with_arrival(accepted(checked), "record_id"), run_time),
-            lambda: warehouse.add(RECORD_REJECTS, rejected(checked).select(table_name(table), "*").distinct()),
+            lambda: warehouse.upsert(RECORD_REJECTS, rejected(checked).select(table_name(table), "*").distinct()),
         )
 
 
-def merge_records(warehouse: Warehouse, table: Table, records: DataFrame, run_time: Moment) -> DataFrame:
-    """Write the rows of a stored table that valid `records` add or alter, and return those rows."""
-    changes = table_changes(table, warehouse.read_or_empty(table.tracked), records, run_time)
-    return warehouse.add(table.tracked, changes)
+def merge_records(warehouse: Warehouse, table: Table, records: DataFrame, run_time: Moment) -> Counter[str]:
+    """Apply valid `records` to a stored table, and count the changes by action.
+
+    New rows are appended. Only folders that hold a row whose values change are written again.
+    """
+    # A price conflicts only within its own period, whereas a correction can move a transaction out of any.
+    stored = warehouse.read_periods(table, records) if table is TICKS else warehouse.read_or_empty(table)
+    with Scratch(warehouse.spark) as scratch:
+        arrivals = warehouse.read_or_empty(ARRIVALS[table])
+        changes = scratch.stage(CHANGE_RULES[table](stored, arrivals, records, run_time))
+        counts = Counter(dict(changes.groupBy("action").count().collect()))
+        write = warehouse.upsert if counts[UPDATE] else warehouse.append
+        together(
+            warehouse.spark,
+            lambda: write(table, changes.where(F.col("action") != CONFIRM)),
+            lambda: warehouse.append(ARRIVALS[table], changes.where(F.col("last_arrival").isNotNull())),
+        )
+    return counts
 
 
 def rebuild_fund_history(incoming_funds: DataFrame, root: str) -> DataFrame:

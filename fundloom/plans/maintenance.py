@@ -1,23 +1,18 @@
 """Upkeep of a table folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
-from fundloom.schemas import FUNDS, LEDGER, TICKS
+from fundloom.schemas import ARRIVALS, STORED_TABLES, Table
 from fundloom.sources.warehouse import Warehouse
 
-# Files are laid out in this order, so that filters on the leading column skip most of them.
-FILE_ORDER = {
-    FUNDS: ("schema_code",),
-    LEDGER: ("txn_date", "txn_id"),
-    TICKS: ("tick_date", "schema_code", "tick_value"),
-}
-
 
-def compact_tables(spark: SparkSession, root: str) -> list[str]:
-    """Rewrite each stored table as one sorted folder, and return the folders that are no longer used."""
+def compact_tables(
+    spark: SparkSession, root: str, tables: Iterable[Table] = (*STORED_TABLES, *ARRIVALS.values())
+) -> list[str]:
+    """Rewrite tables that many small loads have added to, and return the folders that this replaces."""
     warehouse = Warehouse(spark, root)
-    for table, order in FILE_ORDER.items():
-        if warehouse.has(table):
-            warehouse.replace(table.tracked, warehouse.read(table.tracked).orderBy(*order))
-    warehouse.publish()
-    return warehouse.unused_folders()
+    for table in filter(warehouse.has, tables):
+        warehouse.replace(table, warehouse.read(table).hint("rebalance"))
+    return warehouse.publish()

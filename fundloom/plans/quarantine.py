@@ -56,7 +56,7 @@ def quarantine_documents(warehouse: Warehouse, checked: Iterable[DataFrame], run
     if warehouse.has(DOCUMENT_REJECTS):
         resolved = open_rejects(warehouse).join(accepted(verdicts).select(key), key)
         rows = rows.unionByName(resolved.withColumn("resolved_at", instant(run_time)))
-    return warehouse.add(DOCUMENT_REJECTS, rows.distinct()).where(F.col("resolved_at").isNull())
+    return warehouse.upsert(DOCUMENT_REJECTS, rows.distinct()).where(F.col("resolved_at").isNull())
 
 
 def entries_to_retry(warehouse: Warehouse, kind: str, funds: DataFrame) -> DataFrame:

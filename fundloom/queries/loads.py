@@ -10,7 +10,7 @@ from fundloom.functions.dates import Moment
 from fundloom.operators.joins import union_all
 from fundloom.plans import deliveries, reload
 from fundloom.queries import shared_sql as sql
-from fundloom.queries.trial import RUN_TIME, trial_folder
+from fundloom.queries.trial import RUN_TIME, PlannedStop, stop_after, trial_copy, trial_folder
 from fundloom.schemas import (
     FUNDS,
     INCOMING_FUNDS,
@@ -21,9 +21,7 @@ from fundloom.schemas import (
     STORED_TABLES,
     TICKS,
     TYPE_OVERRIDES,
-    Table,
 )
-from fundloom.sources.snapshots import copy_tables
 from fundloom.sources.warehouse import Warehouse, read_table
 
 RELOAD_TABLES = (*STORED_TABLES, TYPE_OVERRIDES)
@@ -151,18 +149,9 @@ FROM (
 """
 
 
-class PlannedStop(Exception):
-    """Ends the first reload of a recovery drill."""
-
-
 def reload_resume(spark: SparkSession, data_dir: str, run_time: Moment = RUN_TIME) -> DataFrame:
     """A recovery drill: what readers see after a reload stops halfway, and after it is started again."""
-    payloads = read_table(spark, data_dir, PAYLOADS)
-    root = trial_folder(spark, data_dir, [TYPE_OVERRIDES])
-    copy_tables(Warehouse(spark, data_dir), Warehouse(spark, root))
-
-    def stop_after(table: Table) -> None:
-        raise PlannedStop(table.name)
+    payloads, root = read_table(spark, data_dir, PAYLOADS), trial_copy(spark, data_dir)
 
     def totals(stage: str) -> list[DataFrame]:
         reader = Warehouse(spark, root)

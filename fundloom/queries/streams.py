@@ -58,8 +58,7 @@ def stream_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     root, started = trial_folder(spark, data_dir, [FUNDS, TICKS]), datetime.now(UTC)
     job = partial(loads.delivery_job, root=root, table=TICKS, run_time=started)
     backfill(Warehouse(spark, data_dir), [INCOMING_TICKS], job)
-    is_new = F.col("action").isNotNull() & (F.col("created_at") == instant(started))
-    return read_table(spark, root, TICKS.tracked).where(is_new).select(TICKS.data_columns)
+    return read_table(spark, root, TICKS).where(F.col("created_at") == instant(started)).select(TICKS.data_columns)
 
 
 STREAM_NEW_TICKS_SQL = f"WITH {sql.VALID_INCOMING_TICKS}, {sql.merged_ticks('valid_ticks')} FROM added_ticks"
@@ -67,9 +66,10 @@ STREAM_NEW_TICKS_SQL = f"WITH {sql.VALID_INCOMING_TICKS}, {sql.merged_ticks('val
 
 def stream_invested_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investment split after streaming in the ledger."""
-    root = trial_folder(spark, data_dir, [FUNDS])
-    backfill(Warehouse(spark, data_dir), [LEDGER], partial(reports.invested_by_type_job, root=root))
-    return Warehouse(spark, root).read_or_empty(reports.INVESTED_BY_TYPE)
+    output = trial_folder(spark, data_dir)
+    job = partial(reports.invested_by_type_job, tables=data_dir, output=output)
+    backfill(Warehouse(spark, data_dir), [LEDGER], job)
+    return Warehouse(spark, output).read_or_empty(reports.INVESTED_BY_TYPE)
 
 
 STREAM_INVESTED_BY_TYPE_SQL = INVESTED_BY_TYPE_SQL
@@ -77,9 +77,9 @@ STREAM_INVESTED_BY_TYPE_SQL = INVESTED_BY_TYPE_SQL
 
 def stream_weekly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and redemptions per fund and week after streaming in the ledger."""
-    root = trial_folder(spark, data_dir)
-    backfill(Warehouse(spark, data_dir), [LEDGER], partial(reports.weekly_flows_job, root=root))
-    return Warehouse(spark, root).read_or_empty(reports.WEEKLY_FLOWS)
+    output = trial_folder(spark, data_dir)
+    backfill(Warehouse(spark, data_dir), [LEDGER], partial(reports.weekly_flows_job, output=output))
+    return Warehouse(spark, output).read_or_empty(reports.WEEKLY_FLOWS)
 
 
 STREAM_WEEKLY_FLOWS_SQL = """
@@ -92,9 +92,11 @@ FROM ledger GROUP BY ALL
 
 def stream_live_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position at its newest price after streaming in `incoming_ticks`."""
-    root = trial_folder(spark, data_dir, [FUNDS, LEDGER])
-    backfill(Warehouse(spark, data_dir), [INCOMING_TICKS], partial(reports.live_value_job, root=root))
-    return read_table(spark, root, reports.LIVE_VALUES)
+    output = trial_folder(spark, data_dir)
+    job = partial(reports.live_value_job, tables=data_dir, output=output)
+    backfill(Warehouse(spark, data_dir), [INCOMING_TICKS], job)
+    reports.follow_tables(Warehouse(spark, output), data_dir)
+    return read_table(spark, output, reports.LIVE_VALUES)
 
 
 STREAM_LIVE_VALUE_SQL = f"""

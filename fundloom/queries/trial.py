@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from fundloom.schemas import Table
+from fundloom.schemas import TYPE_OVERRIDES, Table
 from fundloom.sources.scratch import Scratch
+from fundloom.sources.snapshots import copy_tables
 from fundloom.sources.warehouse import Warehouse
 
 # Trial runs are stamped with a fixed time unless told otherwise, so that they can be repeated.
@@ -15,4 +16,24 @@ RUN_TIME = datetime(2022, 7, 1)
 
 def trial_folder(spark: SparkSession, data_dir: str, tables: Iterable[Table] = ()) -> str:
     """A new table folder that starts out with these tables of `data_dir` and lasts as long as the application."""
-    return Warehouse(spark, data_dir).branch(Scratch(spark).uri, tables).root
+    source, trial = Warehouse(spark, data_dir), Warehouse(spark, Scratch(spark).uri)
+    for table in filter(source.has, tables):
+        trial.assign(table, source.locations(table))
+    trial.publish()
+    return trial.root
+
+
+def trial_copy(spark: SparkSession, data_dir: str) -> str:
+    """A trial folder for a drill, with written copies of the stored tables and the source's type overrides."""
+    root = trial_folder(spark, data_dir, [TYPE_OVERRIDES])
+    copy_tables(Warehouse(spark, data_dir), Warehouse(spark, root))
+    return root
+
+
+class PlannedStop(Exception):
+    """Ends a job halfway in a recovery drill."""
+
+
+def stop_after(table: Table) -> None:
+    """A progress callback that ends the job as soon as it reports a table."""
+    raise PlannedStop(table.name)

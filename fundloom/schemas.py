@@ -5,7 +5,8 @@ with a fund house. Timestamps carry no zone, so no result depends on the session
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 PURCHASE = "PURCHASE"
 REDEEM = "REDEEM"
@@ -41,6 +42,13 @@ TOTAL_VALUE = "decimal(38,7)"
 ARRIVAL = f"struct<fetched_at: {TIME}, source_id: bigint, position: int>"
 
 
+class Period(NamedTuple):
+    """How a table is divided into folders: by the "year", "quarter" or "month" of a column that is never null."""
+
+    column: str
+    unit: str
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and column types.
@@ -53,6 +61,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    period: Period | None = None
 
     @property
     def ddl(self) -> str:
@@ -62,16 +71,10 @@ class Table:
     @property
     def data_columns(self) -> list[str]:
         """The columns that deliveries supply, as opposed to those that merges fill in."""
-        return [name for name in self.columns if name not in AUDIT_COLUMNS | TRACKING_COLUMNS]
-
-    @property
-    def tracked(self) -> "Table":
-        """The same table with the columns in which merges keep their notes; null in other rows."""
-        return replace(self, columns={**self.columns, **TRACKING_COLUMNS})
+        return [name for name in self.columns if name not in AUDIT_COLUMNS]
 
 
 AUDIT_COLUMNS = {"created_at": TIME, "updated_at": TIME}
-TRACKING_COLUMNS = {"first_arrival": ARRIVAL, "last_arrival": ARRIVAL, "action": "string"}
 DELIVERY_COLUMNS = {"record_id": "bigint", "fetched_at": TIME}
 
 FUNDS = Table(
@@ -101,16 +104,27 @@ LEDGER = Table(
     },
     key=("txn_id",),
     optional=("schema_code",),
+    period=Period("txn_date", "year"),
 )
 
 TICKS = Table(
     "ticks",
     {"schema_code": "string", "tick_date": TIME, "tick_value": PRICE, **AUDIT_COLUMNS},
     optional=("schema_code",),
+    period=Period("tick_date", "year"),
 )
 
 STORED_TABLES = (FUNDS, LEDGER, TICKS)
 
+# For each stored table, the arrivals of the records that have shaped its rows. Only merges read these.
+ARRIVALS = {
+    table: Table(
+        f"{table.name}_arrivals",
+        {**{name: table.columns[name] for name in table.key}, "first_arrival": ARRIVAL, "last_arrival": ARRIVAL},
+    )
+    for table in STORED_TABLES
+}
+
 TYPE_OVERRIDES = Table("type_overrides", {"schema_code": "string", "type": "string"}, key=("schema_code",))
 
 CAGR_REQUESTS = Table(

@@ -1,29 +1,25 @@
-"""A folder of Parquet tables that jobs can change while others read it.
+"""A folder of plain Parquet tables, with a version file that publishes several of them together.
 
-    funds.parquet             a plain table, as first supplied
-    ledger/<id>/              rows written by one job; never modified afterwards
-    _versions/00000007.json   the folders that make up each table
+    funds.parquet                    a table as first supplied
+    ledger/<write>/period=2022-01/   the rows of one period that a job wrote
+    _versions/00000007.json          the folders that make up each table
 
-A job writes only new or changed rows, into new folders, and ends by adding one version file.
-Readers follow the latest version file, so they see all of a job's writes or none of them. Nothing
-is overwritten or removed. One job at a time may write to a folder.
+Conflicts are settled when writing, so reading a table is a scan of its folders. A job writes new
+folders and ends by adding one version file; readers see all of its writes or none. Nothing is
+overwritten or removed. One job at a time may write to a folder.
 """
 
 import json
-from collections.abc import Iterable
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.schemas import Table
 from fundloom.sources.files import Folder
 
 VERSIONS = "_versions"
-
-# Beyond this many folders after its first, a table's newest folders are merged to keep reads cheap.
-MAX_CHANGE_FOLDERS = 12
+PERIOD = "period"
 
 
 class Warehouse:
@@ -34,9 +30,8 @@ class Warehouse:
         self._root = Folder(spark, root)
         latest = max(self._root.names(VERSIONS), default=None)
         self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._tables: dict[str, list[str]] = (
-            json.loads(self._root.read_text(f"{VERSIONS}/{latest}")) if latest else {}
-        )
+        self._published = json.loads(self._root.read_text(f"{VERSIONS}/{latest}")) if latest else {}
+        self._tables: dict[str, list[str]] = dict(self._published)
 
     @property
     def root(self) -> str:
@@ -45,65 +40,71 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever supplied or written."""
-        return bool(self._folders(table))
+        return table.name in self._tables or bool(self._folders(table))
+
+    def locations(self, table: Table) -> list[str]:
+        """The full URIs of the table's folders, which any Parquet reader can take."""
+        return [self._root.resolve(folder) for folder in self._folders(table)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        folders = self._folders(table)
-        if not folders:
+        if not self.has(table):
             raise FileNotFoundError(f"no table {table.name!r} in {self.root}")
-        if not table.key or len(folders) == 1:
-            return self._scan(table, folders)
-        # Joining only the keys of the changes spares the large first folder a shuffle while they are few.
-        base, changed = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        kept = base.join(changed, [base[name].eqNullSafe(changed[name]) for name in table.key], "anti")
-        return kept.unionByName(self._latest_rows(table, folders[1:]))
+        return self.read_or_empty(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows, or none if it does not exist yet."""
-        if self.has(table):
-            return self.read(table)
-        columns = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-        return self.spark.range(1).select(columns).limit(0)
+        return self._scan(table, self._folders(table))
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as written.
+    def read_periods(self, table: Table, dated: DataFrame) -> DataFrame:
+        """The rows of those folders that can hold the periods in which the `dated` rows lie."""
+        return self._scan(table, self._folders_during(table, dated))
 
-        In a table with a key they replace stored rows of the same key, and may hold each key once.
-        """
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows that conflict with no stored row, and return them as written."""
+        written = self._write(table, rows)
+        self._tables[table.name] = [*self._folders(table), *written]
+        return self._scan(table, written)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, one per key, in place of the stored rows with their keys, and return them as written."""
         written = self._write(table, rows)
-        folders = [*self._folders(table), written]
-        if len(folders) - 1 > MAX_CHANGE_FOLDERS:
-            folders = self._merge_newest(table, folders)
-        self._tables[table.name] = folders
-        return self._scan(table, [written])
+        self.delete(table, self._scan(table, written).select(*table.key))
+        self._tables[table.name] = [*self._folders(table), *written]
+        return self._scan(table, written)
+
+    def delete(self, table: Table, unwanted: DataFrame) -> DataFrame:
+        """Drop and return the rows that equal an `unwanted` one in its columns, rewriting only their folders."""
+        is_dated = table.period and table.period.column in unwanted.columns
+        searched = self._folders_during(table, unwanted) if is_dated else self._folders(table)
+        keys = unwanted.select(F.struct("*").alias("unwanted"))
+        matches = F.struct(*unwanted.columns) == F.col("unwanted")
+        holding = self._folders_holding(table, searched, keys, matches)
+        rows = self._scan(table, holding)
+        if holding:
+            untouched = [folder for folder in self._folders(table) if folder not in holding]
+            self._tables[table.name] = [*untouched, *self._write(table, rows.join(keys, matches, "anti"))]
+        return rows.join(keys, matches, "semi")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as written."""
-        self._tables[table.name] = [self._write(table, rows)]
+        self.assign(table, self._write(table, rows))
         return self.read(table)
 
-    def publish(self) -> None:
-        """Show all writes to readers at once. Fails if another job published in the meantime."""
-        self._root.write_text(f"{VERSIONS}/{self.version + 1:08d}.json", json.dumps(self._tables, indent=1))
-        self.version += 1
-
-    def branch(self, root: str, tables: Iterable[Table]) -> "Warehouse":
-        """Start another folder from these tables without copying them, to try jobs without risk."""
-        other = Warehouse(self.spark, root)
-        for table in tables:
-            other._tables[table.name] = [self._root.resolve(folder) for folder in self._folders(table)]
-        other.publish()
-        return other
+    def assign(self, table: Table, locations: list[str]) -> None:
+        """Make existing Parquet folders, which may lie elsewhere and are only ever read, the table's content."""
+        self._tables[table.name] = locations
 
-    def unused_folders(self) -> list[str]:
-        """The folders that only older versions or failed jobs left behind.
+    def publish(self) -> list[str]:
+        """Show all writes to readers at once, and return the folders of the root that they have replaced.
 
-        They can be removed once no job is running and no reader or branch uses an older version.
+        Fails if another job published in the meantime.
         """
-        in_use = {folder for folders in self._tables.values() for folder in folders}
-        written = (f"{name}/{folder}" for name in self._tables for folder in self._root.names(name))
-        return [self._root.resolve(folder) for folder in written if folder not in in_use]
+        self._root.write_text(f"{VERSIONS}/{self.version + 1:08d}.json", json.dumps(self._tables, indent=1))
+        replaced = (each for name, folders in self._published.items() for each in {*folders} - {*self._tables[name]})
+        own = sorted(uri for uri in map(self._root.resolve, replaced) if uri.startswith(f"{self.root}/"))
+        self.version, self._published = self.version + 1, dict(self._tables)
+        return own
 
     def _folders(self, table: Table) -> list[str]:
         if table.name in self._tables:
@@ -111,35 +112,38 @@ class Warehouse:
         plain = f"{table.name}.parquet"
         return [plain] if self._root.exists(plain) else []
 
+    def _folders_during(self, table: Table, dated: DataFrame) -> list[str]:
+        periods = {folder: folder.partition(f"/{PERIOD}=")[2] for folder in self._folders(table)}
+        if not any(periods.values()):
+            return list(periods)
+        wanted = {"", *(row[0] for row in dated.select(_period(table)).distinct().collect())}
+        return [folder for folder, period in periods.items() if period in wanted]
+
+    def _folders_holding(self, table: Table, folders: list[str], keys: DataFrame, matches: Column) -> list[str]:
+        if not folders:
+            return []
+        own_part = rf".*/({table.name}/[^/]+(?:/{PERIOD}=[^/]+)?(?=/[^/]+$)|{table.name}\.parquet(?=/|$))"
+        found = self._scan(table, folders).withColumn("file", F.col("_metadata.file_path")).join(keys, matches, "semi")
+        endings = tuple(row[0] for row in found.select(F.regexp_extract("file", own_part, 1)).distinct().collect())
+        return [folder for folder in folders if folder.endswith(endings)]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*map(self._root.resolve, folders))
-
-    def _latest_rows(self, table: Table, folders: list[str]) -> DataFrame:
-        if not table.key or len(folders) == 1:
-            return self._scan(table, folders)
-        numbered = [
-            self._scan(table, [folder]).withColumn("write_number", F.lit(number))
-            for number, folder in enumerate(folders)
-        ]
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write_number"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("recency", F.row_number().over(newest_first))
-            .where(F.col("recency") == 1)
-            .select(*table.columns)
-        )
-
-    def _merge_newest(self, table: Table, folders: list[str]) -> list[str]:
-        """Merge from the first folder that all later ones outweigh, so that large folders are rarely rewritten."""
-        sizes = [self._root.size(folder) for folder in folders]
-        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        return [*folders[:start], self._write(table, self._latest_rows(table, folders[start:]).hint("rebalance"))]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
+        if folders:
+            return self.spark.read.schema(table.ddl).parquet(*map(self._root.resolve, folders))
+        columns = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
+        return self.spark.range(1).select(columns).limit(0)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
-        typed.write.parquet(self._root.resolve(folder))
-        return folder
+        if not table.period:
+            typed.write.parquet(self._root.resolve(folder))
+            return [folder]
+        # Rebalancing gathers small periods into few files and splits large ones over many tasks.
+        by_period = typed.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
+        ordered = by_period.sortWithinPartitions(PERIOD, table.period.column)
+        ordered.write.parquet(self._root.resolve(folder), partitionBy=PERIOD)
+        return [f"{folder}/{name}" for name in self._root.names(folder) if name.startswith(f"{PERIOD}=")]
 
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
@@ -151,3 +155,8 @@ def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFram
     """Several tables of a folder, all from the same published version."""
     warehouse = Warehouse(spark, root)
     return [warehouse.read(table) for table in tables]
+
+
+def _period(table: Table) -> Column:
+    """The year and month in which a row's period begins."""
+    return F.left(F.trunc(F.to_date(table.period.column), table.period.unit).cast("string"), F.lit(len("2022-01")))

@@ -1,7 +1,8 @@
 """Alerts on large price moves, revised when late or corrected prices arrive.
 
 A late price can fall anywhere in a fund's history, so the history is kept in a table rather than
-in one ever-growing state entry per fund.
+in one ever-growing state entry per fund. A batch reads only its own months of that table. Neighbours
+in other months come from a summary that has each fund's first and last price of every month.
 """
 
 from decimal import Decimal
@@ -9,9 +10,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.concurrency import together
+from fundloom.functions.dates import month_of
 from fundloom.operators.joins import look_up
 from fundloom.operators.ordered import OrderedGroups
-from fundloom.schemas import DELIVERY_COLUMNS, TIME, UNROUNDED, Table
+from fundloom.schemas import DELIVERY_COLUMNS, TIME, UNROUNDED, Period, Table
 from fundloom.sources.scratch import Scratch
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming.job import StreamJob
@@ -19,16 +22,26 @@ from fundloom.streaming.job import StreamJob
 ALERT_THRESHOLD = Decimal("0.02")
 
 INSTANT = ["schema_code", "tick_date"]
+FUND_MONTH = ["schema_code", "month"]
 PRICE_COLUMNS = {"schema_code": "string", "tick_date": TIME, "tick_value": UNROUNDED}
+MONTHLY = Period("tick_date", "month")
 
 # The last-delivered price of each fund and instant.
-WATCHED_PRICES = Table("watched_prices", {**PRICE_COLUMNS, **DELIVERY_COLUMNS}, key=tuple(INSTANT))
+WATCHED_PRICES = Table("watched_prices", {**PRICE_COLUMNS, **DELIVERY_COLUMNS}, key=tuple(INSTANT), period=MONTHLY)
+
+MONTH_ENDS = Table(
+    "month_ends",
+    {"schema_code": "string", "month": "date", "ends": f"array<struct<tick_date: {TIME}, tick_value: {UNROUNDED}>>"},
+    key=tuple(FUND_MONTH),
+    period=Period("month", "year"),
+)
 
 # Every alert ever raised; `is_active` turns false when later prices undo it.
 NAV_ALERTS = Table(
     "nav_alerts",
     {**PRICE_COLUMNS, "previous_date": TIME, "previous_value": UNROUNDED, "is_active": "boolean"},
     key=tuple(INSTANT),
+    period=MONTHLY,
 )
 
 
@@ -41,12 +54,18 @@ def nav_alerts_job(ticks: DataFrame, root: str, threshold: Decimal = ALERT_THRES
     """Alert on each price that differs from its fund's previous one by more than `threshold` of it."""
 
     def write(warehouse: Warehouse, batch: DataFrame) -> None:
-        changed = warehouse.add(WATCHED_PRICES, _newer_prices(batch, warehouse.read_or_empty(WATCHED_PRICES)))
+        changed = warehouse.upsert(WATCHED_PRICES, _newer_prices(batch, warehouse.read_periods(WATCHED_PRICES, batch)))
         with Scratch(warehouse.spark) as scratch:
-            affected = scratch.stage(_affected_prices(warehouse.read(WATCHED_PRICES), changed))
-            raised = active_alerts(warehouse).select(*INSTANT, F.lit(True).alias("was_active"))
-            verdicts = _moves(affected, threshold).join(raised, INSTANT, "left")
-            warehouse.add(NAV_ALERTS, verdicts.where(F.col("is_active") | F.col("was_active")))
+            prices = scratch.stage(_prices_around(changed, warehouse))
+            verdicts = scratch.stage(_moves(prices, threshold))
+            was_active = F.col("is_active").alias("was_active")
+            raised = warehouse.read_periods(NAV_ALERTS, verdicts).select(*INSTANT, was_active)
+            revised = verdicts.join(raised, INSTANT, "left").where(F.col("is_active") | F.col("was_active"))
+            together(
+                warehouse.spark,
+                lambda: warehouse.upsert(NAV_ALERTS, revised),
+                lambda: warehouse.upsert(MONTH_ENDS, _month_ends(prices.where(F.col("is_changed").isNotNull()))),
+            )
 
     return StreamJob(NAV_ALERTS.name, ticks.dropna(subset=INSTANT).where(F.col("tick_value") > 0), root, write)
 
@@ -60,23 +79,29 @@ def _newer_prices(batch: DataFrame, prices: DataFrame) -> DataFrame:
     return sent.join(known, INSTANT, "left").where(is_newer).select(*INSTANT, "sent.*")
 
 
-def _affected_prices(prices: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each changed fund's prices from its earliest change on, and the one just before to compare with."""
-    starts = changed.groupBy("schema_code").agg(F.min("tick_date").alias("since"))
-    # All earlier prices share a null `recheck_date` and so collapse into the last of them.
-    recheck_date = F.when(F.col("tick_date") >= F.col("since"), F.col("tick_date")).alias("recheck_date")
-    return (
-        look_up(prices, starts, "schema_code", "inner")
-        .groupBy("schema_code", recheck_date)
-        .agg(F.max("tick_date").alias("tick_date"), F.max_by("tick_value", "tick_date").alias("tick_value"))
-    )
+def _prices_around(changed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All prices of the changed funds' changed months, and the ends of their others, where `is_changed` is null."""
+    month = month_of("tick_date").alias("month")
+    months = changed.select("schema_code", month).distinct()
+    whole = look_up(warehouse.read_periods(WATCHED_PRICES, changed).select("*", month), months, FUND_MONTH, "semi")
+    marked = whole.join(changed.select(*INSTANT, F.lit(True).alias("is_changed")), INSTANT, "left").fillna(False)
+    others = warehouse.read_or_empty(MONTH_ENDS).join(months, "schema_code", "semi").join(months, FUND_MONTH, "anti")
+    ends = others.select("schema_code", F.inline("ends"))
+    return marked.select(*PRICE_COLUMNS, "is_changed").unionByName(ends, allowMissingColumns=True)
+
+
+def _month_ends(prices: DataFrame) -> DataFrame:
+    price = F.struct("tick_date", "tick_value")
+    ends = F.array_distinct(F.array(F.min(price), F.max(price)))
+    return prices.groupBy("schema_code", month_of("tick_date").alias("month")).agg(ends.alias("ends"))
 
 
 def _moves(prices: DataFrame, threshold: Decimal) -> DataFrame:
+    """The verdict on each changed price and on the one after it."""
     history = OrderedGroups(["schema_code"], ["tick_date"])
-    steps = history.with_previous(history.split(prices), ["tick_date", "tick_value"])
+    steps = history.with_previous(history.split(prices), ["tick_date", "tick_value", "is_changed"])
     before = F.col("previous.tick_value")
-    return steps.where(F.col("recheck_date").isNotNull()).select(
+    return steps.where(F.col("is_changed") | F.col("previous.is_changed")).select(
         *PRICE_COLUMNS,
         F.col("previous.tick_date").alias("previous_date"),
         before.alias("previous_value"),

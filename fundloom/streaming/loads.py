@@ -15,13 +15,13 @@ from fundloom.sources.scratch import Scratch
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming.job import StreamJob, batch_time
 
+REQUEST = {"request": f"struct<{', '.join(f'{name}: string' for name in REQUEST_COLUMNS)}>"}
+
 # Every request that a dashboard has called for so far.
-HELD_REQUESTS = Table(
-    "held_requests", {"request": f"struct<{', '.join(f'{name}: string' for name in REQUEST_COLUMNS)}>"}
-)
+HELD_REQUESTS = Table("held_requests", REQUEST)
 
-# The documents that no dashboard called for when they landed.
-EARLY_DOCUMENTS = Table("early_documents", PAYLOADS.columns, key=PAYLOADS.key)
+# The documents that no dashboard has called for yet. A batch reads only the bodies of folders that it releases from.
+EARLY_DOCUMENTS = Table("early_documents", {**PAYLOADS.columns, **REQUEST}, key=PAYLOADS.key)
 
 
 def delivery_job(records: DataFrame, root: str, table: Table, run_time: Moment | None = None) -> StreamJob:
@@ -66,10 +66,9 @@ def reload_incremental(
 def _admit_documents(warehouse: Warehouse, batch: DataFrame, holdings: DataFrame) -> DataFrame:
     """Note the batch's new requests, set aside what is not held, and return the documents to load now."""
     listed = held_requests(holdings).select(request_of_document().alias("request"))
-    new_requests = warehouse.add(HELD_REQUESTS, not_yet_in(listed, warehouse.read_or_empty(HELD_REQUESTS), ["request"]))
-    all_requests = warehouse.read(HELD_REQUESTS)
-    answers_request = request_of_document() == F.col("request")
-    released = warehouse.read_or_empty(EARLY_DOCUMENTS).join(new_requests, answers_request, "semi")
-    answers = batch.where(F.col("kind").isin(*REQUEST_KEYS))
-    warehouse.add(EARLY_DOCUMENTS, answers.join(all_requests, answers_request, "anti").distinct())
-    return answers.join(all_requests, answers_request, "semi").unionByName(released)
+    unheard = not_yet_in(listed, warehouse.read_or_empty(HELD_REQUESTS), ["request"])
+    released = warehouse.delete(EARLY_DOCUMENTS, warehouse.append(HELD_REQUESTS, unheard))
+    answers = batch.where(F.col("kind").isin(*REQUEST_KEYS)).withColumn("request", request_of_document())
+    held = warehouse.read(HELD_REQUESTS)
+    warehouse.upsert(EARLY_DOCUMENTS, answers.join(held, "request", "anti").distinct())
+    return answers.join(held, "request", "semi").unionByName(released).drop("request")

@@ -2,11 +2,15 @@
 
 Each is a stateful aggregation with map-side combining and a fixed-size state per fund, or per fund
 and week. It emits the keys that a batch changed, and those rows replace their predecessors.
+
+A report only reads the folder of stored `tables` and has an `output` folder of its own, so it can
+run beside a reload. Each batch sees one published version of the stored tables.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.concurrency import together
 from fundloom.operators.portfolio import fund_balances, split_by_type, valued_positions, weekly_flows
 from fundloom.schemas import (
     FUNDS,
@@ -17,10 +21,12 @@ from fundloom.schemas import (
     PRICE,
     TIME,
     TOTAL_MONEY,
+    TOTAL_VALUE,
     VALUE,
+    Period,
     Table,
 )
-from fundloom.sources.warehouse import Warehouse
+from fundloom.sources.warehouse import Warehouse, read_table
 from fundloom.streaming.job import StreamJob
 
 FUND_BALANCES = Table(
@@ -39,51 +45,55 @@ WEEKLY_FLOWS = Table(
         "redeemed": GROSS_MONEY,
     },
     key=("schema_code", "week_start"),
+    period=Period("week_start", "year"),
 )
 LIVE_PRICES = Table("live_prices", {"schema_code": "string", "price": PRICE, "price_time": TIME}, key=("schema_code",))
 LIVE_VALUES = Table(
     "live_values",
     {"schema_code": "string", "qty_owned": NET_UNITS, "price": PRICE, "price_time": TIME, "live_value": VALUE},
-    key=("schema_code",),
+)
+LIVE_SPLIT = Table("live_split", {"type": "string", "invested": TOTAL_MONEY, "live_value": TOTAL_VALUE})
+
+# The stored ledger netted per fund, kept until the stored tables have another `version`.
+POSITIONS = Table(
+    "positions",
+    {
+        "schema_code": "string",
+        "type": "string",
+        "invested": NET_MONEY,
+        "qty_owned": NET_UNITS,
+        "nav": PRICE,
+        "version": "int",
+    },
 )
 
 
-def invested_by_type_job(transactions: DataFrame, root: str) -> StreamJob:
-    """Keep `invested_by_type` current from a stream of ledger rows, typed by the funds in `root`."""
+def invested_by_type_job(transactions: DataFrame, tables: str, output: str) -> StreamJob:
+    """Keep `invested_by_type` current from a stream of ledger rows, typed by the stored funds."""
 
-    def write(warehouse: Warehouse, changed: DataFrame) -> None:
-        warehouse.add(FUND_BALANCES, changed)
-        positions = warehouse.read(FUND_BALANCES).where("was_purchased")
-        warehouse.replace(INVESTED_BY_TYPE, split_by_type(positions, warehouse.read(FUNDS)))
+    def write(report: Warehouse, changed: DataFrame) -> None:
+        report.upsert(FUND_BALANCES, changed)
+        positions = report.read(FUND_BALANCES).where("was_purchased")
+        report.replace(INVESTED_BY_TYPE, split_by_type(positions, read_table(report.spark, tables, FUNDS)))
 
-    return StreamJob(INVESTED_BY_TYPE.name, fund_balances(transactions), root, write, "update")
+    return StreamJob(INVESTED_BY_TYPE.name, fund_balances(transactions), output, write, "update")
 
 
-def weekly_flows_job(transactions: DataFrame, root: str) -> StreamJob:
+def weekly_flows_job(transactions: DataFrame, output: str) -> StreamJob:
     """Keep `weekly_flows` current from a stream of ledger rows; a late row corrects its own week."""
 
-    def write(warehouse: Warehouse, changed: DataFrame) -> None:
-        warehouse.add(WEEKLY_FLOWS, changed)
+    def write(report: Warehouse, changed: DataFrame) -> None:
+        report.upsert(WEEKLY_FLOWS, changed)
 
-    return StreamJob(WEEKLY_FLOWS.name, weekly_flows(transactions), root, write, "update")
+    return StreamJob(WEEKLY_FLOWS.name, weekly_flows(transactions), output, write, "update")
 
 
-def reset_live_values(warehouse: Warehouse) -> None:
-    """Rebuild and publish `live_values` from the stored ledger. Call it again when the ledger changes.
+def live_value_job(ticks: DataFrame, tables: str, output: str) -> StreamJob:
+    """Keep `live_values` and `live_split` at each fund's newest price in a stream of tick records.
 
-    A fund for which no price has streamed in is valued at its stored NAV.
+    A fund for which no price has streamed in is valued at its stored NAV. The prices of funds that
+    are not stored yet are kept, and count once a reload has added them.
     """
-    positions = valued_positions(warehouse.read(LEDGER), warehouse.read(FUNDS), "inner")
-    priced = positions.join(warehouse.read_or_empty(LIVE_PRICES), "schema_code", "left")
-    warehouse.replace(LIVE_VALUES, _valued(priced.withColumn("price", F.coalesce("price", "nav"))))
-    warehouse.publish()
-
-
-def live_value_job(ticks: DataFrame, root: str) -> StreamJob:
-    """Revalue the positions in `live_values` at each fund's newest price in a stream of tick records."""
-    opened = Warehouse(ticks.sparkSession, root)
-    if not opened.has(LIVE_VALUES):
-        reset_live_values(opened)
     newest = (
         ticks.dropna(subset=["schema_code", "tick_date"])
         .withColumn("price", F.col("tick_value").try_cast(PRICE))
@@ -93,13 +103,43 @@ def live_value_job(ticks: DataFrame, root: str) -> StreamJob:
         .select("schema_code", "newest.price", F.col("newest.tick_date").alias("price_time"))
     )
 
-    def write(warehouse: Warehouse, changed: DataFrame) -> None:
-        prices = warehouse.add(LIVE_PRICES, changed)
-        units = warehouse.read(LIVE_VALUES).select("schema_code", "qty_owned")
-        warehouse.add(LIVE_VALUES, _valued(units.join(prices, "schema_code")))
+    def write(report: Warehouse, changed: DataFrame) -> None:
+        together(report.spark, lambda: report.upsert(LIVE_PRICES, changed), lambda: _renew_positions(report, tables))
+        _revalue(report)
+
+    return StreamJob(LIVE_VALUES.name, newest, output, write, "update")
+
+
+def refresh_live_values(ticks: DataFrame, tables: str, output: str) -> None:
+    """Take the prices that have arrived, then follow the stored tables if they have changed, even without a price."""
+    live_value_job(ticks, tables, output).run_available()
+    follow_tables(Warehouse(ticks.sparkSession, output), tables)
 
-    return StreamJob(LIVE_VALUES.name, newest, root, write, "update")
 
+def follow_tables(report: Warehouse, tables: str) -> None:
+    """Publish the live values anew unless they rest on the current version of the stored tables."""
+    if _renew_positions(report, tables):
+        _revalue(report)
+        report.publish()
 
-def _valued(positions: DataFrame) -> DataFrame:
-    return positions.withColumn("live_value", F.col("qty_owned") * F.col("price"))
+
+def _renew_positions(report: Warehouse, tables: str) -> bool:
+    source = Warehouse(report.spark, tables)
+    is_stale = report.read_or_empty(POSITIONS).where(F.col("version") == source.version).isEmpty()
+    if is_stale:
+        positions = valued_positions(source.read(LEDGER), source.read(FUNDS))
+        report.replace(POSITIONS, positions.withColumn("version", F.lit(source.version)))
+    return is_stale
+
+
+def _revalue(report: Warehouse) -> None:
+    is_stored = F.col("nav").isNotNull()
+    priced = report.read(POSITIONS).join(report.read_or_empty(LIVE_PRICES), "schema_code", "left")
+    valued = priced.withColumn("price", F.when(is_stored, F.coalesce("price", "nav")))
+    valued = valued.withColumn("live_value", F.col("qty_owned") * F.col("price"))
+    split = valued.groupBy("type").agg(*(F.sum(name).alias(name) for name in ("invested", "live_value")))
+    together(
+        report.spark,
+        lambda: report.replace(LIVE_VALUES, valued.where(is_stored)),
+        lambda: report.replace(LIVE_SPLIT, split),
+    )

@@ -2,6 +2,7 @@
 
 Either side may come first, by any margin, so both must be kept for good. They are kept in Parquet
 tables rather than in join state, which could never be trimmed and cannot split a crowded key.
+A batch reads only the months of those tables in which its own rows lie.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from fundloom.concurrency import for_each
 from fundloom.functions.dates import day_of
 from fundloom.operators.joins import not_yet_in
-from fundloom.schemas import UNROUNDED, Table
+from fundloom.schemas import UNROUNDED, Period, Table
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming.job import StreamJob
 
 FUND_DAY = ["schema_code", "day"]
 RECORD_COLUMNS = {"record_id": "bigint", "txn_id": "string", "schema_code": "string"}
+MONTHLY = Period("day", "month")
 
-SEEN_TRADES = Table("seen_trades", {**RECORD_COLUMNS, "day": "date", "txn_price": UNROUNDED})
-SEEN_PRICES = Table("seen_prices", {"schema_code": "string", "day": "date", "tick_value": UNROUNDED})
+SEEN_TRADES = Table("seen_trades", {**RECORD_COLUMNS, "day": "date", "txn_price": UNROUNDED}, period=MONTHLY)
+SEEN_PRICES = Table("seen_prices", {"schema_code": "string", "day": "date", "tick_value": UNROUNDED}, period=MONTHLY)
 TRADE_PRICES = Table("trade_prices", {**RECORD_COLUMNS, "tick_value": UNROUNDED, "price_gap": "decimal(19,6)"})
 
 # The columns by which a repeated row is recognized on each side.
@@ -39,13 +41,13 @@ def _side(records: DataFrame, table: Table, time_column: str) -> DataFrame:
 
 def _write_pairs(warehouse: Warehouse, batch: DataFrame) -> None:
     """New pairs are the new trades with all prices, plus the earlier trades with the new prices."""
+    earlier = {table: warehouse.read_periods(table, batch) for table in IDENTITY}
 
     def add_unseen(table: Table) -> DataFrame:
         sent = batch.where(F.col("side") == table.name).select(*table.columns).distinct()
-        return warehouse.add(table, not_yet_in(sent, warehouse.read_or_empty(table), IDENTITY[table]))
+        return warehouse.append(table, not_yet_in(sent, earlier[table], IDENTITY[table]))
 
-    earlier_trades = warehouse.read_or_empty(SEEN_TRADES)
     new = for_each(warehouse.spark, add_unseen, IDENTITY)
-    of_new_trades = new[SEEN_TRADES].join(warehouse.read(SEEN_PRICES), FUND_DAY)
-    pairs = of_new_trades.unionByName(earlier_trades.join(new[SEEN_PRICES], FUND_DAY))
-    warehouse.add(TRADE_PRICES, pairs.withColumn("price_gap", F.col("txn_price") - F.col("tick_value")))
+    of_new_trades = new[SEEN_TRADES].join(earlier[SEEN_PRICES].unionByName(new[SEEN_PRICES]), FUND_DAY)
+    pairs = of_new_trades.unionByName(earlier[SEEN_TRADES].join(new[SEEN_PRICES], FUND_DAY))
+    warehouse.append(TRADE_PRICES, pairs.withColumn("price_gap", F.col("txn_price") - F.col("tick_value")))

@@ -6,28 +6,27 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from fundloom.operators import merge
-from fundloom.operators.quality import accepted, check_records
-from fundloom.schemas import DELIVERIES, FUNDS, LEDGER, TICKS
-from tests.samples import RUN_TIME, STORED, TICK_ROWS, sample
+from fundloom.plans.deliveries import load_delivery
+from fundloom.schemas import DELIVERIES, FUNDS, LEDGER, STORED_TABLES, TICKS
+from fundloom.sources.warehouse import Warehouse
+from tests.samples import RUN_TIME, STORED, TICK_ROWS, sample, store_samples
 from tests.support import as_tuples, assert_same_rows, at, make_table
 
-MERGES = {FUNDS: merge.upsert_funds, LEDGER: merge.upsert_transactions, TICKS: merge.insert_ticks}
 EARLY, LATE = "2022-04-01", "2022-05-01"
 
 
-def merged(spark, table, rows, stored=None, run_time=RUN_TIME):
-    checked = check_records(make_table(spark, DELIVERIES[table], rows), table)
-    records = merge.with_arrival(accepted(checked), "record_id")
-    state = MERGES[table](sample(spark, table) if stored is None else stored, records, run_time)
-    return spark.createDataFrame(state.toArrow(), table.tracked.ddl)
+def merged(spark, root, table, rows, run_time=RUN_TIME):
+    """The table after a delivery into `root`, which starts out with the sample tables."""
+    if not Warehouse(spark, root).version:
+        store_samples(spark, root, *{FUNDS, table})
+    return load_delivery(make_table(spark, DELIVERIES[table], rows).coalesce(1), root, table, run_time)
 
 
 def sent(record_id, fetched_at, txn_id, code, txn_type, amount):
     return record_id, fetched_at, "F", txn_id, code, txn_type, "2019-03-27", 40, 100, amount
 
 
-def test_the_latest_fund_record_wins_and_only_a_change_advances_updated_at(spark):
+def test_the_latest_fund_record_wins_and_only_a_change_advances_updated_at(spark, root):
     rows = [
         (2, EARLY, "300001", "Superseded", "debt", "0.2", 1),
         (1, LATE, "300001", "Gamma Liquid", "stocks-mf", "0.2", 101),
@@ -35,7 +34,7 @@ def test_the_latest_fund_record_wins_and_only_a_change_advances_updated_at(spark
         (4, LATE, "500001", "New", "debt", 1, 1),
     ]
     assert_same_rows(
-        merged(spark, FUNDS, rows).where("schema_code > '3'").select(*FUNDS.columns).drop("expense_ratio"),
+        merged(spark, root, FUNDS, rows).where("schema_code > '3'").drop("expense_ratio"),
         [
             ("300001", "Gamma Liquid", "stocks-mf", 101, at(STORED), RUN_TIME),
             ("400001", "Omega Index", "index", 15, None, None),
@@ -44,32 +43,45 @@ def test_the_latest_fund_record_wins_and_only_a_change_advances_updated_at(spark
     )
 
 
-def test_a_resent_transaction_corrects_its_amount_but_never_its_fund_or_type(spark):
+def test_a_resent_transaction_corrects_its_amount_but_never_its_fund_or_type(spark, root):
     rows = [
         sent(1, EARLY, "T1", "200001", "REDEEM", 4100),
         sent(2, EARLY, "T8", "120503", "PURCHASE", 71),
         sent(4, EARLY, "new", "120503", "REDEEM", 20),
         sent(3, EARLY, "new", None, "PURCHASE", 10),
     ]
-    ledger = merged(spark, LEDGER, rows).where("action IS NOT NULL")
+    ledger = merged(spark, root, LEDGER, rows).where("year(updated_at) = 2022")
     assert_same_rows(
         ledger.select("txn_id", "schema_code", "txn_type", "total_amount"),
         [("T1", "120503", "PURCHASE", 4100), ("T8", None, "PURCHASE", 71), ("new", None, "PURCHASE", 20)],
     )
 
 
-def test_known_prices_are_ignored_revisions_added_and_null_codes_never_conflict(spark):
+def test_known_prices_are_ignored_revisions_added_and_null_codes_never_conflict(spark, root):
     prices = [(1, "120503", "42.47781"), (2, "120503", "42.5"), (3, "120503", "42.5"), (4, None, 1), (5, None, 1)]
     rows = [(record_id, EARLY, code, "2019-03-27", value) for record_id, code, value in [*prices, prices[-1]]]
-    ticks = merged(spark, TICKS, rows, make_table(spark, TICKS, [*TICK_ROWS, (None, "2019-03-27", 1)]))
+    stored = store_samples(spark, root, FUNDS, TICKS)
+    stored.append(TICKS, make_table(spark, TICKS, [(None, "2019-03-27", 1)]))
+    stored.publish()
+    ticks = merged(spark, root, TICKS, rows)
     added = ticks.where("created_at IS NOT NULL").select("schema_code", "tick_value")
     assert_same_rows(added, [("120503", Decimal("42.5")), (None, 1), (None, 1)])
-    assert merged(spark, TICKS, rows, ticks).count() == len(TICK_ROWS) + 4
+    assert merged(spark, root, TICKS, rows).count() == len(TICK_ROWS) + 4
 
 
-@pytest.mark.parametrize("table", MERGES, ids=lambda table: table.name)
-def test_an_empty_batch_changes_nothing(spark, table):
-    assert_same_rows(merged(spark, table, []).select(*table.columns), sample(spark, table))
+@pytest.mark.parametrize("table", STORED_TABLES, ids=lambda table: table.name)
+def test_an_empty_batch_changes_nothing(spark, root, table):
+    assert_same_rows(merged(spark, root, table, []), sample(spark, table))
+
+
+def test_only_a_period_with_a_real_correction_is_written_again(spark, root):
+    before = store_samples(spark, root, FUNDS, LEDGER).locations(LEDGER)
+    unchanged, new = sent(1, EARLY, "T1", "120503", "PURCHASE", 4000), sent(2, EARLY, "new", None, "PURCHASE", 1)
+    ledger = merged(spark, root, LEDGER, [unchanged, new, sent(3, EARLY, "T4", None, "PURCHASE", 5)])
+    rewritten = set(before) - set(Warehouse(spark, root).locations(LEDGER))
+    assert [folder.rpartition("/")[2] for folder in rewritten] == ["period=2020-01"]
+    assert_same_rows(ledger.where("txn_id = 'T4'").select("txn_date", "total_amount"), [(at("2019-03-27"), 5)])
+    assert ledger.count() == 10
 
 
 RECORDS = st.lists(
@@ -87,9 +99,11 @@ RECORDS = st.lists(
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.too_slow])
 @given(records=RECORDS, data=st.data())
-def test_any_batches_in_any_order_equal_one_batch_and_a_replay_changes_nothing(spark, records, data):
+def test_any_batches_in_any_order_equal_one_batch_and_a_replay_changes_nothing(spark, tmp_path_factory, records, data):
     rows = data.draw(st.permutations([sent(record_id, *record) for record_id, record in enumerate(records)]))
-    in_parts = merged(spark, LEDGER, rows[3:], merged(spark, LEDGER, rows[:5]))
-    assert_same_rows(in_parts.select(LEDGER.data_columns), merged(spark, LEDGER, rows).select(LEDGER.data_columns))
-    replayed = merged(spark, LEDGER, rows, in_parts, run_time="2023-01-01")
+    parts, whole = (str(tmp_path_factory.mktemp(name)) for name in ("parts", "whole"))
+    merged(spark, parts, LEDGER, rows[:5])
+    in_parts, at_once = merged(spark, parts, LEDGER, rows[3:]), merged(spark, whole, LEDGER, rows)
+    assert_same_rows(in_parts.select(LEDGER.data_columns), at_once.select(LEDGER.data_columns))
+    replayed = merged(spark, parts, LEDGER, rows, run_time="2023-01-01")
     assert as_tuples(replayed.orderBy("txn_id")) == as_tuples(in_parts.orderBy("txn_id"))

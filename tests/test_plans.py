@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import look_up
+from fundloom.plans.reload import reload_all
 from fundloom.queries.catalog import REPORTS
+from tests.samples import RUN_TIME, dashboard, landed, order, page, store_samples
 from tests.support import data_dir
 
 
@@ -41,6 +43,17 @@ def test_netting_scans_the_ledger_once_and_skips_its_ids(report_plan, name):
     assert "txn_id" not in plan
 
 
+def test_a_report_on_reloaded_tables_is_a_plain_scan(spark, root, set_conf):
+    store_samples(spark, root)
+    orders = page("120503", "F1", order("T1", "120503"), order("new", "120503"))
+    report = reload_all(landed(spark, dashboard("acct", ("s", "F1", "120503")), orders), root, RUN_TIME)
+    assert report.where("inserted = 1 AND updated = 1").count() == 1
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(REPORTS["invested_by_type"].run(spark, root))
+    assert plan.count("FileScan") == 2
+    assert "LeftAnti" not in plan and "txn_id" not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["ticks_on", "endpoint_prices", "trailing_history", "fund_cagr", "trailing_cagr_ranks"]
 )

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from fundloom.plans.maintenance import compact_tables
+from fundloom.queries.trial import trial_folder
 from fundloom.schemas import FUNDS, LEDGER, PAYLOADS, STORED_TABLES, Table
-from fundloom.sources import jdbc, landing, snapshots, warehouse
+from fundloom.sources import jdbc, landing, snapshots
 from fundloom.sources.scratch import Scratch, shared_folder
 from fundloom.sources.warehouse import Warehouse, read_table
 from tests.samples import sample, store_samples
@@ -27,7 +28,8 @@ def url(spark):
 
 
 def add(folder, table, *rows):
-    folder.add(table, make_table(folder.spark, table, rows).coalesce(1))
+    write = folder.upsert if table.key else folder.append
+    write(table, make_table(folder.spark, table, rows).coalesce(1))
 
 
 def test_readers_see_only_published_writes_and_keep_their_version(spark, root):
@@ -50,8 +52,7 @@ def test_the_second_of_two_concurrent_writers_fails(spark, root):
         second.publish()
 
 
-def test_later_rows_win_also_for_null_keys_and_after_changes_are_folded(spark, root, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 2)
+def test_later_rows_win_also_for_null_keys(spark, root):
     folder = Warehouse(spark, root)
     batches = [[("a", 0), (None, 0), ("b", 0)], [(None, 1), ("c", 1)], [("c", 2)], [("a", 3)], [("a", 4)]]
     for rows in batches:
@@ -59,29 +60,30 @@ def test_later_rows_win_also_for_null_keys_and_after_changes_are_folded(spark, r
         add(folder, GROWING, *rows)
     assert_same_rows(folder.read(KEYED), [("a", 4), (None, 1), ("b", 0), ("c", 2)])
     assert_same_rows(folder.read(GROWING), [row for rows in batches for row in rows])
-    assert len(folder.read(GROWING).inputFiles()) <= 3
+    assert_same_rows(spark.read.parquet(*folder.locations(KEYED)), folder.read(KEYED))
 
 
-def test_a_branch_leaves_its_source_untouched(spark, tmp_path):
-    sample(spark, FUNDS).write.parquet(str(tmp_path / "source" / "funds.parquet"))
-    before = sorted((tmp_path / "source").rglob("*"))
-    branch = Warehouse(spark, str(tmp_path / "source")).branch(str(tmp_path / "branch"), STORED_TABLES)
-    add(branch, FUNDS, ("new",))
-    branch.publish()
-    assert branch.read(FUNDS).count() == 6
-    assert not branch.has(LEDGER)
-    assert sorted((tmp_path / "source").rglob("*")) == before
+def test_a_trial_leaves_its_source_untouched(spark, tmp_path):
+    source = tmp_path / "funds" / "source 100%"
+    sample(spark, FUNDS).write.parquet(str(source / "funds.parquet"))
+    before = sorted(source.rglob("*"))
+    trial = Warehouse(spark, trial_folder(spark, str(source), STORED_TABLES))
+    add(trial, FUNDS, ("new",), ("120503", "Renamed"))
+    assert trial.publish() == []
+    assert trial.read(FUNDS).count() == 6
+    assert not trial.has(LEDGER)
+    assert sorted(source.rglob("*")) == before
 
 
 def test_compaction_keeps_the_rows_in_one_folder(spark, root):
     folder = store_samples(spark, root, FUNDS)
     add(folder, FUNDS, ("120503", "Renamed"))
     folder.publish()
-    unused = compact_tables(spark, root)
-    compacted = read_table(spark, root, FUNDS)
-    assert_same_rows(compacted, folder.read(FUNDS))
-    assert len({Path(name).parent for name in compacted.inputFiles()}) == 1
-    assert {Path(name).name for name in unused} == {Path(name).parent.name for name in folder.read(FUNDS).inputFiles()}
+    replaced = compact_tables(spark, root)
+    compacted = Warehouse(spark, root)
+    assert_same_rows(compacted.read(FUNDS), folder.read(FUNDS))
+    assert len(compacted.locations(FUNDS)) == 1
+    assert replaced == sorted(folder.locations(FUNDS))
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -105,7 +107,7 @@ def test_exporting_a_label_again_replaces_it_and_no_other(spark, root, tmp_path)
     for day in (monday, tuesday):
         snapshots.snapshot_tables(source, backups, day)
     source.replace(LEDGER, source.read(LEDGER).limit(0))
-    snapshots.snapshot_tables(source, backups, tuesday)
+    assert len(snapshots.snapshot_tables(source, backups, tuesday)) == len(STORED_TABLES)
     add(snapshots.open_snapshot(spark, backups, date(2022, 6, 29)), FUNDS, ("never published",))
     assert snapshots.snapshot_dates(spark, backups) == [monday, tuesday]
     assert snapshots.read_snapshot(spark, backups, tuesday, LEDGER).isEmpty()

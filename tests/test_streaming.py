@@ -1,6 +1,7 @@
 """Streaming jobs under late, repeated and replayed input. All records are made up for the tests."""
 
 import os
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.plans.quarantine import RECORD_REJECTS, open_rejects
+from fundloom.plans.reload import ReloadOptions, reload_all
 from fundloom.schemas import FUNDS, INCOMING_TICKS, INCOMING_TXNS, LEDGER, TICKS
 from fundloom.sources.landing import write_payloads
 from fundloom.sources.warehouse import Warehouse, read_table
@@ -39,6 +41,25 @@ def inbox(spark, tmp_path):
     return partial(Inbox, spark, tmp_path)
 
 
+@pytest.fixture
+def output(tmp_path):
+    """A report's own folder."""
+    return str(tmp_path / "report")
+
+
+@pytest.fixture
+def months_read(monkeypatch):
+    """For each table name, the periods of the folders that have been scanned."""
+    months, scan = defaultdict(set), Warehouse._scan
+
+    def noting_scan(warehouse, table, folders):
+        months[table.name].update(folder.rpartition("=")[2] for folder in folders)
+        return scan(warehouse, table, folders)
+
+    monkeypatch.setattr(Warehouse, "_scan", noting_scan)
+    return months
+
+
 def crash_then_restart(run):
     """Fail after a batch is published but before its progress is saved, so that the restart replays it."""
     apply = StreamJob.apply
@@ -68,10 +89,12 @@ def test_documents_load_in_any_order(spark, root, tmp_path):
     write_payloads(payloads.where("payload_id IN (4, 5)"), landing)
     catch_up()
     assert read_table(spark, root, LEDGER).isEmpty()
+    assert read_table(spark, root, loads.EARLY_DOCUMENTS).count() == 2
 
     write_payloads(payloads.where("payload_id IN (1, 3)"), landing)
     catch_up()
     assert_same_rows(read_table(spark, root, LEDGER).select("txn_type"), [("REDEEM",)])
+    assert read_table(spark, root, loads.EARLY_DOCUMENTS).isEmpty()
     assert open_rejects(Warehouse(spark, root)).where("reason = 'unknown_fund'").count() == 2
 
     write_payloads(payloads.where("payload_id = 2"), landing)
@@ -93,22 +116,23 @@ def test_a_replayed_batch_adds_no_price_and_no_reject_twice(spark, root, inbox):
     assert_same_rows(read_table(spark, root, RECORD_REJECTS).select("record_id", "reason"), [(3, "unknown_fund")])
 
 
-def test_a_redemption_counts_once_its_purchase_arrives(spark, root, inbox):
+def test_a_redemption_counts_once_its_purchase_arrives(spark, root, output, inbox):
     store_samples(spark, root, FUNDS)
     ledger = inbox(LEDGER)
-    reports.invested_by_type_job(ledger.deliver(("T1", "300001", "REDEEM", LATE, 1, 1, 30)), root).run_available()
-    assert read_table(spark, root, reports.INVESTED_BY_TYPE).isEmpty()
-    job = reports.invested_by_type_job(ledger.deliver(("T2", "300001", "PURCHASE", EARLY, 1, 1, 100)), root)
+    redemption = ledger.deliver(("T1", "300001", "REDEEM", LATE, 1, 1, 30))
+    reports.invested_by_type_job(redemption, root, output).run_available()
+    assert read_table(spark, output, reports.INVESTED_BY_TYPE).isEmpty()
+    job = reports.invested_by_type_job(ledger.deliver(("T2", "300001", "PURCHASE", EARLY, 1, 1, 100)), root, output)
     crash_then_restart(job.run_available)
-    assert_same_rows(read_table(spark, root, reports.INVESTED_BY_TYPE), [("debt", 70)])
+    assert_same_rows(read_table(spark, output, reports.INVESTED_BY_TYPE), [("debt", 70)])
 
 
-def test_a_backfilled_job_goes_on_from_its_live_inbox(spark, root, inbox):
-    make_job = partial(reports.invested_by_type_job, root=root)
+def test_a_backfilled_job_goes_on_from_its_live_inbox(spark, root, output, inbox):
+    make_job = partial(reports.invested_by_type_job, tables=root, output=output)
     backfill(store_samples(spark, root, FUNDS, LEDGER), [LEDGER], make_job)
     make_job(inbox(LEDGER).deliver(("live", "300001", "PURCHASE", LATE, 1, 1, 600))).run_available()
     split = [("stocks-elss", 3512.5), ("stocks-mf", 940), ("debt", 100), (None, 70)]
-    assert_same_rows(read_table(spark, root, reports.INVESTED_BY_TYPE), split)
+    assert_same_rows(read_table(spark, output, reports.INVESTED_BY_TYPE), split)
 
 
 def test_a_row_years_late_corrects_its_week(spark, root, inbox):
@@ -145,18 +169,62 @@ def test_a_job_can_keep_running_between_deliveries(spark, root, inbox):
     assert_same_rows(read_table(spark, root, reports.WEEKLY_FLOWS), [("A", date(2022, 1, 3), 2, 10, 0)])
 
 
-def test_a_late_price_for_an_older_instant_does_not_replace_a_newer_one(spark, root, inbox):
+def test_a_late_price_for_an_older_instant_does_not_replace_a_newer_one(spark, root, output, inbox):
     store_samples(spark, root, FUNDS, LEDGER)
     ticks = inbox(INCOMING_TICKS)
     unusable = [(3, LATE, "200001", LATE, "0.00004"), (4, LATE, "200001", LATE, "999999.99995")]
     for rows in ([(1, EARLY, "120503", "2022-03-31", 2)], [(2, LATE, "120503", "2022-03-30", 9), *unusable]):
-        reports.live_value_job(ticks.deliver(*rows), root).run_available()
+        reports.live_value_job(ticks.deliver(*rows), root, output).run_available()
     assert_same_rows(
-        read_table(spark, root, reports.LIVE_VALUES).select("schema_code", "price_time", "live_value"),
+        read_table(spark, output, reports.LIVE_VALUES).select("schema_code", "price_time", "live_value"),
         [("120503", at("2022-03-31"), 181), ("200001", None, 1025), ("200002", None, 0)],
     )
 
 
+def test_a_live_report_survives_an_overlapping_reload_and_then_follows_it(spark, root, output, inbox):
+    store_samples(spark, root, FUNDS, LEDGER)
+    prices, splits = inbox(INCOMING_TICKS).deliver((1, EARLY, "120503", EARLY, 2), (2, EARLY, "N", EARLY, 3)), []
+
+    def refresh(table=FUNDS):
+        if table is FUNDS:
+            reports.refresh_live_values(prices, root, output)
+            splits.append(read_table(spark, output, reports.LIVE_SPLIT))
+
+    documents = landed(spark, dashboard("acct", ("n", "F1", "N")), details("n", "N"), page("N", "F1", order("U", "N")))
+    reload_all(documents, root, RUN_TIME, ReloadOptions(on_written=refresh))
+    refresh()
+    unaffected = [("stocks-elss", 3512.5, 181), (None, 70, None)]
+    assert_same_rows(splits[0], [("stocks-mf", 940, 1025), *unaffected])
+    assert_same_rows(splits[1], [("stocks-mf", 1040, 1055), *unaffected])
+
+
+def test_alerts_read_only_the_months_of_a_batch_yet_reach_across_gaps(spark, root, inbox, months_read):
+    def alerts_after(*prices):
+        months_read.clear()
+        alerts.nav_alerts_job(ticks.deliver(*((0, EARLY, "A", *price) for price in prices)), root).run_available()
+        return alerts.active_alerts(Warehouse(spark, root)).select("previous_value", "tick_value")
+
+    ticks = inbox(INCOMING_TICKS)
+    earlier = [("2020-01-06", 98), ("2020-01-07", 99), ("2020-01-08", 100.5), ("2021-06-01", 104)]
+    assert_same_rows(alerts_after(*earlier), [(100.5, 104)])
+    assert_same_rows(alerts_after(("2022-03-01", 110)), [(100.5, 104), (104, 110)])
+    assert months_read["watched_prices"] == {"2022-03"}
+    assert_same_rows(alerts_after(("2020-09-01", 102)), [(104, 110)])
+    assert months_read["watched_prices"] == {"2020-09"}
+
+
+def test_pairing_reads_only_the_months_of_a_batch(spark, root, inbox, months_read):
+    trades, ticks = inbox(INCOMING_TXNS), inbox(INCOMING_TICKS)
+    days = ["2019-05-06", "2022-03-01"]
+    stream = trades.deliver(*((number, EARLY, "F", "T", "A", "PURCHASE", day, 10) for number, day in enumerate(days)))
+    trade_prices.trade_prices_job(stream, ticks.deliver((0, EARLY, "A", "2020-01-06", 7)), root).run_available()
+    for day in days:
+        months_read.clear()
+        trade_prices.trade_prices_job(stream, ticks.deliver((1, LATE, "A", day, 9)), root).run_available()
+        assert months_read["seen_trades"] == months_read["seen_prices"] == {day[:7]}
+    assert_same_rows(read_table(spark, root, trade_prices.TRADE_PRICES).select("record_id"), [(0,), (1,)])
+
+
 def test_late_and_corrected_prices_revise_alerts(spark, root, inbox):
     def job(fetched_at, *prices):
         rows = [(0, fetched_at, "A", f"2022-03-0{day}", value) for day, value in prices]
