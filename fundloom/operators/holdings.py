@@ -14,6 +14,7 @@ from fundloom.sources.documents import (
     DETAILS,
     HISTORY,
     TRANSACTIONS,
+    entry_as,
     parse_documents,
     read_holdings,
 )
@@ -102,7 +103,7 @@ def account_dashboards(payloads: DataFrame) -> DataFrame:
         F.col("request_key").alias("account"),
         "fetched_at",
         "payload_id",
-        F.col("entries").try_cast("array<struct<folio_number: string, scheme_code: string>>").alias("holdings"),
+        F.transform("entries", lambda entry: entry_as(entry, "folio_number", "scheme_code")).alias("holdings"),
     )
 
 

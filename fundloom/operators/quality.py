@@ -22,6 +22,7 @@ from fundloom.schemas import (
 )
 
 # Why a document or record was not loaded, in the order in which the reasons are tried.
+BAD_NAME = "bad_name"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"

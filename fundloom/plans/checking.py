@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fundloom.concurrency import for_each
 from fundloom.operators.normalize import classify_funds, normalize_funds, normalize_ticks, normalize_transactions
-from fundloom.operators.quality import MALFORMED, accepted, check_records
-from fundloom.plans.quarantine import entries_to_retry
+from fundloom.operators.quality import BAD_NAME, MALFORMED, accepted, check_records
+from fundloom.plans.quarantine import ORIGIN_COLUMNS, entries_to_retry
 from fundloom.schemas import FUNDS, LEDGER, TICKS, TYPE_OVERRIDES, Table
 from fundloom.sources.documents import (
     DASHBOARD,
@@ -20,9 +20,11 @@ from fundloom.sources.documents import (
     HISTORY,
     MALFORMED_POSITION,
     TRANSACTIONS,
+    content_of,
     read_entries,
     with_fields,
 )
+from fundloom.sources.landing import MISNAMED
 from fundloom.sources.scratch import Scratch
 from fundloom.sources.warehouse import Warehouse
 
@@ -31,10 +33,12 @@ DOCUMENT_KINDS = {FUNDS: DETAILS, LEDGER: TRANSACTIONS, TICKS: HISTORY}
 
 
 def check_dashboards(payloads: DataFrame, scratch: Scratch) -> DataFrame:
-    """All listed holdings, plus a rejected row for each malformed dashboard."""
+    """All listed holdings, plus a rejected row for each malformed dashboard and each misnamed file."""
     holdings = with_fields(read_entries(payloads, DASHBOARD, keep_malformed=True), DASHBOARD)
     unchecked = holdings.withColumns({"schema_code": F.col("scheme_code"), "reason": F.lit(None)})
-    return scratch.stage(_with_verdict(unchecked))
+    misnamed = payloads.where(F.col("kind") == MISNAMED).withColumn("position", F.lit(MALFORMED_POSITION))
+    strays = misnamed.select(*ORIGIN_COLUMNS, F.lit(BAD_NAME).alias("reason"), F.col("body").alias("content"))
+    return scratch.stage(_with_verdict(unchecked).unionByName(strays, allowMissingColumns=True))
 
 
 def check_documents(
@@ -68,5 +72,5 @@ def check_documents(
 def _with_verdict(checked: DataFrame) -> DataFrame:
     """Give malformed documents their reason, and keep the raw `content` of rejects only."""
     reason = F.when(F.col("position") == MALFORMED_POSITION, MALFORMED).otherwise(F.col("reason"))
-    content = F.when(reason.isNotNull(), F.col("entry").cast("string"))
+    content = F.when(reason.isNotNull(), content_of(F.col("entry")))
     return checked.withColumns({"reason": reason, "content": content}).drop("entry")

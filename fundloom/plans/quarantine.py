@@ -9,6 +9,7 @@ from fundloom.functions.dates import Moment, instant
 from fundloom.operators.joins import union_all
 from fundloom.operators.quality import UNKNOWN_FUND, accepted, rejected
 from fundloom.schemas import TIME, Table
+from fundloom.sources.documents import MALFORMED_POSITION, entry_of
 from fundloom.sources.warehouse import Warehouse
 
 ORIGIN_COLUMNS = {
@@ -24,6 +25,9 @@ VERDICT_COLUMNS = {**ORIGIN_COLUMNS, "schema_code": "string", "reason": "string"
 # Landed documents and their records. `resolved_at` is set once a later run has loaded the record.
 DOCUMENT_REJECTS = Table("document_rejects", {**VERDICT_COLUMNS, "resolved_at": TIME}, key=("payload_id", "position"))
 
+# The body, exactly as it landed, of each document that has a rejected record.
+REJECTED_BODIES = Table("rejected_bodies", {"payload_id": "bigint", "body": "string"}, key=("payload_id",))
+
 # Flat records; `table_name` is the table that they were meant for.
 RECORD_REJECTS = Table(
     "record_rejects",
@@ -48,7 +52,9 @@ def open_rejects(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(DOCUMENT_REJECTS).where(F.col("resolved_at").isNull())
 
 
-def quarantine_documents(warehouse: Warehouse, checked: Iterable[DataFrame], run_time: Moment) -> DataFrame:
+def quarantine_documents(
+    warehouse: Warehouse, payloads: DataFrame, checked: Iterable[DataFrame], run_time: Moment
+) -> DataFrame:
     """Write this run's rejects, mark earlier ones that it accepted as resolved, and return the former."""
     key = list(DOCUMENT_REJECTS.key)
     verdicts = union_all(part.select(*VERDICT_COLUMNS) for part in checked)
@@ -56,10 +62,15 @@ def quarantine_documents(warehouse: Warehouse, checked: Iterable[DataFrame], run
     if warehouse.has(DOCUMENT_REJECTS):
         resolved = open_rejects(warehouse).join(accepted(verdicts).select(key), key)
         rows = rows.unionByName(resolved.withColumn("resolved_at", instant(run_time)))
-    return warehouse.upsert(DOCUMENT_REJECTS, rows.distinct()).where(F.col("resolved_at").isNull())
+    rejects = warehouse.upsert(DOCUMENT_REJECTS, rows.distinct()).where(F.col("resolved_at").isNull())
+    records = rejects.where(F.col("position") != MALFORMED_POSITION)
+    unsaved = records.join(warehouse.read_or_empty(REJECTED_BODIES), "payload_id", "anti")
+    warehouse.append(REJECTED_BODIES, payloads.join(unsaved, "payload_id", "semi").dropDuplicates(["payload_id"]))
+    return rejects
 
 
 def entries_to_retry(warehouse: Warehouse, kind: str, funds: DataFrame) -> DataFrame:
     """The quarantined entries that lacked only their fund, which is now among `funds`."""
     waiting = open_rejects(warehouse).where((F.col("kind") == kind) & (F.col("reason") == UNKNOWN_FUND))
-    return waiting.join(funds, "schema_code", "semi").select(*ORIGIN_COLUMNS, F.parse_json("content").alias("entry"))
+    entry = entry_of(F.col("content")).alias("entry")
+    return waiting.join(funds, "schema_code", "semi").select(*ORIGIN_COLUMNS, entry)

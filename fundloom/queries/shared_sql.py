@@ -104,7 +104,7 @@ typed_txns AS (
            entry ->> 'scheme_code' AS schema_code,
            entry ->> 'transaction_type' AS txn_type,
            try_cast(part.local AS TIMESTAMP) - to_minutes(
-               if(part.sign = '-', -1, 1) * coalesce(try_cast(part.h AS INT) * 60 + try_cast(part.m AS INT), 0)
+               if(part.sign = '-', -1, 1) * (('0' || part.h)::INT * 60 + ('0' || part.m)::INT)
            ) AS txn_date,
            {number("transaction_price", "DECIMAL(10, 4)")} AS txn_price,
            {number("units", "DECIMAL(10, 3)")} AS qty,
@@ -112,7 +112,7 @@ typed_txns AS (
     FROM (
         SELECT *, regexp_extract(
             entry ->> 'transaction_time',
-            '^(\d\d\d\d-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|([+-])(\d\d):(\d\d))?$',
+            '^(\d\d\d\d-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|([+-])(\d\d)(?::(\d\d))?)?$',
             ['local', 'sign', 'h', 'm']) AS part
         FROM entries WHERE kind = 'transactions')
 ),

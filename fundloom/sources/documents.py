@@ -5,9 +5,9 @@
     transactions  one page of a folio's orders  data.transaction_list[]
     history       one fund's prices             folio.data[], as [epoch milliseconds, NAV]
 
-A document is malformed if its body is not exactly one JSON object or lacks its kind's list, or if
-a record names one field twice. Entries are parsed as variants: numbers keep all their digits, and
-an entry of the wrong shape spoils only itself. Fields come out as text;
+A document is malformed if its body is not exactly one JSON object or lacks its kind's list. An
+entry of the wrong shape spoils only itself, and of a repeated field the last value that is not null
+counts. Fields come out as text, numbers exactly as they were written;
 `fundloom.operators.normalize` gives them types.
 """
 
@@ -54,19 +54,42 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# Spark's parser would pass a number through a double, and gives nested JSON and strings alike as text.
+# So before parsing, numbers and strings that could pass for JSON become strings that start with this mark.
+MARK = "="
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+MISLEADING_START = rf"[\[{{\\ {MARK}]"
+SAFE_TOKENS = (
+    r'(?:[^"\-\d]++|[1-9]\d*+(?![.eE])'
+    rf'|"(?!{MISLEADING_START}){STRING_CONTENT}"|"{STRING_CONTENT}"(?=\s*+:))*+'
+)
+UNSAFE_VALUE = rf'\G({SAFE_TOKENS})(?:"({STRING_CONTENT})"|({NUMBER}))(?=\s*+[,\]}}])'
+
 
 def parse_documents(payloads: DataFrame, kind: str) -> DataFrame:
-    """The documents of one kind with `entries`: an array of their records, null if malformed."""
+    """The documents of one kind with `entries`: an array of their records, null if malformed.
+
+    Read an entry with `with_fields`, `entry_as` or `content_of`.
+    """
     path = LIST_PATHS[kind]
-    shape = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "array<variant>")
-    # Spark stops reading at the end of the first JSON value. Inside a list, text after it is an error.
-    wrapped = F.concat(F.lit('{"roots":['), "body", F.lit("]}"))
-    parsed = F.from_json(wrapped, f"roots array<{shape if path else 'variant'}>, unparsed string", STRICT_JSON)
-    is_one_object = F.col("unparsed").isNull() & (F.size("roots") == 1) & F.col("body").rlike(r"\A\s*\{")
-    entries = reduce(lambda node, name: node[name], path, F.get("roots", 0)) if path else F.col("roots")
+    shape = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "array<string>")
+
+    def entries_of(place: int) -> Column:
+        root = F.get("roots", place)
+        return reduce(lambda node, name: node[name], path, root) if path else F.array(root)
+
+    # Spark stops reading at the end of the first JSON value, so the body is parsed inside a list. On both sides
+    # stands a document whose one entry is the body's hash, which a body that breaks out of the list cannot supply.
+    seal = F.md5("body")
+    template = reduce(lambda inner, name: f'{{"{name}":{inner}}}', reversed(path), '["%1$s"]') if path else '"%1$s"'
+    wrapped = F.format_string(f'{{"roots":[{template},%2$s,{template}]}}', seal, entry_of(F.col("body")))
+    parsed = F.from_json(wrapped, f"roots array<{shape if path else 'string'}>, unparsed string", STRICT_JSON)
+    is_sealed = (F.size("roots") == 3) & (entries_of(0) == F.array(seal)) & (entries_of(2) == entries_of(0))
+    is_one_object = F.col("unparsed").isNull() & is_sealed & F.col("body").rlike(r"\A\s*\{")
     # Filters are not pushed through a generator, so no later filter makes Spark parse a body again.
     documents = payloads.where(F.col("kind") == kind).select("*", F.inline(F.array(parsed)))
-    return documents.select(*payloads.columns, F.when(is_one_object, entries).alias("entries"))
+    return documents.select(*payloads.columns, F.when(is_one_object, entries_of(1)).alias("entries"))
 
 
 def read_entries(payloads: DataFrame, kind: str, keep_malformed: bool = False) -> DataFrame:
@@ -76,7 +99,7 @@ def read_entries(payloads: DataFrame, kind: str, keep_malformed: bool = False) -
     """
     entries = F.col("entries")
     if keep_malformed:
-        entries = F.coalesce(entries, F.array(F.col("body").try_cast("variant")))
+        entries = F.coalesce(entries, F.array(F.concat(F.lit(MARK), "body")))
     unnested = parse_documents(payloads, kind).select(
         "payload_id",
         "kind",
@@ -96,17 +119,34 @@ def read_entries(payloads: DataFrame, kind: str, keep_malformed: bool = False) -
 
 def with_fields(entries: DataFrame, kind: str) -> DataFrame:
     """Add one text column for each field of the kind's records; null if it is absent or JSON null."""
-    paths = {name: f"$[{place}]" if kind == HISTORY else f"$.{name}" for place, name in enumerate(RECORD_FIELDS[kind])}
-    as_json = {name: F.expr(f"to_json(try_variant_get(entry, '{path}'))") for name, path in paths.items()}
-    # Unquoting a value's JSON takes half as long as casting it, which only null and escapes need.
-    as_text = {
-        name: F.expr(
-            rf"""CASE WHEN {name} = 'null' OR contains({name}, '\\') THEN try_variant_get(entry, '{path}', 'string')
-                 ELSE btrim({name}, '"') END"""
-        )
-        for name, path in paths.items()
-    }
-    return entries.withColumns(as_json).withColumns(as_text)
+    names = RECORD_FIELDS[kind]
+    if kind == HISTORY:
+        by_place = (F.get_json_object("entry", f"$[{place}]") for place in range(len(names)))
+        fields = F.inline(F.array(F.struct(*by_place)))
+    else:
+        fields = F.json_tuple("entry", *names)
+    marked = entries.drop(*names).select("*", fields.alias(*names))
+    return marked.withColumns({name: _unmarked(F.col(name)) for name in names})
+
+
+def entry_as(entry: Column, *names: str) -> Column:
+    """Some fields of an entry as a struct of texts, for use inside an array."""
+    fields = F.from_json(entry, ", ".join(f"{name} string" for name in names))
+    texts = F.transform(F.array(fields), lambda each: F.struct(*(_unmarked(each[name]).alias(name) for name in names)))
+    return texts[0]
+
+
+def content_of(entry: Column) -> Column:
+    """An entry as it was sent, with its own order of fields and digits, but without white space between them."""
+    start, end = rf'(?<=[\[:,])"{MARK}', r'"(?=[,\]}])'
+    with_numbers = F.regexp_replace(entry, f"{start}({NUMBER}){end}", "$1")
+    nested = F.regexp_replace(with_numbers, f"{start}({STRING_CONTENT}){end}", '"$1"')
+    return F.when(entry.startswith(MARK), _unmarked(entry)).otherwise(nested)
+
+
+def entry_of(content: Column) -> Column:
+    """The entry that a JSON object or list stands for: the reverse of `content_of`."""
+    return F.regexp_replace(content, UNSAFE_VALUE, f'$1"{MARK}$2$3"')
 
 
 def read_holdings(payloads: DataFrame) -> DataFrame:
@@ -129,6 +169,10 @@ def read_nav_history(payloads: DataFrame) -> DataFrame:
     return _records(payloads, HISTORY, "request_key", "fetched_at")
 
 
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith(MARK), F.substr(value, F.lit(len(MARK) + 1))).otherwise(value)
+
+
 def _records(payloads: DataFrame, kind: str, *origin: Column | str) -> DataFrame:
     records = with_fields(read_entries(payloads, kind), kind)
     return records.select("payload_id", "position", *origin, *RECORD_FIELDS[kind])

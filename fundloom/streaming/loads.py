@@ -47,7 +47,7 @@ def reload_job(
             dashboards = check_dashboards(batch, scratch)
             held = _admit_documents(warehouse, batch, dashboards)
             checked = check_documents(warehouse, dict.fromkeys(STORED_TABLES, held), scratch, options.zone, retry=True)
-            write_checked(warehouse, dashboards, checked, batch_time(run_time), options)
+            write_checked(warehouse, held, dashboards, checked, batch_time(run_time), options)
 
     return StreamJob("reload", payloads, root, write)
 

@@ -47,6 +47,17 @@ TICK_ROWS = [
 
 SAMPLE_ROWS = {FUNDS: FUND_ROWS, LEDGER: LEDGER_ROWS, TICKS: TICK_ROWS}
 
+# Times without seconds or without the offset's minutes, and what they are in UTC.
+SHORT_TIMES = {
+    "2021-03-14T10:00Z": "2021-03-14 10:00",
+    "2021-03-14T10:00+05:30": "2021-03-14 04:30",
+    "2021-03-14T10:00-04:00": "2021-03-14 14:00",
+    "2021-03-14T10:00:00+05": "2021-03-14 05:00",
+}
+
+# Made-up endings by which a body could close a list that it is parsed in.
+BREAKOUTS = ("]}", "]} <html>", '],"x":[1')
+
 
 def sample(spark: SparkSession, table: Table) -> DataFrame:
     """One of the three sample tables."""

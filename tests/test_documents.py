@@ -11,7 +11,7 @@ from fundloom.operators.normalize import normalize_ticks, normalize_transactions
 from fundloom.queries import documents as reports
 from fundloom.schemas import FUNDS, PRICE, TYPE_OVERRIDES, Table
 from fundloom.sources import documents
-from tests.samples import dashboard, details, history, landed, order, page, sample, with_body
+from tests.samples import BREAKOUTS, SHORT_TIMES, dashboard, details, history, landed, order, page, sample, with_body
 from tests.support import as_tuples, assert_same_rows, at, data_dir, make_table, run_sql
 
 TEXTS = Table("texts", {"text": "string"})
@@ -35,6 +35,7 @@ def test_iso_times(spark):
         "2021-03-14T02:30:00.25Z": "2021-03-14 02:30:00.250",
         "2021-03-14T02:30:00+05:30": "2021-03-13 21:00",
         "2021-03-14T23:30:00-00:45": "2021-03-15 00:15",
+        **SHORT_TIMES,
     }
     unreadable = ["2021-02-30", "14/03/2021", "20210305T101530Z", "2021", "2021-3-4", "2021-03-14T25:00", "", None]
     expected = {text: at(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
@@ -59,6 +60,8 @@ def test_what_makes_a_document_malformed(spark):
     sizes = {good: 1, f"\n {good}\n": 1, '{"folio": {"data": []}}': 0, '{"x": 1, "x": 2, "folio": {"data": [5]}}': 1}
     broken = [None, "", "null", "<html>", good[:-1], good + " x", good + "}", good * 2, f"{good},{good}", f"[{good}]"]
     wrong = ['{"error": 1}', '{"folio": null}', '{"folio": {"data": {}}}', '{"folio": {"data": "[]"}}']
+    sizes |= dict.fromkeys(good + ending for ending in (*BREAKOUTS, f'],"roots":[{good},{good}', f",{good}]}}"))
+    sizes |= dict.fromkeys(good.replace("2", number) for number in ("02", "2.", "+2", "2e", "2.5.1", "{2.5: 1}"))
     sizes |= dict.fromkeys([*broken, *wrong, good.replace('"', "'"), good.replace("2", "NaN")])
     payloads = landed(spark, *(with_body(history("A"), body) for body in sizes))
     found = documents.parse_documents(payloads, documents.HISTORY).select("body", F.array_size("entries"))
@@ -83,6 +86,27 @@ def test_an_odd_pair_spoils_only_itself(spark):
     ]
 
 
+def test_numbers_keep_their_text_and_mean_the_same_quoted_or_not(spark):
+    numbers = {"1.00004999999999999999e0": 1, "10.50": Decimal("10.5"), "1e3": 1000, "-0": 0, "1e999": None}
+    pairs = ", ".join(f'[0, {number}], [0, "{number}"]' for number in numbers)
+    raw = documents.read_nav_history(landed(spark, with_body(history("A"), f'{{"folio": {{"data": [{pairs}]}}}}')))
+    assert_same_rows(raw.select("nav"), [*zip(numbers)] * 2)
+    assert_same_rows(normalize_ticks(raw).select("tick_value"), [*zip(numbers.values())] * 2)
+
+
+def test_repeated_fields_and_short_times_lose_no_transaction(spark):
+    document = page("A", "F", *(order(f"T{n}", "A", transaction_time=time) for n, time in enumerate(SHORT_TIMES)))
+    body = document[-1].replace('"units"', '"note": 1, "note": 2, "units": 7, "units"')
+    typed = normalize_transactions(documents.read_transactions(landed(spark, with_body(document, body))))
+    assert_same_rows(typed.select("txn_date", "qty"), [(at(time), 10) for time in SHORT_TIMES.values()])
+
+
+def test_a_string_that_spells_a_record_is_not_one(spark):
+    payloads = landed(spark, page("A", "F", json.dumps(order("T", "A"))), history("A", "[0, 1]"))
+    assert_same_rows(documents.read_transactions(payloads).select("transaction_id"), [(None,)])
+    assert_same_rows(documents.read_nav_history(payloads).select("nav"), [(None,)])
+
+
 def test_tick_times_follow_the_chosen_zone(spark):
     raw = documents.read_nav_history(landed(spark, history("007", [1490553000000, 1], [253402300799999, 1])))
     local = normalize_ticks(raw, "Asia/Kolkata").select("schema_code", "tick_date")
@@ -102,7 +126,7 @@ def test_holdings_keep_their_text_untrimmed(spark):
 
 
 def test_text_keeps_its_quotes_escapes_and_accents(spark):
-    names = ['"Quoted"', "back\\slash", "two\nlines", "Sécurité 🌱", "null", "", " "]
+    names = ['"Quoted"', "back\\slash", "two\nlines", "Sécurité 🌱", "null", "", " ", "=1", '{"a":1.0}', "[1.0]"]
     payloads = landed(spark, *(details("s", "A", name) for name in names))
     assert_same_rows(documents.read_fund_details(payloads).select("scheme_name"), zip(names))
 
@@ -119,7 +143,7 @@ def test_an_override_beats_the_built_in_type_which_beats_the_default(spark):
 def records_in(kind, body):
     """A document's records as Python's own parser finds them."""
     try:
-        node = json.loads(body, parse_float=Decimal)
+        node = json.loads(body, parse_float=str, parse_int=str)
         for name in documents.LIST_PATHS[kind]:
             node = node[name]
     except (ValueError, TypeError, KeyError):
@@ -144,5 +168,4 @@ def test_raw_fields_equal_what_python_reads(spark, kind, report):
     found = as_tuples(report(spark, folder).select("payload_id", "position", *fields))
     assert len(found) == len(expected)
     for payload_id, position, *texts in found:
-        for text, value in zip(texts, map(expected[payload_id, position].get, fields), strict=True):
-            assert (Decimal(text) if isinstance(value, int | Decimal) else text) == value
+        assert texts == [expected[payload_id, position].get(name) for name in fields]

@@ -129,7 +129,7 @@ def test_awkward_keys_and_bodies_survive_the_landing_folder(spark, tmp_path):
     folder = tmp_path / "landing zone"
     assert landing.write_payloads(make_table(spark, PAYLOADS, rows + empty), str(folder)) == len(rows)
     assert sorted(path.read_bytes().decode() for path in folder.rglob("*.json")) == sorted(bodies)
-    (folder / "notes.json").write_text("not a landed document")
+    (folder / "notes.txt").write_text("not a landed document")
     assert_same_rows(landing.read_payloads(spark, str(folder)), make_table(spark, PAYLOADS, rows))
 
 
