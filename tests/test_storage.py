@@ -6,15 +6,17 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
+from fundloom.plans.deliveries import load_delivery
 from fundloom.plans.maintenance import compact_tables
-from fundloom.queries.trial import trial_folder
-from fundloom.schemas import FUNDS, LEDGER, PAYLOADS, STORED_TABLES, Table
+from fundloom.queries.trial import PlannedStop, stop_after, trial_folder
+from fundloom.schemas import FUNDS, INCOMING_TICKS, LEDGER, PAYLOADS, STORED_TABLES, TICKS, Table
 from fundloom.sources import jdbc, landing, snapshots
 from fundloom.sources.scratch import Scratch, shared_folder
 from fundloom.sources.warehouse import Warehouse, read_table
-from tests.samples import sample, store_samples
+from tests.samples import RUN_TIME, TICK_ROWS, sample, store_samples
 from tests.support import assert_same_rows, make_table
 
 KEYED = Table("keyed", {"key": "string", "value": "int"}, key=("key",))
@@ -117,6 +119,21 @@ def test_exporting_a_label_again_replaces_it_and_no_other(spark, root, tmp_path)
         assert_same_rows(restored, sample(spark, table))
 
 
+def test_a_restore_undoes_a_merge_so_that_it_can_be_done_again(spark, root, tmp_path):
+    backups, day = str(tmp_path / "backups"), date(2022, 6, 30)
+    snapshots.snapshot_tables(store_samples(spark, root), backups, day)
+    delivery = make_table(spark, INCOMING_TICKS, [(1, "2022-04-01", None, "2022-04-01", 1)])
+    merged = load_delivery(delivery, root, TICKS, RUN_TIME)
+    with pytest.raises(FileNotFoundError, match="2022-06-29"):
+        snapshots.restore_snapshot(spark, backups, date(2022, 6, 29), root)
+    assert read_table(spark, root, TICKS).count() == len(TICK_ROWS) + 1
+    snapshots.restore_snapshot(spark, backups, day, root)
+    restored = read_table(spark, root, TICKS)
+    assert_same_rows(restored, sample(spark, TICKS))
+    assert not any("backups" in name for name in restored.inputFiles())
+    assert_same_rows(load_delivery(delivery, root, TICKS, RUN_TIME), merged)
+
+
 def test_awkward_keys_and_bodies_survive_the_landing_folder(spark, tmp_path):
     # Keys and bodies made up to trouble a file system.
     keys = ["007", "a/b", "", None, "_x", "..", "a b+c", "100%25", "a=b&c", "*[{~:", "é🌱" * 50, "null"]
@@ -153,7 +170,7 @@ def test_tables_survive_the_database_and_publishing_twice_doubles_nothing(spark,
 
 def test_rows_doubled_by_a_retried_task_are_published_again(spark, root, url, monkeypatch):
     source = store_samples(spark, root)
-    write, unlucky = jdbc.write_jdbc, {LEDGER.name}
+    write, unlucky = jdbc.write_jdbc, {LEDGER.name + jdbc.STAGING_SUFFIX}
 
     def write_with_one_retried_task(rows, url, table_name, mode, **options):
         write(rows, url, table_name, mode, **options)
@@ -163,9 +180,25 @@ def test_rows_doubled_by_a_retried_task_are_published_again(spark, root, url, mo
 
     monkeypatch.setattr(jdbc, "write_jdbc", write_with_one_retried_task)
     jdbc.publish_tables(source, url)
+    assert not unlucky
     assert_same_rows(jdbc.read_published(spark, url, LEDGER), source.read(LEDGER))
 
 
+def test_a_publish_that_fails_while_sending_or_swapping_leaves_the_earlier_copies(spark, root, url, monkeypatch):
+    source = store_samples(spark, root)
+    jdbc.publish_tables(source, url)
+    for table in STORED_TABLES:
+        source.replace(table, source.read(table).limit(1))
+    with pytest.raises(PlannedStop):
+        jdbc.publish_tables(source, url, on_sent=stop_after)
+    rename = jdbc._rename
+    monkeypatch.setattr(jdbc, "_rename", lambda url, old, new: "no SQL" if new == "ticks" else rename(url, old, new))
+    with pytest.raises(Py4JJavaError, match="Syntax"):
+        jdbc.publish_tables(source, url)
+    for table in STORED_TABLES:
+        assert_same_rows(jdbc.read_published(spark, url, table), sample(spark, table))
+
+
 def test_database_columns_come_back_in_lower_case(spark, url):
     jdbc.write_jdbc(spark.range(2).toDF("MixedCase"), url, "other")
     assert jdbc.read_jdbc(spark, url, "other").columns == ["mixedcase"]
