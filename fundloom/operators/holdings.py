@@ -118,7 +118,9 @@ def current_holdings(payloads: DataFrame) -> DataFrame:
 def holdings_changes(payloads: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The holdings that were "added" or "removed" from each of an account's dashboards to the next."""
     with_code = F.filter("holdings", lambda holding: holding["scheme_code"].isNotNull())
-    dashboards = materialize(account_dashboards(payloads).withColumn("holdings", with_code))
+    # Spark subtracts arrays of strings by hashing, but arrays of structs by comparing all pairs.
+    as_texts = F.transform(with_code, lambda holding: F.to_json(holding))
+    dashboards = materialize(account_dashboards(payloads).withColumn("holdings", as_texts))
     history = OrderedGroups(["account"], ["fetched_at", "payload_id"], rows_per_block)
     steps = history.with_previous(history.split(dashboards), ["holdings"])
 
@@ -129,7 +131,9 @@ def holdings_changes(payloads: DataFrame, rows_per_block: int | None = None) ->
         difference("added", "holdings", "previous.holdings"), difference("removed", "previous.holdings", "holdings")
     )
     document = ["payload_id", "account", "fetched_at"]
-    return steps.select(*document, F.inline(differences)).select(*document, F.inline("pairs"), "change")
+    changes = steps.select(*document, F.inline(differences)).withColumn("pair", F.explode("pairs"))
+    pair = F.from_json("pair", "folio_number string, scheme_code string")
+    return changes.select(*document, F.inline(F.array(pair)), "change")
 
 
 def holdings_vs_ledger(payloads: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -62,6 +62,15 @@ def test_changes_skip_malformed_dashboards_and_treat_missing_folios_as_equal(spa
     )
 
 
+def test_changes_of_a_very_large_account(spark):
+    held = [("s", f"F{number}" if number % 2 else None, f"C{number}") for number in range(60_001)]
+    payloads = landed(spark, dashboard("acct", *held[:-1]), dashboard("acct", *reversed(held[1:])))
+    assert_same_rows(
+        holdings.holdings_changes(payloads).select("folio_number", "scheme_code", "change"),
+        [(None, "C0", "removed"), (None, "C60000", "added")],
+    )
+
+
 def test_households_form_through_shared_folios_but_not_empty_ones(spark):
     folios = {"c": ["F1"], "b": ["F1", "F2", ""], "a": ["F2", "F3"], "d": ["", None], "e": [], None: ["F3", "F4"]}
     payloads = landed(spark, *(dashboard(name, *(("s", folio, "A") for folio in own)) for name, own in folios.items()))
