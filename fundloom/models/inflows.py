@@ -5,8 +5,8 @@ purchases are erratic and are averaged with fading weights. The forecast is
 
     scale * (last month's standing orders + faded mean of one-off purchases)
 
-where the scale and the rate of fading are those that would have erred least, over all funds, in the
-months just before the forecast month.
+where the scale and the rate of fading are those that would have erred least, over all funds and all
+months before the forecast month. Older months count less.
 """
 
 from collections.abc import Iterable
@@ -21,7 +21,8 @@ from fundloom.operators.joins import only_codes
 from fundloom.schemas import GROSS_MONEY, TIME
 from fundloom.sources.scratch import materialize
 
-TRAINING_MONTHS = 6
+# The weight of a month's errors relative to those of the month after it.
+ERROR_DECAY = 0.8
 
 # The settings tried. A decay is the weight of a month relative to the one after it.
 DECAYS = (0.2, 0.4, 0.6, 0.75, 0.9)
@@ -31,16 +32,15 @@ SCALES = tuple(percent / 100 for percent in range(60, 145, 5))
 UNTRAINED = (0.6, 1.0)
 
 
-def forecast_inflows(ledger: DataFrame, month: Moment) -> DataFrame:
+def forecast_inflows(ledger: DataFrame, month: Moment, error_decay: float = ERROR_DECAY) -> DataFrame:
     """For each fund purchased before `month`: that month's `actual` purchases, a `baseline` and the `forecast`.
 
     The baseline is the fund's plain monthly mean. Neither it nor the forecast sees `month` or later.
     """
-    months = materialize(_monthly_purchases(ledger, month))
-    decay, scale = _best_settings(_lookbacks(months, range(-TRAINING_MONTHS, 0), DECAYS))
-    return _lookbacks(months, [0], [decay]).select(
-        "schema_code", "actual", "baseline", (F.col("level") * scale).alias("forecast")
-    )
+    funds = materialize(_histories(_monthly_purchases(ledger, month)))
+    decay, scale = _best_settings(_lookbacks(funds, DECAYS).where(F.col("target") < 0), error_decay)
+    forecasts = _lookbacks(funds, [decay]).where(F.col("target") == 0)
+    return forecasts.select("schema_code", "actual", "baseline", (F.col("level") * scale).alias("forecast"))
 
 
 def _monthly_purchases(ledger: DataFrame, month: Moment) -> DataFrame:
@@ -55,35 +55,42 @@ def _monthly_purchases(ledger: DataFrame, month: Moment) -> DataFrame:
     )
 
 
-def _lookbacks(months: DataFrame, targets: Iterable[int], decays: Iterable[float]) -> DataFrame:
-    """Per fund, target month and decay: the outcome, and what the earlier months suggested."""
-    age = F.col("target") - F.col("month")
+def _histories(months: DataFrame) -> DataFrame:
+    """One row per fund, with a map of its `earlier` months, which has at most one entry per calendar month."""
+    is_earlier = F.col("month") < 0
+    amounts = F.struct(*(F.col(name).cast("double").alias(name) for name in ("total", "standing")))
+    funds = months.groupBy("schema_code").agg(
+        F.min("month").alias("first_month"),
+        F.map_from_entries(F.collect_list(F.when(is_earlier, F.struct("month", amounts)))).alias("earlier"),
+        or_zero(F.sum(F.when(~is_earlier, F.col("total")))).cast(GROSS_MONEY).alias("actual"),
+        F.try_divide(F.sum(F.when(is_earlier, F.col("total"))).cast("double"), -F.min("month")).alias("baseline"),
+    )
+    return funds.where(F.col("first_month") < 0)
 
-    def earlier(value: Column) -> Column:
-        return F.sum(F.when(age > 0, value))
 
-    # Weighted amounts are summed as whole numbers, so that the order of rows cannot matter.
-    faded = earlier(to_steps((F.col("total") - F.col("standing")) * F.pow("decay", age - 1), MONEY_PLACES))
-    total_weight = (1 - F.pow("decay", F.max(age))) / (1 - F.col("decay"))
-    last_standing = or_zero(F.sum(F.when(age == 1, F.col("standing"))))
-    # Shuffling by fund first means that the copies made for each target and decay are never shuffled.
-    return (
-        months.repartition("schema_code")
-        .withColumn("target", F.explode(F.lit(list(targets))))
-        .where(age >= 0)
-        .withColumn("decay", F.explode(F.lit(list(decays))))
-        .groupBy("schema_code", "target", "decay")
-        .agg(
-            or_zero(F.sum(F.when(age == 0, F.col("total")))).cast(GROSS_MONEY).alias("actual"),
-            F.try_divide(earlier(F.col("total")).cast("double"), F.max(age)).alias("baseline"),
-            (last_standing + F.try_divide(faded / 10**MONEY_PLACES, total_weight)).alias("level"),
-        )
-        .where(F.col("baseline").isNotNull())
-    )
+def _lookbacks(funds: DataFrame, decays: Iterable[float]) -> DataFrame:
+    """Per fund, decay and `target` month: the `level` that all earlier months suggested, and the `outcome`."""
+
+    def amount(month: Column, name: str) -> Column:
+        return F.zeroifnull(F.try_element_at("earlier", month)[name])
+
+    def look_back(steps: Column, target: Column) -> Column:
+        one_off = amount(target - 1, "total") - amount(target - 1, "standing")
+        faded = one_off + F.col("decay") * F.zeroifnull(F.try_element_at(steps, F.lit(-1))["faded"])
+        return F.array_append(steps, F.struct(target.alias("target"), faded.alias("faded")))
+
+    targets = F.sequence(F.col("first_month") + 1, F.lit(0))
+    steps = F.aggregate(targets, F.array().cast("array<struct<target: int, faded: double>>"), look_back)
+    total_weight = (1 - F.pow("decay", F.col("target") - F.col("first_month"))) / (1 - F.col("decay"))
+    level = amount(F.col("target") - 1, "standing") + F.col("faded") / total_weight
+    tried = funds.withColumn("decay", F.explode(F.lit(list(decays)))).select("*", F.inline(steps))
+    return tried.withColumns({"level": level, "outcome": amount(F.col("target"), "total")})
 
 
-def _best_settings(training: DataFrame) -> tuple[float, float]:
-    error = to_steps(F.abs(F.col("level") * F.col("scale") - F.col("actual")), MONEY_PLACES)
-    trials = training.withColumn("scale", F.explode(F.lit(list(SCALES)))).groupBy("decay", "scale")
+def _best_settings(training: DataFrame, error_decay: float) -> tuple[float, float]:
+    # Weighted errors are summed as whole numbers, so that the order of rows cannot matter.
+    error = to_steps(F.abs(F.col("level") * F.col("scale") - F.col("outcome")) * F.col("weight"), MONEY_PLACES)
+    weighted = training.withColumn("weight", F.pow(error_decay, -1 - F.col("target")))
+    trials = weighted.withColumn("scale", F.explode(F.lit(list(SCALES)))).groupBy("decay", "scale")
     best = trials.agg(F.sum(error).alias("error")).orderBy("error", "decay", "scale").first()
     return (best.decay, best.scale) if best else UNTRAINED

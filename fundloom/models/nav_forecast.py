@@ -1,9 +1,9 @@
 """Forecasting each fund's NAV some days ahead, with a likely range.
 
-On any day, a fund's recent closes give a drift and a spread, and so a random-walk forecast. Such a
-forecast is made for every past close whose outcome is known, and its error is measured in spreads.
-The quantiles of these errors over all funds set the range, so it reflects how wrong forecasts have
-really been instead of assuming a normal distribution.
+On any day, a fund's closes so far give a drift and a spread, and so a random-walk forecast; older
+closes count less. Such a forecast is made for every past close whose outcome is known, and its error
+is measured in spreads. The quantiles of these errors over all funds set the range, so it reflects
+how wrong forecasts have really been instead of assuming a normal distribution.
 """
 
 from statistics import NormalDist
@@ -17,21 +17,27 @@ from fundloom.sources.scratch import materialize
 HORIZON_DAYS = 30
 COVERAGE = 0.8
 
-# Drift and spread come from at most this many recent steps between closes, and at least this many.
-RECENT_STEPS = 250
+# A step between closes counts half as much after this many days.
+HALF_LIFE_DAYS = 180
 MIN_STEPS = 10
 
-# With fewer known outcomes than this, normal quantiles stand in for the observed ones.
-MIN_OUTCOMES = 200
+# A credible close is near the median of this many before it, so a new level wins once it is their majority.
+LEVEL_CLOSES = 9
 
+# Normal quantiles are blended with the observed ones as if they rested on this many outcomes.
+PRIOR_OUTCOMES = 200
 
-def forecast_nav_range(ticks: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = COVERAGE) -> DataFrame:
+
+def forecast_nav_range(
+    ticks: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = COVERAGE, half_life_days: int = HALF_LIFE_DAYS
+) -> DataFrame:
     """Each fund's `forecast_nav` on `forecast_day`, `horizon_days` after its last credible close.
 
     The NAV should fall from `low_nav` to `high_nav` with probability `coverage`. All three are null
-    for a fund with too short a history.
+    for a fund with too short a history. If the fund's very last close is not credible, it is given as
+    `doubted_nav`: either a misprint or the start of a level that the forecast does not reflect.
     """
-    forecasts = materialize(_forecasts(_credible_closes(ticks), horizon_days))
+    forecasts = materialize(_forecasts(_credible_closes(ticks), horizon_days, half_life_days))
     low, high = _error_quantiles(forecasts, [(1 - coverage) / 2, (1 + coverage) / 2])
 
     def nav_at(spreads: float) -> Column:
@@ -45,44 +51,56 @@ def forecast_nav_range(ticks: DataFrame, horizon_days: int = HORIZON_DAYS, cover
         nav_at(0.0).alias("forecast_nav"),
         nav_at(min(low, 0.0)).alias("low_nav"),
         nav_at(max(high, 0.0)).alias("high_nav"),
+        "doubted_nav",
     )
 
 
 def _credible_closes(ticks: DataFrame) -> DataFrame:
-    """The closes without misprints: those that are far from both of the two closes before them."""
+    """The closes without misprints, each with its `age` in days and its fund's `doubted_nav`."""
+    whole = fund_by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = F.array(*(F.lag("level", back + 1).over(fund_by_day()) for back in range(LEVEL_CLOSES)))
+    known = F.least(F.row_number().over(fund_by_day()) - 1, F.lit(LEVEL_CLOSES))
+    median = F.get(F.sort_array(earlier, asc=False), (known / 2).cast("int"))
     closes = daily_closes(ticks).withColumn("level", F.log("nav"))
-    jump = F.least(*(F.abs(F.col("level") - F.lag("level", back).over(fund_by_day())) for back in (1, 2)))
-    return closes.withColumn("jump", jump).where(F.col("jump").isNull() | (F.col("jump") <= MAX_CREDIBLE_MOVE))
+    judged = closes.withColumn("is_doubted", (F.abs(F.col("level") - median) > MAX_CREDIBLE_MOVE).eqNullSafe(True))
+    ending = {
+        "doubted_nav": F.last(F.when(F.col("is_doubted"), F.col("nav"))).over(whole),
+        "age": F.datediff(F.last("day").over(whole), "day"),
+    }
+    return judged.withColumns(ending).where(~F.col("is_doubted"))
 
 
-def _forecasts(closes: DataFrame, horizon_days: int) -> DataFrame:
+def _forecasts(closes: DataFrame, horizon_days: int, half_life_days: int) -> DataFrame:
     """For every close, the expected change of its logarithm (`drift`), its `spread`, and the later `error`."""
     history = Window.partitionBy("schema_code").orderBy("time")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     move = F.col("level") - F.lag("level").over(history)
     terms = {"steps": F.lit(1), "days": F.col("time") - F.lag("time").over(history), "moves": move, "squares": move**2}
     is_credible = F.abs(move) <= MAX_CREDIBLE_MOVE
+    # A running sum of weighted terms, over the row's own weight, fades each term by its distance from that row.
+    weight = F.pow(0.5, F.col("age") / half_life_days)
     outcome = F.last("level").over(history.rangeBetween(max(horizon_days - MAX_PRICE_AGE_DAYS, 1), horizon_days))
     sums = (
         closes.withColumn("time", F.unix_date("day"))
         .withColumns({name: F.when(is_credible, term).otherwise(0) for name, term in terms.items()})
-        .withColumns({name: F.sum(name).over(so_far) for name in terms})
         .withColumns(
-            {name: F.col(name) - F.lag(name, RECENT_STEPS, 0).over(history) for name in terms}
+            {name: F.try_divide(F.sum(F.col(name) * weight).over(so_far), weight) for name in terms}
+            | {"n_steps": F.sum("steps").over(so_far)}
             | {"change": outcome - F.col("level"), "is_last": F.lead("day").over(history).isNull()}
         )
     )
-    per_horizon = F.when(F.col("steps") >= MIN_STEPS, F.try_divide(F.lit(horizon_days), F.col("days")))
+    per_horizon = F.when(F.col("n_steps") >= MIN_STEPS, F.try_divide(F.lit(horizon_days), F.col("days")))
     scatter = F.greatest(F.col("squares") - F.try_divide(F.col("moves") ** 2, F.col("steps")), F.lit(0.0))
     # A trend is trusted by half when it stands three standard errors clear of the scatter around it.
     trust = F.coalesce(F.try_divide(F.col("moves") ** 2, F.col("moves") ** 2 + 9 * scatter), F.lit(0.0))
     return (
         sums.withColumns({"drift": trust * F.col("moves") * per_horizon, "spread": F.sqrt(scatter * per_horizon)})
         .withColumn("error", F.try_divide(F.col("change") - F.col("drift"), F.col("spread")))
-        .select("schema_code", "day", "nav", "is_last", "drift", "spread", "error")
+        .select("schema_code", "day", "nav", "doubted_nav", "is_last", "drift", "spread", "error")
     )
 
 
 def _error_quantiles(forecasts: DataFrame, levels: list[float]) -> list[float]:
-    outcomes, quantiles = forecasts.agg(F.count("error"), F.percentile_approx("error", levels)).first()
-    return quantiles if outcomes >= MIN_OUTCOMES else [NormalDist().inv_cdf(level) for level in levels]
+    outcomes, observed = forecasts.agg(F.count("error"), F.percentile_approx("error", levels)).first()
+    normal, share = [NormalDist().inv_cdf(level) for level in levels], outcomes / (outcomes + PRIOR_OUTCOMES)
+    return [share * seen + (1 - share) * prior for seen, prior in zip(observed or normal, normal, strict=True)]

@@ -118,6 +118,13 @@ def test_inflow_forecast_beats_the_baseline_and_ignores_the_future(spark):
     assert [row[3] for row in sorted(as_tuples(blind))] == forecast.tolist()
 
 
+def test_inflow_forecast_for_march_beats_the_baseline_on_the_largest_sample(spark):
+    forecasts = models.forecast_inflows(spark, data_dir("sf0.1")).drop("schema_code")
+    actual, baseline, forecast = np.array(as_tuples(forecasts), dtype=float).T
+    assert len(actual) >= 500
+    assert abs(forecast - actual).sum() < 0.8 * abs(baseline - actual).sum()
+
+
 def test_inflow_forecast_from_a_single_month_repeats_it(spark):
     rows = [("T1", "A", "PURCHASE", "2022-02-05", 1, 1, 500), ("T2", "A", "PURCHASE", "2022-02-28 10:00", 1, 1, 70)]
     ignored = [("T3", "A", "PURCHASE", "2021-01-01", 1, 1, -5), ("T4", "B", "PURCHASE", "2022-03-01", 1, 1, 9)]
@@ -125,10 +132,11 @@ def test_inflow_forecast_from_a_single_month_repeats_it(spark):
     assert_same_rows(forecast_inflows(ledger, "2022-03-01"), [("A", 0, 570.0, 570.0)])
 
 
-def test_nav_range_holds_about_four_of_five_unseen_outcomes(spark):
+@pytest.mark.parametrize("cut", ["2021-04-01", "2021-07-01", "2021-10-01", "2022-01-01"])
+def test_nav_range_holds_about_four_of_five_unseen_outcomes(spark, cut):
     ticks = read_table(spark, data_dir("sf0.1"), TICKS)
     outcomes = filled_daily_nav(ticks).withColumnRenamed("day", "forecast_day")
-    scored = forecast_nav_range(ticks.where("tick_date < '2022-01-01'")).join(outcomes, ["schema_code", "forecast_day"])
+    scored = forecast_nav_range(ticks.where(f"tick_date < '{cut}'")).join(outcomes, ["schema_code", "forecast_day"])
     is_inside = F.col("nav").between(F.col("low_nav"), F.col("high_nav"))
     assert scored.agg(F.avg(is_inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.07)
 
@@ -136,12 +144,23 @@ def test_nav_range_holds_about_four_of_five_unseen_outcomes(spark):
 def test_nav_forecast_follows_a_steady_trend_past_a_misprint(spark):
     navs = {"steady": [round(100 * 1.001**day, 4) for day in range(60)] + [1060], "flat": [5] * 20, "new": [7]}
     rows = [(code, date(2021, 1, 1) + timedelta(day), nav) for code in navs for day, nav in enumerate(navs[code])]
-    found = {row[0]: row[4:] for row in as_tuples(forecast_nav_range(make_table(spark, TICKS, rows)))}
+    found = {row[0]: row[4:7] for row in as_tuples(forecast_nav_range(make_table(spark, TICKS, rows)))}
     assert found["steady"] == pytest.approx([100 * 1.001**89] * 3, rel=1e-4)
     assert found["flat"] == (5, 5, 5)
     assert found["new"] == (None, None, None)
 
 
+def test_nav_forecast_doubts_a_jump_at_the_end_until_it_has_lasted(spark):
+    usual = [100 + day % 3 for day in range(60)]
+    navs = {"usual": usual, "misprints": [*usual, 1000, 1010], "fall": [*usual, 60], "lasting": usual + [60] * 7}
+    rows = [(code, date(2021, 1, 1) + timedelta(day), nav) for code in navs for day, nav in enumerate(navs[code])]
+    forecasts = forecast_nav_range(make_table(spark, TICKS, rows))
+    assert_same_rows(
+        forecasts.select("schema_code", "last_nav", "doubted_nav", F.round("forecast_nav").cast("int")),
+        [("usual", 102, None, 102), ("misprints", 102, 1010, 102), ("fall", 102, 60, 102), ("lasting", 60, None, 60)],
+    )
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
     mondays = [date(2021, 1, 4) + timedelta(weeks=week) for week in range(30)]
     trades = {f"usual {day}": (f"{day} 10:00", 10, 1, 500 + day.day) for day in mondays} | {
