@@ -28,6 +28,7 @@ CONVERTERS = {
     int: int,
     float: float,
     Codes: lambda text: text.split(","),
+    Sequence[str]: lambda text: text.split(","),
     Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
 }
 

@@ -1,9 +1,11 @@
 """Tables and reports made straight from the landed documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import holdings, normalize
-from fundloom.operators.joins import union_all
+from fundloom.operators.joins import as_list, union_all
 from fundloom.queries.shared_sql import ASSET_TYPES, DOCUMENTS, POSITIONS, TYPED_ENTRIES
 from fundloom.schemas import FUNDS, LEDGER, PAYLOADS, TICKS, TYPE_OVERRIDES
 from fundloom.sources import documents
@@ -21,9 +23,11 @@ def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_HOLDINGS_SQL = f"WITH {DOCUMENTS} FROM holdings"
 
 
-def holding_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of folio and fund that any dashboard lists."""
-    return holdings.holding_keys(read_holdings(spark, data_dir), ["folio_number", "scheme_code"])
+def holding_keys(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("folio_number", "scheme_code")
+) -> DataFrame:
+    """The distinct pairs of folio and fund that any dashboard lists, or other `columns` such as `search_id`."""
+    return holdings.holding_keys(read_holdings(spark, data_dir), as_list(columns))
 
 
 HOLDING_KEYS_SQL = f"""
@@ -33,13 +37,13 @@ SELECT DISTINCT folio_number, scheme_code FROM holdings WHERE folio_number IS NO
 
 
 def held_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed documents that some holding calls for, without their bodies."""
-    requests = read_table(spark, data_dir, PAYLOADS).drop("body")
+    """The landed documents that some holding calls for."""
+    payloads = read_table(spark, data_dir, PAYLOADS)
     listed = materialize(read_holdings(spark, data_dir).select(*documents.RECORD_FIELDS[documents.DASHBOARD]))
-    return union_all(holdings.held_payloads(requests, listed, kind) for kind in holdings.REQUEST_KEYS)
+    return union_all(holdings.held_payloads(payloads, listed, kind) for kind in holdings.REQUEST_KEYS)
 
 
-HELD_PAYLOADS_SQL = f"WITH {DOCUMENTS} SELECT * EXCLUDE (items) FROM held"
+HELD_PAYLOADS_SQL = f"WITH {DOCUMENTS} FROM payloads SEMI JOIN held USING (payload_id)"
 
 
 def read_fund_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.dates import Moment
 from fundloom.operators import growth
+from fundloom.operators.joins import Codes, only_codes
 from fundloom.queries.shared_sql import CLOSES, POSITIONS, growth_rate, rounded_ratio
 from fundloom.schemas import CAGR_REQUESTS, FUNDS, LEDGER, TICKS
 from fundloom.sources.warehouse import read_table, read_tables
@@ -25,9 +26,11 @@ answers AS (
 )"""
 
 
-def fund_cagr(spark: SparkSession, data_dir: str, start: Moment = "2019-03-27", years: int = 1) -> DataFrame:
-    """Every fund's compound annual growth rate between two exact times, or why there is none."""
-    return growth.fund_cagr(read_table(spark, data_dir, TICKS), start, years)
+def fund_cagr(
+    spark: SparkSession, data_dir: str, start: Moment = "2019-03-27", years: int = 1, codes: Codes = None
+) -> DataFrame:
+    """Each chosen fund's compound annual growth rate between two exact times, or why there is none."""
+    return growth.fund_cagr(only_codes(read_table(spark, data_dir, TICKS), codes), start, years)
 
 
 FUND_CAGR_SQL = f"""

@@ -53,9 +53,10 @@ SELECT schema_code, tick_date, tick_value FROM ticks WHERE tick_date BETWEEN '20
 """
 
 
-def first_tick_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each stored fund's price history begins."""
-    return prices.first_tick_date(*read_tables(spark, data_dir, TICKS, FUNDS))
+def first_tick_date(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
+    """When the price history of each chosen fund, or else of each stored fund, begins."""
+    ticks, funds = read_tables(spark, data_dir, TICKS, FUNDS)
+    return prices.first_tick_date(ticks, funds if codes is None else codes)
 
 
 FIRST_TICK_DATE_SQL = """
