@@ -59,7 +59,7 @@ STRICT_JSON = {
 MARK = "="
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-MISLEADING_START = rf"[\[{{\\ {MARK}]"
+MISLEADING_START = rf'[\[{{\\ {MARK}]|null"'
 SAFE_TOKENS = (
     r'(?:[^"\-\d]++|[1-9]\d*+(?![.eE])'
     rf'|"(?!{MISLEADING_START}){STRING_CONTENT}"|"{STRING_CONTENT}"(?=\s*+:))*+'
@@ -122,7 +122,7 @@ def with_fields(entries: DataFrame, kind: str) -> DataFrame:
     names = RECORD_FIELDS[kind]
     if kind == HISTORY:
         by_place = (F.get_json_object("entry", f"$[{place}]") for place in range(len(names)))
-        fields = F.inline(F.array(F.struct(*by_place)))
+        fields = F.inline(F.array(F.struct(*(F.nullif(text, F.lit("null")) for text in by_place))))
     else:
         fields = F.json_tuple("entry", *names)
     marked = entries.drop(*names).select("*", fields.alias(*names))
