@@ -35,9 +35,8 @@ def data_dir(scale: str) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
