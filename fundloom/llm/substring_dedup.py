@@ -113,20 +113,28 @@ def _cut_pieces(window: int, shards: int, crowded_documents: int, block: pa.Tabl
     texts, number = arrays.utf8(block["text"]), block["block"][0]
     runs = _anchor_runs(window, texts)
     counts = frequencies(runs.fingerprint, shared, shards)
-
-    def pieces_of(chosen: Runs) -> tuple[dict, np.ndarray]:
-        doc_ids, lengths = block["doc_id"].to_numpy()[chosen.owner], chosen.windows + window - 1
-        pieces = arrays.cut(texts.values, chosen.start, lengths)
-        _, same, first_ids = _distinct_pieces(pieces, doc_ids)
-        spans = {"start": chosen.start.astype(np.int32), "stop": (chosen.start + lengths).astype(np.int32)}
-        return {"doc_id": doc_ids, **spans, "piece": pieces}, first_ids[same] == doc_ids
-
-    is_split = counts > crowded_documents
-    is_split[is_split] = pieces_of(runs.only(is_split))[1]
-    sent = Runs.joined([runs.only((counts > 1) & ~is_split), _single_windows(window, texts, runs.only(is_split))])
-    columns, is_first = pieces_of(sent)
-    columns["piece"] = pc.if_else(is_first, columns["piece"], None)
-    return pack("shard", np.where(is_first, shard_of(sent.fingerprint, shards), number.as_py()), columns, block=number)
+    doc_ids = block["doc_id"].to_numpy()
+
+    def first_and_later(chosen: Runs) -> tuple[Runs, Runs]:
+        pieces = arrays.cut(texts.values, chosen.start, chosen.windows + window - 1)
+        _, same, first_ids = _distinct_pieces(pieces, doc_ids[chosen.owner])
+        is_first = first_ids[same] == doc_ids[chosen.owner]
+        return chosen.only(is_first), chosen.only(~is_first)
+
+    first, later = first_and_later(runs.only(counts > 1))
+    is_crowded = frequencies(first.fingerprint, shared, shards) > crowded_documents
+    first_windows, later_windows = first_and_later(_single_windows(window, texts, first.only(is_crowded)))
+    asked = Runs.joined([first.only(~is_crowded), first_windows])
+
+    sent = Runs.joined([asked, later, later_windows])
+    lengths, has_text = sent.windows + window - 1, np.arange(len(sent.start)) < len(asked.start)
+    columns = {
+        "doc_id": doc_ids[sent.owner],
+        "start": sent.start.astype(np.int32),
+        "stop": (sent.start + lengths).astype(np.int32),
+        "piece": pc.if_else(has_text, arrays.cut(texts.values, sent.start, lengths * has_text), None),
+    }
+    return pack("shard", np.where(has_text, shard_of(sent.fingerprint, shards), number.as_py()), columns, block=number)
 
 
 def _single_windows(window: int, texts: Ragged, runs: Runs) -> Runs:
