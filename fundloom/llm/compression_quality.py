@@ -17,42 +17,38 @@ from pyspark.sql import functions as F
 from fundloom.llm.examples import MAX_EXAMPLES, labelled_texts
 from fundloom.sources.scratch import Scratch
 
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 32 << 10
 LEVEL = 3
 
 # Texts are compressed in snippets, because a long text would soon refer to itself instead of the dictionary.
-SNIPPET_BYTES = 1024
-MAX_SNIPPETS = 4096
+SNIPPET_BYTES = 256
+MAX_SNIPPETS = 8192
+
+# A margin is blended with this many bytes of typical text, as a few bytes of their own prove nothing.
+PRIOR_BYTES = 64
+
+# Keeps the slope finite where the margins separate the classes perfectly.
+RIDGE = 1e-5
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the logistic curve from margin to probability."""
+    """The two dictionaries, the median margin, and the logistic curve from margin to probability."""
 
     bad: bytes
     good: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def margin(self, text: Column) -> Column:
-        """The margin of a whole text; 0 for null or empty."""
-        dictionaries = self.bad, self.good
-
-        @F.arrow_udf("double")
-        def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bad, good = map(_compressor, dictionaries)
-            for texts in batches:
-                yield pa.array((_margin(each.as_py() or b"", bad, good) for each in texts), pa.float64())
-
-        return margins(text.cast("binary"))
+    typical_margin: float
+    slope: float
+    intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with `score`, the probability that each `text` is good, in place of any column of that name.
 
         It depends on the text alone, so ids may be null or repeated. Null and empty texts have the
-        score of margin 0, long ones are read whole, and an empty table gives an empty one.
+        typical margin, long ones are read whole, and an empty table gives an empty one.
         """
-        logit = self.slope * self.margin(F.col("text")) + self.intercept
+        margin = _margin(_bytes_saved(self.bad, self.good), F.zeroifnull(F.octet_length("text")), self.typical_margin)
+        logit = self.slope * margin + self.intercept
         return docs.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
@@ -69,9 +65,11 @@ def train(
         examples = labelled_texts(docs, labels, max_examples, scratch)
         for_dictionary = examples.where(~F.col("for_calibration"))
         bad, good = (_dictionary(for_dictionary.where(F.col("label") == label), max_snippets) for label in (0, 1))
-        margin = CompressionClassifier(bad, good).margin(F.col("text")).alias("margin")
-        unseen = examples.where("for_calibration").select(margin, "label").toArrow().sort_by("margin")
-    return CompressionClassifier(bad, good, *_platt_scaling(unseen["margin"].to_numpy(), unseen["label"].to_numpy()))
+        measures = _bytes_saved(bad, good).alias("saved"), F.octet_length("text").alias("size"), "label"
+        unseen = examples.where("for_calibration").select(*measures).toArrow()
+    saved, sizes, classes = map(np.asarray, unseen.sort_by([(name, "ascending") for name in unseen.column_names]))
+    typical = float(np.median(saved / np.maximum(sizes, 1))) if len(saved) else 0.0
+    return CompressionClassifier(bad, good, typical, *_platt_scaling(_margin(saved, sizes, typical), classes))
 
 
 def _dictionary(examples: DataFrame, max_snippets: int) -> bytes:
@@ -79,10 +77,12 @@ def _dictionary(examples: DataFrame, max_snippets: int) -> bytes:
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(SNIPPET_BYTES))))
     snippets = starts.select(F.substring("text", F.col("start"), SNIPPET_BYTES).alias("snippet"))
     drawn = [bytes(row.snippet) for row in snippets.orderBy(F.xxhash64("snippet")).limit(max_snippets).collect()]
-    # Text that fits into a dictionary is its own best selection, and too little for the trainer.
-    if sum(map(len, drawn)) <= DICTIONARY_BYTES:
+    size = min(DICTIONARY_BYTES, sum(map(len, drawn)) // 2)
+    try:
+        return zstandard.train_dictionary(size, drawn, k=64, d=6, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # The trainer refuses a handful of snippets, which can serve as a dictionary as they are.
         return b"".join(drawn)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, drawn, k=200, d=6, level=LEVEL).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -90,20 +90,35 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=loaded, write_dict_id=False)
 
 
-def _margin(text: bytes, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> float:
-    snippets = (text[start : start + SNIPPET_BYTES] for start in range(0, len(text), SNIPPET_BYTES))
-    return sum(len(bad.compress(snippet)) - len(good.compress(snippet)) for snippet in snippets) / max(len(text), 1)
+def _bytes_saved(bad: bytes, good: bytes) -> Column:
+    """How many bytes fewer the whole `text` needs under the good dictionary than under the bad one."""
+
+    @F.arrow_udf("long")
+    def bytes_saved(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        as_bad, as_good = _compressor(bad).compress, _compressor(good).compress
+
+        def saved(text: bytes) -> int:
+            snippets = (text[start : start + SNIPPET_BYTES] for start in range(0, len(text), SNIPPET_BYTES))
+            return sum(len(as_bad(snippet)) - len(as_good(snippet)) for snippet in snippets)
+
+        for texts in batches:
+            yield pa.array((saved(text.as_py() or b"") for text in texts), pa.int64())
+
+    return bytes_saved(F.col("text").cast("binary"))
+
+
+def _margin(saved: Column | np.ndarray, size: Column | np.ndarray, typical: float) -> Column | np.ndarray:
+    return (saved + PRIOR_BYTES * typical) / (size + PRIOR_BYTES)
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the logistic curve, by damped Newton steps towards Platt's softened labels."""
+    """The slope and intercept of the logistic curve, by damped Newton steps."""
     n_good, n_bad = int(labels.sum()), int((labels == 0).sum())
     if not (n_good and n_bad):
         return 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
-    targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     inputs, curve = np.column_stack((margins, np.ones_like(margins))), np.zeros(2)
     for _ in range(100):
         chances = (1 + np.tanh(inputs @ curve / 2)) / 2
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs
-        curve += np.linalg.lstsq(curvature, inputs.T @ (targets - chances))[0] / 2
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + RIDGE * np.eye(2)
+        curve += np.linalg.solve(curvature, inputs.T @ (labels - chances) - RIDGE * curve) / 2
     return float(curve[0]), float(curve[1])
