@@ -20,13 +20,13 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 15
 
-# Typical corpus text scores near 0. Below this, an average n-gram is 5% less likely in trusted text.
-MIN_LOG_RATIO = -0.05
+# Typical corpus text scores near 0. Below this, an average n-gram is 6% less likely in trusted text.
+MIN_LOG_RATIO = -0.065
 
-# Trusted counts are blended with this many n-grams per bucket drawn from the corpus, so few examples decide little.
-PRIOR_PER_BUCKET = 4
+# Added to a bucket's trusted count and to the count that the corpus would predict, so that rare buckets decide little.
+SMOOTHING = 20
 
 
 def learn_log_ratios(
@@ -48,9 +48,9 @@ def learn_log_ratios(
         .collect()
     )
     raw_total, trusted_total = sum(row.raw for row in counts), sum(row.trusted for row in counts)
-    prior, log_ratios = PRIOR_PER_BUCKET * buckets, [0.0] * buckets
+    log_ratios = [0.0] * buckets
     for bucket, raw, in_trusted in counts:
-        ratio = (in_trusted * raw_total / raw + prior) / (trusted_total + prior)
+        ratio = (in_trusted + SMOOTHING) / (raw / raw_total * trusted_total + SMOOTHING)
         log_ratios[bucket] = round(math.log(ratio), 4)
     return log_ratios
 
@@ -92,7 +92,7 @@ def _assessment(text: Column, log_ratios: Sequence[float], min_log_ratio: float)
             "n_repeat_words": _repeated_words(pairs),
         }
         log_ratio = (total(hashes, weight_of, "double") + total(pairs, weight_of, "double")) / n_grams
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), log_ratio.alias("log_ratio"))
+        return F.struct(*(each.cast("long").alias(name) for name, each in counts.items()), log_ratio.alias("log_ratio"))
 
     def verdict(found: Column) -> Column:
         failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
