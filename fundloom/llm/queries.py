@@ -28,6 +28,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_FROM = 0.5
 TOXIC_FROM = 0.3
 
+LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder."""
@@ -63,6 +65,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH bytes AS (
+    SELECT doc_id, unnest(pairs) AS byte, generate_subscripts(pairs, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(hex(text), '..') AS pairs FROM documents)
+),
+windows AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS content
+    FROM bytes
+),
+starts AS (SELECT *, length(content) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS seen FROM windows),
+covered AS (
+    SELECT doc_id, byte, place, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM starts
+),
+runs AS (SELECT *, removed > lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
+"""
+
+
 def conversation_digests(messages: DataFrame) -> DataFrame:
     """Format the conversations, then read back from the output what they say and what the loss mask covers."""
     read_back = chat.format_conversations(messages).withColumns(
@@ -96,6 +120,27 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAPS_SQL = rf"""
+WITH texts AS (
+    SELECT * EXCLUDE (text), regexp_extract_all({LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, true AS is_doc FROM documents UNION ALL BY NAME SELECT *, false AS is_doc FROM benchmark)
+),
+items AS (SELECT item_id::VARCHAR AS item, words, least(len(words), 10) AS n FROM texts WHERE NOT is_doc AND n > 0),
+item_windows AS (SELECT item, unnest([words[i + 1:i + n] FOR i IN range(len(words) - n + 1)]) AS phrase FROM items),
+doc_windows AS (
+    SELECT doc_id, n, unnest(range(len(words) - n + 1)) AS start,
+           unnest([words[i + 1:i + n] FOR i IN range(len(words) - n + 1)]) AS phrase
+    FROM texts, (SELECT DISTINCT n FROM items) WHERE is_doc
+),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM doc_windows JOIN item_windows USING (phrase)
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE is_doc GROUP BY doc_id, n_words
+"""
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good. A third of the labels are held out for judging the scores."""
     docs, held_out = read(spark, folder, "documents").select("doc_id", "text"), _fold(3) == 1
@@ -115,6 +160,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read(spark, folder, "documents"))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, sign(len(words))))
+    ]) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id FROM sets JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     docs = read(spark, folder, "documents")
