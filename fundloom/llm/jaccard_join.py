@@ -10,10 +10,10 @@ in *tiles* of bounded size, and a signature tree finds the links in each tile. T
    within the largest group. This sweep loses no link.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +25,7 @@ from fundloom.llm import arrays
 from fundloom.llm.arrays import Ragged
 from fundloom.llm.blocks import BLOCK_BYTES, Blocks, frequencies
 from fundloom.llm.columns import without_ids
-from fundloom.llm.signature_tree import Member, SignatureTree
+from fundloom.llm.signature_tree import Link, Member, SignatureTree
 from fundloom.llm.staging import settle
 from fundloom.operators.components import connected_components
 from fundloom.operators.joins import look_up
@@ -47,6 +47,7 @@ PROFILES = (
     "doc_id long, n_shingles long, shared array<long>, prefix array<long>, short_prefix long,"
     " min_hashes array<struct<shingle: long, documents: long>>"
 )
+LINKS_PER_BATCH = 10_000
 
 
 def near_duplicate_groups(
@@ -67,21 +68,16 @@ def near_duplicate_groups(
     component. Other columns are ignored, texts of any length are read whole, and an empty table
     gives an empty one. `block_bytes` and `chunk_documents` only divide the work.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), block_bytes)
-    shared = blocks.shared_keys(lambda block: _shingle_sets(shingle_words, block).values)
+    ratio = _as_ratio(threshold)
     with Scratch(docs.sparkSession) as scratch:
-        profile = partial(_profiles, shingle_words, ratio, blocks.count)
-        profiles = settle(blocks.apply(profile, shared, PROFILES), scratch)
-        share = F.greatest(F.size("shared") / CHUNK_SHINGLES, F.lit(1 / chunk_documents))
-        candidates = profiles.where(F.col("doc_id").isNotNull() & (F.size("prefix") > 0)).withColumns(
-            {"group": F.col("doc_id"), "chunk_share": F.least(share, F.lit(1 / LEAST_CHUNK_DOCUMENTS))}
-        )
+        profiles = settle(_profiles(docs, shingle_words, ratio, block_bytes), scratch)
+        candidates = _candidates(profiles, chunk_documents)
+
+        def sweep(tiles: DataFrame) -> DataFrame:
+            return connected_components(settle(_search(tiles, ratio, SignatureTree.links).drop("similarity"), scratch))
 
-        likely = connected_components(settle(_links(_min_hash_tiles(candidates), ratio), scratch))
-        rest = connected_components(settle(_links(_prefix_tiles(candidates, likely, scratch), ratio), scratch))
+        likely = sweep(_min_hash_tiles(candidates))
+        rest = sweep(_prefix_tiles(_regroup(candidates, likely), profiles, scratch))
 
         groups = settle(_regroup(_regroup(candidates.select("doc_id", "group").distinct(), likely), rest), scratch)
         least = look_up(groups, groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
@@ -97,6 +93,54 @@ def drop_near_duplicates(
     return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    chunk_documents: int = CHUNK_DOCUMENTS,
+) -> DataFrame:
+    """The join itself: `doc_id`, a greater `other_id` and their `similarity`, by the rules of `near_duplicate_groups`.
+
+    Documents with equal sets are paired only with the least of them, which stands for them in all
+    other pairs. Every link between different sets is listed, so n near copies give up to n²/2 rows;
+    `near_duplicate_groups` is the way to deduplicate.
+    """
+    ratio = _as_ratio(threshold)
+    with Scratch(docs.sparkSession) as scratch:
+        profiles = settle(_profiles(docs, shingle_words, ratio, BLOCK_BYTES), scratch)
+        content = F.when(F.size("shared") == F.col("n_shingles"), F.xxhash64("shared")).otherwise(F.xxhash64("doc_id"))
+        candidates = _candidates(profiles, chunk_documents).withColumn("content", content)
+        firsts = settle(candidates.groupBy("content").agg(F.min("doc_id").alias("first")), scratch)
+        ranked = settle(look_up(candidates.drop("shared"), firsts, "content"), scratch)
+
+        copies = ranked.where(F.col("doc_id") != F.col("first")).select("first", "doc_id", F.lit(1.0))
+        tiles = _prefix_tiles(ranked.where(F.col("doc_id") == F.col("first")), profiles, scratch)
+        pairs = _search(tiles, ratio, SignatureTree.pairs).union(copies).toDF("doc_id", "other_id", "similarity")
+        return settle(pairs.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity")))
+
+
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
+    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), block_bytes)
+    shared = blocks.shared_keys(lambda block: _shingle_sets(shingle_words, block).values)
+    return blocks.apply(partial(_profile_block, shingle_words, threshold, blocks.count), shared, PROFILES)
+
+
+def _candidates(profiles: DataFrame, chunk_documents: int) -> DataFrame:
+    """The documents that can have a partner, each in a `group` of its own, with the share of a chunk that it fills."""
+    share = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / chunk_documents))
+    return profiles.where(F.col("doc_id").isNotNull() & F.col("prefix").isNotNull()).withColumns(
+        {"group": F.col("doc_id"), "chunk_share": F.least(share, F.lit(1 / LEAST_CHUNK_DOCUMENTS))}
+    )
+
+
 def _shingle_sets(shingle_words: int, block: pa.Table) -> Ragged:
     words = arrays.lower_words(arrays.utf8(block["text"]), WHITE_SPACE).hashes
     # Short texts are filled up with blanks to one whole shingle.
@@ -108,13 +152,13 @@ def _shingle_sets(shingle_words: int, block: pa.Table) -> Ragged:
     return arrays.distinct_within(Ragged(shingles, arrays.offsets_of(counts)))
 
 
-def _profiles(shingle_words: int, threshold: Fraction, shards: int, block: pa.Table, counted: pa.Table) -> pa.Table:
+def _profile_block(words: int, threshold: Fraction, shards: int, block: pa.Table, counted: pa.Table) -> pa.Table:
     """Each document's size and, if it can have a partner, the shingles that it shares with any other.
 
     A document that is the smaller of a similar pair shares one of the first `short_prefix` shingles
     of its prefix. Unshared shingles are the rarest, and are counted in both prefixes but not listed.
     """
-    sets = _shingle_sets(shingle_words, block)
+    sets = _shingle_sets(words, block)
     counts = frequencies(sets.values, counted, shards)
     places = np.flatnonzero(counts > 1)
     shingles, counts, offsets = sets.values[places], counts[places], np.searchsorted(places, sets.offsets)
@@ -155,15 +199,14 @@ def _min_hash_tiles(candidates: DataFrame) -> DataFrame:
     return keyed.withColumn("tile", F.xxhash64("shingle", chunk))
 
 
-def _prefix_tiles(candidates: DataFrame, leaders: DataFrame, scratch: Scratch) -> DataFrame:
+def _prefix_tiles(candidates: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """Tiles in which all documents meet that share a prefix shingle and may be in different groups.
 
     All shingles with the same largest group form one *pool*, so that documents which share many
     shingles still meet only a few times.
     """
-    sets = candidates.select("doc_id", "n_shingles", "shared")
-    prefixes = _regroup(candidates.select("doc_id", "group", "chunk_share", "prefix", "short_prefix"), leaders)
-    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    sets = profiles.select("doc_id", "n_shingles", "shared").dropna()
+    postings = candidates.select("*", F.posexplode("prefix").alias("place", "shingle"))
     postings = postings.withColumn("early", F.col("place") < F.col("short_prefix"))
     by_group = postings.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.max("early").alias("early"))
     pools = (
@@ -205,22 +248,17 @@ def _draw(chunks: Column, *keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.ceil(chunks))
 
 
-def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Enough links between groups to connect all similar documents that share a `tile`."""
+def _search(members: DataFrame, threshold: Fraction, find: Callable[[SignatureTree], Iterator[Link]]) -> DataFrame:
+    """Build a signature tree over the members of each `tile`, and return the links that `find` takes from it."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for _, rows in groupby(_tile_members(batches), itemgetter(0)):
-            tile = [member for _, member in rows]
-            if len(tile) > 1:
-                found += SignatureTree(tile, threshold).links()
-            if len(found) >= 10_000:
-                yield _link_batch(found)
-                found = []
-        yield _link_batch(found)
+        tiles = ([member for _, member in rows] for _, rows in groupby(_tile_members(batches), itemgetter(0)))
+        links = chain.from_iterable(find(SignatureTree(tile, threshold)) for tile in tiles if len(tile) > 1)
+        while found := list(islice(links, LINKS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*found, strict=True)], list(Link._fields))
 
-    tiles = members.select("tile", "group", "n_shingles", "shared").repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(search, "group long, other long")
+    by_tile = members.select("tile", "group", "n_shingles", "shared").repartition("tile").sortWithinPartitions("tile")
+    return by_tile.mapInArrow(search, "group long, other long, similarity double")
 
 
 def _tile_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Member]]:
@@ -231,11 +269,6 @@ def _tile_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Memb
             yield tile, Member(group, size, shingles[offsets[row] : offsets[row + 1]])
 
 
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.record_batch({"group": ends[:, 0], "other": ends[:, 1]})
-
-
 def _regroup(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     joined = look_up(rows, leaders.toDF("group", "leader"), "group")
     return joined.withColumn("group", F.coalesce("leader", "group")).drop("leader")

@@ -5,9 +5,10 @@ share bound the overlap of any two sets below them, so a pair of nodes that cann
 threshold is dismissed with all its pairs of sets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,14 @@ class Member(NamedTuple):
     tokens: np.ndarray
 
 
+class Link(NamedTuple):
+    """Two groups, the lesser first, and the similarity of the pair of members that tied in the other."""
+
+    group: int
+    other: int
+    similarity: float
+
+
 @dataclass
 class Node:
     """What holds for all sets below a node."""
@@ -39,37 +48,50 @@ class Node:
 
 
 class SignatureTree:
-    """Joins the groups of any two members whose Jaccard similarity reaches `threshold`."""
+    """Searches, once, for members of different groups whose Jaccard similarity reaches `threshold`."""
 
     def __init__(self, members: Sequence[Member], threshold: Fraction, bits: int = SIGNATURE_BITS):
         self._part, self._whole = threshold.as_integer_ratio()
         self._parents = {member.group: member.group for member in members}
         self._root = _branch(_leaves(members, bits))
 
-    def links(self) -> list[tuple[int, int]]:
-        """Each group that was joined to others, with the least group among them."""
-        self._search_within(self._root)
-        return [(group, least) for group in self._parents if (least := self._find(group)) != group]
+    def pairs(self) -> Iterator[Link]:
+        """Every similar pair."""
+        return self._search_within(self._root)
+
+    def links(self) -> Iterator[Link]:
+        """For each group that similar pairs connect to a lesser one, a link to the least.
+
+        Each pair that is found unites its groups at once, which prunes the rest of the search.
+        """
+        found = []
+        for link in self._search_within(self._root):
+            self._parents[link.other] = link.group
+            found.append(link)
+        return (link._replace(group=self._find(link.group)) for link in found)
 
-    def _search_within(self, node: Node) -> None:
+    def _search_within(self, node: Node) -> Iterator[Link]:
         if self._group_of(node) is None:
             for child in node.children:
-                self._search_within(child)
-            self._search_between(*node.children)
-
-    def _search_between(self, left: Node, right: Node) -> None:
-        groups = self._group_of(left), self._group_of(right)
-        if groups[0] is not None and groups[0] == groups[1]:
-            return
-        common = (left.bitmap & right.bitmap).bit_count() + min(left.most_hidden, right.most_hidden)
-        if not self._may_match(left, right, min(common, left.most_tokens, right.most_tokens)):
-            return
-        if left.children or right.children:
-            for one in left.children or (left,):
-                for other in right.children or (right,):
-                    self._search_between(one, other)
-        elif self._may_match(left, right, len(np.intersect1d(left.tokens, right.tokens, assume_unique=True))):
-            self._parents[max(groups)] = min(groups)
+                yield from self._search_within(child)
+            yield from self._search_between(*node.children)
+
+    def _search_between(self, left: Node, right: Node) -> Iterator[Link]:
+        pending = [(left, right)]
+        while pending:
+            left, right = pending.pop()
+            groups = self._group_of(left), self._group_of(right)
+            if groups[0] is not None and groups[0] == groups[1]:
+                continue
+            common = (left.bitmap & right.bitmap).bit_count() + min(left.most_hidden, right.most_hidden)
+            if not self._may_match(left, right, min(common, left.most_tokens, right.most_tokens)):
+                continue
+            if left.children or right.children:
+                pending += product(left.children or (left,), right.children or (right,))
+                continue
+            overlap = len(np.intersect1d(left.tokens, right.tokens, assume_unique=True))
+            if self._may_match(left, right, overlap):
+                yield Link(min(groups), max(groups), overlap / (left.least_size + right.least_size - overlap))
 
     def _may_match(self, left: Node, right: Node, overlap: int) -> bool:
         """Whether the sizes are close enough, and this overlap would suffice for the smallest sets."""
