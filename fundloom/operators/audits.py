@@ -5,13 +5,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.control_totals import row_count, table_name, value_sum
 from fundloom.functions.dates import day_of
 from fundloom.functions.flows import is_redemption, or_zero
 from fundloom.operators.closes import first_and_last_closes, fund_by_day, with_recent_close
 from fundloom.operators.joins import only_codes
 from fundloom.operators.portfolio import fund_balances, units_held
 from fundloom.operators.quality import accepted, check_records
-from fundloom.schemas import LEDGER, TIME
+from fundloom.schemas import LEDGER, TIME, Table
 from fundloom.sources.scratch import materialize
 
 # Prices and amounts may be off by this fraction, and amounts also by this much money.
@@ -140,3 +141,16 @@ def nav_gaps(ticks: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     )
     gaps = steps.withColumn("gap_days", F.datediff(F.coalesce("next_day", latest_day), "last_day"))
     return gaps.where(F.col("gap_days") > max_gap_days)
+
+
+def undone_changes(changed: DataFrame, restored: DataFrame, table: Table) -> DataFrame:
+    """Per fund of a changed table: the rows that restoring it `removed` and `reverted`, and totals of what is left."""
+    differs = F.lit(False)
+    if table.key:
+        differs = F.struct(*table.columns) != F.col("changed")
+        restored = restored.join(changed.select(*table.key, F.struct("*").alias("changed")), list(table.key), "left")
+    fund = F.struct("schema_code").alias("fund")
+    left = restored.groupBy(fund).agg(F.count_if(differs).alias("reverted"), row_count(), value_sum(table))
+    both = changed.groupBy(fund).count().join(left, "fund", "left").fillna(0, ["reverted", "row_count"])
+    removed = (F.col("count") - F.col("row_count")).alias("removed")
+    return both.select(table_name(table), "fund.schema_code", removed, "reverted", "row_count", "value_sum")

@@ -152,8 +152,22 @@ def linked_accounts(payloads: DataFrame) -> DataFrame:
     A household is named after its least account. Each account is linked only to the least account
     of each of its folios, so a folio shared by n accounts makes n links rather than n squared.
     """
+    return _households(_folio_listings(payloads))
+
+
+def folio_households(payloads: DataFrame) -> DataFrame:
+    """The `household` of each `folio_number` that an account lists; see `linked_accounts`."""
+    listings = _folio_listings(payloads)
+    owners = listings.dropna().groupBy(F.col("folio").alias("folio_number")).agg(F.min("account").alias("account"))
+    return look_up(owners, _households(listings), "account").select("folio_number", "household")
+
+
+def _folio_listings(payloads: DataFrame) -> DataFrame:
     listed = account_dashboards(payloads).select("account", F.explode_outer("holdings.folio_number").alias("folio"))
-    listings = materialize(listed.withColumn("folio", F.nullif("folio", F.lit(""))).distinct())
+    return materialize(listed.withColumn("folio", F.nullif("folio", F.lit(""))).distinct())
+
+
+def _households(listings: DataFrame) -> DataFrame:
     owners = listings.dropna().groupBy("folio").agg(F.min("account").alias("owner"))
     links = materialize(look_up(listings, owners, "folio").select("account", "owner"))
     accounts = materialize(

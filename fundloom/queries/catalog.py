@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fundloom.queries import (
     checks,
     documents,
+    drills,
     estimates,
     exports,
     growth,
@@ -34,6 +35,7 @@ MODULES = (
     loads,
     exports,
     streams,
+    drills,
     estimates,
     models,
 )

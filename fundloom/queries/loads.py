@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fundloom.functions.control_totals import row_count, table_name, value_sum
 from fundloom.functions.dates import Moment
 from fundloom.operators.joins import union_all
-from fundloom.plans import deliveries, reload
+from fundloom.plans import deliveries, net_worth, reload
 from fundloom.queries import shared_sql as sql
+from fundloom.queries.documents import LINKED_ACCOUNTS_SQL
 from fundloom.queries.trial import RUN_TIME, PlannedStop, stop_after, trial_copy, trial_folder
 from fundloom.schemas import (
     FUNDS,
@@ -237,3 +238,30 @@ SELECT schema_code, (row_number() OVER w)::INT AS version, name, type, expense_r
        fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
 FROM starts WINDOW w AS (PARTITION BY schema_code ORDER BY fetched_at)
 """
+
+
+def household_net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each household has invested and owns per asset type, straight from the landed documents."""
+    return net_worth.household_net_worth(read_table(spark, data_dir, PAYLOADS), data_dir)
+
+
+HOUSEHOLD_NET_WORTH_SQL = f"""
+WITH {FULL_RELOAD},
+folios AS (
+    SELECT DISTINCT folio_number, household FROM holdings JOIN ({LINKED_ACCOUNTS_SQL}) USING (account)
+    WHERE folio_number <> ''
+),
+trades AS (
+    SELECT first(COLUMNS(['schema_code', 'txn_type', 'folio_number']) ORDER BY arrival),
+           last(COLUMNS(['qty', 'total_amount']) ORDER BY arrival)
+    FROM checked_txns WHERE reason IS NULL GROUP BY txn_id
+),
+positions AS (
+    SELECT household, schema_code, sum(if(txn_type = 'PURCHASE', total_amount, -total_amount)) AS amount,
+           sum(if(txn_type = 'PURCHASE', qty, -qty))::DECIMAL(21, 3) AS units
+    FROM trades JOIN folios USING (folio_number) GROUP BY ALL HAVING bool_or(txn_type = 'PURCHASE')
+)
+SELECT household, type, count(*) AS fund_count, sum(amount)::DECIMAL(31, 2) AS invested,
+       sum(units * nav) AS current_value
+FROM positions JOIN merged_funds USING (schema_code) GROUP BY ALL
+"""
