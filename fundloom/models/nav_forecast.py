@@ -79,23 +79,25 @@ def _forecasts(closes: DataFrame, horizon_days: int, half_life_days: int) -> Dat
     is_credible = F.abs(move) <= MAX_CREDIBLE_MOVE
     # A running sum of weighted terms, over the row's own weight, fades each term by its distance from that row.
     weight = F.pow(0.5, F.col("age") / half_life_days)
-    outcome = F.last("level").over(history.rangeBetween(max(horizon_days - MAX_PRICE_AGE_DAYS, 1), horizon_days))
+    near_horizon = history.rangeBetween(max(horizon_days - MAX_PRICE_AGE_DAYS, 1), horizon_days)
+    change, waited = (F.last(name).over(near_horizon) - F.col(name) for name in ("level", "time"))
     sums = (
         closes.withColumn("time", F.unix_date("day"))
         .withColumns({name: F.when(is_credible, term).otherwise(0) for name, term in terms.items()})
         .withColumns(
             {name: F.try_divide(F.sum(F.col(name) * weight).over(so_far), weight) for name in terms}
-            | {"n_steps": F.sum("steps").over(so_far)}
-            | {"change": outcome - F.col("level"), "is_last": F.lead("day").over(history).isNull()}
+            | {"n_steps": F.sum("steps").over(so_far), "is_last": F.lead("day").over(history).isNull()}
+            | {"change": change, "horizons": waited / horizon_days}
         )
     )
     per_horizon = F.when(F.col("n_steps") >= MIN_STEPS, F.try_divide(F.lit(horizon_days), F.col("days")))
     scatter = F.greatest(F.col("squares") - F.try_divide(F.col("moves") ** 2, F.col("steps")), F.lit(0.0))
     # A trend is trusted by half when it stands three standard errors clear of the scatter around it.
     trust = F.coalesce(F.try_divide(F.col("moves") ** 2, F.col("moves") ** 2 + 9 * scatter), F.lit(0.0))
+    surprise = F.col("change") - F.col("drift") * F.col("horizons")
     return (
         sums.withColumns({"drift": trust * F.col("moves") * per_horizon, "spread": F.sqrt(scatter * per_horizon)})
-        .withColumn("error", F.try_divide(F.col("change") - F.col("drift"), F.col("spread")))
+        .withColumn("error", F.try_divide(surprise, F.col("spread") * F.sqrt("horizons")))
         .select("schema_code", "day", "nav", "doubted_nav", "is_last", "drift", "spread", "error")
     )
 
