@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import day_of
 from fundloom.operators.closes import with_recent_close
 from fundloom.operators.folios import POSITION, settled_transactions
+from fundloom.operators.joins import look_up
 from fundloom.sources.scratch import materialize
 
 # How many transactions' worth of the wider group's habits is mixed into a group's own.
@@ -79,7 +80,7 @@ def _with_peers(rows: DataFrame, trades: DataFrame, name: str, key: list[str]) -
     )
     own = terms | {"in_slot": F.lit(1)}
     others = F.struct(*((F.col(f"{name}.{total}") - term).alias(total) for total, term in own.items()))
-    return rows.join(habits, [*key, "slot"]).withColumn(name, others)
+    return look_up(rows, habits, [*key, "slot"], "inner").withColumn(name, others)
 
 
 def _blend(group: str, total: str, prior: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundloom.operators.joins import look_up
 from fundloom.sources.scratch import materialize
 
 # Cells are visited up to this share of the distance to the last neighbour found at home. At 1, no
@@ -31,6 +32,9 @@ COPY_DECIMALS = 4
 # The most similarities that a task holds in memory at once.
 MATRIX_ENTRIES = 4_000_000
 
+# Pivots are drawn from the points, so cells are about equally full. Their visitors come in parts of this size.
+VISITORS_PER_PART = 20_000
+
 
 def nearest_neighbours(points: DataFrame, k: int, reach: float = REACH) -> DataFrame:
     """The `k` most similar other points of each point: `id`, `place` from 1, `neighbour`, `similarity`.
@@ -64,7 +68,7 @@ def _search(points: DataFrame, k: int, reach: float) -> DataFrame:
     drawn = points.orderBy(F.xxhash64("id")).limit(pivot_count).select("vector").collect()
     pivots = points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in drawn]))
     members = materialize(_with_cell(points, pivots))
-    return _best_in_cells(_visits(members, pivots, k, reach), members, k)
+    return _best_in_cells(materialize(_visits(members, pivots, k, reach)), members, k)
 
 
 def _with_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
@@ -116,6 +120,9 @@ def _best_in_cells(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    together = visits.groupBy("cell").cogroup(members.groupBy("cell"))
+    sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_PART).alias("parts"))
+    guests = look_up(visits, sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    hosts = look_up(members, sizes, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    together = guests.groupBy("cell", "part").cogroup(hosts.groupBy("cell", "part"))
     found = together.applyInPandas(compare, "id string, neighbour string, similarity double")
     return found.where(F.col("id") != F.col("neighbour"))
