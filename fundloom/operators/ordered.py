@@ -8,7 +8,6 @@ The cuts come from a hash sample of the rows, so they follow the data wherever i
 within one instant. They affect only how the work is shared out, never the result.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -50,7 +49,7 @@ class OrderedGroups:
     """Rows grouped by `keys`, which must not be null, and sorted by `order`, which must have no ties.
 
     Call `split` once; the other methods take its result, or rows derived from it. Without
-    `rows_per_block`, blocks are sized from the row count and the session's shuffle partitions.
+    `rows_per_block`, there are a few blocks for each of the session's shuffle partitions.
     """
 
     keys: Sequence[str]
@@ -65,7 +64,7 @@ class OrderedGroups:
     def split(self, rows: DataFrame) -> DataFrame:
         """Add `block`, which rises along each group's order, and `is_cut`, true in groups that have cuts.
 
-        Picking the cuts takes a count and a scan of the sort columns, both of which run at once.
+        Picking the cuts takes one scan of the sort columns, which runs at once.
         """
         cuts, most_cuts = self._pick_cuts(rows)
         blocks = rows.join(F.broadcast(cuts), list(self.keys), "left").withColumns(
@@ -113,10 +112,10 @@ class OrderedGroups:
 
     def _pick_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Each large group's sorted `cuts`, and the greatest number of them in one group."""
-        total = rows.count()
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block_rows = self.rows_per_block or max(MIN_BLOCK_ROWS, total // (partitions * BLOCKS_PER_PARTITION))
-        block_rows = max(block_rows, math.ceil(total / MAX_CUTS))
+        # The sample has a fixed size, so the blocks grow with the table and nothing need be counted.
+        most_blocks = MAX_CUTS if self.rows_per_block else min(MAX_CUTS, partitions * BLOCKS_PER_PARTITION)
+        block_rows = self.rows_per_block or MIN_BLOCK_ROWS
         stride = min(SAMPLES_PER_BLOCK, block_rows)
         lottery = F.xxhash64(*self.keys, *self.order)
         sampled = F.sort_array(F.collect_list(F.struct(*self.order)))
@@ -124,7 +123,7 @@ class OrderedGroups:
             rows.select(*self.keys, *self.order)
             .where(F.pmod(lottery, F.lit(block_rows // stride)) == 0)
             .orderBy(lottery)
-            .limit(MAX_CUTS * stride)
+            .limit(most_blocks * stride)
             .groupBy(*self.keys)
             .agg(F.filter(sampled, lambda _, place: place % stride == stride - 1).alias("cuts"))
             .where(F.size("cuts") >= BLOCKS_PER_PARTITION)

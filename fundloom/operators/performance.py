@@ -22,17 +22,16 @@ def portfolio_value_history(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
 
     A fund counts from its first purchase and is valued at its latest close, however old.
     """
-    trades = only_codes(ledger, None)
     counts, is_priced = F.col("was_purchased"), F.col("price").isNotNull()
     totals = _daily_totals(
-        _fund_states(trades, ticks),
+        _fund_states(only_codes(ledger, None), ticks),
         {
             "funds_priced": (counts & is_priced).cast("long"),
             "funds_unpriced": (counts & ~is_priced).cast("long"),
             "market_value": F.when(counts & is_priced, F.col("units") * F.col("price")).otherwise(zero()),
             "invested": F.when(counts, F.col("invested")).otherwise(zero()),
         },
-        _calendar(trades, day_of(F.min("txn_date")), day_of(F.max("txn_date"))),
+        (F.col("first_trade"), F.col("last_trade")),
     )
     return totals.withColumns(
         {"market_value": F.col("market_value").cast(TOTAL_VALUE), "invested": F.col("invested").cast(TOTAL_MONEY)}
@@ -48,9 +47,9 @@ def time_weighted_return(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
     units_before, price_before = (F.lag(name).over(fund_by_day()) for name in ("units", "price"))
     market_gain = or_zero(F.when(units_before > 0, units_before * (F.col("price") - price_before)))
     days = _daily_totals(
-        _fund_states(only_codes(ledger, None), ticks),
+        _fund_states(ledger, ticks),
         {"value": or_zero(F.when(F.col("units") > 0, F.col("units") * F.col("price")))},
-        _calendar(ledger, month_of(F.min("txn_date")), F.last_day(day_of(F.max("txn_date")))),
+        (month_of("first_trade"), F.last_day("last_trade")),
         flows={"gain": market_gain},
     )
     value_before = F.lag("value").over(Window.orderBy("day"))
@@ -73,9 +72,14 @@ def _fund_states(trades: DataFrame, ticks: DataFrame) -> DataFrame:
         F.bool_or(is_purchase()).alias("was_purchased"),
     )
     so_far = fund_by_day().rowsBetween(Window.unboundedPreceding, 0)
-    return traded.join(daily_closes(ticks), ["schema_code", "day"], "full").select(
+    # One shuffle by fund serves both the pairing of trades with closes and the windows after it.
+    both = traded.unionByName(daily_closes(ticks), allowMissingColumns=True).repartition("schema_code")
+    figures = (F.max(name).alias(name) for name in ("units", "invested", "was_purchased", "nav"))
+    days = both.groupBy("schema_code", "day").agg(*figures)
+    return days.select(
         "schema_code",
         "day",
+        F.col("was_purchased").isNotNull().alias("is_traded"),
         or_zero(F.sum("units").over(so_far)).cast(NET_UNITS).alias("units"),
         or_zero(F.sum("invested").over(so_far)).cast(NET_MONEY).alias("invested"),
         F.last("nav", ignorenulls=True).over(so_far).alias("price"),
@@ -83,25 +87,37 @@ def _fund_states(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(ledger: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    span = ledger.agg(first_day.alias("first"), last_day.alias("last"))
-    return span.select(each_day(F.col("first"), F.col("last")).alias("day"))
-
-
 def _daily_totals(
-    states: DataFrame, levels: Mapping[str, Column], calendar: DataFrame, flows: Mapping[str, Column] | None = None
+    states: DataFrame,
+    levels: Mapping[str, Column],
+    span: tuple[Column, Column],
+    flows: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Sums over all funds for each day of `calendar`.
+    """Sums over all funds for each day of `span`, which is given in terms of `first_trade` and `last_trade`.
 
     A fund keeps its `levels` until its next row; its `flows` count only on their own day.
     """
     changes = {name: level - F.lag(level, 1, 0).over(fund_by_day()) for name, level in levels.items()} | (flows or {})
     per_day = (
-        states.select("day", *(change.alias(name) for name, change in changes.items()))
-        .unionByName(calendar.withColumns({name: F.lit(0) for name in [*changes, "listed"]}), allowMissingColumns=True)
-        .groupBy("day")
-        .agg(*(F.sum(name).alias(name) for name in changes), (F.count("listed") > 0).alias("is_listed"))
+        states.select("day", "is_traded", *(change.alias(name) for name, change in changes.items()))
+        .groupBy(F.col("day").alias("changed_on"))
+        .agg(*(F.sum(name).alias(name) for name in changes), F.bool_or("is_traded").alias("is_traded"))
+    )
+    in_order, trade_day = Window.orderBy("changed_on"), F.when(F.col("is_traded"), F.col("changed_on"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = per_day.withColumns(
+        {
+            "first_trade": F.min(trade_day).over(whole),
+            "last_trade": F.max(trade_day).over(whole),
+            "is_first": F.lag("changed_on").over(in_order).isNull(),
+            "next_change": F.lead("changed_on").over(in_order),
+        }
     )
+    # Each day with changes also stands for the quiet days after it, and the outermost ones for the rest of the span.
+    start = F.least("changed_on", F.when(F.col("is_first"), span[0]))
+    end = F.coalesce(F.date_sub("next_change", 1), F.greatest("changed_on", span[1]))
+    on_own_day = {name: F.when(F.col("day") == F.col("changed_on"), F.col(name)).otherwise(0) for name in changes}
+    days = placed.withColumn("day", each_day(start, end)).withColumns(on_own_day)
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    totals = per_day.withColumns({name: F.sum(name).over(so_far) for name in levels})
-    return totals.where("is_listed").drop("is_listed")
+    totals = days.withColumns({name: F.sum(name).over(so_far) for name in levels})
+    return totals.where(F.col("day").between(*span)).select("day", *changes)

@@ -42,9 +42,8 @@ def test_money_weighted_returns(spark):
     funds = make_table(spark, FUNDS, [("A", "", "debt", 0, 11), ("B", "", "index", 0, 10)])
     assert_same_rows(investor_returns.xirr_by_fund(ledger, funds), [("A", 121, 0.1), ("B", 150, 0.5)])
     together = (50 + (50**2 + 4 * 200 * 271) ** 0.5) / 400 - 1
-    assert_same_rows(
-        investor_returns.portfolio_xirr(ledger, funds), [("debt", 121, 0.1), ("index", 150, 0.5), ("all", 271, together)]
-    )
+    by_scope = [("debt", 121, 0.1), ("index", 150, 0.5), ("all", 271, together)]
+    assert_same_rows(investor_returns.portfolio_xirr(ledger, funds), by_scope)
 
 
 def test_a_monthly_plan_buys_at_each_months_first_close(spark):
@@ -98,7 +97,8 @@ def test_stale_and_revised_prices(funds, ticks, ledger):
 
 def test_gross_flows_and_the_busiest_funds(ledger):
     own = ledger.where("schema_code = '120503'")
-    assert_same_rows(portfolio.gross_flows(own).drop("schema_code"), [("PURCHASE", 2, 4472.5, 110.5), ("REDEEM", 1, 960, 20)])
+    flows = [("120503", "PURCHASE", 2, 4472.5, 110.5), ("120503", "REDEEM", 1, 960, 20)]
+    assert_same_rows(portfolio.gross_flows(own), flows)
     assert_same_rows(portfolio.gross_amounts(own), [("120503", "PURCHASE", 4472.5), ("120503", "REDEEM", 960)])
     assert_same_rows(portfolio.gross_units(own), [("120503", "PURCHASE", 110.5), ("120503", "REDEEM", 20)])
     assert_same_rows(estimates.busiest_funds(ledger, 0.25), [("120503", 3, 7), ("200002", 2, 7)])
@@ -132,7 +132,8 @@ def test_reports_for_chosen_funds_and_columns(spark, root):
 
 def test_the_dashboard_totals_after_a_reload(spark, root):
     store_samples(spark, root)
-    documents = dashboard("acct", ("s", "F", "300001")), details("s", "300001"), page("300001", "F", order("U", "300001"))
+    code = "300001"
+    documents = dashboard("acct", ("s", "F", code)), details("s", code), page(code, "F", order("U", code))
     assert_same_rows(
         reload_and_report(landed(spark, *documents), root, RUN_TIME).select("is_total", "type", "current_value"),
         [(False, "stocks-elss", 4525), (False, "stocks-mf", 1075), (False, None, None), (True, None, 5600)],
