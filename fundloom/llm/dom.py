@@ -14,7 +14,9 @@ PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend
 BREAKS = frozenset(("body", "br", "hr"))
 
 # Elements whose content is not text for the reader.
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that an element closes when they are the innermost; every block also closes a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}

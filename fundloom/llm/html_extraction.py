@@ -38,6 +38,8 @@ CONSTANT_SHARE = 0.8
 # the smaller share if it also holds the headline.
 ARTICLE_SHARE = 0.7
 HEADED_ARTICLE_SHARE = 0.25
+ARTICLE_TAGS = ("article", "main")
+NEVER_ARTICLES = PROSE | {TEXT, "header"}
 
 # A wrapper's element has at most this many children, which keeps alignment linear. Others are unmatched slots.
 MAX_CHILDREN = 64
@@ -59,7 +61,7 @@ class Wrapper(Node):
 
 
 def induce_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from at most `sample_pages` of its pages."""
+    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from at most `sample_pages` pages."""
     hosted = pages.select(url_host(F.col("url")).alias("host"), F.make_valid_utf8("html").alias("html"))
     # Spark applies this limit within each task first, so a large host is never gathered whole.
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html")))
@@ -168,29 +170,38 @@ def _constants(parent: Slot, n_pages: int) -> list[int]:
 
 def _find_article(root: Slot, recurring: set[str]) -> Slot:
     """Descend from the root while one element holds the headline or most of the text that no other page has."""
+    own_chars, headed = _measure(root, recurring)
+    article = root
+    while _tag(article) != "article":
+        parts = [child for child in article.children if _tag(child) not in NEVER_ARTICLES and own_chars[child]]
+        marked = [part for part in parts if _tag(part) in ARTICLE_TAGS or headed[part]]
+        if not parts or (headed[article] and not marked):
+            break
+        best = max(marked or parts, key=lambda part: (_tag(part) in ARTICLE_TAGS and headed[part], own_chars[part]))
+        is_declared = _tag(best) in ARTICLE_TAGS and headed[best] == headed[article]
+        share = HEADED_ARTICLE_SHARE if marked else ARTICLE_SHARE
+        if not is_declared and own_chars[best] < share * own_chars[article]:
+            break
+        article = best
+    return article
+
+
+def _measure(root: Slot, recurring: set[str]) -> tuple[dict[Slot, int], dict[Slot, bool]]:
+    """Below each slot: the characters of varying text outside links and furniture, and whether a headline varies."""
+
+    def varying_chars(node: Node) -> int:
+        return max(sum(len(block) for block in node.blocks if block not in recurring) - node.link_chars, 0)
+
     own_chars, headed = {}, {}
     for slot in reversed(list(_walk(root))):
-        chars = (sum(len(each) for each in node.blocks if each not in recurring) - node.link_chars for node in slot.matched)
-        own_chars[slot] = sum(max(count, 0) for count in chars) + sum(own_chars[child] for child in slot.children)
+        own_chars[slot] = sum(map(varying_chars, slot.matched)) + sum(own_chars[child] for child in slot.children)
         headed[slot] = any(headed[child] for child in slot.children)
         if _tag(slot) == HEADLINE:
             headed[slot], own_chars[slot] = own_chars[slot] > 0, 0
         # Sites wrap whole pages in forms and in classes like "has-sidebar", so a headed text is never furniture.
         elif _is_furniture(slot) and not (headed[slot] and own_chars[slot]):
             headed[slot], own_chars[slot] = False, 0
-
-    article = root
-    while _tag(article) != "article":
-        parts = [child for child in article.children if _tag(child) not in PROSE | {TEXT, "header"} and own_chars[child]]
-        marked = [part for part in parts if _tag(part) in ("article", "main") or headed[part]]
-        best = max(marked or parts, key=own_chars.get, default=None)
-        if best is None or headed[article] and not marked:
-            break
-        is_named = _tag(best) in ("article", "main") and (headed[best] or not headed[article])
-        if not is_named and own_chars[best] < (HEADED_ARTICLE_SHARE if marked else ARTICLE_SHARE) * own_chars[article]:
-            break
-        article = best
-    return article
+    return own_chars, headed
 
 
 def _reading_blocks(node: Node) -> Iterator[str]:

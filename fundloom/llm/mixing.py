@@ -67,7 +67,8 @@ def plan_mix(
         )
         source_words = F.col("epoch") * F.col("source_size") + F.col("served") - F.col("served_before")
         timed = copies.select("served", "size", (source_words / F.col("target")).alias("finish"))
-        mixed = with_running_total(timed, ["finish", "served"], "size", "reach", scratch).where(F.col("reach") <= budget)
+        in_order = with_running_total(timed, ["finish", "served"], "size", "reach", scratch)
+        mixed = in_order.where(F.col("reach") <= budget)
 
         # The running total tells apart all rows that have words, even repeated ones.
         offsets = F.sort_array(F.collect_list(F.col("reach") - F.col("size"))).alias("offsets")
@@ -80,7 +81,7 @@ def plan_mix(
 def mix(
     docs: DataFrame, weights: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
-    """The mix of `plan_mix` itself: a row of `docs` for each copy taken, with its `size` and its `offset` in the mix."""
+    """The mix of `plan_mix` itself: a row of `docs` for each copy taken, with its `size` and `offset`."""
     plan = plan_mix(docs, weights, budget_share, max_epochs, seed)
     copies = plan.select(F.struct("key", "doc_id").alias("key"), "size", F.explode("offsets").alias("offset"))
     key = F.struct(_row_key(seed).alias("key"), "doc_id").alias("key")

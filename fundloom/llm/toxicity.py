@@ -49,7 +49,9 @@ class ToxicityClassifier:
         return self.calibration.transform(self.trees.transform(described)).select("row.*", "score")
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = TREES) -> ToxicityClassifier:
+def train(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = TREES
+) -> ToxicityClassifier:
     """Learn from at most `max_examples` of `labels` (`doc_id`, `label`), where 1 is toxic and 0 is not.
 
     Three quarters give the lexicon and the trees, and the rest the calibration. Null labels and ids
@@ -64,7 +66,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
         for_fitting = ~F.col("for_calibration")
         lexicon = learn_lexicon(examples.where(for_fitting))
         features = _features(lexicon, own_label=F.when(for_fitting, F.col("label")))
-        described = settle(examples.select(features, "label", "for_calibration", F.xxhash64("text").alias("draw")), scratch)
+        draw = F.xxhash64("text").alias("draw")
+        described = settle(examples.select(features, "label", "for_calibration", draw), scratch)
 
         # The sample is bounded, and in one fixed order it gives the same trees on any cluster.
         ordered = described.coalesce(1).sortWithinPartitions("draw", "label")

@@ -86,7 +86,8 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     counts = examples.select("text", "label").mapInArrow(_term_counts, "term string, toxic long, examples long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
     weight = F.col("toxic") / (F.col("examples") - 1 + DOUBT)
-    best = totals.where((F.col("toxic") > 1) & (weight >= WEAK)).orderBy(weight.desc(), "term").limit(max_terms).toArrow()
+    telling = totals.where((F.col("toxic") > 1) & (weight >= WEAK))
+    best = telling.orderBy(weight.desc(), "term").limit(max_terms).toArrow()
     return Lexicon(best["term"].combine_chunks(), best["toxic"].to_numpy(), best["examples"].to_numpy())
 
 

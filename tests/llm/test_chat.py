@@ -46,7 +46,7 @@ def test_odd_rows(spark):
     tied = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "assistant", None)]
     rows = [(1, None, "assistant", "last"), (1, 1, None, "who"), *tied, (None, 0, "assistant", long)]
     assert read_back(chat.format_conversations(with_clashes(messages(spark, rows), "formatted"))) == {
-        1: ([("assistant", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("", "who"), ("assistant", "last")], "last"),
+        1: ([("assistant", ""), *(("user", text) for text in "aab"), ("", "who"), ("assistant", "last")], "last"),
         None: ([("assistant", long)], long),
     }
     assert chat.format_conversations(messages(spark, [])).isEmpty()

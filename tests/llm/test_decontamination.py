@@ -52,7 +52,8 @@ def test_texts_over_a_tiny_vocabulary_even_with_a_full_filter(spark, monkeypatch
 
 def test_odd_rows(spark):
     quoted = prose(14, "item").split()
-    items = [(10, " ".join(quoted)), (9, " ".join(quoted[2:])), (9, "Solo"), (9, "Solo"), (None, "no id"), (3, None), (4, "?")]
+    items = [(10, " ".join(quoted)), (9, " ".join(quoted[2:])), (9, "Solo"), (9, "Solo")]
+    items += [(None, "no id"), (3, None), (4, "?")]
     rows = [
         *[(1, None), (2, ""), (3, " ".join(quoted[:9])), (4, " ".join(quoted[9:])), (5, "-".join(quoted[3:13]))],
         *[(6, "solo"), (6, "solo"), (6, "solos"), (None, "NO: ID"), (7, f"{prose(80_000, 0)} {' '.join(quoted)}")],
@@ -62,7 +63,8 @@ def test_odd_rows(spark):
 
 
 def test_contaminated_documents_go_and_the_others_stay_unchanged(spark):
-    docs = with_clashes(documents(spark, [(1, "the secret answer"), (2, "a secret"), (3, None), (None, "secret answer")]))
+    rows = [(1, "the secret answer"), (2, "a secret"), (3, None), (None, "secret answer")]
+    docs = with_clashes(documents(spark, rows))
     assert_same_rows(drop_contaminated(docs, benchmark(spark, [(1, "secret answer")])), docs.where("doc_id > 1"))
 
 

@@ -15,7 +15,8 @@ LAYOUTS = {
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>
         {body}<aside>{stray}</aside><footer>{stray}</footer><section id="comments">{comments}</section></article>
         <form><label>{stray}</label></form></main><div class="cookieBar">{notice}</div>""",
-    "named": """<div class="page has-sidebar"><div class="top-menu">{links}</div><div id="post-{number}"><h1>{title}</h1>
+    "named": """<div class="page has-sidebar"><div class="top-menu">{links}</div>
+        <div id="post-{number}"><h1>{title}</h1>
         <div class="ad">{stray}</div><div class="text">{body}</div><div class="reader-comments">{comments}</div></div>
         <div class="sidebar">{stray}</div></div>""",
     "nameless": """<div><div>{links}</div><div><p>{notice}</p></div></div><div><div><h1>{title}</h1>{body}

@@ -43,8 +43,8 @@ def test_of_equally_long_rules_the_longer_host_wins(spark):
 
 
 def test_the_starter_model_judges_sites_that_it_has_not_seen(spark):
-    blocked = ["grand-casino.test/", "pills-for-cheap.test/7", "best.porn.test/xxx", "x.test/poker-bets", "spam-links.test/"]
-    allowed = ["river-museum.test/", "physics-notes.test/7", "www.baking.test/recipes", "qzv.test/", "blog.tom.test/en/12"]
+    blocked = "grand-casino.test/ pills-for-cheap.test/7 best.porn.test/xxx x.test/poker-bets spam-links.test/".split()
+    allowed = "river-museum.test/ physics-notes.test/7 www.baking.test/recipes qzv.test/ blog.tom.test/en/12".split()
     judged = judge_urls(urls(spark, (f"https://{url}" for url in blocked + allowed)), train(starter_examples(spark)))
     expected = {f"https://{url}": "block" if url in blocked else "allow" for url in blocked + allowed}
     assert dict(as_tuples(judged.select("url", "verdict"))) == expected
