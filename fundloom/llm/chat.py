@@ -14,11 +14,14 @@ TURN_START, TEXT_START, NEXT_MESSAGE, TURN_END = "<turn>", "<text>", "<next>", "
 ESCAPES = {"&": "&amp;", "<": "&lt;"}
 TRAINED_ROLE = "assistant"
 
+# Appending to an array copies it, so an aggregation that appends covers only this many messages at a time.
+STRETCH = 256
+
 
 def format_conversations(messages: DataFrame, turns_per_example: int | None = None) -> DataFrame:
     """Turn rows (`conv_id`, `turn`, `role`, `text`) into one training example per conversation.
 
-    Returns `conv_id`, `part`, `formatted`, `n_merged_turns` and `loss_mask`: the ranges of code points,
+    Returns `conv_id`, `part`, `formatted`, `n_merged_turns` and `loss_mask`: the ranges of UTF-8 bytes,
     from 0 and without the stop, that hold the assistant's messages. An example must fit in one row.
     Where conversations can be endless, `turns_per_example` cuts them by turn number into parts that
     are formatted apart; otherwise `part` is 0.
@@ -53,25 +56,29 @@ def read_messages(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
-    pieces = F.transform(loss_mask, lambda span: F.substring(formatted, span.start + 1, span.stop - span.start))
-    return _unescape(F.array_join(pieces, ""))
+
+    def pieces(data: Column) -> Column:
+        return F.transform(loss_mask, lambda span: F.substring(data, span.start + 1, span.stop - span.start))
+
+    return _unescape(F.array_join(let(formatted.cast("binary"), pieces).cast("array<string>"), ""))
 
 
 def _merge_turns(messages: Column) -> Column:
     """Runs of sorted messages with one role, as (`role`, `texts`), escaped."""
-    numbers = F.transform(messages, lambda _, number: number)
-    stops = F.aggregate(
-        numbers,
-        F.array().cast("array<int>"),
-        lambda found, number: F.when(messages[number].role == F.get(messages, number + 1).role, found).otherwise(
-            F.array_append(found, number + 1)
-        ),
-    )
+
+    def note_stop(found: Column, number: Column) -> Column:
+        goes_on = messages[number].role == F.get(messages, number + 1).role
+        return F.when(goes_on, found).otherwise(F.array_append(found, number + 1))
+
+    def stops_from(first: Column) -> Column:
+        numbers = F.sequence(first, F.least(first + STRETCH, F.size(messages)) - 1)
+        return F.aggregate(numbers, F.array().cast("array<int>"), note_stop)
 
     def turn(start: Column, stop: Column) -> Column:
         texts = F.transform(F.sequence(start, stop - 1), lambda number: _escape(messages[number].text))
         return F.struct(_escape(messages[start].role).alias("role"), texts.alias("texts"))
 
+    stops = F.flatten(F.transform(F.sequence(F.lit(0), F.size(messages) - 1, F.lit(STRETCH)), stops_from))
     return let(stops, lambda ends: F.transform(ends, lambda stop, run: turn(F.zeroifnull(F.get(ends, run - 1)), stop)))
 
 
@@ -82,25 +89,33 @@ def _render(turn: Column) -> Column:
 
 def _loss_mask(turns: Column) -> Column:
     def steps_of(turn: Column) -> Column:
-        """For each message: the code points from the end of the one before to its own start, and its length."""
-        opening = F.length(turn.role) + len(TURN_END + TURN_START + TEXT_START)
+        """For each message: its `length`, and how far its end lies beyond the end of the one before."""
+        opening = F.octet_length(turn.role) + len(TURN_END + TURN_START + TEXT_START)
         return F.transform(
             turn.texts,
             lambda text, number: F.struct(
-                F.when(number == 0, opening).otherwise(len(NEXT_MESSAGE)).alias("gap"),
-                F.length(text).alias("length"),
+                F.octet_length(text).alias("length"),
+                (F.octet_length(text) + F.when(number == 0, opening).otherwise(len(NEXT_MESSAGE))).alias("advance"),
                 (turn.role == TRAINED_ROLE).alias("trained"),
             ),
         )
 
-    def advance(mask: Column, step: Column) -> Column:
-        start, stop = mask.reach + step.gap, mask.reach + step.gap + step.length
-        longer = F.array_append(mask.spans, F.struct(start.alias("start"), stop.alias("stop")))
-        return F.struct(stop.alias("reach"), F.when(step.trained, longer).otherwise(mask.spans).alias("spans"))
+    def span(step: Column, reach: Column) -> Column:
+        stop = reach - len(TURN_END)  # no turn ends before the first
+        return F.when(step.trained, F.struct((stop - step.length).alias("start"), stop.alias("stop")))
+
+    all_steps = F.flatten(F.transform(turns, steps_of))
+    return F.array_compact(let(all_steps, lambda steps: F.zip_with(steps, _running_sums(steps.advance), span)))
+
+
+def _running_sums(values: Column) -> Column:
+    """Each pass adds the value twice as far back as the pass before, so n values need log n passes."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        back = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda value, place: value + F.zeroifnull(F.get(sums, place - back)))
 
-    no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-    beginning = F.struct(F.lit(-len(TURN_END)).alias("reach"), no_spans.alias("spans"))
-    return F.aggregate(F.flatten(F.transform(turns, steps_of)), beginning, advance).spans
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, add_earlier)
 
 
 def _escape(text: Column) -> Column:

@@ -24,7 +24,7 @@ def test_adjacent_messages_of_a_role_merge_and_only_the_assistants_are_trained_o
     (example,) = chat.format_conversations(messages(spark, rows)).collect()
     assert example.formatted == "<turn>user<text>Hi</turn>\n<turn>assistant<text>é&lt;<next>ok</turn>\n"
     assert example.n_merged_turns == 2
-    assert [example.formatted[start:stop] for start, stop in example.loss_mask] == ["é&lt;", "ok"]
+    assert [example.formatted.encode()[start:stop].decode() for start, stop in example.loss_mask] == ["é&lt;", "ok"]
 
 
 def test_no_message_or_role_can_forge_a_marker(spark):
@@ -52,6 +52,12 @@ def test_odd_rows(spark):
     assert chat.format_conversations(messages(spark, [])).isEmpty()
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    said = [(("user", "assistant", "assistant")[turn % 3], f"é{turn}") for turn in range(60_000)]
+    examples = chat.format_conversations(messages(spark, [(1, turn, *message) for turn, message in enumerate(said)]))
+    assert read_back(examples) == {1: (said, "".join(text for role, text in said if role == "assistant"))}
+
+
 def test_an_endless_conversation_can_be_cut_into_examples(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], "text") for turn in range(2500)]
     examples = chat.format_conversations(messages(spark, rows), turns_per_example=1000)
