@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
 from html.parser import HTMLParser
+from operator import itemgetter
 
 # Elements that give a page its layout, those that hold its running text, and those that only break a line.
 CONTAINERS = frozenset(
@@ -57,22 +59,30 @@ def match_children(left: Node, right: Node) -> tuple[int, list[tuple[int, int, l
     Returns that number and, for each pair of children, their two places and their own pairs.
     See Yang, "Identifying syntactic differences between two programs" (1991).
     """
-    best = [(0, None)] * (len(right.children) + 1)
-    for place, child in enumerate(left.children):
-        above, best = best, [(0, None)]
-        for other_place, other in enumerate(right.children):
-            choice = max(above[other_place + 1], best[-1], key=lambda option: option[0])
-            if child.label == other.label:
-                size, inner = match_children(child, other)
-                before, earlier = above[other_place]
-                if before + size + 1 > choice[0]:
-                    choice = before + size + 1, (earlier, (place, other_place, inner))
-            best.append(choice)
-    (size, chain), pairs = best[-1], []
-    while chain:
-        chain, pair = chain
-        pairs.append(pair)
-    return size, pairs[::-1]
+
+    # Rows of a table or a list have the same few shapes, and each pair of shapes is matched only once.
+    @cache
+    def match(children: tuple, others: tuple) -> tuple[int, list]:
+        best = [(0, None)] * (len(others) + 1)
+        for place, (label, below) in enumerate(children):
+            above, best = best, [(0, None)]
+            for other_place, (other_label, other_below) in enumerate(others):
+                choices = [above[other_place + 1], best[-1]]
+                if label == other_label:
+                    (before, earlier), (size, inner) = above[other_place], match(below, other_below)
+                    choices.append((before + size + 1, (earlier, (place, other_place, inner))))
+                best.append(max(choices, key=itemgetter(0)))
+        (size, chain), pairs = best[-1], []
+        while chain:
+            chain, pair = chain
+            pairs.append(pair)
+        return size, pairs[::-1]
+
+    return match(_shapes(left), _shapes(right))
+
+
+def _shapes(node: Node) -> tuple:
+    return tuple((child.label, _shapes(child)) for child in node.children)
 
 
 class _TreeBuilder(HTMLParser):
