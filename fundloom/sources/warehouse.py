@@ -83,7 +83,7 @@ class Warehouse:
         rows = self._scan(table, holding)
         if holding:
             untouched = [folder for folder in self._folders(table) if folder not in holding]
-            self._tables[table.name] = [*untouched, *self._write(table, rows.join(keys, matches, "anti"))]
+            self._tables[table.name] = untouched + self._write(table, rows.join(keys, matches, "anti"), gather=False)
         return rows.join(keys, matches, "semi")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -133,14 +133,16 @@ class Warehouse:
         columns = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
         return self.spark.range(1).select(columns).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, gather: bool = True) -> list[str]:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
         if not table.period:
             typed.write.parquet(self._root.resolve(folder))
             return [folder]
-        # Rebalancing gathers small periods into few files and splits large ones over many tasks.
-        by_period = typed.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
+        by_period = typed.withColumn(PERIOD, _period(table))
+        # Rebalancing gathers small periods into few files and splits large ones. Stored rows are gathered already.
+        if gather:
+            by_period = by_period.hint("rebalance", PERIOD)
         ordered = by_period.sortWithinPartitions(PERIOD, table.period.column)
         ordered.write.parquet(self._root.resolve(folder), partitionBy=PERIOD)
         return [f"{folder}/{name}" for name in self._root.names(folder) if name.startswith(f"{PERIOD}=")]

@@ -117,7 +117,7 @@ def refresh_live_values(ticks: DataFrame, tables: str, output: str) -> None:
 
 
 def follow_tables(report: Warehouse, tables: str) -> None:
-    """Publish the live values anew unless they rest on the current version of the stored tables."""
+    """Publish the live values anew if the stored tables have changed. Their job must not be running meanwhile."""
     if _renew_positions(report, tables):
         _revalue(report)
         report.publish()
