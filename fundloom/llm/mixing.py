@@ -83,10 +83,12 @@ def mix(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: a row of `docs` for each copy taken, with its `size` and `offset`."""
     plan = plan_mix(docs, weights, budget_share, max_epochs, seed)
-    copies = plan.select(F.struct("key", "doc_id").alias("key"), "size", F.explode("offsets").alias("offset"))
-    key = F.struct(_row_key(seed).alias("key"), "doc_id").alias("key")
-    rows = docs.select(key, F.struct(*other_columns(docs, "size", "offset")).alias("row")).dropDuplicates(["key"])
-    return copies.join(rows, "key").select("row.*", "size", "offset")
+    # With plain columns for a key, dropping repeated rows and the join share one shuffle of the texts.
+    number, identity = F.xxhash64("doc_id").alias("number"), ["key", "number"]
+    copies = plan.select("key", number, "size", F.explode("offsets").alias("offset"))
+    row = F.struct(*other_columns(docs, "size", "offset")).alias("row")
+    rows = docs.select(_row_key(seed).alias("key"), number, row).repartition(*identity).dropDuplicates(identity)
+    return copies.join(rows, identity).select("row.*", "size", "offset")
 
 
 def with_running_total(

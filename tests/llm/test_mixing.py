@@ -73,6 +73,7 @@ def test_odd_rows_in_the_mix(spark):
     shares = table(spark, "source string, weight double", [("a", 1), ("a", 1), (None, 1), ("empty", 9), ("b", None)])
     mixed = mix(docs, with_clashes(shares), budget_share=3).orderBy("offset")
     assert_same_rows(mixed.select("doc_id", "source", "text", "key"), [(*row, "key") for row in taken] * 2)
+    assert mixed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
     sizes, offsets = zip(*as_tuples(mixed.select("size", "offset")), strict=True)
     assert list(offsets) == list(accumulate(sizes[:-1], initial=0))
 
