@@ -71,10 +71,10 @@ def merge_records(warehouse: Warehouse, table: Table, records: DataFrame, run_ti
         arrivals = warehouse.read_or_empty(ARRIVALS[table])
         changes = scratch.stage(CHANGE_RULES[table](stored, arrivals, records, run_time))
         counts = Counter(dict(changes.groupBy("action").count().collect()))
-        write = warehouse.upsert if counts[UPDATE] else warehouse.append
+        rows, updates = changes.where(F.col("action") != CONFIRM), changes.where(F.col("action") == UPDATE)
         together(
             warehouse.spark,
-            lambda: write(table, changes.where(F.col("action") != CONFIRM)),
+            lambda: warehouse.upsert(table, rows, updates) if counts[UPDATE] else warehouse.append(table, rows),
             lambda: warehouse.append(ARRIVALS[table], changes.where(F.col("last_arrival").isNotNull())),
         )
     return counts

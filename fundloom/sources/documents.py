@@ -59,7 +59,7 @@ STRICT_JSON = {
 MARK = "="
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-MISLEADING_START = rf'[\[{{\\ {MARK}]|null"'
+MISLEADING_START = rf"[\[{{\\ {MARK}]"
 SAFE_TOKENS = (
     r'(?:[^"\-\d]++|[1-9]\d*+(?![.eE])'
     rf'|"(?!{MISLEADING_START}){STRING_CONTENT}"|"{STRING_CONTENT}"(?=\s*+:))*+'
@@ -121,8 +121,8 @@ def with_fields(entries: DataFrame, kind: str) -> DataFrame:
     """Add one text column for each field of the kind's records; null if it is absent or JSON null."""
     names = RECORD_FIELDS[kind]
     if kind == HISTORY:
-        by_place = (F.get_json_object("entry", f"$[{place}]") for place in range(len(names)))
-        fields = F.inline(F.array(F.struct(*(F.nullif(text, F.lit("null")) for text in by_place))))
+        pair = F.array(F.from_json("entry", "array<string>"))
+        fields = F.inline(F.transform(pair, lambda texts: F.struct(F.get(texts, 0), F.get(texts, 1))))
     else:
         fields = F.json_tuple("entry", *names)
     marked = entries.drop(*names).select("*", fields.alias(*names))

@@ -1,8 +1,8 @@
 """A folder of plain Parquet tables, with a version file that publishes several of them together.
 
-    funds.parquet                    a table as first supplied
-    ledger/<write>/period=2022-01/   the rows of one period that a job wrote
-    _versions/00000007.json          the folders that make up each table
+    funds.parquet                       a table as first supplied
+    ledger/<write>/period=2022-01-01/   the rows of one period that a job wrote
+    _versions/00000007.json             the folders that make up each table
 
 Conflicts are settled when writing, so reading a table is a scan of its folders. A job writes new
 folders and ends by adding one version file; readers see all of its writes or none. Nothing is
@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.concurrency import together
 from fundloom.schemas import Table
 from fundloom.sources.files import Folder
 
@@ -66,10 +67,17 @@ class Warehouse:
         self._tables[table.name] = [*self._folders(table), *written]
         return self._scan(table, written)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, one per key, in place of the stored rows with their keys, and return them as written."""
-        written = self._write(table, rows)
-        self.delete(table, self._scan(table, written).select(*table.key))
+    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Add rows, one per key, in place of the stored rows with their keys, and return them as written.
+
+        If the caller knows which of them are `replacing` a stored row, both steps run side by side.
+        """
+        if replacing is None:
+            written = self._write(table, rows)
+            self.delete(table, self._scan(table, written).select(*table.key))
+        else:
+            keys = replacing.select(*table.key)
+            written, _ = together(self.spark, lambda: self._write(table, rows), lambda: self.delete(table, keys))
         self._tables[table.name] = [*self._folders(table), *written]
         return self._scan(table, written)
 
@@ -116,7 +124,7 @@ class Warehouse:
         periods = {folder: folder.partition(f"/{PERIOD}=")[2] for folder in self._folders(table)}
         if not any(periods.values()):
             return list(periods)
-        wanted = {"", *(row[0] for row in dated.select(_period(table)).distinct().collect())}
+        wanted = {"", *(str(row[0]) for row in dated.select(_period(table)).distinct().collect())}
         return [folder for folder, period in periods.items() if period in wanted]
 
     def _folders_holding(self, table: Table, folders: list[str], keys: DataFrame, matches: Column) -> list[str]:
@@ -140,11 +148,10 @@ class Warehouse:
             typed.write.parquet(self._root.resolve(folder))
             return [folder]
         by_period = typed.withColumn(PERIOD, _period(table))
-        # Rebalancing gathers small periods into few files and splits large ones. Stored rows are gathered already.
+        # Rebalancing gathers small periods into few files and splits large ones. Stored rows are in order already.
         if gather:
-            by_period = by_period.hint("rebalance", PERIOD)
-        ordered = by_period.sortWithinPartitions(PERIOD, table.period.column)
-        ordered.write.parquet(self._root.resolve(folder), partitionBy=PERIOD)
+            by_period = by_period.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, table.period.column)
+        by_period.write.parquet(self._root.resolve(folder), partitionBy=PERIOD)
         return [f"{folder}/{name}" for name in self._root.names(folder) if name.startswith(f"{PERIOD}=")]
 
 
@@ -160,5 +167,5 @@ def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFram
 
 
 def _period(table: Table) -> Column:
-    """The year and month in which a row's period begins."""
-    return F.left(F.trunc(F.to_date(table.period.column), table.period.unit).cast("string"), F.lit(len("2022-01")))
+    """The first day of a row's period."""
+    return F.trunc(F.to_date(table.period.column), table.period.unit)

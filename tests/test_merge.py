@@ -79,7 +79,7 @@ def test_only_a_period_with_a_real_correction_is_written_again(spark, root):
     unchanged, new = sent(1, EARLY, "T1", "120503", "PURCHASE", 4000), sent(2, EARLY, "new", None, "PURCHASE", 1)
     ledger = merged(spark, root, LEDGER, [unchanged, new, sent(3, EARLY, "T4", None, "PURCHASE", 5)])
     rewritten = set(before) - set(Warehouse(spark, root).locations(LEDGER))
-    assert [folder.rpartition("/")[2] for folder in rewritten] == ["period=2020-01"]
+    assert [folder.rpartition("/")[2] for folder in rewritten] == ["period=2020-01-01"]
     assert_same_rows(ledger.where("txn_id = 'T4'").select("txn_date", "total_amount"), [(at("2019-03-27"), 5)])
     assert ledger.count() == 10
 

@@ -68,7 +68,7 @@ def test_chosen_codes_reach_the_scan(report_plan):
 @pytest.mark.parametrize("name", ["read_holdings", "normalize_transactions", "normalize_ticks", "incomplete_fetches"])
 def test_each_document_is_parsed_once_inside_the_jvm(report_plan, name):
     plan = report_plan(name)
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(roots") == 1
     assert "Python" not in plan
 
 

@@ -53,7 +53,7 @@ def months_read(monkeypatch):
     months, scan = defaultdict(set), Warehouse._scan
 
     def noting_scan(warehouse, table, folders):
-        months[table.name].update(folder.rpartition("=")[2] for folder in folders)
+        months[table.name].update(folder.rpartition("=")[2][:7] for folder in folders)
         return scan(warehouse, table, folders)
 
     monkeypatch.setattr(Warehouse, "_scan", noting_scan)
