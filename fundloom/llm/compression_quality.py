@@ -67,7 +67,8 @@ def train(
         bad, good = (_dictionary(for_dictionary.where(F.col("label") == label), max_snippets) for label in (0, 1))
         measures = _bytes_saved(bad, good).alias("saved"), F.octet_length("text").alias("size"), "label"
         unseen = examples.where("for_calibration").select(*measures).toArrow()
-    saved, sizes, classes = map(np.asarray, unseen.sort_by([(name, "ascending") for name in unseen.column_names]))
+    in_order = unseen.sort_by([(name, "ascending") for name in unseen.column_names])
+    saved, sizes, classes = (column.to_numpy() for column in in_order.columns)
     typical = float(np.median(saved / np.maximum(sizes, 1))) if len(saved) else 0.0
     return CompressionClassifier(bad, good, typical, *_platt_scaling(_margin(saved, sizes, typical), classes))
 
