@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fundloom.llm.examples import MAX_EXAMPLES, labelled_texts
 from fundloom.sources.scratch import Scratch
 
-DICTIONARY_BYTES = 32 << 10
+# Large enough that boilerplate common to both classes gets into both dictionaries, and so favours neither.
+DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 
 # Texts are compressed in snippets, because a long text would soon refer to itself instead of the dictionary.
@@ -80,7 +81,7 @@ def _dictionary(examples: DataFrame, max_snippets: int) -> bytes:
     drawn = [bytes(row.snippet) for row in snippets.orderBy(F.xxhash64("snippet")).limit(max_snippets).collect()]
     size = min(DICTIONARY_BYTES, sum(map(len, drawn)) // 2)
     try:
-        return zstandard.train_dictionary(size, drawn, k=64, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, drawn, k=32, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of snippets, which can serve as a dictionary as they are.
         return b"".join(drawn)
