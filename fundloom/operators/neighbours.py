@@ -123,6 +123,6 @@ def _best_in_cells(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
     sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_PART).alias("parts"))
     guests = look_up(visits, sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     hosts = look_up(members, sizes, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    together = guests.groupBy("cell", "part").cogroup(hosts.groupBy("cell", "part"))
+    together = guests.drop("parts").groupBy("cell", "part").cogroup(hosts.drop("parts").groupBy("cell", "part"))
     found = together.applyInPandas(compare, "id string, neighbour string, similarity double")
     return found.where(F.col("id") != F.col("neighbour"))
