@@ -54,25 +54,25 @@ def train(
 ) -> ToxicityClassifier:
     """Learn from at most `max_examples` of `labels` (`doc_id`, `label`), where 1 is toxic and 0 is not.
 
-    Three quarters give the lexicon and the trees, and the rest the calibration. Null labels and ids
-    are ignored, and repeated examples count once. Unless both parts have both classes, every score is
-    the share of toxic examples: 0 without any.
+    All give the lexicon, and each is then described as if the lexicon had not seen it. Three quarters
+    give the trees, and the rest the calibration. Null labels and ids are ignored, and repeated examples
+    count once. Unless both parts have both classes, every score is the share of toxic examples: 0
+    without any.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = labelled_texts(docs, labels, max_examples, scratch).withColumn("text", F.make_valid_utf8("text"))
         parts, share = examples.agg(F.count_distinct("for_calibration", "label"), F.avg("label")).first()
         if parts < 4:
             return ToxicityClassifier(share or 0.0)
-        for_fitting = ~F.col("for_calibration")
-        lexicon = learn_lexicon(examples.where(for_fitting))
-        features = _features(lexicon, own_label=F.when(for_fitting, F.col("label")))
+        lexicon = learn_lexicon(examples)
+        features = _features(lexicon, own_label=F.col("label"))
         draw = F.xxhash64("text").alias("draw")
         described = settle(examples.select(features, "label", "for_calibration", draw), scratch)
 
         # The sample is bounded, and in one fixed order it gives the same trees on any cluster.
         ordered = described.coalesce(1).sortWithinPartitions("draw", "label")
         boosting = GBTClassifier(maxIter=trees, maxDepth=DEPTH, stepSize=LEARNING_RATE, maxBins=128, seed=0)
-        boosted = boosting.fit(ordered.where(for_fitting))
+        boosted = boosting.fit(ordered.where(~F.col("for_calibration")))
         isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score")
         calibration = isotonic.fit(boosted.transform(ordered.where("for_calibration")))
     return ToxicityClassifier(share, lexicon, boosted, calibration)

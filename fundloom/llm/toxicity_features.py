@@ -30,9 +30,13 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 STEM_LENGTHS = range(3, 10)
 MAX_TERMS = 20_000
 
-# A term's weight is its share of toxic documents, after adding this many clean ones.
-DOUBT = 3
-WEAK, MEDIUM, STRONG = 0.25, 0.5, 0.85
+# A long text has many terms by chance. So one use in n words counts as 100 / (100 + n) of an example, and
+# all uses together as one example at most. Counts are in thousandths, which add up exactly in any order.
+TYPICAL_WORDS = 100
+ONE_EXAMPLE = 1000
+
+# A term's weight is the toxic share of its count, after adding one clean example.
+WEAK, MEDIUM, STRONG = 0.4, 0.5, 0.7
 NEAR_WORDS = 5
 
 FEATURES = (
@@ -52,41 +56,48 @@ FEATURES = (
 )
 
 
+class Tokens(NamedTuple):
+    """Texts as numbers of their `distinct` tokens, each of which spells one of the distinct plain `words`."""
+
+    texts: Ragged
+    distinct: pa.Array
+    word_of: np.ndarray
+    words: pa.Array
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms that mark toxic text, with the numbers of toxic and of all examples that have each."""
+    """Terms that mark toxic text, each with its count in the toxic and in all examples."""
 
     terms: pa.Array
     toxic: np.ndarray
     examples: np.ndarray
 
-    def weights(self) -> np.ndarray:
-        """Three rows of weights: without one clean example, without one toxic example, and from all.
+    def weights(self, tokens: Tokens, own_labels: pa.Array) -> np.ndarray:
+        """For each token of the texts, the weight of its most telling term.
 
-        An example is described without its own counts, or the trees would trust the lexicon too much.
-        The last column is for terms outside the lexicon.
+        An example is weighed without its own counts, or the trees would trust the lexicon too much.
         """
-        toxic = np.stack((self.toxic, self.toxic - 1, self.toxic))
-        examples = np.stack((self.examples - 1, self.examples - 1, self.examples))
-        weights = toxic / (examples + DOUBT)
-        return np.pad(np.where((toxic > 1) & (weights >= WEAK), weights, 0), ((0, 0), (0, 1)))
-
-
-class Tokens(NamedTuple):
-    """Texts as numbers of their `distinct` tokens, each of which spells one of the distinct plain `words`."""
-
-    texts: Ragged
-    distinct: pa.Array
-    word_of: np.ndarray
-    words: pa.Array
+        owners, words = tokens.texts.owners, tokens.word_of[tokens.texts.values]
+        labels, weights = own_labels.fill_null(-1).to_numpy(), np.zeros(len(words))
+        for terms in _terms(tokens.words):
+            places = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[words]
+            known = np.flatnonzero(places >= 0)
+            text, term, own, same = _count_uses(owners[known], places[known], tokens.texts.lengths)
+            toxic = self.toxic[term] - own * (labels[text] == 1)
+            share = toxic / (self.examples[term] - own * (labels[text] >= 0) + ONE_EXAMPLE)
+            telling = np.where((toxic > ONE_EXAMPLE) & (share >= WEAK), share, 0)
+            weights[known] = np.maximum(weights[known], telling[same])
+        return weights
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """The `max_terms` terms of the examples (`text`, `label`) that most surely mark label 1."""
     counts = examples.select("text", "label").mapInArrow(_term_counts, "term string, toxic long, examples long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
-    weight = F.col("toxic") / (F.col("examples") - 1 + DOUBT)
-    telling = totals.where((F.col("toxic") > 1) & (weight >= WEAK))
+    # This also keeps the terms that reach a weight only once a clean example is left out.
+    telling = totals.where((F.col("toxic") > ONE_EXAMPLE) & (F.col("toxic") >= WEAK * F.col("examples")))
+    weight = F.col("toxic") / (F.col("examples") + ONE_EXAMPLE)
     best = telling.orderBy(weight.desc(), "term").limit(max_terms).toArrow()
     return Lexicon(best["term"].combine_chunks(), best["toxic"].to_numpy(), best["examples"].to_numpy())
 
@@ -106,9 +117,7 @@ def describe(texts: pa.Array, own_labels: pa.Array, lexicon: Lexicon) -> np.ndar
     def is_among(listed: list[str]) -> np.ndarray:
         return pc.is_in(tokens.words, pa.array(listed)).to_numpy(zero_copy_only=False)[words]
 
-    places = pc.index_in(pa.chunked_array(_terms(tokens.words)), lexicon.terms).fill_null(-1).to_numpy()
-    word_weights = lexicon.weights()[:, places.reshape(len(STEM_LENGTHS) + 1, len(tokens.words))].max(axis=1)
-    weights = word_weights[own_labels.fill_null(2).to_numpy()[owners], words]
+    weights = lexicon.weights(tokens, own_labels)
     is_insult, is_address = is_among(INSULTS), is_among(SECOND_PERSON)
     return np.column_stack(
         (
@@ -149,13 +158,19 @@ def _terms(words: pa.Array) -> list[pa.Array]:
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         tokens, labels = _tokenize(batch["text"]), batch["label"].to_numpy()
-        used = arrays.distinct_within(Ragged(tokens.word_of[tokens.texts.values], tokens.texts.offsets))
+        owners, words = tokens.texts.owners, tokens.word_of[tokens.texts.values]
         for terms in _terms(tokens.words):
             encoded = terms.dictionary_encode(null_encoding="encode")
-            present = arrays.distinct_within(Ragged(encoded.indices.to_numpy()[used.values], used.offsets))
-            toxic = np.bincount(present.values, labels[present.owners]).astype(np.int64)
-            counts = {"term": encoded.dictionary, "toxic": toxic, "examples": np.bincount(present.values)}
-            yield pa.record_batch(counts).drop_null()
+            text, term, own, _ = _count_uses(owners, encoded.indices.to_numpy()[words], tokens.texts.lengths)
+            toxic, examples = (np.bincount(term, counts).astype(np.int64) for counts in (own * labels[text], own))
+            yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "examples": examples}).drop_null()
+
+
+def _count_uses(owners: np.ndarray, terms: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, the term and the count of each distinct pair of the two, and which pair each use is."""
+    pairs, same, uses = np.unique(owners.astype(np.int64) << 32 | terms, return_inverse=True, return_counts=True)
+    counts = ONE_EXAMPLE * TYPICAL_WORDS * uses // (TYPICAL_WORDS + n_words[pairs >> 32])
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(counts, ONE_EXAMPLE), same
 
 
 def _top_weights(owners: np.ndarray, words: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import compression_quality, queries, toxicity
 from fundloom.llm.examples import chosen_labels
-from fundloom.llm.toxicity_features import FEATURES, Lexicon, describe
+from fundloom.llm.toxicity_features import FEATURES, ONE_EXAMPLE, Lexicon, describe, learn_lexicon
 from tests.llm.corpus import documents, prose, sample_rows, table, with_clashes
 from tests.support import as_tuples, assert_same_rows, data_dir
 
@@ -90,7 +90,7 @@ def test_the_sample_of_labels_is_bounded(spark):
 
 
 def test_toxicity_features():
-    lexicon = Lexicon(pa.array(["zorg", "blat "]), np.array([27, 2]), np.array([27, 2]))
+    lexicon = Lexicon(pa.array(["zorg", "blat "]), np.array([27, 2]) * ONE_EXAMPLE, np.array([29, 4]) * ONE_EXAMPLE)
     texts = ["YOU 1d10t! zorgling blat", "blatant zorg a b c d e f", "you", "blat", None]
     rows = describe(pa.array(texts), pa.array([None, None, None, 1, None], pa.int32()), lexicon)
     shouted, distant, _, own_example, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
@@ -105,3 +105,11 @@ def test_toxicity_features():
     }
     assert (distant["weak_density"], distant["second_person_proximity"]) == (1 / 8, 0)
     assert own_example["top_weight"] == empty["top_weight"] == 0
+
+
+def test_chance_words_of_long_examples_stay_out_of_the_lexicon(spark):
+    toxic = [(f"{'a ' * (2000 + extra)} {'zorg ' * 30} quux", 1) for extra in range(5)]
+    clean = [(f"{'a ' * (1899 + extra)} zorg", 0) for extra in range(20)]
+    lexicon = learn_lexicon(table(spark, "text string, label int", toxic + clean))
+    assert sorted(lexicon.terms.to_pylist()) == ["zor", "zorg", "zorg "]
+    assert set(zip(lexicon.toxic, lexicon.examples, strict=True)) == {(5000, 5000 + 50 + 19 * 49)}
