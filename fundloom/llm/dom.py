@@ -20,6 +20,10 @@ UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Elements inside a line of text, and the names by which one of them is hidden or an advert.
+INLINE = frozenset("a b em i ins label small span strong sub sup".split())
+UNSEEN_NAMES = frozenset("ad ads advert advertisement hidden sponsored".split())
+
 # The open elements that an element closes when they are the innermost; every block also closes a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
@@ -92,6 +96,7 @@ class _TreeBuilder(HTMLParser):
         self._open: list[tuple[str, bool]] = []  # each open block's tag, and whether it has a node
         self._open_tags: Counter[str] = Counter()
         self._unseen: tuple[str, int] | None = None  # the open unseen element, and how many blocks were open before it
+        self._nested = 0  # how many elements with its tag are open inside it
         self._in_link = False
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -113,20 +118,24 @@ class _TreeBuilder(HTMLParser):
             self._open_tags[tag] += 1
         elif tag in BREAKS:
             self._end_block()
+        elif self._unseen:
+            self._nested += self._unseen[0] == tag
+        elif _is_unseen(tag, attrs):
+            self._unseen, self._nested = (tag, len(self._open)), 0
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
-        elif tag in UNSEEN and not self._unseen:
-            self._unseen = tag, len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close_to(next(depth for depth in reversed(range(len(self._open))) if self._open[depth][0] == tag))
         elif tag in PROSE or tag in BREAKS:
             self._end_block()
+        elif self._unseen and self._unseen[0] == tag:
+            self._nested -= 1
+            if self._nested < 0:
+                self._unseen = None
         elif tag == "a":
             self._in_link = False
-        elif self._unseen and self._unseen[0] == tag:
-            self._unseen = None
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
@@ -156,6 +165,12 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _is_unseen(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    if tag in INLINE and any(name != "href" for name, _ in attrs):
+        return not UNSEEN_NAMES.isdisjoint(_label(tag, dict(attrs)).split())
+    return tag in UNSEEN
+
+
 def _label(tag: str, attrs: dict[str, str | None]) -> str:
     """The tag, then the words of its role, id and classes. Numbers are left out, as they differ from page to page."""
     names = " ".join(attrs.get(name) or "" for name in ("role", "id", "class"))

@@ -61,17 +61,18 @@ class Wrapper(Node):
 
 
 def induce_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from at most `sample_pages` pages."""
+    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from `sample_pages` distinct pages."""
     hosted = pages.select(url_host(F.col("url")).alias("host"), F.make_valid_utf8("html").alias("html"))
-    # Spark applies this limit within each task first, so a large host is never gathered whole.
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html")))
-    drawn = hosted.where((F.col("host") != "") & (F.col("html") != "")).withColumn("place", place)
+    usable = hosted.where((F.col("host") != "") & (F.col("html") != "")).withColumn("draw", F.xxhash64("html"))
+    # Only hashes are ranked. Spark applies the limit within each task first, so a large host is never gathered whole.
+    place = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
+    drawn = usable.select("host", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_pages)
 
     def induce_for_host(sample: pa.Table) -> pa.Table:
         trees = [parse(html) for html in sample.sort_by("place")["html"].to_pylist()]
         return pa.table({"host": sample["host"][:1], "wrapper": [json.dumps(_induce(trees))]})
 
-    sample = drawn.where(F.col("place") <= sample_pages)
+    sample = look_up(usable, settle(drawn), ["host", "draw"], "inner").dropDuplicates(["host", "draw"])
     return sample.groupBy("host").applyInArrow(induce_for_host, "host string, wrapper string")
 
 

@@ -69,6 +69,26 @@ def test_hosts_with_one_or_two_pages_or_only_copies(spark):
     assert_extracts(spark, [(f"http://{name}/", *page(name, n)) for name, numbers in few.items() for n in numbers])
 
 
+def test_copies_do_not_crowd_other_pages_out_of_the_sample(spark):
+    rows = [(number, "http://host/", page("nameless", number)[0]) for number in range(6)]
+    assert_same_rows(induce_wrappers(pages(spark, rows * 40)), induce_wrappers(pages(spark, rows)))
+
+
+@pytest.mark.parametrize(
+    "inline",
+    [
+        "<span hidden>no <span>nor</span> this</span>",
+        '<a href="/buy" class="sponsored">no</a>',
+        '<b style="display: none">no</b>',
+        "<svg><svg></svg><text>no</text></svg>",
+        '<img class="ad"><input hidden><i aria-hidden="true"/>',
+    ],
+)
+def test_hidden_text_and_adverts_inside_a_paragraph_go(inline):
+    (run,) = dom.parse(f'<p>before {inline} <span class="comment">after</span>').children
+    assert run.blocks == ["before after"]
+
+
 def test_a_page_unlike_the_rest_of_its_host_and_a_common_paragraph_are_kept(spark):
     usual = [page("named", number) for number in range(12)]
     opening = [(html.replace('"text">', '"text"><p>Dear reader.'), text) for html, text in usual[:5]]
