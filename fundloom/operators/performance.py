@@ -7,14 +7,15 @@ The only unpartitioned windows run over that calendar, which has one row per day
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import day_of, each_day, month_of
 from fundloom.functions.flows import is_purchase, or_zero, signed, zero
-from fundloom.operators.closes import daily_closes, fund_by_day
+from fundloom.functions.steps import MONEY_PLACES, UNIT_PLACES, from_steps, to_steps
+from fundloom.operators.closes import daily_closes
 from fundloom.operators.joins import only_codes
-from fundloom.schemas import NET_MONEY, NET_UNITS, TOTAL_MONEY, TOTAL_VALUE
+from fundloom.schemas import NET_UNITS, TOTAL_MONEY, TOTAL_VALUE
 
 
 def portfolio_value_history(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -29,13 +30,12 @@ def portfolio_value_history(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
             "funds_priced": (counts & is_priced).cast("long"),
             "funds_unpriced": (counts & ~is_priced).cast("long"),
             "market_value": F.when(counts & is_priced, F.col("units") * F.col("price")).otherwise(zero()),
-            "invested": F.when(counts, F.col("invested")).otherwise(zero()),
+            "invested": F.when(counts, F.col("invested_steps")).otherwise(0),
         },
         (F.col("first_trade"), F.col("last_trade")),
     )
-    return totals.withColumns(
-        {"market_value": F.col("market_value").cast(TOTAL_VALUE), "invested": F.col("invested").cast(TOTAL_MONEY)}
-    )
+    invested = from_steps(F.col("invested"), MONEY_PLACES, TOTAL_MONEY)
+    return totals.withColumns({"market_value": F.col("market_value").cast(TOTAL_VALUE), "invested": invested})
 
 
 def time_weighted_return(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def time_weighted_return(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
     A day's factor is the previous evening's positive, priced holdings at the day's prices over the
     same holdings at the previous prices.
     """
-    units_before, price_before = (F.lag(name).over(fund_by_day()) for name in ("units", "price"))
+    units_before, price_before = (F.lag(name).over(_fund_history()) for name in ("units", "price"))
     market_gain = or_zero(F.when(units_before > 0, units_before * (F.col("price") - price_before)))
     days = _daily_totals(
         _fund_states(ledger, ticks),
@@ -64,24 +64,27 @@ def time_weighted_return(ledger: DataFrame, ticks: DataFrame) -> DataFrame:
     return months.withColumn("total_factor", F.product("month_factor").over(Window.orderBy("month")))
 
 
+def _fund_history() -> WindowSpec:
+    """One fund's closes and daily trades, oldest first; a day's close comes before its trades."""
+    return Window.partitionBy("schema_code").orderBy("day", "is_traded")
+
+
 def _fund_states(trades: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each fund's `units`, `invested`, `price` and `was_purchased` after every day with a trade or a close."""
+    """Each fund's `units`, `invested_steps`, `price` and `was_purchased` after every close and every day's trades."""
+    # Sums run over whole steps, as wide decimals are several times slower.
     traded = trades.groupBy("schema_code", day_of("txn_date").alias("day")).agg(
-        F.sum(signed("qty")).alias("units"),
-        F.sum(signed("total_amount")).alias("invested"),
+        F.sum(to_steps(signed("qty"), UNIT_PLACES)).alias("units"),
+        F.sum(to_steps(signed("total_amount"), MONEY_PLACES)).alias("invested"),
         F.bool_or(is_purchase()).alias("was_purchased"),
     )
-    so_far = fund_by_day().rowsBetween(Window.unboundedPreceding, 0)
-    # One shuffle by fund serves both the pairing of trades with closes and the windows after it.
-    both = traded.unionByName(daily_closes(ticks), allowMissingColumns=True).repartition("schema_code")
-    figures = (F.max(name).alias(name) for name in ("units", "invested", "was_purchased", "nav"))
-    days = both.groupBy("schema_code", "day").agg(*figures)
-    return days.select(
+    events = traded.unionByName(daily_closes(ticks), allowMissingColumns=True)
+    so_far = _fund_history().rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("is_traded", F.col("was_purchased").isNotNull()).select(
         "schema_code",
         "day",
-        F.col("was_purchased").isNotNull().alias("is_traded"),
-        or_zero(F.sum("units").over(so_far)).cast(NET_UNITS).alias("units"),
-        or_zero(F.sum("invested").over(so_far)).cast(NET_MONEY).alias("invested"),
+        "is_traded",
+        from_steps(F.zeroifnull(F.sum("units").over(so_far)), UNIT_PLACES, NET_UNITS).alias("units"),
+        F.sum("invested").over(so_far).alias("invested_steps"),
         F.last("nav", ignorenulls=True).over(so_far).alias("price"),
         F.bool_or("was_purchased").over(so_far).eqNullSafe(True).alias("was_purchased"),
     )
@@ -97,7 +100,7 @@ def _daily_totals(
 
     A fund keeps its `levels` until its next row; its `flows` count only on their own day.
     """
-    changes = {name: level - F.lag(level, 1, 0).over(fund_by_day()) for name, level in levels.items()} | (flows or {})
+    changes = {name: level - F.lag(level, 1, 0).over(_fund_history()) for name, level in levels.items()} | (flows or {})
     per_day = (
         states.select("day", "is_traded", *(change.alias(name) for name, change in changes.items()))
         .groupBy(F.col("day").alias("changed_on"))
