@@ -65,10 +65,11 @@ def _keyed_changes(
     """Take the `fixed` columns from each key's first arrival and the others from its last.
 
     A row stored without arrivals counts as older than every record. `created_at` never changes, and
-    `updated_at` advances only when a value does.
+    `updated_at` advances only when a value does. Columns of `stored` beyond the table's are passed on.
     """
     key = list(table.key)
     revisable = [name for name in table.data_columns if name not in (*key, *fixed)]
+    passed_on = [name for name in stored.columns if name not in table.columns]
 
     def version(arrival: str, columns: Sequence[str]) -> Column:
         return F.struct(F.col(arrival).alias("arrival"), F.struct(*columns).alias("values"))
@@ -94,6 +95,7 @@ def _keyed_changes(
             version("last_arrival", revisable).alias("old_last"),
             "created_at",
             "updated_at",
+            *passed_on,
         )
     )
     is_outdated = F.col("sent_last.arrival") < F.col("old_last.arrival")
@@ -123,5 +125,6 @@ def _keyed_changes(
             F.col("first.arrival").alias("first_arrival"),
             F.col("last.arrival").alias("last_arrival"),
             "action",
+            *passed_on,
         )
     )

@@ -53,31 +53,38 @@ def write_delivery(
         checked = scratch.stage(verdicts.withColumn("content", content))
         if strict:
             refuse_rejects([checked])
+        records = with_arrival(accepted(checked), "record_id")
         together(
             warehouse.spark,
-            lambda: merge_records(warehouse, table, with_arrival(accepted(checked), "record_id"), run_time),
+            lambda: write_changes(warehouse, table, scratch.stage(find_changes(warehouse, table, records, run_time))),
             lambda: warehouse.upsert(RECORD_REJECTS, rejected(checked).select(table_name(table), "*").distinct()),
         )
 
 
-def merge_records(warehouse: Warehouse, table: Table, records: DataFrame, run_time: Moment) -> Counter[str]:
-    """Apply valid `records` to a stored table, and count the changes by action.
+def find_changes(warehouse: Warehouse, table: Table, records: DataFrame, run_time: Moment) -> DataFrame:
+    """What valid `records` change in a stored table. Stage the result and pass it to `write_changes`."""
+    # A price conflicts only within its own period, whereas a correction can move a transaction out of any.
+    stored = warehouse.read_periods(table, records) if table is TICKS else warehouse.read_with_files(table)
+    return CHANGE_RULES[table](stored, warehouse.read_or_empty(ARRIVALS[table]), records, run_time)
+
+
+def write_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> Counter[str]:
+    """Apply staged `changes` to a stored table, and count them by action.
 
     New rows are appended. Only folders that hold a row whose values change are written again.
     """
-    # A price conflicts only within its own period, whereas a correction can move a transaction out of any.
-    stored = warehouse.read_periods(table, records) if table is TICKS else warehouse.read_or_empty(table)
-    with Scratch(warehouse.spark) as scratch:
-        arrivals = warehouse.read_or_empty(ARRIVALS[table])
-        changes = scratch.stage(CHANGE_RULES[table](stored, arrivals, records, run_time))
+
+    def write_rows() -> Counter[str]:
         counts = Counter(dict(changes.groupBy("action").count().collect()))
-        rows, updates = changes.where(F.col("action") != CONFIRM), changes.where(F.col("action") == UPDATE)
-        together(
-            warehouse.spark,
-            lambda: warehouse.upsert(table, rows, updates) if counts[UPDATE] else warehouse.append(table, rows),
-            lambda: warehouse.append(ARRIVALS[table], changes.where(F.col("last_arrival").isNotNull())),
-        )
-    return counts
+        rows = changes.where(F.col("action") != CONFIRM)
+        if counts[UPDATE]:
+            warehouse.upsert(table, rows, replacing=changes.where(F.col("action") == UPDATE))
+        else:
+            warehouse.append(table, rows)
+        return counts
+
+    arrivals = changes.where(F.col("last_arrival").isNotNull())
+    return together(warehouse.spark, write_rows, lambda: warehouse.append(ARRIVALS[table], arrivals))[0]
 
 
 def rebuild_fund_history(incoming_funds: DataFrame, root: str) -> DataFrame:

@@ -62,6 +62,8 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     period: Period | None = None
+    # Parsing costs far more than a shuffle, so such a table is spread over cores that its scan would leave idle.
+    needs_parsing: bool = False
 
     @property
     def ddl(self) -> str:
@@ -145,6 +147,7 @@ PAYLOADS = Table(
         "body": "string",
     },
     key=("payload_id",),
+    needs_parsing=True,
 )
 
 INCOMING_FUNDS = Table(

@@ -21,6 +21,10 @@ from fundloom.sources.files import Folder
 
 VERSIONS = "_versions"
 PERIOD = "period"
+FILE = "stored_file"
+
+# Parquet's usual row group. One task reads a whole group, however finely Spark splits the file.
+ROW_GROUP_BYTES = 128 << 20
 
 
 class Warehouse:
@@ -51,12 +55,19 @@ class Warehouse:
         """The table's current rows."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table.name!r} in {self.root}")
-        return self.read_or_empty(table)
+        rows, cores = self.read_or_empty(table), self.spark.sparkContext.defaultParallelism
+        if table.needs_parsing and sum(map(self._root.size, self._folders(table))) < cores * ROW_GROUP_BYTES:
+            return rows.repartition(cores, *table.key)
+        return rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows, or none if it does not exist yet."""
         return self._scan(table, self._folders(table))
 
+    def read_with_files(self, table: Table) -> DataFrame:
+        """The table's current rows, if any, each with the `FILE` that holds it."""
+        return self._scan_with_files(table, self._folders(table))
+
     def read_periods(self, table: Table, dated: DataFrame) -> DataFrame:
         """The rows of those folders that can hold the periods in which the `dated` rows lie."""
         return self._scan(table, self._folders_during(table, dated))
@@ -70,14 +81,18 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Add rows, one per key, in place of the stored rows with their keys, and return them as written.
 
-        If the caller knows which of them are `replacing` a stored row, both steps run side by side.
+        A caller that has found those stored rows gives their keys and `FILE` as `replacing`. That spares
+        a search of the table, and both steps run side by side.
         """
         if replacing is None:
             written = self._write(table, rows)
             self.delete(table, self._scan(table, written).select(*table.key))
         else:
-            keys = replacing.select(*table.key)
-            written, _ = together(self.spark, lambda: self._write(table, rows), lambda: self.delete(table, keys))
+            written, _ = together(
+                self.spark,
+                lambda: self._write(table, rows),
+                lambda: self._rewrite_without(table, self._folders_of(table, replacing), replacing.select(*table.key)),
+            )
         self._tables[table.name] = [*self._folders(table), *written]
         return self._scan(table, written)
 
@@ -85,14 +100,10 @@ class Warehouse:
         """Drop and return the rows that equal an `unwanted` one in its columns, rewriting only their folders."""
         is_dated = table.period and table.period.column in unwanted.columns
         searched = self._folders_during(table, unwanted) if is_dated else self._folders(table)
-        keys = unwanted.select(F.struct("*").alias("unwanted"))
-        matches = F.struct(*unwanted.columns) == F.col("unwanted")
-        holding = self._folders_holding(table, searched, keys, matches)
-        rows = self._scan(table, holding)
-        if holding:
-            untouched = [folder for folder in self._folders(table) if folder not in holding]
-            self._tables[table.name] = untouched + self._write(table, rows.join(keys, matches, "anti"), gather=False)
-        return rows.join(keys, matches, "semi")
+        found = _join_whole(self._scan_with_files(table, searched), unwanted, "semi")
+        holding = self._folders_of(table, found) if searched else []
+        self._rewrite_without(table, holding, unwanted)
+        return _join_whole(self._scan(table, holding), unwanted, "semi")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as written."""
@@ -127,13 +138,20 @@ class Warehouse:
         wanted = {"", *(str(row[0]) for row in dated.select(_period(table)).distinct().collect())}
         return [folder for folder, period in periods.items() if period in wanted]
 
-    def _folders_holding(self, table: Table, folders: list[str], keys: DataFrame, matches: Column) -> list[str]:
-        if not folders:
-            return []
+    def _folders_of(self, table: Table, found: DataFrame) -> list[str]:
         own_part = rf".*/({table.name}/[^/]+(?:/{PERIOD}=[^/]+)?(?=/[^/]+$)|{table.name}\.parquet(?=/|$))"
-        found = self._scan(table, folders).withColumn("file", F.col("_metadata.file_path")).join(keys, matches, "semi")
-        endings = tuple(row[0] for row in found.select(F.regexp_extract("file", own_part, 1)).distinct().collect())
-        return [folder for folder in folders if folder.endswith(endings)]
+        endings = tuple(row[0] for row in found.select(F.regexp_extract(FILE, own_part, 1)).distinct().collect())
+        return [folder for folder in self._folders(table) if folder.endswith(endings)]
+
+    def _rewrite_without(self, table: Table, folders: list[str], unwanted: DataFrame) -> None:
+        if folders:
+            untouched = [folder for folder in self._folders(table) if folder not in folders]
+            rest = _join_whole(self._scan(table, folders), unwanted, "anti")
+            self._tables[table.name] = untouched + self._write(table, rest, gather=False)
+
+    def _scan_with_files(self, table: Table, folders: list[str]) -> DataFrame:
+        file = F.col("_metadata.file_path") if folders else F.lit(None).cast("string")
+        return self._scan(table, folders).withColumn(FILE, file)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if folders:
@@ -166,6 +184,11 @@ def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFram
     return [warehouse.read(table) for table in tables]
 
 
+def _join_whole(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of `wanted`, with null equal to null."""
+    return rows.join(wanted.select(F.struct("*").alias("wanted")), F.struct(*wanted.columns) == F.col("wanted"), how)
+
+
 def _period(table: Table) -> Column:
     """The first day of a row's period."""
     return F.trunc(F.to_date(table.period.column), table.period.unit)

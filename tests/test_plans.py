@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundloom.operators.joins import look_up
 from fundloom.plans.reload import reload_all
 from fundloom.queries.catalog import REPORTS
+from fundloom.sources import warehouse
 from tests.samples import RUN_TIME, dashboard, landed, order, page, store_samples
 from tests.support import data_dir
 
@@ -72,6 +73,13 @@ def test_each_document_is_parsed_once_inside_the_jvm(report_plan, name):
     assert "Python" not in plan
 
 
+def test_documents_are_shuffled_before_parsing_only_if_too_few_to_fill_the_cores(report_plan, monkeypatch):
+    assert "hashpartitioning(payload_id" in report_plan("normalize_ticks")
+    assert "EqualTo(kind,history)" in report_plan("normalize_ticks")
+    monkeypatch.setattr(warehouse, "ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in report_plan("normalize_ticks")
+
+
 def test_a_lookup_between_two_aggregations_still_splits_a_hot_key(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
