@@ -56,7 +56,7 @@ class Warehouse:
         if not self.has(table):
             raise FileNotFoundError(f"no table {table.name!r} in {self.root}")
         rows, cores = self.read_or_empty(table), self.spark.sparkContext.defaultParallelism
-        if table.needs_parsing and sum(map(self._root.size, self._folders(table))) < cores * ROW_GROUP_BYTES:
+        if table.needs_parsing and self._size(table) < cores * ROW_GROUP_BYTES:
             return rows.repartition(cores, *table.key)
         return rows
 
@@ -131,6 +131,9 @@ class Warehouse:
         plain = f"{table.name}.parquet"
         return [plain] if self._root.exists(plain) else []
 
+    def _size(self, table: Table) -> int:
+        return sum(Folder(self.spark, location).size(".") for location in self.locations(table))
+
     def _folders_during(self, table: Table, dated: DataFrame) -> list[str]:
         periods = {folder: folder.partition(f"/{PERIOD}=")[2] for folder in self._folders(table)}
         if not any(periods.values()):
