@@ -43,12 +43,6 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*other_columns(rows, *names), F.inline(F.array(fields)))
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `unwanted`; null is an id like any other."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["unwanted"]), "anti")
-
-
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; empty for null or no `://`."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)

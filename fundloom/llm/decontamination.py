@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
 from fundloom.llm.arrays import Runs, Words
-from fundloom.llm.columns import without_ids
+from fundloom.llm.removal import without_ids
 from fundloom.llm.staging import settle
 from fundloom.operators.joins import look_up
 

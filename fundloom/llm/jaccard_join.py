@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fundloom.llm import arrays
 from fundloom.llm.arrays import Ragged
 from fundloom.llm.blocks import BLOCK_BYTES, Blocks, frequencies
-from fundloom.llm.columns import without_ids
+from fundloom.llm.removal import without_ids
 from fundloom.llm.signature_tree import Link, Member, SignatureTree
 from fundloom.llm.staging import settle
 from fundloom.operators.components import connected_components
