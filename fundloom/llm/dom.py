@@ -20,16 +20,19 @@ UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
-# Elements inside a line of text, and the names by which one of them is hidden or an advert.
-INLINE = frozenset("a b em i ins label small span strong sub sup".split())
-UNSEEN_NAMES = frozenset("ad ads advert advertisement hidden sponsored".split())
+# Elements inside a line of text, and the names by which one of them is hidden, a button or an advert.
+INLINE = frozenset("a abbr b cite code em font i ins label mark q s small span strong sub sup time u".split())
+UNSEEN_NAMES = frozenset("ad ads advert advertisement btn button hidden sponsored".split())
+
+# Classes like "has-sidebar" or "tag-cookies" say what an element holds or is about, not what it is.
+DESCRIBING_CLASS = re.compile(r"(?:(?<![^\s_-])(?:has|no|with|without)|(?<!\S)(?:category|tag))[-_]\S*")
 
 # The open elements that an element closes when they are the innermost; every block also closes a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-TEXT, HEADLINE = "#text", "h1"
+TEXT, HEADLINE, SUBHEAD, HEADING_GROUP = "#text", "h1", "h2", "hgroup"
 
 # As in browsers, deeper elements are flattened into their ancestor. Their text stays.
 MAX_DEPTH = 100
@@ -111,7 +114,12 @@ class _TreeBuilder(HTMLParser):
             while self._open and (self._open[-1][0] == "p" or self._open[-1][0] in IMPLIED_ENDS.get(tag, ())):
                 self._close_to(len(self._open) - 1)
             label = _label(tag, dict(attrs)) if attrs else tag
-            has_node = (tag in CONTAINERS or tag == HEADLINE or label != tag) and len(self._nodes) < MAX_DEPTH
+            parent = self._nodes[-1]
+            is_title = tag == HEADLINE or (tag == SUBHEAD and not parent.children)
+            # A header that holds an article's title is not the site's.
+            if tag == SUBHEAD and self._open_tags["article"] and self._open[-1] == ("header", True):
+                parent.label = parent.label.replace("header", HEADING_GROUP)
+            has_node = (tag in CONTAINERS or is_title or label != tag) and len(self._nodes) < MAX_DEPTH
             if has_node:
                 self._nodes.append(Node(label))
             self._open.append((tag, has_node))
@@ -166,14 +174,15 @@ class _TreeBuilder(HTMLParser):
 
 
 def _is_unseen(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in INLINE and any(name != "href" for name, _ in attrs):
+    is_custom = "-" in tag
+    if (tag in INLINE or is_custom) and any(name != "href" for name, _ in attrs):
         return not UNSEEN_NAMES.isdisjoint(_label(tag, dict(attrs)).split())
     return tag in UNSEEN
 
 
 def _label(tag: str, attrs: dict[str, str | None]) -> str:
     """The tag, then the words of its role, id and classes. Numbers are left out, as they differ from page to page."""
-    names = " ".join(attrs.get(name) or "" for name in ("role", "id", "class"))
+    names = DESCRIBING_CLASS.sub("", " ".join(attrs.get(name) or "" for name in ("role", "id", "class")))
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDING_STYLE.search(attrs.get("style") or ""):
         names += " hidden"
     return " ".join([tag, *(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))])

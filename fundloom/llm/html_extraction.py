@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.columns import other_columns, url_host
-from fundloom.llm.dom import HEADLINE, PROSE, TEXT, Node, match_children, parse
+from fundloom.llm.dom import HEADING_GROUP, HEADLINE, PROSE, SUBHEAD, TEXT, Node, match_children, parse
 from fundloom.llm.staging import settle
 from fundloom.operators.joins import look_up
 
@@ -26,11 +26,15 @@ SAMPLE_PAGES = 16
 
 # Tags, roles and words of class names by which page furniture announces itself.
 FURNITURE = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer form hidden masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies dialog disqus footer form gdpr hidden masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor"
+    " sponsored subscribe toolbar".split()
 )
 
+# A form that holds one of these tags wraps the whole page.
+PAGE_PARTS = ("article", "main", "nav")
+
 # A block is constant if this share of the sample has it. Among varying text it also takes three pages to be sure.
 CONSTANT_SHARE = 0.8
 
@@ -39,7 +43,7 @@ CONSTANT_SHARE = 0.8
 ARTICLE_SHARE = 0.7
 HEADED_ARTICLE_SHARE = 0.25
 ARTICLE_TAGS = ("article", "main")
-NEVER_ARTICLES = PROSE | {TEXT, "header"}
+NEVER_ARTICLES = PROSE | {TEXT, "header", HEADING_GROUP}
 
 # A wrapper's element has at most this many children, which keeps alignment linear. Others are unmatched slots.
 MAX_CHILDREN = 64
@@ -170,13 +174,18 @@ def _constants(parent: Slot, n_pages: int) -> list[int]:
 
 
 def _find_article(root: Slot, recurring: set[str]) -> Slot:
-    """Descend from the root while one element holds the headline or most of the text that no other page has."""
+    """Descend from the root while one element holds the headline or most of the text that no other page has.
+
+    An element whose varying text opens with a lesser heading keeps that as its title.
+    """
     own_chars, headed = _measure(root, recurring)
     article = root
     while _tag(article) != "article":
         parts = [child for child in article.children if _tag(child) not in NEVER_ARTICLES and own_chars[child]]
         marked = [part for part in parts if _tag(part) in ARTICLE_TAGS or headed[part]]
-        if not parts or (headed[article] and not marked):
+        opening = next((_tag(child) for child in article.children if own_chars[child]), None)
+        has_title = headed[article] or opening in (SUBHEAD, HEADING_GROUP)
+        if not parts or (has_title and not marked):
             break
         best = max(marked or parts, key=lambda part: (_tag(part) in ARTICLE_TAGS and headed[part], own_chars[part]))
         is_declared = _tag(best) in ARTICLE_TAGS and headed[best] == headed[article]
@@ -214,15 +223,19 @@ def _reading_blocks(node: Node) -> Iterator[str]:
 
 def _is_furniture(node: Node) -> bool:
     names = node.label.split()
+    if _tag(node) == "form" and any(_tag(each) in PAGE_PARTS for each in _walk(node)):
+        return False
     is_site_header = "header" in names and not any(_tag(each) == HEADLINE for each in _walk(node))
     return is_site_header or not FURNITURE.isdisjoint(names)
 
 
 def _is_link_list(node: Node) -> bool:
     """Whether an element other than a paragraph or a cell is nearly all links."""
-    if _tag(node) not in ("div", "section", "ul", "ol") or any(child.label != TEXT for child in node.children):
+    is_plain_box = _tag(node) in ("div", "section") and all(child.label == TEXT for child in node.children)
+    if not is_plain_box and _tag(node) not in ("ul", "ol"):
         return False
-    return 5 * node.children[0].link_chars > 4 * sum(map(len, node.children[0].blocks))
+    below = list(_walk(node))
+    return 5 * sum(each.link_chars for each in below) > 4 * sum(len(block) for each in below for block in each.blocks)
 
 
 def _without(blocks: list[str], constants: frozenset[int] | set[int]) -> list[str]:

@@ -23,6 +23,14 @@ LAYOUTS = {
         <p>Please tell a friend about us.</p></div><div>{comments}</div><div>{stray}</div></div>""",
     "headless": """<table><tr><td>{links}<td>{body}<td>{stray}</table><div>{notice}</div>""",
     "wrapped": """<form><div class="x1">{links}</div><div class="x2"><h1>{title}</h1>{body}</div></form><p>{notice}""",
+    "described": """<div class="page has-sidebar"><div class="post category-social tag-cookies">
+        <div class="text-with-ads">{body}</div></div><div class="sidebar casino-night">{stray}</div></div>""",
+    "subheaded": """<form id="pageForm"><nav>{links}</nav><div><h2>{title}</h2><div>{body}</div></div></form>""",
+    "blog": """<header><h2>The Site</h2></header><article><header class="entry-header"><h2>{title}</h2></header>
+        {body}</article><aside><article><header><h2>{stray}</h2></header>{comments}</article></aside>""",
+    "cluttered": """<article><h1>{title}</h1>{body}<a class="share-button" href="/">Share {number}</a>
+        <ul><li class="topic">{links}</ul><time hidden>{number}</time><site-notice hidden>{stray}</site-notice>
+        <div class="casino-ads">{stray}</div><div id="disqus_thread">{comments}</div></article>""",
 }
 
 
