@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
-from operator import itemgetter
+
+import numpy as np
 
 # Elements that give a page its layout, those that hold its running text, and those that only break a line.
 CONTAINERS = frozenset(
@@ -66,30 +68,64 @@ def match_children(left: Node, right: Node) -> tuple[int, list[tuple[int, int, l
     Returns that number and, for each pair of children, their two places and their own pairs.
     See Yang, "Identifying syntactic differences between two programs" (1991).
     """
+    return match_shapes(shapes_of(left), shapes_of(right))
+
+
+def shapes_of(node: Node) -> tuple:
+    """The children of a node without their text: for each, its label and the shapes of its own children."""
+    return tuple((child.label, shapes_of(child)) for child in node.children)
+
+
+def match_shapes(left: tuple, right: tuple) -> tuple[int, list[tuple[int, int, list]]]:
+    """`match_children` for shapes. Where all of `right` fits into `left`, one pass over the siblings is enough."""
 
     # Rows of a table or a list have the same few shapes, and each pair of shapes is matched only once.
+    @cache
+    def fit(children: tuple, others: tuple) -> tuple[int, list] | None:
+        remaining, size, pairs = enumerate(children), 0, []
+        for other_place, (other_label, other_below) in enumerate(others):
+            for place, (label, below) in remaining:
+                if label == other_label and (inner := fit(below, other_below)):
+                    size += inner[0] + 1
+                    pairs.append((place, other_place, inner[1]))
+                    break
+            else:
+                return None
+        return size, pairs
+
     @cache
     def match(children: tuple, others: tuple) -> tuple[int, list]:
-        best = [(0, None)] * (len(others) + 1)
-        for place, (label, below) in enumerate(children):
-            above, best = best, [(0, None)]
-            for other_place, (other_label, other_below) in enumerate(others):
-                choices = [above[other_place + 1], best[-1]]
-                if label == other_label:
-                    (before, earlier), (size, inner) = above[other_place], match(below, other_below)
-                    choices.append((before + size + 1, (earlier, (place, other_place, inner))))
-                best.append(max(choices, key=itemgetter(0)))
-        (size, chain), pairs = best[-1], []
-        while chain:
-            chain, pair = chain
-            pairs.append(pair)
-        return size, pairs[::-1]
-
-    return match(_shapes(left), _shapes(right))
-
-
-def _shapes(node: Node) -> tuple:
-    return tuple((child.label, _shapes(child)) for child in node.children)
+        if whole := fit(children, others):
+            return whole
+        kinds = {}
+        codes = np.array([kinds.setdefault(other, len(kinds)) for other in others])
+        gains = {
+            (label, below): np.array([match(below, inner)[0] + 1 if label == name else 0 for name, inner in kinds])
+            for label, below in set(children)
+        }
+        size, places = _best_pairs((gains[child][codes] for child in children), len(others))
+        return size, [(place, other, match(children[place][1], others[other][1])[1]) for place, other in places]
+
+    return match(left, right)
+
+
+def _best_pairs(gains: Iterable[np.ndarray], width: int) -> tuple[int, list[tuple[int, int]]]:
+    """The largest sum of cells whose rows and columns both rise, and the earliest cells that give it."""
+    best, rises = np.zeros(width + 1, np.int64), []
+    for row in gains:
+        above, best = best, best.copy()
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + row), out=best[1:])
+        # Two bits per cell are enough to find the way back.
+        rises.append(np.packbits([best[1:] > above[1:], best[1:] > best[:-1]], axis=1))
+    column, cells = width - 1, []
+    for place in reversed(range(len(rises))):
+        needs_row, needs_column = np.unpackbits(rises[place], axis=1)
+        if column >= 0 and needs_row[column]:
+            while not needs_column[column]:
+                column -= 1
+            cells.append((place, column))
+            column -= 1
+    return int(best[-1]), cells[::-1]
 
 
 class _TreeBuilder(HTMLParser):

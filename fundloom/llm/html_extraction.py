@@ -7,7 +7,7 @@ Menus and adverts often vary too, so elements that name themselves as such never
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.columns import other_columns, url_host
-from fundloom.llm.dom import HEADING_GROUP, HEADLINE, PROSE, SUBHEAD, TEXT, Node, match_children, parse
+from fundloom.llm.dom import HEADING_GROUP, HEADLINE, PROSE, SUBHEAD, TEXT, Node, match_children, parse, shapes_of
 from fundloom.llm.staging import settle
 from fundloom.operators.joins import look_up
 
@@ -45,9 +45,6 @@ HEADED_ARTICLE_SHARE = 0.25
 ARTICLE_TAGS = ("article", "main")
 NEVER_ARTICLES = PROSE | {TEXT, "header", HEADING_GROUP}
 
-# A wrapper's element has at most this many children, which keeps alignment linear. Others are unmatched slots.
-MAX_CHILDREN = 64
-
 
 @dataclass(eq=False)
 class Slot(Node):
@@ -136,41 +133,72 @@ def _induce(pages: Sequence[Node]) -> list:
         _absorb(root, page, match_children(root, page)[1])
     recurring = Counter(block for page in distinct for block in {each for node in _walk(page) for each in node.blocks})
     article = _find_article(root, {block for block, count in recurring.items() if count > 1})
+    constants = _constants(root, distinct)
 
-    def saved(slot: Slot, parent: Slot) -> list:
-        # Varying elements can shift a run of text, so a constant may stand in any run of its parent.
-        constants = _constants(parent, len(distinct)) if slot.label == TEXT else []
-        return [slot.label, constants, slot is article, [saved(child, slot) for child in slot.children]]
+    def saved(slot: Slot) -> list:
+        return [slot.label, sorted(constants[slot]), slot is article, [saved(child) for child in slot.children]]
 
-    return saved(root, root)
+    return saved(root)
 
 
 def _load(saved: list) -> Wrapper:
-    label, constants, is_article, children = saved
-    return Wrapper(label, [_load(child) for child in children], constants=frozenset(constants), is_article=is_article)
+    def build(label: str, constants: list[int], is_article: bool, children: list) -> Wrapper:
+        below = [build(*child) for child in children]
+        return Wrapper(label, below, constants=frozenset(constants), is_article=is_article)
+
+    root = build(*saved)
+    for slot, leader in _leaders(root).items():
+        slot.constants = leader.constants
+    return root
+
+
+def _leaders(root: Node) -> dict[Node, Node]:
+    """For each slot, the first of those that repeat it: siblings of one shape, and the same parts of such siblings.
+
+    They share their constants, because a longer article shifts a closing notice from one to the next.
+    """
+    leaders, first = {root: root}, {}
+
+    def visit(slot: Node, shapes: tuple) -> None:
+        for child, shape in zip(slot.children, shapes, strict=True):
+            leaders[child] = first.setdefault((leaders[slot], shape), child)
+            visit(child, shape[1])
+
+    visit(root, shapes_of(root))
+    return leaders
 
 
 def _absorb(slot: Slot, node: Node, pairs: list) -> None:
     """Record an aligned page in the wrapper, and insert the nodes that it lacks after their left neighbour."""
     slot.matched.append(node)
-    aligned = {place: (slot.children[own_place], inner) for own_place, place, inner in pairs}
-    following = 0
+    aligned = {place: (own_place, inner) for own_place, place, inner in pairs}
+    children, following = [], 0
     for place, child in enumerate(node.children):
-        if place not in aligned and len(slot.children) < MAX_CHILDREN:
-            slot.children.insert(following, Slot(child.label))
-            aligned[place] = slot.children[following], []
-        if place in aligned:
-            child_slot, inner = aligned[place]
-            _absorb(child_slot, child, inner)
-            following = slot.children.index(child_slot) + 1
-
-
-def _constants(parent: Slot, n_pages: int) -> list[int]:
-    own_blocks = ({block for run in node.children for block in run.blocks} for node in parent.matched)
-    counts = Counter(block for blocks in own_blocks for block in blocks)
-    never_varies = min(counts.values()) == n_pages and _tag(parent) != HEADLINE
-    least = max(CONSTANT_SHARE * n_pages, 2 if never_varies else 3)
-    return sorted(_hash(block) for block, count in counts.items() if count >= least)
+        own_place, inner = aligned.get(place, (None, []))
+        if own_place is None:
+            children.append(Slot(child.label))
+        else:
+            children += slot.children[following : own_place + 1]
+            following = own_place + 1
+        _absorb(children[-1], child, inner)
+    slot.children = children + slot.children[following:]
+
+
+def _constants(root: Slot, pages: Sequence[Node]) -> dict[Slot, set[int]]:
+    leaders, page_of = _leaders(root), {node: page for page in pages for node in _walk(page)}
+    constants, holders = defaultdict(set), defaultdict(set)
+    for parent in _walk(root):
+        if leader := next((leaders[child] for child in parent.children if child.label == TEXT), None):
+            found = {(block, page_of[node]) for node in parent.matched for run in node.children for block in run.blocks}
+            counts = Counter(block for block, _ in found)
+            if min(counts.values()) == len(pages) > 1 and _tag(parent) != HEADLINE:
+                constants[leader].update(map(_hash, counts))
+            for block, page in found:
+                holders[leader, block].add(page)
+    for (leader, block), holding in holders.items():
+        if len(holding) >= max(CONSTANT_SHARE * len(pages), 3):
+            constants[leader].add(_hash(block))
+    return constants
 
 
 def _find_article(root: Slot, recurring: set[str]) -> Slot:

@@ -104,6 +104,31 @@ def test_a_page_unlike_the_rest_of_its_host_and_a_common_paragraph_are_kept(spar
     assert_extracts(spark, [("http://host/", *each) for each in (*opening, *usual[5:], page("semantic", 20))])
 
 
+def test_an_article_after_many_siblings_is_found(spark):
+    def case(url, number):
+        boxes = "".join(f'<div class="box"><a href="/{n}">link {n}</a></div>' for n in range(100 + number))
+        teaser, text = prose(8, f"teaser {number}"), prose(200, number)
+        return url, f'<div class="teaser">{teaser}</div>{boxes}<div class="story"><p>{text}</div>', text
+
+    assert_extracts(spark, [case(None, 9), *(case("http://host/", number) for number in range(5))])
+
+
+@pytest.mark.parametrize("closing", ['<div class="end">{}</div>', '<p class="line">{}</p>'])
+def test_a_constant_notice_after_many_siblings_goes(spark, closing):
+    def case(number):
+        lines = [prose(10, f"{number} {place}") for place in range(100 + number)]
+        body = "".join(f'<p class="line">{line}</p>' for line in lines)
+        return "http://host/", f"<article>{body}{closing.format(NOTICE)}</article>", " ".join(lines)
+
+    assert_extracts(spark, [case(number) for number in range(5)])
+
+
+def test_wide_trees_that_differ_at_both_ends_are_matched_whole():
+    rows = "<div>row</div>" * 3000
+    size, pairs = dom.match_children(dom.parse(f"<nav>a</nav>{rows}"), dom.parse(f"{rows}<footer>z</footer>"))
+    assert (size, [pair[:2] for pair in pairs]) == (6000, [(place + 1, place) for place in range(3000)])
+
+
 def test_odd_rows(spark):
     long = [prose(20, number) for number in range(3000)]
     texts = {
