@@ -109,6 +109,21 @@ def match_shapes(left: tuple, right: tuple) -> tuple[int, list[tuple[int, int, l
     return match(left, right)
 
 
+def merge_shapes(left: tuple, right: tuple) -> tuple:
+    """Shapes into which both fit whole. A node that only `right` has follows its left neighbour."""
+
+    def merge(children: tuple, others: tuple, pairs: list) -> tuple:
+        merged, done, other_done = [], 0, 0
+        for place, other_place, inner in pairs:
+            label, below = children[place]
+            merged += others[other_done:other_place] + children[done:place]
+            merged.append((label, merge(below, others[other_place][1], inner)))
+            done, other_done = place + 1, other_place + 1
+        return (*merged, *others[other_done:], *children[done:])
+
+    return merge(left, right, match_shapes(left, right)[1])
+
+
 def _best_pairs(gains: Iterable[np.ndarray], width: int) -> tuple[int, list[tuple[int, int]]]:
     """The largest sum of cells whose rows and columns both rise, and the earliest cells that give it."""
     best, rises = np.zeros(width + 1, np.int64), []

@@ -1,28 +1,40 @@
 """Extracting the main text of web pages by wrapper induction.
 
-A few pages of each host are aligned into one tree, the *wrapper*. Text that is constant across them
+All pages of each host are aligned into one tree, the *wrapper*. Text that is constant across them
 is template. The article is the part of the tree that holds the headline and the varying text.
 Every page is then aligned with its host's wrapper, and the varying slots of that part are its content.
 Menus and adverts often vary too, so elements that name themselves as such never count.
 """
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from functools import cached_property, lru_cache, reduce
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fundloom.llm.columns import other_columns, url_host
-from fundloom.llm.dom import HEADING_GROUP, HEADLINE, PROSE, SUBHEAD, TEXT, Node, match_children, parse, shapes_of
+from fundloom.llm.dom import (
+    HEADING_GROUP,
+    HEADLINE,
+    PROSE,
+    SUBHEAD,
+    TEXT,
+    Node,
+    match_shapes,
+    merge_shapes,
+    parse,
+    shapes_of,
+)
 from fundloom.llm.staging import settle
 from fundloom.operators.joins import look_up
-
-SAMPLE_PAGES = 16
+from fundloom.sources.scratch import Scratch
 
 # Tags, roles and words of class names by which page furniture announces itself.
 FURNITURE = frozenset(
@@ -35,7 +47,7 @@ FURNITURE = frozenset(
 # A form that holds one of these tags wraps the whole page.
 PAGE_PARTS = ("article", "main", "nav")
 
-# A block is constant if this share of the sample has it. Among varying text it also takes three pages to be sure.
+# A block is constant if this share of a host's pages has it. Among varying text it also takes three pages to be sure.
 CONSTANT_SHARE = 0.8
 
 # The search for the article descends into an element that holds this share of the varying text, or
@@ -45,46 +57,75 @@ HEADED_ARTICLE_SHARE = 0.25
 ARTICLE_TAGS = ("article", "main")
 NEVER_ARTICLES = PROSE | {TEXT, "header", HEADING_GROUP}
 
+# A heading or an article tag guides that search if this share of the pages has it, so that odd pages do not.
+GUIDING_SHARE = 0.25
 
-@dataclass(eq=False)
-class Slot(Node):
-    """A node of a wrapper that is being learned, with the nodes of the sample pages that were aligned to it."""
+# Names on less than this share of the pages, such as anchors of headings, belong to a page and not to the template.
+# Their elements share slots by tag, or the wrapper would grow with every page.
+TEMPLATE_NAME_SHARE = 0.01
 
-    matched: list[Node] = field(default_factory=list)
+# A host's shapes are merged in groups of about so many pages and then all together, so no task gets a large host whole.
+MERGE_STEPS = (256, 65536)
+
+OUTLINE = pa.struct(
+    {
+        "reading": pa.binary(),
+        "shapes": pa.string(),
+        "labels": pa.list_(pa.string()),
+        "blocks": pa.list_(pa.list_(pa.int64())),
+        "link_chars": pa.list_(pa.int64()),
+    }
+)
+PLACES = pa.struct({name: pa.list_(pa.int32()) for name in ("slots", "slot", "leader", "parent")})
 
 
 @dataclass(eq=False)
 class Wrapper(Node):
-    """A node of a finished wrapper: the hashes of its constant blocks, and whether the article is this node."""
+    """A slot of a wrapper: the hashes of its constant blocks, and whether the article is this node."""
 
     constants: frozenset[int] = frozenset()
     is_article: bool = False
 
+    @cached_property
+    def shapes(self) -> tuple:
+        return shapes_of(self)
 
-def induce_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from `sample_pages` distinct pages."""
-    hosted = pages.select(url_host(F.col("url")).alias("host"), F.make_valid_utf8("html").alias("html"))
-    usable = hosted.where((F.col("host") != "") & (F.col("html") != "")).withColumn("draw", F.xxhash64("html"))
-    # Only hashes are ranked. Spark applies the limit within each task first, so a large host is never gathered whole.
-    place = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
-    drawn = usable.select("host", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_pages)
+    @cached_property
+    def labels(self) -> set[str]:
+        return {slot.label for slot in _walk(self)}
+
+    def align(self, shapes: Collection) -> list:
+        """The pairs of this wrapper's slots and a page's nodes."""
+        return match_shapes(self.shapes, _generalize(shapes, self.labels))[1]
 
-    def induce_for_host(sample: pa.Table) -> pa.Table:
-        trees = [parse(html) for html in sample.sort_by("place")["html"].to_pylist()]
-        return pa.table({"host": sample["host"][:1], "wrapper": [json.dumps(_induce(trees))]})
 
-    sample = look_up(usable, settle(drawn), ["host", "draw"], "inner").dropDuplicates(["host", "draw"])
-    return sample.groupBy("host").applyInArrow(induce_for_host, "host string, wrapper string")
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """Learn a `wrapper`, as JSON, for each `host` of `pages` (`url`, `html`) from all its distinct pages."""
+    with Scratch(pages.sparkSession) as scratch:
+        outlines = settle(_outlines(pages), scratch)
+        layouts = outlines.groupBy("host", "layout", "shapes").agg(F.count("*").alias("pages"))
+        skeletons = settle(_skeletons(layouts, settle(_hosts(outlines), scratch)), scratch)
+        places = settle(_places(layouts, skeletons), scratch)
+
+        facts = [
+            skeletons.select("host", "skeleton"),
+            places.select("host", "pages", F.explode("slots").alias("slot"))
+            .groupBy("host", "slot")
+            .agg(F.sum("pages").alias("pages")),
+            *_text_counts(outlines, places, scratch),
+        ]
+        by_host = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts).groupBy("host")
+        return settle(by_host.applyInArrow(_finish, "host string, wrapper string"))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """`pages` with `html` replaced by the main `text`, using the given `wrappers` or ones learned from the pages.
 
     Character references are decoded, white space is collapsed, and blocks are joined by one space in
-    page order. A page without a host, or that does not fit its host's wrapper, is its own sample.
+    page order. A page without a host, or that does not fit its host's wrapper, is judged on its own.
 
     Null or empty html gives an empty text, and long pages are read whole. Repeated pages get equal
-    texts and count once in a sample. Other columns stay, but for an earlier `text`. An empty table
+    texts and count once for their host. Other columns stay, but for an earlier `text`. An empty table
     gives an empty one.
     """
 
@@ -95,15 +136,154 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
             pairs = zip(htmls, saved, strict=True)
             yield pa.array([_extract(html.as_py() or "", load(each.as_py())) for html, each in pairs], pa.string())
 
-    wrappers = settle(induce_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     row = F.struct(*other_columns(pages, "html", "text")).alias("row")
     hosted = look_up(pages.select(row, url_host(F.col("url")).alias("host"), "html"), wrappers, "host")
     return hosted.select("row.*", main_text(F.make_valid_utf8("html"), "wrapper").alias("text"))
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each distinct `page` without text: `shapes` and `labels`, and per run its hashed `blocks` and `link_chars`."""
+
+    @F.arrow_udf(from_arrow_type(OUTLINE))
+    def outline(htmls: pa.Array) -> pa.Array:
+        return pa.array([_outline(parse(html.as_py())) for html in htmls], OUTLINE)
+
+    hosted = pages.select(url_host(F.col("url")).alias("host"), F.make_valid_utf8("html").alias("html"))
+    usable = hosted.where((F.col("host") != "") & (F.col("html") != ""))
+    outlined = usable.select("host", F.xxhash64("html").alias("page"), outline("html").alias("outline"))
+    # The same article at two addresses must not pass for template.
+    distinct = outlined.groupBy("host", F.col("outline.reading").alias("reading")).agg(
+        F.min("page").alias("page"), F.min_by("outline", "page").alias("first")
+    )
+    return distinct.select("host", "page", "first.*").withColumn("layout", F.md5("shapes")).drop("reading")
+
+
+def _outline(page: Node) -> dict:
+    runs = [node for node in _walk(page) if node.label == TEXT]
+    return {
+        "reading": blake2b("\n".join(_reading_blocks(page)).encode(), digest_size=16).digest(),
+        "shapes": json.dumps(shapes_of(page)),
+        "labels": sorted({node.label for node in _walk(page)}),
+        "blocks": [[_hash(block) for block in run.blocks] for run in runs],
+        "link_chars": [run.link_chars for run in runs],
+    }
+
+
+def _hosts(outlines: DataFrame) -> DataFrame:
+    """Each host's `n_pages`, and the `labels` of its template."""
+    sizes = outlines.groupBy("host").agg(F.count("*").alias("n_pages"))
+    uses = outlines.select("host", F.explode("labels").alias("label")).groupBy("host", "label").count()
+    usual = look_up(uses, sizes, "host").where(F.col("count") >= TEMPLATE_NAME_SHARE * F.col("n_pages"))
+    return usual.groupBy("host", "n_pages").agg(F.collect_list("label").alias("labels"))
+
+
+def _skeletons(layouts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each host's `n_pages` and `skeleton`: shapes into which every one of its pages fits whole."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        labels = set(group["labels"][0].as_py())
+        # Most of the smaller shapes fit into the largest, which makes them quick to merge.
+        ordered = sorted(group["shapes"].to_pylist(), key=lambda shapes: (-len(shapes), shapes))
+        merged = reduce(merge_shapes, (_generalize(json.loads(shapes), labels) for shapes in ordered))
+        return group.select(["host", "n_pages", "labels"])[:1].append_column("shapes", [[json.dumps(merged)]])
+
+    schema = "host string, n_pages long, labels array<string>, shapes string"
+    parts = look_up(layouts.select("host", "shapes"), hosts, "host")
+    for step in MERGE_STEPS:
+        group = F.pmod(F.xxhash64("shapes"), F.ceil(F.col("n_pages") / step))
+        parts = parts.withColumn("group", group).groupBy("host", "group").applyInArrow(merge, schema)
+    whole = parts.groupBy("host").applyInArrow(merge, schema)
+    return whole.select("host", "n_pages", F.col("shapes").alias("skeleton"))
+
+
+def _places(layouts: DataFrame, skeletons: DataFrame) -> DataFrame:
+    """For each layout, the numbers of the `slots` that it fills, and per run its `slot`, `leader` and `parent`.
+
+    A headline's run has no parent, since two pages can share a headline that is not template.
+    """
+
+    @F.arrow_udf(from_arrow_type(PLACES))
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=256)
+        def load(skeleton: str) -> tuple[Wrapper, dict, dict]:
+            root = _build("body", json.loads(skeleton))
+            return root, {slot: number for number, slot in enumerate(_walk(root))}, _leaders(root)
+
+        def places(shapes: pa.Scalar, skeleton: pa.Scalar) -> dict:
+            root, numbers, leaders = load(skeleton.as_py())
+            filled = list(_filled(root, root.align(json.loads(shapes.as_py()))))
+            runs = [(parent, slot) for parent, slot in filled if slot.label == TEXT]
+            return {
+                "slots": [numbers[root], *(numbers[slot] for _, slot in filled)],
+                "slot": [numbers[slot] for _, slot in runs],
+                "leader": [numbers[leaders[slot]] for _, slot in runs],
+                "parent": [None if _tag(parent) == HEADLINE else numbers[parent] for parent, _ in runs],
+            }
+
+        for batch in batches:
+            yield pa.array(list(map(places, *batch)), PLACES)
+
+    placed = look_up(layouts, skeletons, "host").withColumn("places", place("shapes", "skeleton"))
+    return placed.select("host", "layout", "pages", "n_pages", "places.*")
+
+
+def _text_counts(outlines: DataFrame, places: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Tables of each slot's varying `chars` and of its `constants`, counted over all pages of the host."""
+    held = outlines.select("host", F.explode(F.array_distinct(F.flatten("blocks"))).alias("block"))
+    recurring = settle(held.groupBy("host", "block").count().where(F.col("count") > 1), scratch)
+    runs = look_up(outlines, places, ["host", "layout"]).select(
+        "host", "page", "n_pages", F.inline(F.arrays_zip("blocks", "link_chars", "slot", "leader", "parent"))
+    )
+    blocks = runs.withColumn("block", F.explode("blocks")).drop("blocks")
+    holders, constants = F.count_distinct("page").alias("holders"), F.collect_list("block").alias("constants")
+
+    chars = (
+        look_up(blocks, recurring, ["host", "block"], "anti")
+        .groupBy("host", "page", "slot", "link_chars")
+        .agg(F.sum(F.shiftright("block", 32)).alias("length"))
+        .groupBy("host", "slot")
+        .agg(F.sum(F.greatest(F.col("length") - F.col("link_chars"), F.lit(0))).alias("chars"))
+    )
+    least = F.greatest(CONSTANT_SHARE * F.col("n_pages"), F.lit(3))
+    common = (
+        look_up(blocks, recurring, ["host", "block"], "inner")
+        .where(F.col("count") >= least)
+        .groupBy("host", "n_pages", "leader", "block")
+        .agg(holders)
+        .where(F.col("holders") >= least)
+        .groupBy("host", F.col("leader").alias("slot"))
+        .agg(constants)
+    )
+    # Two pages are enough for an element whose text does not vary at all.
+    unvaried = (
+        blocks.where((F.col("n_pages") == 2) & F.col("parent").isNotNull())
+        .groupBy("host", "leader", "parent", "block")
+        .agg(holders)
+        .groupBy("host", "leader", "parent")
+        .agg(constants, F.min("holders").alias("fewest"))
+        .where(F.col("fewest") == 2)
+        .select("host", F.col("leader").alias("slot"), "constants")
+    )
+    return [chars, common, unvaried]
+
+
+def _finish(facts: pa.Table) -> pa.Table:
+    """A host's wrapper, from one row with its skeleton and a few with the counts of each slot."""
+    root = _build("body", json.loads(facts["skeleton"].drop_null()[0].as_py()))
+    slots, pages, chars = list(_walk(root)), Counter(), Counter()
+    for fact in facts.filter(facts["slot"].is_valid()).to_pylist():
+        slot = slots[fact["slot"]]
+        pages[slot] += fact["pages"] or 0
+        chars[slot] += fact["chars"] or 0
+        slot.constants = slot.constants.union(fact["constants"] or ())
+    _find_article(root, pages, chars).is_article = True
+    return pa.table({"host": facts["host"][:1], "wrapper": [json.dumps(_save(root))]})
+
+
 def _extract(html: str, wrapper: Wrapper | None) -> str:
     page = parse(html)
-    return (wrapper and _apply(wrapper, page)) or _apply(_load(_induce([page])), page, wrapper)
+    return (wrapper and _apply(wrapper, page)) or _apply(_own_wrapper(page), page, wrapper)
 
 
 def _apply(wrapper: Wrapper, page: Node, known: Wrapper | None = None) -> str:
@@ -120,25 +300,26 @@ def _apply(wrapper: Wrapper, page: Node, known: Wrapper | None = None) -> str:
             child_slot, inner = aligned.get(place) or (Wrapper(child.label), [])
             yield from content(child_slot, child, inner, inside)
 
-    blocks = list(content(wrapper, page, match_children(wrapper, page)[1], False))
+    blocks = list(content(wrapper, page, wrapper.align(shapes_of(page)), False))
     return " ".join(_without(blocks, {each for slot in _walk(known) for each in slot.constants}) if known else blocks)
 
 
-def _induce(pages: Sequence[Node]) -> list:
-    """The wrapper of some pages, as nested lists of label, constants, whether it is the article, and children."""
-    # The same article at two addresses must not pass for template.
-    distinct = list({tuple(_reading_blocks(page)): page for page in pages}.values())
-    root = Slot("body")
-    for page in distinct:
-        _absorb(root, page, match_children(root, page)[1])
-    recurring = Counter(block for page in distinct for block in {each for node in _walk(page) for each in node.blocks})
-    article = _find_article(root, {block for block, count in recurring.items() if count > 1})
-    constants = _constants(root, distinct)
+def _own_wrapper(page: Node) -> Wrapper:
+    """The wrapper of a lone page, all of whose text varies."""
+    root = _build(page.label, shapes_of(page))
+    nodes = zip(_walk(root), _walk(page), strict=True)
+    chars = {slot: max(sum(map(len, node.blocks)) - node.link_chars, 0) for slot, node in nodes}
+    _find_article(root, dict.fromkeys(chars, 1), chars).is_article = True
+    return root
 
-    def saved(slot: Slot) -> list:
-        return [slot.label, sorted(constants[slot]), slot is article, [saved(child) for child in slot.children]]
 
-    return saved(root)
+def _build(label: str, shapes: Collection) -> Wrapper:
+    return Wrapper(label, [_build(*shape) for shape in shapes])
+
+
+def _save(slot: Wrapper) -> list:
+    """A wrapper as nested lists of label, constants, whether it is the article, and children."""
+    return [slot.label, sorted(slot.constants), slot.is_article, [_save(child) for child in slot.children]]
 
 
 def _load(saved: list) -> Wrapper:
@@ -168,55 +349,47 @@ def _leaders(root: Node) -> dict[Node, Node]:
     return leaders
 
 
-def _absorb(slot: Slot, node: Node, pairs: list) -> None:
-    """Record an aligned page in the wrapper, and insert the nodes that it lacks after their left neighbour."""
-    slot.matched.append(node)
-    aligned = {place: (own_place, inner) for own_place, place, inner in pairs}
-    children, following = [], 0
-    for place, child in enumerate(node.children):
-        own_place, inner = aligned.get(place, (None, []))
-        if own_place is None:
-            children.append(Slot(child.label))
-        else:
-            children += slot.children[following : own_place + 1]
-            following = own_place + 1
-        _absorb(children[-1], child, inner)
-    slot.children = children + slot.children[following:]
-
-
-def _constants(root: Slot, pages: Sequence[Node]) -> dict[Slot, set[int]]:
-    leaders, page_of = _leaders(root), {node: page for page in pages for node in _walk(page)}
-    constants, holders = defaultdict(set), defaultdict(set)
-    for parent in _walk(root):
-        if leader := next((leaders[child] for child in parent.children if child.label == TEXT), None):
-            found = {(block, page_of[node]) for node in parent.matched for run in node.children for block in run.blocks}
-            counts = Counter(block for block, _ in found)
-            if min(counts.values()) == len(pages) > 1 and _tag(parent) != HEADLINE:
-                constants[leader].update(map(_hash, counts))
-            for block, page in found:
-                holders[leader, block].add(page)
-    for (leader, block), holding in holders.items():
-        if len(holding) >= max(CONSTANT_SHARE * len(pages), 3):
-            constants[leader].add(_hash(block))
-    return constants
-
-
-def _find_article(root: Slot, recurring: set[str]) -> Slot:
+def _generalize(shapes: Collection, labels: set[str]) -> tuple:
+    """`shapes`, with each label outside `labels` reduced to its tag, a star and the names that mark furniture."""
+
+    def general(label: str) -> str:
+        tag, *names = label.split()
+        return " ".join([tag, "*", *sorted({name for name in names if name in FURNITURE or name == "header"})])
+
+    return tuple(
+        (label if label in labels or " " not in label else general(label), _generalize(below, labels))
+        for label, below in shapes
+    )
+
+
+def _filled(slot: Wrapper, pairs: list) -> Iterator[tuple[Wrapper, Wrapper]]:
+    """Each aligned slot after its parent, in page order."""
+    for place, _, inner in pairs:
+        yield slot, slot.children[place]
+        yield from _filled(slot.children[place], inner)
+
+
+def _find_article(root: Wrapper, pages: dict[Wrapper, int], chars: dict[Wrapper, int]) -> Wrapper:
     """Descend from the root while one element holds the headline or most of the text that no other page has.
 
     An element whose varying text opens with a lesser heading keeps that as its title.
     """
-    own_chars, headed = _measure(root, recurring)
+    own_chars, headed = _measure(root, pages, chars)
     article = root
     while _tag(article) != "article":
         parts = [child for child in article.children if _tag(child) not in NEVER_ARTICLES and own_chars[child]]
         marked = [part for part in parts if _tag(part) in ARTICLE_TAGS or headed[part]]
-        opening = next((_tag(child) for child in article.children if own_chars[child]), None)
+        is_usual = sum(pages[part] for part in marked) >= GUIDING_SHARE * pages[article]
+        least = GUIDING_SHARE * max((pages[part] for part in marked), default=0)
+        marked = [part for part in marked if is_usual and pages[part] >= least]
+        usual = (child for child in article.children if pages[child] >= GUIDING_SHARE * pages[article])
+        opening = next((_tag(child) for child in usual if own_chars[child]), None)
         has_title = headed[article] or opening in (SUBHEAD, HEADING_GROUP)
         if not parts or (has_title and not marked):
             break
-        best = max(marked or parts, key=lambda part: (_tag(part) in ARTICLE_TAGS and headed[part], own_chars[part]))
-        is_declared = _tag(best) in ARTICLE_TAGS and headed[best] == headed[article]
+        titled = {part for part in marked if _tag(part) in ARTICLE_TAGS and headed[part]}
+        best = max(marked or parts, key=lambda part: (part in titled, own_chars[part]))
+        is_declared = marked and _tag(best) in ARTICLE_TAGS and headed[best] == headed[article]
         share = HEADED_ARTICLE_SHARE if marked else ARTICLE_SHARE
         if not is_declared and own_chars[best] < share * own_chars[article]:
             break
@@ -224,21 +397,21 @@ def _find_article(root: Slot, recurring: set[str]) -> Slot:
     return article
 
 
-def _measure(root: Slot, recurring: set[str]) -> tuple[dict[Slot, int], dict[Slot, bool]]:
+def _measure(
+    root: Wrapper, pages: dict[Wrapper, int], chars: dict[Wrapper, int]
+) -> tuple[dict[Wrapper, int], dict[Wrapper, bool]]:
     """Below each slot: the characters of varying text outside links and furniture, and whether a headline varies."""
-
-    def varying_chars(node: Node) -> int:
-        return max(sum(len(block) for block in node.blocks if block not in recurring) - node.link_chars, 0)
-
-    own_chars, headed = {}, {}
+    own_chars, headlines, headed = {}, {}, {}
     for slot in reversed(list(_walk(root))):
-        own_chars[slot] = sum(map(varying_chars, slot.matched)) + sum(own_chars[child] for child in slot.children)
-        headed[slot] = any(headed[child] for child in slot.children)
+        own_chars[slot] = chars[slot] + sum(own_chars[child] for child in slot.children)
+        headlines[slot] = sum(headlines[child] for child in slot.children)
+        least = max(GUIDING_SHARE * pages[slot], 1)
         if _tag(slot) == HEADLINE:
-            headed[slot], own_chars[slot] = own_chars[slot] > 0, 0
+            headlines[slot], own_chars[slot] = pages[slot] if own_chars[slot] else 0, 0
         # Sites wrap whole pages in forms and in classes like "has-sidebar", so a headed text is never furniture.
-        elif _is_furniture(slot) and not (headed[slot] and own_chars[slot]):
-            headed[slot], own_chars[slot] = False, 0
+        elif _is_furniture(slot) and not (headlines[slot] >= least and own_chars[slot]):
+            headlines[slot], own_chars[slot] = 0, 0
+        headed[slot] = headlines[slot] >= least
     return own_chars, headed
 
 
@@ -271,6 +444,7 @@ def _without(blocks: list[str], constants: frozenset[int] | set[int]) -> list[st
 
 
 def _hash(block: str) -> int:
+    """The length of a block in the upper 32 bits, and its checksum in the lower."""
     return len(block) << 32 | crc32(block.encode())
 
 

@@ -1,6 +1,7 @@
 """Extracting the main text of pages. All sites, articles and comments are made up for the tests."""
 
 import re
+from functools import reduce
 from html import unescape
 
 import pytest
@@ -129,6 +130,49 @@ def test_wide_trees_that_differ_at_both_ends_are_matched_whole():
     assert (size, [pair[:2] for pair in pairs]) == (6000, [(place + 1, place) for place in range(3000)])
 
 
+def test_the_share_among_all_pages_of_a_host_decides_what_is_constant(spark):
+    def case(host, number, size):
+        kept = [prose(30, f"{host} {number}"), *["Markets were calm."] * (100 * number < 79 * size)]
+        body = "".join(f"<p>{block}</p>" for block in kept + ["Tell a friend."] * (100 * number >= 20 * size))
+        return f"http://host{host}/", f"<article>{body}</article>", " ".join(kept)
+
+    sizes = [100] * 5 + [600]
+    assert_extracts(spark, [case(host, number, size) for host, size in enumerate(sizes) for number in range(size)])
+
+
+def test_copies_with_differing_adverts_count_once(spark):
+    html, text = page("nameless", 0)
+    copies = [(f'{html}<div class="ad">{prose(5, number)}</div>', text) for number in range(300)]
+    assert_extracts(spark, [("http://host/", *each) for each in (*copies, *(page("nameless", n) for n in (1, 2, 3)))])
+
+
+def test_an_odd_page_does_not_choose_the_article_for_its_host(spark):
+    cases = [*(page("headless", number) for number in range(300)), page("semantic", 301)]
+    assert_extracts(spark, [(f"http://host{size}/", *each) for size in (12, 301) for each in cases[-size:]])
+
+
+def test_one_page_with_text_above_its_title_does_not_cost_the_others_their_titles(spark):
+    (html, text), *others = [page("subheaded", number) for number in range(40)]
+    odd = html.replace("<h2>", "<p>Updated.</p><h2>"), f"Updated. {text}"
+    assert_extracts(spark, [("http://host/", *each) for each in (odd, *others)])
+
+
+def test_names_of_single_pages_neither_grow_the_wrapper_nor_hide_a_notice(spark):
+    def case(number):
+        name, text = "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}"), prose(30, number)
+        return "http://host/", f'<article><p id="x{name}">{text}</p><div id="y{name}">{NOTICE}</div></article>', text
+
+    cases = [case(number) for number in range(300)]
+    assert_extracts(spark, cases)
+    assert len(induce_wrappers(pages(spark, [(None, url, html) for url, html, _ in cases])).first().wrapper) < 300
+
+
+def test_merged_shapes_hold_every_page_whole():
+    shapes = [dom.shapes_of(dom.parse(page(name, number)[0])) for name in LAYOUTS for number in range(5)]
+    merged = reduce(dom.merge_shapes, shapes)
+    assert all(dom.match_shapes(merged, each)[0] == dom.match_shapes(each, each)[0] for each in shapes)
+
+
 def test_odd_rows(spark):
     long = [prose(20, number) for number in range(3000)]
     texts = {
