@@ -34,11 +34,13 @@ def suggest_funds(holdings: DataFrame, funds: DataFrame, count: int = SUGGESTION
     members = materialize(_cohort_members(holdings))
     # Reading `count` places further down a cohort's list than the account has funds finds all it can use.
     places = members.withColumn("standing", F.explode(F.sequence(F.lit(1), F.col("fund_count") + count)))
+    favourites = _cohort_favourites(members, holdings, funds)
+    # Spark would judge tables of accounts by their files, which are tiny beside the rows, and broadcast them.
     candidates = (
-        look_up(places, _cohort_favourites(members, holdings, funds), ["cohort", "standing"], "inner")
+        look_up(places.hint("merge"), favourites, ["cohort", "standing"], "inner")
         .groupBy("account", "schema_code")
         .agg(F.max(F.struct("score", "because_of")).alias("best"))
-        .join(holdings, ["account", "schema_code"], "anti")
+        .join(holdings.hint("merge"), ["account", "schema_code"], "anti")
     )
     best_first = Window.partitionBy("account").orderBy(F.desc("best.score"), "schema_code")
     return (
@@ -62,7 +64,7 @@ def _cohort_members(holdings: DataFrame) -> DataFrame:
 
 def _cohort_favourites(members: DataFrame, holdings: DataFrame, funds: DataFrame) -> DataFrame:
     """The stored funds held in each cohort, with their `score` and their `standing` from 1."""
-    holders = members.join(holdings.join(funds, "schema_code", "semi"), "account")
+    holders = members.hint("merge").join(holdings.join(funds, "schema_code", "semi"), "account")
     tallies = materialize(holders.groupBy("cohort", "schema_code").agg((-F.count("*")).alias("minus_holders")))
     most_held_first = OrderedGroups(["cohort"], ["minus_holders", "schema_code"])
     ranked = most_held_first.running(most_held_first.split(tallies), standing=sum_of(F.lit(1)))
