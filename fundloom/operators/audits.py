@@ -13,6 +13,7 @@ from fundloom.operators.joins import only_codes
 from fundloom.operators.portfolio import fund_balances, units_held
 from fundloom.operators.quality import accepted, check_records
 from fundloom.schemas import LEDGER, TIME, Table
+from fundloom.session import task_count
 from fundloom.sources.scratch import materialize
 
 # Prices and amounts may be off by this fraction, and amounts also by this much money.
@@ -21,6 +22,9 @@ MONEY_TOLERANCE = Decimal("1.00")
 
 MAX_GAP_DAYS = 7
 
+# Two versions of a table are compared in pieces that a task can sort in memory.
+COMPARED_ROWS_PER_TASK = 1_000_000
+
 
 def ledger_audit(ledger: DataFrame) -> DataFrame:
     """One row per transaction and `issue`.
@@ -148,7 +152,9 @@ def undone_changes(changed: DataFrame, restored: DataFrame, table: Table) -> Dat
     differs = F.lit(False)
     if table.key:
         differs = F.struct(*table.columns) != F.col("changed")
-        restored = restored.join(changed.select(*table.key, F.struct("*").alias("changed")), list(table.key), "left")
+        tasks = task_count(changed.sparkSession, changed.count(), COMPARED_ROWS_PER_TASK)
+        versions = changed.repartition(tasks, *table.key).select(*table.key, F.struct("*").alias("changed"))
+        restored = restored.repartition(tasks, *table.key).join(versions, list(table.key), "left")
     fund = F.struct("schema_code").alias("fund")
     left = restored.groupBy(fund).agg(F.count_if(differs).alias("reverted"), row_count(), value_sum(table))
     both = changed.groupBy(fund).count().join(left, "fund", "left").fillna(0, ["reverted", "row_count"])
