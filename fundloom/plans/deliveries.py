@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fundloom.concurrency import together
 from fundloom.functions.control_totals import table_name
 from fundloom.functions.dates import Moment
+from fundloom.functions.key_filter import may_be_among
 from fundloom.operators.merge import CHANGE_RULES, CONFIRM, UPDATE, with_arrival
 from fundloom.operators.quality import accepted, check_records, rejected
 from fundloom.operators.versions import fund_versions
 from fundloom.plans.quarantine import RECORD_REJECTS, refuse_rejects
-from fundloom.schemas import ARRIVALS, FUNDS, TICKS, TIME, UNROUNDED, Table
+from fundloom.schemas import ARRIVALS, FUNDS, LEDGER, TICKS, TIME, UNROUNDED, Table
 from fundloom.sources.scratch import Scratch
 from fundloom.sources.warehouse import Warehouse
 
@@ -65,7 +66,12 @@ def find_changes(warehouse: Warehouse, table: Table, records: DataFrame, run_tim
     """What valid `records` change in a stored table. Stage the result and pass it to `write_changes`."""
     # A price conflicts only within its own period, whereas a correction can move a transaction out of any.
     stored = warehouse.read_periods(table, records) if table is TICKS else warehouse.read_with_files(table)
-    return CHANGE_RULES[table](stored, warehouse.read_or_empty(ARRIVALS[table]), records, run_time)
+    arrivals = warehouse.read_or_empty(ARRIVALS[table])
+    if table is LEDGER:
+        # A batch names a small part of the ledger even when it is too large to broadcast.
+        may_be_sent = may_be_among(records.select(*table.key))
+        stored, arrivals = stored.where(may_be_sent), arrivals.where(may_be_sent)
+    return CHANGE_RULES[table](stored, arrivals, records, run_time)
 
 
 def write_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> Counter[str]:
