@@ -45,7 +45,7 @@ def reload_job(
     def write(warehouse: Warehouse, batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             dashboards = check_dashboards(batch, scratch)
-            held = _admit_documents(warehouse, batch, dashboards)
+            held = _admit_documents(warehouse, batch, dashboards, scratch)
             checked = check_documents(warehouse, dict.fromkeys(STORED_TABLES, held), scratch, options.zone, retry=True)
             write_checked(warehouse, held, dashboards, checked, batch_time(run_time), options)
 
@@ -63,12 +63,14 @@ def reload_incremental(
     reload_job(stream_payloads(spark, landing), root, run_time, options).run_available()
 
 
-def _admit_documents(warehouse: Warehouse, batch: DataFrame, holdings: DataFrame) -> DataFrame:
+def _admit_documents(warehouse: Warehouse, batch: DataFrame, holdings: DataFrame, scratch: Scratch) -> DataFrame:
     """Note the batch's new requests, set aside what is not held, and return the documents to load now."""
     listed = held_requests(holdings).select(request_of_document().alias("request"))
     unheard = not_yet_in(listed, warehouse.read_or_empty(HELD_REQUESTS), ["request"])
     released = warehouse.delete(EARLY_DOCUMENTS, warehouse.append(HELD_REQUESTS, unheard))
     answers = batch.where(F.col("kind").isin(*REQUEST_KEYS)).withColumn("request", request_of_document())
-    held = warehouse.read(HELD_REQUESTS)
-    warehouse.upsert(EARLY_DOCUMENTS, answers.join(held, "request", "anti").distinct())
-    return answers.join(held, "request", "semi").unionByName(released).drop("request")
+    held = warehouse.read(HELD_REQUESTS).withColumn("is_held", F.lit(True))
+    # Five later steps read these documents, and each would otherwise shuffle their bodies for this join.
+    marked = scratch.stage(answers.join(held, "request", "left"))
+    warehouse.upsert(EARLY_DOCUMENTS, marked.where(F.col("is_held").isNull()).distinct())
+    return marked.where("is_held").drop("is_held").unionByName(released).drop("request")
