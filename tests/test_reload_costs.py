@@ -53,3 +53,11 @@ def test_an_incremental_reload_shuffles_its_documents_once_to_find_the_held_ones
         loads.reload_job(batch, root, samples.RUN_TIME).apply(batch)
     assert [stage.rows_shuffled for stage in stages].count(len(held + early)) == 1
     assert read_table(spark, root, loads.EARLY_DOCUMENTS).count() == len(early)
+
+
+def test_the_starting_tables_of_a_drill_are_written_without_a_shuffle(spark, root):
+    store_large_ledger(spark, root)
+    with stages_run(spark) as stages:
+        copy = trial.trial_copy(spark, root)
+    assert max(stage.rows_shuffled for stage in stages) == 0
+    assert read_table(spark, copy, LEDGER).count() == LEDGER_ROWS
