@@ -61,3 +61,11 @@ def test_the_starting_tables_of_a_drill_are_written_without_a_shuffle(spark, roo
         copy = trial.trial_copy(spark, root)
     assert max(stage.rows_shuffled for stage in stages) == 0
     assert read_table(spark, copy, LEDGER).count() == LEDGER_ROWS
+
+
+def test_loading_many_corrected_pages_does_not_shuffle_the_ledger(spark, root):
+    store_large_ledger(spark, root)
+    with stages_run(spark) as stages:
+        report = reload.load_transactions(corrections(spark), root, samples.RUN_TIME)
+    assert max(stage.rows_shuffled for stage in stages) < 2 * BATCH_ROWS
+    assert report.collect() == [("ledger", LEDGER_ROWS, 0, BATCH_ROWS, 0, LEDGER_ROWS)]
