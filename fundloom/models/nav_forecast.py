@@ -11,7 +11,9 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import day_of
 from fundloom.operators.closes import MAX_CREDIBLE_MOVE, MAX_PRICE_AGE_DAYS, daily_closes, fund_by_day
+from fundloom.session import task_count
 from fundloom.sources.scratch import materialize
 
 HORIZON_DAYS = 30
@@ -27,6 +29,9 @@ LEVEL_CLOSES = 9
 # Normal quantiles are blended with the observed ones as if they rested on this many outcomes.
 PRIOR_OUTCOMES = 200
 
+# A task holds its rows in memory to sort them, so a longer table gets more tasks rather than larger ones.
+TICKS_PER_TASK = 500_000
+
 
 def forecast_nav_range(
     ticks: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = COVERAGE, half_life_days: int = HALF_LIFE_DAYS
@@ -61,7 +66,9 @@ def _credible_closes(ticks: DataFrame) -> DataFrame:
     earlier = F.array(*(F.lag("level", back + 1).over(fund_by_day()) for back in range(LEVEL_CLOSES)))
     known = F.least(F.row_number().over(fund_by_day()) - 1, F.lit(LEVEL_CLOSES))
     median = F.get(F.sort_array(earlier, asc=False), (known / 2).cast("int"))
-    closes = daily_closes(ticks).withColumn("level", F.log("nav"))
+    tasks = task_count(ticks.sparkSession, ticks.count(), TICKS_PER_TASK)
+    by_day = ticks.repartition(tasks, "schema_code", day_of("tick_date"))
+    closes = daily_closes(by_day).repartition(tasks, "schema_code").withColumn("level", F.log("nav"))
     judged = closes.withColumn("is_doubted", (F.abs(F.col("level") - median) > MAX_CREDIBLE_MOVE).eqNullSafe(True))
     ending = {
         "doubted_nav": F.last(F.when(F.col("is_doubted"), F.col("nav"))).over(whole),
