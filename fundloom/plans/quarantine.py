@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import Moment, instant
+from fundloom.functions.key_filter import may_be_among
 from fundloom.operators.joins import union_all
 from fundloom.operators.quality import UNKNOWN_FUND, accepted, rejected
 from fundloom.schemas import TIME, Table
@@ -65,7 +66,8 @@ def quarantine_documents(
     rejects = warehouse.upsert(DOCUMENT_REJECTS, rows.distinct()).where(F.col("resolved_at").isNull())
     records = rejects.where(F.col("position") != MALFORMED_POSITION)
     unsaved = records.join(warehouse.read_or_empty(REJECTED_BODIES), "payload_id", "anti")
-    warehouse.append(REJECTED_BODIES, payloads.join(unsaved, "payload_id", "semi").dropDuplicates(["payload_id"]))
+    suspects = payloads.where(may_be_among(records.select("payload_id")))
+    warehouse.append(REJECTED_BODIES, suspects.join(unsaved, "payload_id", "semi").dropDuplicates(["payload_id"]))
     return rejects
 
 
