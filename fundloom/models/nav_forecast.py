@@ -60,15 +60,23 @@ def forecast_nav_range(
     )
 
 
+def _closes_in_small_tasks(ticks: DataFrame) -> DataFrame:
+    """The daily closes, dealt out by fund if there are more ticks than one task should sort."""
+    count = ticks.count()
+    if count <= TICKS_PER_TASK:
+        return daily_closes(ticks)
+    tasks = task_count(ticks.sparkSession, count, TICKS_PER_TASK)
+    by_day = ticks.repartition(tasks, "schema_code", day_of("tick_date"))
+    return daily_closes(by_day).repartition(tasks, "schema_code")
+
+
 def _credible_closes(ticks: DataFrame) -> DataFrame:
     """The closes without misprints, each with its `age` in days and its fund's `doubted_nav`."""
     whole = fund_by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = F.array(*(F.lag("level", back + 1).over(fund_by_day()) for back in range(LEVEL_CLOSES)))
     known = F.least(F.row_number().over(fund_by_day()) - 1, F.lit(LEVEL_CLOSES))
     median = F.get(F.sort_array(earlier, asc=False), (known / 2).cast("int"))
-    tasks = task_count(ticks.sparkSession, ticks.count(), TICKS_PER_TASK)
-    by_day = ticks.repartition(tasks, "schema_code", day_of("tick_date"))
-    closes = daily_closes(by_day).repartition(tasks, "schema_code").withColumn("level", F.log("nav"))
+    closes = _closes_in_small_tasks(ticks).withColumn("level", F.log("nav"))
     judged = closes.withColumn("is_doubted", (F.abs(F.col("level") - median) > MAX_CREDIBLE_MOVE).eqNullSafe(True))
     ending = {
         "doubted_nav": F.last(F.when(F.col("is_doubted"), F.col("nav"))).over(whole),
