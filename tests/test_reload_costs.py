@@ -80,3 +80,11 @@ def test_only_bodies_with_a_reject_are_shuffled_for_the_quarantine(spark, root,
         reload.load_transactions(landed(spark, HOLDING, bad, *others), root, samples.RUN_TIME)
     assert max(stage.rows_shuffled for stage in stages) < len(others)
     assert read_table(spark, root, REJECTED_BODIES).collect() == [(2, bad[-1])]
+
+
+def test_the_daily_routine_reports_corrected_totals_without_shuffling_the_ledger(spark, root):
+    store_large_ledger(spark, root)
+    with stages_run(spark) as stages:
+        totals = reload.reload_and_report(corrections(spark), root, samples.RUN_TIME)
+    assert max(stage.rows_shuffled for stage in stages) < 2 * BATCH_ROWS
+    assert totals.where("is_total").first().invested == LEDGER_ROWS + BATCH_ROWS
