@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """The tasks that a stage ran, and the rows that they read from and wrote to shuffles."""
+    """The tasks that a stage ran, their rows from and to shuffles, and the bytes of their sorts and hash tables."""
 
     tasks: int
     rows_received: int
     rows_shuffled: int
+    memory: int
 
 
 @contextmanager
@@ -32,4 +33,5 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     for number in {each for job in tracker.getJobIdsForGroup(group) for each in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = scala_context.statusStore().lastStageAttempt(number)
-            stages.append(Stage(stage.numCompleteTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords()))
+            rows = stage.shuffleReadRecords(), stage.shuffleWriteRecords()
+            stages.append(Stage(stage.numCompleteTasks(), *rows, stage.peakExecutionMemory()))

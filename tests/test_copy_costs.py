@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from fundloom.schemas import STORED_TABLES
+from fundloom.schemas import STORED_TABLES, TICKS
 from fundloom.sources import snapshots
-from fundloom.sources.warehouse import read_table
+from fundloom.sources.warehouse import OPEN_FILES, Warehouse, read_table
 from tests.costs import stages_run
 from tests.samples import sample, store_samples
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, make_table
 
 
 def test_a_restore_shuffles_nothing(spark, root, tmp_path):
@@ -18,3 +18,27 @@ def test_a_restore_shuffles_nothing(spark, root, tmp_path):
     assert max(stage.rows_shuffled for stage in stages) == 0
     for table in STORED_TABLES:
         assert_same_rows(read_table(spark, root, table), sample(spark, table))
+
+
+def copy_mixed_years(spark, tmp_path, years):
+    """Copy made-up prices whose years alternate, check each year's folder, and return the copy's stages."""
+    prices = [("120503", f"{year}-{month:02d}-01", month) for month in range(1, 13) for year in years]
+    source, target = store_samples(spark, str(tmp_path / "source")), Warehouse(spark, str(tmp_path / "target"))
+    make_table(spark, TICKS, prices).coalesce(1).write.parquet(plain := str(tmp_path / "plain"))
+    source.assign(TICKS, [plain])
+    with stages_run(spark) as stages:
+        snapshots.copy_tables(source, target)
+    copied = target.read_with_files(TICKS).selectExpr(
+        "regexp_extract(stored_file, 'period=([^/]+)')", "year(tick_date)", "tick_value"
+    )
+    assert_same_rows(copied, [(f"{year}-01-01", year, month) for year in years for month in range(1, 13)])
+    return stages
+
+
+def test_a_copy_divides_its_rows_by_year_without_sorting_them(spark, tmp_path):
+    assert max(stage.memory for stage in copy_mixed_years(spark, tmp_path, range(2015, 2022))) == 0
+
+
+def test_a_copy_of_more_years_than_open_files_is_whole(spark, tmp_path):
+    stages = copy_mixed_years(spark, tmp_path, range(2015 - OPEN_FILES, 2022))
+    assert max(stage.rows_shuffled for stage in stages) == 0
