@@ -12,6 +12,8 @@ A change is a row of the table with its `action`, `first_arrival` and `last_arri
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import Moment, instant
 from fundloom.operators.joins import not_yet_in
 from fundloom.schemas import ARRIVAL, FUNDS, LEDGER, TICKS, Table
+from fundloom.session import task_count
 
 # The `action` of a change. A confirmed row stays as it is stored, and only a newer arrival is noted.
 INSERT = "insert"
 UPDATE = "update"
 CONFIRM = "confirm"
 
+# So many sent prices, and the stored ones that they meet, are compared in one task's memory.
+PRICES_PER_TASK = 200_000
+
 
 def with_arrival(records: DataFrame, id_column: str, position: Column | int = 0) -> DataFrame:
     """Add `arrival`, which orders records by `fetched_at`, then by id, then by position in a document."""
@@ -48,7 +54,10 @@ def tick_changes(ticks: DataFrame, arrivals: DataFrame, records: DataFrame, run_
     arrival, when the very same record is delivered again; other prices need no arrival.
     """
     has_code, price = F.col("schema_code").isNotNull(), TICKS.data_columns
-    coded = not_yet_in(records.where(has_code).select(price).distinct(), ticks, price)
+    # Only the code of a valid price can be null. Ruling out all nulls lets both joins read one shuffle of the batch.
+    sent = records.select(price).where(reduce(and_, (F.col(name).isNotNull() for name in price)))
+    tasks = task_count(sent.sparkSession, sent.count(), PRICES_PER_TASK)
+    coded = not_yet_in(sent.repartition(tasks, *price).distinct(), ticks, price)
     uncoded = records.where(~has_code).select(*price, F.col("arrival").alias("first_arrival")).distinct()
     now = instant(run_time)
     return coded.unionByName(not_yet_in(uncoded, arrivals, ["first_arrival"]), allowMissingColumns=True).withColumns(

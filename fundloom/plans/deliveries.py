@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.concurrency import together
 from fundloom.functions.control_totals import table_name
-from fundloom.functions.dates import Moment
+from fundloom.functions.dates import Moment, month_of
 from fundloom.functions.key_filter import may_be_among
 from fundloom.operators.merge import CHANGE_RULES, CONFIRM, UPDATE, with_arrival
 from fundloom.operators.quality import accepted, check_records, rejected
@@ -71,6 +71,8 @@ def find_changes(warehouse: Warehouse, table: Table, records: DataFrame, run_tim
         # A batch names a small part of the ledger even when it is too large to broadcast.
         may_be_sent = may_be_among(records.select(*table.key))
         stored, arrivals = stored.where(may_be_sent), arrivals.where(may_be_sent)
+    if table is TICKS:
+        stored = _in_sent_months(stored, records)
     return CHANGE_RULES[table](stored, arrivals, records, run_time)
 
 
@@ -99,3 +101,13 @@ def rebuild_fund_history(incoming_funds: DataFrame, root: str) -> DataFrame:
     history = warehouse.replace(FUND_VERSIONS, fund_versions(incoming_funds))
     warehouse.publish()
     return history
+
+
+def _in_sent_months(ticks: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored prices of each fund and month that `records` name, and a few others.
+
+    A batch has far fewer such months than prices, so the key filter stays sharp for long histories.
+    """
+    month = month_of("tick_date").alias("month")
+    may_be_sent = may_be_among(records.select("schema_code", month).distinct())
+    return ticks.select("*", month).where(may_be_sent).drop("month")

@@ -1,10 +1,13 @@
 """A merge shuffles its batch, not the stored table."""
 
-from fundloom.plans.deliveries import load_delivery
-from fundloom.schemas import LEDGER
+from fundloom.functions import key_filter
+from fundloom.operators import merge
+from fundloom.plans.deliveries import find_changes, load_delivery
+from fundloom.schemas import LEDGER, PRICE, TICKS
+from fundloom.sources.scratch import materialize
 from tests.costs import stages_run
 from tests.large_samples import BATCH_ROWS, LEDGER_ROWS, purchases, store_large_ledger
-from tests.samples import RUN_TIME
+from tests.samples import RUN_TIME, store_samples
 from tests.support import assert_same_rows
 
 
@@ -14,3 +17,37 @@ def test_corrections_too_many_to_broadcast_do_not_shuffle_the_ledger(spark, root
         ledger = load_delivery(purchases(spark, BATCH_ROWS, 2), root, LEDGER, RUN_TIME)
     assert max(stage.rows_shuffled for stage in stages) < 2 * BATCH_ROWS
     assert_same_rows(ledger.groupBy("total_amount").count(), [(1, LEDGER_ROWS - BATCH_ROWS), (2, BATCH_ROWS)])
+
+
+def hourly_prices(spark, start, end):
+    """Made-up prices of one fund for a range of hours, with the columns of both the ticks and their deliveries."""
+    rows = spark.range(start, end).selectExpr(
+        "id AS record_id",
+        "'120503' AS schema_code",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, int(id)) AS tick_date",
+        f"CAST(10 AS {PRICE}) AS tick_value",
+        *(f"TIMESTAMP_NTZ '2021-01-01' AS {name}" for name in ("fetched_at", "created_at", "updated_at")),
+    )
+    return materialize(rows)
+
+
+def resend_latest_prices(spark, root):
+    """Compare 500 known and 200 new prices with 8,000 stored ones of the same year, and return the stages."""
+    tables, batch = store_samples(spark, root), merge.with_arrival(hourly_prices(spark, 7_500, 8_200), "record_id")
+    tables.replace(TICKS, hourly_prices(spark, 0, 8_000))
+    with stages_run(spark) as stages:
+        changes = materialize(find_changes(tables, TICKS, batch, RUN_TIME))
+    assert_same_rows(changes.select("tick_date"), hourly_prices(spark, 8_000, 8_200).select("tick_date"))
+    return stages
+
+
+def test_sent_prices_are_shuffled_once_and_those_of_other_months_not_at_all(spark, root, monkeypatch):
+    monkeypatch.setattr(key_filter, "FEW_KEYS", 0)
+    shuffled = [stage.rows_shuffled for stage in resend_latest_prices(spark, root)]
+    assert max(shuffled) < 1_000
+    assert shuffled.count(700) == 1
+
+
+def test_more_sent_prices_are_compared_in_more_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(merge, "PRICES_PER_TASK", 10)
+    assert max(stage.tasks for stage in resend_latest_prices(spark, root) if stage.rows_received >= 700) >= 70
