@@ -70,7 +70,8 @@ def _admit_documents(warehouse: Warehouse, batch: DataFrame, holdings: DataFrame
     released = warehouse.delete(EARLY_DOCUMENTS, warehouse.append(HELD_REQUESTS, unheard))
     answers = batch.where(F.col("kind").isin(*REQUEST_KEYS)).withColumn("request", request_of_document())
     held = warehouse.read(HELD_REQUESTS).withColumn("is_held", F.lit(True))
-    # Five later steps read these documents, and each would otherwise shuffle their bodies for this join.
-    marked = scratch.stage(answers.join(held, "request", "left"))
+    documents = answers.join(held, "request", "left").unionByName(released.withColumn("is_held", F.lit(True)))
+    # Five later steps read these documents. Each would otherwise repeat both joins and scan the bodies of all kinds.
+    marked = scratch.stage_by(documents, "is_held", "kind")
     warehouse.upsert(EARLY_DOCUMENTS, marked.where(F.col("is_held").isNull()).distinct())
-    return marked.where("is_held").drop("is_held").unionByName(released).drop("request")
+    return marked.where("is_held").drop("is_held", "request")
